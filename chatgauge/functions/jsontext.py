@@ -5,7 +5,7 @@ without a second pass, the text is parsed as the first element of an array whose
 the text's own hash. The hash lands in second place only if the text is exactly one value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,33 +27,62 @@ def with_typed_object(rows: DataFrame, name: str, text: str, schema: str) -> Dat
     return rows.withColumn(name, parsed).withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
-def with_untyped_object(rows: DataFrame, name: str, text: str, keys: Sequence[str]) -> DataFrame:
-    """Add the given keys of the JSON object in column `text` as a struct of variants.
+class UntypedObject:
+    """Fields of a JSON object whose types cannot be trusted.
 
-    The struct is null unless the text is one object in which no key is repeated.
+    `from_json` would read the number 12 as text and refuse the text "12" as a number. A variant
+    knows each value's type, but asking for it is slow. All fields are therefore fetched as text in
+    one go, and the type is looked up only where the text leaves it in doubt.
     """
-    fields = ", ".join(f"`{key}` VARIANT" for key in keys)
-    is_whole = F.try_variant_get(name, "$[1].seal", "bigint") == F.xxhash64(text)
-    return rows.withColumn(name, F.try_parse_json(_sealed(text))).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", f"STRUCT<{fields}>"))
-    )
 
-
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def as_integer(value: Column) -> Column:
-    """A variant's value if it is a JSON integer of 32 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
-def as_lenient_integer(value: Column) -> Column:
-    """Like `as_integer`, but fractions are cut off and strings of digits are accepted."""
-    kind = F.schema_of_variant(value)
-    is_numeric = F.when(kind == "STRING", value.try_cast("string").rlike(r"\A[+-]?[0-9]+\z"))
-    return F.when(is_numeric.otherwise(kind != "BOOLEAN"), value.try_cast("int"))
+    _PARSED, _TEXTS = "_parsed", "_texts"
+    # How the text of a number, array, object or boolean can begin, or what it can be.
+    _OTHER_INITIALS = "-0123456789[{"
+    _OTHER_WORDS = ("true", "false", "Infinity")
+
+    def __init__(self, rows: DataFrame, text: str, keys: Sequence[str]) -> None:
+        fields = ", ".join(f"`{key}` STRING" for key in keys)
+        is_whole = F.try_variant_get(self._PARSED, "$[1].seal", "bigint") == F.xxhash64(text)
+        texts = F.when(is_whole, F.try_variant_get(self._PARSED, "$[0]", f"STRUCT<{fields}>"))
+        parsed = rows.withColumn(self._PARSED, F.try_parse_json(_sealed(text)))
+        self._rows, self._columns = parsed.withColumn(self._TEXTS, texts), rows.columns
+
+    def with_columns(self, columns: Mapping[str, Column]) -> DataFrame:
+        """The rows, with columns made by the methods below."""
+        named = (column.alias(name) for name, column in columns.items())
+        return self._rows.select(*self._columns, parsed_once(*named))
+
+    def is_valid(self) -> Column:
+        """Whether the text is exactly one JSON object, in which no key is repeated."""
+        return F.col(self._TEXTS).isNotNull()
+
+    def text(self, key: str) -> Column:
+        """A field of any type as text; null if it is null or absent."""
+        return F.col(self._TEXTS)[key]
+
+    def string(self, key: str) -> Column:
+        """A field if it is a string, else null."""
+        text = self.text(key)
+        in_doubt = F.lit(self._OTHER_INITIALS).contains(F.substring(text, 1, 1))
+        in_doubt |= text.isin(*self._OTHER_WORDS)
+        return F.when(~in_doubt | (self._type(key) == "STRING"), text)
+
+    def integer(self, key: str) -> Column:
+        """A field if it is an integer of 32 bits, else null."""
+        return F.when(self._type(key) == "BIGINT", self.text(key).try_cast("int"))
+
+    def lenient_integer(self, key: str) -> Column:
+        """Like `integer`, but strings of digits are accepted and fractions are cut off."""
+        text = self.text(key)
+        return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int")).when(
+            ~self._type(key).isin("STRING", "BOOLEAN"), self._value(key, "int")
+        )
+
+    def _value(self, key: str, as_type: str) -> Column:
+        return F.try_variant_get(self._PARSED, f"$[0].{key}", as_type)
+
+    def _type(self, key: str) -> Column:
+        return F.schema_of_variant(self._value(key, "variant"))
 
 
 def parsed_once(*columns: Column) -> Column:

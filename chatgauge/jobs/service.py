@@ -12,7 +12,7 @@ from chatgauge.operators.boards import newest_scores
 from chatgauge.operators.directory import Directory, read_directory
 from chatgauge.operators.history import up_to, with_window_end
 from chatgauge.operators.status import Windows
-from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
+from chatgauge.sources.tables import read_parquet
 from chatgauge.sources.topics import RecordFolder
 from chatgauge.stores.service import ServiceTables
 
@@ -32,10 +32,10 @@ def run_service(
     tables = ServiceTables(spark, output_folder)
     topic = RecordFolder(spark, f"{output_folder}/topic")
 
-    polls, sightings = read_directory(spark.read.schema(DIRECTORY_PAGES).parquet(pages_folder))
+    polls, sightings = read_directory(read_parquet(spark, pages_folder, "directory_pages"))
     directory = Directory(polls, materialize(sightings.drop("first_entry")))
     store_roster(directory, tables)
-    publish_lines(spark.read.schema(CHAT_LINES).parquet(lines_folder), directory, topic)
+    publish_lines(read_parquet(spark, lines_folder, "chat_lines"), directory, topic)
 
     history = consume_to_history(topic.read(), tables, windows)
     closed = with_window_end(up_to(history, utc(as_of)))

@@ -36,9 +36,11 @@ class Boards:
             raise ValueError("a board needs a place, and cannot skip fewer than no leaders")
 
     @classmethod
-    def of(cls, *metrics: str, size: int = BOARD_SIZE, skip: int | None = None) -> "Boards":
-        """The boards of some metrics, or of all; `skip` overrides their usual skipped leaders."""
-        usual = {metric: SKIPPED_LEADERS.get(metric, 0) for metric in metrics or METRICS}
+    def of(
+        cls, metric: str | None = None, size: int = BOARD_SIZE, skip: int | None = None
+    ) -> "Boards":
+        """The board of one metric, or all four; `skip` overrides the usual skipped leaders."""
+        usual = {metric: SKIPPED_LEADERS.get(metric, 0)} if metric else SKIPPED_LEADERS
         return cls(usual if skip is None else dict.fromkeys(usual, skip), size)
 
     @property

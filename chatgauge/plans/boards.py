@@ -43,7 +43,7 @@ def ranked_boards(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """The four numbered boards at a given moment, or the one of a given metric."""
-    wanted = Boards.of(*([metric] if metric else []), size=size, skip=skip)
+    wanted = Boards.of(metric, size, skip)
     return boards.rank(latest_scores(spark, data_dir, as_of), wanted).drop("window_end")
 
 

@@ -1,6 +1,14 @@
 """The leaderboard queries in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import AS_OF, HISTORY, SCORES, boards_of, scores_of, status_of
+from chatgauge.plans.shared_sql import (
+    AS_OF,
+    HISTORY,
+    SCORES,
+    boards_of,
+    quoted,
+    scores_of,
+    status_of,
+)
 
 _CLOSED = f"window_end <= {AS_OF}"
 
@@ -23,7 +31,7 @@ SELECT metric, place, channel, score FROM boards"""
 
 BOARD_DOCUMENTS = f"""WITH {HISTORY}, {scores_of("history")}, {boards_of("scores")}
 SELECT metric, '{{"top":[' || coalesce(string_agg(
-    '{{"name":' || to_json(channel) || ',"value":'
+    '{{"name":' || {quoted("channel")} || ',"value":'
     || CASE WHEN isinf(score) THEN '"Infinity"' ELSE printf('%.1f', score) END || '}}',
     ',' ORDER BY place), '') || ']}}' AS document
 FROM unnest(['viewers', 'activity', 'engagement', 'spam']) metrics(metric)

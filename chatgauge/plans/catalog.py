@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,16 +23,20 @@ from chatgauge.plans import (
 _MODULES = (directory, producer, consumer, boards, charts, live, quality, reports, chat, models)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query by name: the public functions that the query modules define."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself, by name."""
     return {
         name: member
-        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    return {name: query for module in _MODULES for name, query in public_functions(module).items()}
+
+
 def sql_for(name: str) -> str | None:
     """The DuckDB SQL that gives the same rows as a query; None if no SQL can."""
     beside = import_module(f"{named_queries()[name].__module__}_sql")

@@ -1,16 +1,6 @@
 """The producer's queries in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import ENRICHED, ISO_TIME, LINES
-
-
-def _quoted(text: str) -> str:
-    return rf"""coalesce('"' || array_to_string(list_transform(
-        regexp_extract_all({text}, '(?s).'), lambda c: CASE
-            WHEN c IN ('"', '\') THEN '\' || c
-            WHEN unicode(c) IN (8, 9, 10, 12, 13) THEN '\' || 'btn_fr'[unicode(c) - 7]
-            WHEN unicode(c) < 32 THEN printf('\u%04x', unicode(c))
-            ELSE c END), '') || '"', 'null')"""
-
+from chatgauge.plans.shared_sql import ENRICHED, ISO_TIME, LINES, quoted
 
 LAND_CHAT_LINES = f"""WITH {LINES}
 SELECT seq, ts, {ISO_TIME} AS iso_time, strftime(ts, '%Y%m%d') AS date_key, channel, user_name,
@@ -22,9 +12,9 @@ ENRICH_MESSAGES = f"WITH {ENRICHED} SELECT * FROM enriched"
 ENRICH_CURRENT_ROSTER = f"WITH {LINES} SELECT * FROM lines JOIN saved_roster USING (channel)"
 
 ENCODE_MESSAGES = f"""
-SELECT seq, '{{"Time":"' || {ISO_TIME} || '","Channel":' || {_quoted("channel")}
-    || ',"User":' || {_quoted("user_name")} || ',"Message":' || {_quoted("message")}
-    || ',"Viewers":' || viewers || ',"Game":' || {_quoted("game")}
+SELECT seq, '{{"Time":"' || {ISO_TIME} || '","Channel":' || {quoted("channel")}
+    || ',"User":' || {quoted("user_name")} || ',"Message":' || {quoted("message")}
+    || ',"Viewers":' || viewers || ',"Game":' || {quoted("game")}
     || ',"Delay":' || coalesce(delay::VARCHAR, 'null') || '}}' AS payload
 FROM chat_messages"""
 

@@ -116,6 +116,16 @@ DECODED = rf"""parsed AS (
 )"""
 
 
+def quoted(text: str) -> str:
+    """A column as a JSON string with the fewest escapes, those in lower-case hexadecimal."""
+    return rf"""coalesce('"' || array_to_string(list_transform(
+        regexp_extract_all({text}, '(?s).'), lambda c: CASE
+            WHEN c IN ('"', '\') THEN '\' || c
+            WHEN unicode(c) IN (8, 9, 10, 12, 13) THEN '\' || 'btn_fr'[unicode(c) - 7]
+            WHEN unicode(c) < 32 THEN printf('\u%04x', unicode(c))
+            ELSE c END), '') || '"', 'null')"""
+
+
 def in_windows(rows: str, size_s: int = 30, slide_s: int = 10) -> str:
     """A subquery that repeats each row for the `window_end` of every window that holds its `ts`."""
     return f"""(

@@ -6,10 +6,25 @@ from pyspark.sql.types import StructType
 from chatgauge.folders import ensure
 from chatgauge.schemas import TABLES
 
+_RAW_JSON_TABLES = ("directory_pages", "chat_topic")
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with that table's schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a file or folder that has the schema of the named table.
+
+    Raw JSON compresses well and is slow to parse, so even a small file of it is worth every core.
+    An input that Spark already splits widely enough is never shuffled for this.
+    """
+    rows = spark.read.schema(TABLES[table]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if table in _RAW_JSON_TABLES and 2 * rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read `<data_dir>/<table>.parquet`."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
