@@ -39,7 +39,7 @@ class HistoryTable:
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The standing rows of some dates, or of all. A date in one part needs no shuffle."""
         single, several = [], []
-        for date in self.dates() if dates is None else dates:
+        for date in self._dates.values(dates):
             parts = self._current_parts(date)
             (single if len(parts) == 1 else several).extend((date, part) for part in parts)
         resolved = latest(self._dates.read_parts(several), HISTORY_KEY, ["write_seq", "part"])
@@ -76,7 +76,7 @@ class HistoryTable:
 
     def compact(self, dates: Iterable[str] | None = None) -> None:
         """Rewrite dates that have several parts, clustered by channel for quick lookups."""
-        wanted = self.dates() if dates is None else dates
+        wanted = self._dates.values(dates)
         scattered = [date for date in wanted if len(self._current_parts(date)) > 1]
         if scattered:
             clustered = self.read(scattered).repartitionByRange("date_key", "channel", "time_ms")

@@ -54,9 +54,10 @@ class Partitions:
     def __init__(self, spark: SparkSession, folder: str, schema: str, column: str) -> None:
         self._spark, self._folder, self._schema, self._column = spark, folder, schema, column
 
-    def values(self) -> list[str]:
-        """The values of the partition column that have rows."""
-        return folders.partition_values(self._spark, self._folder, self._column)
+    def values(self, among: Iterable[str] | None = None) -> list[str]:
+        """The values of the partition column that have rows; all, or those `among` given ones."""
+        stored = folders.partition_values(self._spark, self._folder, self._column)
+        return stored if among is None else sorted(set(stored).intersection(among))
 
     def parts(self, value: str) -> list[str]:
         """The names of the parts of one partition."""

@@ -22,7 +22,7 @@ class ReachTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The current sketches of some days, or of all."""
-        wanted = self._dates.values() if dates is None else dates
+        wanted = self._dates.values(dates)
         return self._dates.read_parts(
             (date, part) for date in wanted for part in self._dates.parts(date)[-1:]
         )

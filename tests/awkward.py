@@ -35,13 +35,17 @@ _ARROW_TYPES = {
 }
 
 
+def arrow_table(columns: str, rows) -> pa.Table:
+    """Tuples as a table with a flat schema in Spark's notation."""
+    pairs = (column.split() for column in columns.split(", "))
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in pairs)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_capture(folder: Path, tables: dict[str, list[tuple]]) -> Path:
     """Write every table of a capture; those not given are empty."""
     for name, columns in TABLES.items():
-        pairs = (column.split() for column in columns.split(", "))
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in pairs)
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
 

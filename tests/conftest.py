@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder with the sample captures."""
+"""One Spark session for all tests, and the captures that they run on."""
 
 import os
 from pathlib import Path
@@ -6,25 +6,44 @@ from pathlib import Path
 import pytest
 
 from chatgauge.session import build_session
+from tests.awkward import AwkwardCapture, write_capture
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving and an odd offset shows any dependence on the session's zone.
+    # Tests run each generated class only briefly, so the JVM's quick compiler serves them best.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
+            # A zone with daylight saving and an odd offset shows any dependence on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def captures() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    return write_capture(tmp_path_factory.mktemp("awkward"), AwkwardCapture(3).tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_capture(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def capture(request) -> str:
+    return str(request.getfixturevalue(request.param))
