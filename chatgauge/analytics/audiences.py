@@ -1,5 +1,7 @@
 """How channels relate through their chatters. A channel's audience is all who ever wrote in it."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,12 @@ from chatgauge.folders import materialize
 from chatgauge.functions.time import MINUTE_S
 from chatgauge.operators.envelope import from_known_users
 from chatgauge.operators.graph import connected_components, page_rank
-from chatgauge.operators.keyed import with_total
+from chatgauge.operators.keyed import as_lookup, with_total
 from chatgauge.operators.ordered import with_adjacent_events
 from chatgauge.operators.overlap import shared_users
 
 MIN_SHARED = 5
 
-_PLAN = "place INT, channel STRING, added BIGINT, reached BIGINT"
-
 
 def _memberships(messages: DataFrame) -> DataFrame:
     return materialize(from_known_users(messages).select("channel", "user_name").distinct())
@@ -25,7 +25,7 @@ def _sizes(memberships: DataFrame) -> DataFrame:
 
 
 def _pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
-    sizes = _sizes(memberships)
+    sizes = as_lookup(_sizes(memberships))
     pairs = shared_users(memberships, min_shared)
     union = F.col("audience_a") + F.col("audience_b") - F.col("shared")
     return (
@@ -77,8 +77,9 @@ def influence(messages: DataFrame, iterations: int = 20, damping: float = 0.85)
     flows = materialize(moves(messages))
     outgoing = flows.groupBy("source").agg(F.sum("moves").alias("moves_out"))
     incoming = flows.groupBy("target").agg(F.sum("moves").alias("moves_in"))
-    edges = flows.join(outgoing, "source").withColumn("share", F.col("moves") / F.col("moves_out"))
-    nodes = materialize(from_known_users(messages).select(F.col("channel").alias("node")).distinct())
+    share = F.col("moves") / F.col("moves_out")
+    edges = flows.join(as_lookup(outgoing), "source").withColumn("share", share)
+    nodes = materialize(from_known_users(messages).select("channel").distinct().toDF("node"))
     return (
         page_rank(nodes, edges, iterations, damping)
         .toDF("channel", "influence")
@@ -95,16 +96,20 @@ def plan_campaign(messages: DataFrame, size: int = 10) -> DataFrame:
     Every pick is one distributed count, of which a single row is fetched.
     """
     memberships = _memberships(messages)
-    picks, reached = [], 0
+    picks, gains = [], []
     while len(picks) < size:
-        covered = memberships.where(F.col("channel").isin([pick[1] for pick in picks]))
-        gains = _sizes(memberships.join(covered, "user_name", "left_anti"))
-        best = gains.orderBy(F.desc("audience"), F.desc("channel")).first()
+        covered = memberships.where(F.col("channel").isin(picks))
+        unreached = _sizes(memberships.join(covered, "user_name", "left_anti"))
+        best = unreached.orderBy(F.desc("audience"), F.desc("channel")).first()
         if best is None:
             break
-        reached += best.audience
-        picks.append((len(picks) + 1, best.channel, best.audience, reached))
-    plan = messages.sparkSession.createDataFrame(picks, _PLAN)
-    return _sizes(memberships).join(F.broadcast(plan), "channel").select(
-        "place", "channel", "audience", "added", "reached"
+        picks.append(best.channel)
+        gains.append(best.audience)
+    place = F.array_position(F.lit(picks).cast("array<string>"), F.col("channel")).cast("int")
+    return _sizes(memberships.where(F.col("channel").isin(picks))).select(
+        place.alias("place"),
+        "channel",
+        "audience",
+        F.element_at(F.lit(gains).cast("array<bigint>"), place).alias("added"),
+        F.element_at(F.lit(list(accumulate(gains))).cast("array<bigint>"), place).alias("reached"),
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chatgauge.functions.metrics import WINDOW_S
 from chatgauge.functions.sketches import distinct_sketch
-from chatgauge.functions.time import MICROS, MINUTE_S, day_key, epoch_day
+from chatgauge.functions.time import MICROS, MINUTE_S, day_key, epoch_day, slot
 from chatgauge.operators.boards import BOARD_SIZE
 from chatgauge.operators.envelope import from_known_users
-from chatgauge.operators.keyed import top, with_total
+from chatgauge.operators.keyed import prefilter, top, with_total
 from chatgauge.operators.ordered import look_around
 
 DAILY_SKETCHES = "channel STRING, game STRING, message_count BIGINT, users BINARY, date_key STRING"
@@ -41,7 +41,11 @@ def flooders(messages: DataFrame, max_burst: int = 20, burst_s: int = WINDOW_S)
         return {"burst": sent_until(0) - sent_until(-burst_s)}
 
     sender = ["user_name", "channel"]
-    moments = from_known_users(messages).groupBy(*sender, "ts").agg(F.count("*").alias("sent"))
+    posts = from_known_users(messages)
+    # A burst overlaps two slots of its own length, so one of them holds at least half of it.
+    per_slot = posts.groupBy(*sender, slot("ts", burst_s)).count()
+    suspects = per_slot.where(2 * F.col("count") > max_burst).select(*sender)
+    moments = prefilter(posts, suspects).groupBy(*sender, "ts").agg(F.count("*").alias("sent"))
     peak = F.min(F.struct((-F.col("burst")).alias("shortfall"), "ts"))
     return (
         look_around(moments, sender, "ts", burst, back_s=burst_s, block_s=5 * MINUTE_S)
@@ -99,7 +103,7 @@ def daily_sketches(messages: DataFrame) -> DataFrame:
 def reach(sketches: DataFrame) -> DataFrame:
     """From `daily_sketches`, the estimated distinct chatters per channel, game, day and overall."""
     labels = {"channel": "channel", "game": "game", "day": "date_key", "all": F.lit("all")}
-    grains = F.create_map(*(item for name, label in labels.items() for item in (F.lit(name), label)))
+    grains = F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
     return (
         sketches.select("message_count", "users", F.explode(grains).alias("grain", "label"))
         .groupBy("grain", "label")

@@ -1,16 +1,16 @@
 """Games as advertisers see them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.metrics import engagement, scores
-from chatgauge.functions.time import HOUR_S, MINUTE_S, day_key, epoch_day, instant, plus_seconds, utc
+from chatgauge.functions.time import HOUR_S, MINUTE_S, day_key, epoch_day, utc
 from chatgauge.operators.boards import BOARD_SIZE, Boards, newest_writes, rank
 from chatgauge.operators.directory import POLL_INTERVAL_S, last_listings
 from chatgauge.operators.envelope import without_faults
-from chatgauge.operators.history import up_to, watched
+from chatgauge.operators.history import since, up_to, watched
 from chatgauge.operators.keyed import with_total
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,10 +26,8 @@ def boards_by_game(
 ) -> DataFrame:
     """The four boards within each game, of channels that are chatting, with no leader skipped."""
     as_of = utc(as_of)
-    since = plus_seconds(instant(as_of), -max_age_s)
-    recent = up_to(without_faults(writes), as_of).where(F.col("date_key") >= day_key(epoch_day(since)))
-    current = newest_writes(recent).where(F.col("window_end") >= since)
-    scored = current.select("channel", "game", "window_end", *scores())
+    recent = since(up_to(without_faults(writes), as_of), as_of - timedelta(seconds=max_age_s))
+    scored = newest_writes(recent).select("channel", "game", "window_end", *scores())
     return rank(scored, Boards.of(size=size, skip=0), within=["game"]).drop("window_end")
 
 

@@ -18,6 +18,7 @@ from chatgauge.operators.directory import Directory, last_listings
 from chatgauge.operators.enrich import name_channels, with_poll_number
 from chatgauge.operators.envelope import ALLOWED_DELAY_S, first_bad_key, unpack
 from chatgauge.operators.history import HISTORY_KEY, last_writes
+from chatgauge.operators.keyed import as_lookup
 from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll
 from chatgauge.operators.status import window_counts, with_history_key
 
@@ -57,8 +58,9 @@ def fallback_causes(records: DataFrame) -> DataFrame:
 
 def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     """Per channel, the lines published and those dropped before it was followed or after."""
+    heard = name_channels(lines).select("seq", "ts", "channel").distinct()
     per_poll = (
-        with_poll_number(name_channels(lines).select("seq", "ts", "channel").distinct(), directory.polls)
+        with_poll_number(heard, directory.polls)
         .groupBy("poll_number", "channel")
         .agg(F.count("*").alias("lines"))
     )
@@ -72,22 +74,22 @@ def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_
         "after_eviction": was_followed & ~is_followed,
         "not_yet_followed": ~was_followed,
     }
+    counts = (F.sum(F.col("lines") * fate.cast("int")).alias(name) for name, fate in fates.items())
     return (
         per_poll.join(after_each_poll(sightings, sweep_every), ["poll_number", "channel"], "left")
-        .join(debuts, "channel", "left")
+        .join(as_lookup(debuts), "channel", "left")
         .groupBy("channel")
-        .agg(*(F.sum(F.col("lines") * fate.cast("int")).alias(name) for name, fate in fates.items()))
+        .agg(*counts)
     )
 
 
 def reconcile(writes: DataFrame, messages: DataFrame) -> DataFrame:
     """Per channel-day, how the stored message counts compare with counts from the archive."""
     stored, archived = F.col("stored"), F.col("archived")
-    count = F.col("message_count")
-    in_store = last_writes(writes).select(*HISTORY_KEY, count.alias("stored"))
-    in_archive = with_history_key(window_counts(messages)).select(*HISTORY_KEY, count.alias("archived"))
+    in_store = last_writes(writes).withColumnRenamed("message_count", "stored")
+    in_archive = window_counts(messages).withColumnRenamed("message_count", "archived")
     return (
-        in_store.join(in_archive, list(HISTORY_KEY), "full")
+        in_store.join(with_history_key(in_archive), list(HISTORY_KEY), "full")
         .groupBy("channel", "date_key")
         .agg(
             F.count_if(archived.isNull()).alias("stored_only"),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatgauge.functions.text import token_count, words
-from chatgauge.functions.time import day_key, epoch_day
+from chatgauge.functions.time import day_key, epoch_day, slot
 from chatgauge.operators.boards import BOARD_SIZE
 from chatgauge.operators.envelope import from_known_users, without_faults
-from chatgauge.operators.keyed import top, with_total
+from chatgauge.operators.keyed import prefilter, top, with_total
 from chatgauge.operators.status import Windows
 
 
@@ -65,18 +65,34 @@ def dominant_words(messages: DataFrame, one_in: int = 200) -> DataFrame:
 
 
 def waves(messages: DataFrame, min_chatters: int = 5, windows: Windows = Windows()) -> DataFrame:
-    """The texts that many users posted in one channel and window, and their share of its chat."""
-    place = ["channel", "window_end"]
-    windowed = (
-        from_known_users(messages)
-        .select("channel", "user_name", "message", windows.over("ts"))
-        .withColumn("window_end", F.col("window.end"))
+    """The texts that many users posted in one channel and window, and their share of its chat.
+
+    Most texts are never repeated. A first pass over hashes finds the panes that hold their part of
+    a wave, and only texts in or near such a pane are copied into windows and shuffled.
+    """
+    posts = from_known_users(messages).withColumns(
+        {"text_hash": F.xxhash64("channel", "message"), "pane": slot("ts", windows.pane_s)}
+    )
+    reach = windows.size_s // windows.pane_s - 1
+    nearby_panes = F.explode(F.sequence(F.col("pane") - reach, F.col("pane") + reach))
+    suspects = (
+        posts.groupBy("text_hash", "pane")
+        .count()
+        .where(F.col("count") * (reach + 1) >= min_chatters)
+        .select("text_hash", nearby_panes.alias("pane"))
     )
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        copies = rows.select("channel", "user_name", "message", windows.over("ts"))
+        return copies.withColumn("window_end", F.col("window.end"))
+
+    place = ["channel", "window_end"]
     texts = (
-        windowed.groupBy(*place, "message")
+        windowed(prefilter(posts, suspects))
+        .groupBy(*place, "message")
         .agg(F.count_distinct("user_name").alias("chatters"), F.count("*").alias("copies"))
         .where(F.col("chatters") >= min_chatters)
     )
-    return with_total(texts, windowed, place, F.count("*")).select(
+    return with_total(texts, windowed(posts), place, F.count("*")).select(
         *texts.columns, (F.col("copies") / F.col("total")).alias("share")
     )

@@ -16,6 +16,7 @@ from chatgauge.jobs import consumer, exports, producer
 from chatgauge.jobs.service import run_service
 from chatgauge.operators.boards import BOARD_SIZE, Boards
 from chatgauge.operators.directory import read_directory
+from chatgauge.operators.envelope import ALLOWED_DELAY_S
 from chatgauge.operators.roster import SWEEP_EVERY
 from chatgauge.operators.status import SLIDE_S, Windows
 from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
@@ -102,7 +103,10 @@ def produce_live(
     Lines are Parquet files unless they are `json_lines`. To `finish` declares both inputs ended.
     """
     live = LiveProducer(spark, f"{store}/live_producer", open_topic(spark, topic))
-    heard = stream_chat_logs(spark, lines) if json_lines else stream_folder(spark, lines, CHAT_LINES)
+    if json_lines:
+        heard = stream_chat_logs(spark, lines)
+    else:
+        heard = stream_folder(spark, lines, CHAT_LINES)
     await_all(live.start(heard, stream_folder(spark, pages, DIRECTORY_PAGES), every))
     if finish:
         live.finish()
@@ -113,7 +117,8 @@ def filter_resends(
 ) -> None:
     """Copy a topic to another as its records come, without those that were sent again."""
     records, destination = open_topic(spark, topic).stream(), open_topic(spark, clean_topic)
-    await_all(start_resend_filter(records, destination, f"{store}/checkpoints/resends", every=every))
+    checkpoint = f"{store}/checkpoints/resends"
+    await_all(start_resend_filter(records, destination, checkpoint, every=every))
 
 
 def consume_live(
@@ -122,17 +127,19 @@ def consume_live(
     store: str,
     size_s: int = WINDOW_S,
     slide_s: int = SLIDE_S,
+    allowed_delay_s: int = ALLOWED_DELAY_S,
     by_arrival: bool = False,
     dashboard: bool = False,
     every: str | None = None,
 ) -> None:
     """Keep the history and the boards current from a topic.
 
-    Windows follow the time that records were sent, unless they are counted `by_arrival`. With
-    `dashboard`, the boards and the leader's series are also published every five seconds.
+    Windows follow the time that records were sent and omit those that took over `allowed_delay_s`
+    to arrive, unless all are counted `by_arrival`. With `dashboard`, the boards and the leader's
+    series are also published every five seconds.
     """
     tables, windows = ServiceTables(spark, store), Windows(size_s, slide_s)
-    clock = None if by_arrival else EventClock(spark, store)
+    clock = None if by_arrival else EventClock(spark, store, allowed_delay_s)
     records = open_topic(spark, topic).stream()
     with DashboardFeed(tables, window_s=size_s).refreshing() if dashboard else nullcontext():
         await_all(*start_consumer(records, tables, windows, clock=clock, every=every))
@@ -155,7 +162,9 @@ def boards(
     return ServiceTables(spark, store).scores.boards(wanted).orderBy("metric", "place")
 
 
-def history(spark: SparkSession, store: str, channel: str, date_key: str | None = None) -> DataFrame:
+def history(
+    spark: SparkSession, store: str, channel: str, date_key: str | None = None
+) -> DataFrame:
     """Read one channel's history for one day, by default today."""
     return ServiceTables(spark, store).history.channel_day(channel, date_key)
 

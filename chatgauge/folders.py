@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,28 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a folder, which then appears at the free path `target` all at once."""
+    with staging(spark, target.rpartition("/")[0]) as staged:
+        write(staged)
+        move(spark, staged, target)
+
+
+class RecentFolders:
+    """Publishes folders, and removes those it has published itself beyond the newest `kept`."""
+
+    def __init__(self, spark: SparkSession, kept: int) -> None:
+        self._spark, self._kept, self._published = spark, kept, deque()
+
+    def add(self, target: str, write: Callable[[str], None]) -> None:
+        """`publish` one more folder."""
+        publish(self._spark, target, write)
+        self._published.append(target)
+        if len(self._published) > self._kept:
+            files, oldest = _resolve(self._spark, self._published.popleft())
+            files.delete(oldest, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

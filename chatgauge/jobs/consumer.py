@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
-from chatgauge.functions.time import instant
-from chatgauge.operators.boards import newest_scores
+from chatgauge.functions.time import from_history_key
+from chatgauge.operators.boards import scores_from_messages, scores_from_writes
 from chatgauge.operators.envelope import accepted, decode, rejected
 from chatgauge.operators.status import Windows, window_status
 from chatgauge.stores.service import ServiceTables
@@ -48,6 +48,15 @@ def consume_to_scores(
     """
     if saved_scores is not None and not tables.scores.exists():
         tables.scores.upsert(saved_scores)
-    status = window_status(accepted(decode_records(records, tables)), windows)
-    closed = status.where(F.col("window_end") <= instant(as_of))
-    return tables.scores.upsert(newest_scores(closed, windows.size_s))
+    messages = accepted(decode_records(records, tables))
+    return tables.scores.upsert(scores_from_messages(messages, as_of, windows))
+
+
+def rebuild_scores(writes: DataFrame, resets: DataFrame, tables: ServiceTables) -> DataFrame:
+    """Fill the scores from history writes, empty them at the last reset, and let them refill."""
+    last_reset = resets.select(F.max("reset_ts")).scalar()
+    is_wiped = F.coalesce(from_history_key() <= last_reset, F.lit(False))
+    tables.scores.upsert(scores_from_writes(writes.where(is_wiped)))
+    tables.scores.reset(resets)
+    tables.scores.upsert(scores_from_writes(writes.where(~is_wiped)))
+    return tables.scores.read()

@@ -17,10 +17,10 @@ def _export(documents: DataFrame, folder: str, by: str) -> DataFrame:
 
 def export_history(history: DataFrame, folder: str) -> DataFrame:
     """Write each channel-day's document under its date, and return what the files hold."""
-    document = F.from_json("document", "channelName STRING, channelViews ARRAY<STRUCT<time BIGINT>>")
+    outline = "channelName STRING, channelViews ARRAY<STRUCT<time BIGINT>>"
     return (
         _export(history_documents(history), folder, "date_key")
-        .withColumn("parsed", document)
+        .withColumn("parsed", F.from_json("document", outline))
         .select(
             F.col("parsed.channelName").alias("channel"),
             "date_key",

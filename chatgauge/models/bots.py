@@ -13,6 +13,7 @@ from chatgauge.folders import materialize
 from chatgauge.functions.time import MICROS, MINUTE_S, day_key, epoch_day, micros_between, slot
 from chatgauge.models.fitting import linear_predictor, surprise
 from chatgauge.operators.envelope import from_known_users, without_faults
+from chatgauge.operators.keyed import as_lookup
 from chatgauge.operators.ordered import with_adjacent_events
 
 HABITS = ("channels", "channel_hops", "rapid_messages", "clockwork_messages", "repeated_texts")
@@ -24,18 +25,20 @@ _UNUSUAL = 3.0
 def account_habits(messages: DataFrame) -> DataFrame:
     """Per user, the number of messages and the count of each of the `HABITS`."""
     posts = from_known_users(messages)
+    events = posts.select("user_name", "channel", "ts", "seq")
     before = micros_between("previous.ts", "ts") / MICROS
     after = micros_between("ts", "next.ts") / MICROS
     hops = (F.col("previous.channel") != F.col("channel")) & (before < MINUTE_S)
+    keeps_rhythm = (before >= 1) & (F.abs(after - before) < 0.05 * before)
     timing = (
-        with_adjacent_events(posts, ["user_name"], ["channel"], 10 * MINUTE_S)
+        with_adjacent_events(events, ["user_name"], ["channel"], 10 * MINUTE_S)
         .groupBy("user_name")
         .agg(
             F.count("*").alias("message_count"),
             F.count_distinct("channel").alias("channels"),
             F.count_if(hops).alias("channel_hops"),
             F.count_if(before < 1).alias("rapid_messages"),
-            F.count_if((before >= 1) & (F.abs(after - before) < before / 20)).alias("clockwork_messages"),
+            F.count_if(keeps_rhythm).alias("clockwork_messages"),
         )
     )
     repeats = F.count("*") - F.count_distinct(F.xxhash64("message"))
@@ -65,8 +68,8 @@ def _learn_excess(observations: DataFrame) -> Column:
         *(F.stddev_pop(F.when(habit == name, residual)) for name in HABITS)
     ).first()
     # People differ more than chance alone would make them, never less.
-    scale = (F.when(habit == name, max(spread or 0.0, 1.0)) for name, spread in zip(HABITS, spreads))
-    return residual / F.coalesce(*scale)
+    scales = [max(spread or 0.0, 1.0) for spread in spreads]
+    return residual / F.map_from_arrays(F.lit(list(HABITS)), F.lit(scales))[habit]
 
 
 def rate_accounts(messages: DataFrame, min_messages: int = 10, threshold: float = 5.0) -> DataFrame:
@@ -94,7 +97,7 @@ def engagement_without_bots(messages: DataFrame, rated_accounts: DataFrame) -> D
 
     Engagement is messages per 1,000 viewer-minutes, over the minutes that had chat.
     """
-    bots = rated_accounts.where("is_automated").select("user_name", "is_automated")
+    bots = as_lookup(rated_accounts.where("is_automated").select("user_name", "is_automated"))
     total, automated = F.sum("message_count"), F.sum("automated_messages")
     thousand_viewer_minutes = F.sum("viewers") / 1_000
     return (

@@ -20,9 +20,10 @@ def rate_channel_days(history: DataFrame, suspicious_below: float = 1 / 3) -> Da
     slope = F.when(varies, F.regr_slope(chat, audience)).otherwise(0.0)
     intercept = F.avg(chat) - slope * F.avg(audience)
     line = days.select(F.struct(slope.alias("slope"), intercept.alias("intercept"))).scalar()
+    expected = F.exp(F.col("line.intercept") + F.col("line.slope") * audience)
     return (
         days.withColumn("line", line)
-        .withColumn("expected_activity", F.exp(F.col("line.intercept") + F.col("line.slope") * audience))
+        .withColumn("expected_activity", expected)
         .withColumn("chat_ratio", F.col("mean_activity") / F.col("expected_activity"))
         .withColumn("suspicious", F.col("chat_ratio") < suspicious_below)
         .drop("line")

@@ -71,8 +71,8 @@ def backtest(history: DataFrame, learn_before: datetime, horizon_s: int = HORIZO
     if training.count() < _MIN_EXAMPLES:
         level = F.col("mean_level_180s")
     else:
-        labelled = training.withColumn("label", F.log1p("actual"))
-        level = linear_predictor(LinearRegression(regParam=1e-4, solver="normal"), labelled, _FEATURES)
+        ridge = LinearRegression(regParam=1e-4, solver="normal")
+        level = linear_predictor(ridge, training.withColumn("label", F.log1p("actual")), _FEATURES)
     predicted = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL)))
     return examples.where(F.col("window_end") >= cutoff).select(
         "channel", "window_end", "actual", predicted.alias("predicted")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.metrics import METRICS, WINDOW_S, scores
-from chatgauge.functions.time import MICROS, floor_div, instant, slot, utc
-from chatgauge.operators.history import with_window_end
-from chatgauge.operators.keyed import latest, top
+from chatgauge.functions.time import DAY_MS, MICROS, floor_div, from_history_key, instant, slot
+from chatgauge.operators.history import standing, with_window_end
+from chatgauge.operators.keyed import latest, top, with_recency
 from chatgauge.operators.ordered import with_neighbours
-from chatgauge.operators.spans import cut_into_blocks, top_at_slots
-from chatgauge.operators.status import Windows, window_counts
+from chatgauge.operators.spans import cut_into_blocks, only_needed, top_at_slots
+from chatgauge.operators.status import SLIDE_S, Windows, window_counts, window_status
 
 BOARD_SIZE = 10
 # How many leaders each board leaves out. On engagement, the first is usually the error channel.
@@ -59,9 +59,21 @@ def newest_scores(status: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     return newest.select("channel", "window_end", *scores(window_s))
 
 
-def newest_writes(writes: DataFrame) -> DataFrame:
-    """Each channel's last write of its newest window, found without resolving older windows."""
-    return with_window_end(latest(writes, ["channel"], ["date_key", "time_ms", "write_seq"]))
+def scores_from_messages(
+    messages: DataFrame, as_of: datetime | None = None, windows: Windows = Windows()
+) -> DataFrame:
+    """Each channel's four scores at `as_of`, by default now."""
+    moment = instant(as_of)
+    status = window_status(messages.where(F.col("ts") < moment), windows)
+    return newest_scores(status.where(F.col("window_end") <= moment), windows.size_s)
+
+
+def newest_writes(writes: DataFrame, keys: Sequence[str] = ("channel",)) -> DataFrame:
+    """Each key's last write of its newest window, found without resolving older windows."""
+    texts = [name for name in ("date_key", "game") if name in writes.columns]
+    packed = with_recency(writes, F.col("time_ms"), DAY_MS, "write_seq")
+    contenders = latest(packed, [*keys, *texts, "seq_high"], ["recency"]).select(*writes.columns)
+    return with_window_end(latest(contenders, keys, ["date_key", "time_ms", "write_seq"]))
 
 
 def scores_from_writes(writes: DataFrame) -> DataFrame:
@@ -76,7 +88,7 @@ def _by_metric(scored: DataFrame, boards: Boards) -> DataFrame:
 
 
 def _skip_leaders(ranked: DataFrame, boards: Boards) -> DataFrame:
-    skipped = F.create_map(*(F.lit(item) for pair in boards.skipped.items() for item in pair))
+    skipped = F.map_from_arrays(F.lit(list(boards.skipped)), F.lit(list(boards.skipped.values())))
     placed = ranked.withColumn("place", F.col("place") - skipped[F.col("metric")])
     return placed.where(F.col("place").between(1, boards.size))
 
@@ -96,7 +108,7 @@ def most_active(
     windows: Windows = Windows(),
 ) -> DataFrame:
     """The channels with the most chat at `as_of`, by default now, straight from messages."""
-    moment = instant(utc(as_of))
+    moment = instant(as_of)
     counts = window_counts(messages.where(F.col("ts") < moment), windows)
     newest = latest(counts.where(F.col("window_end") <= moment), ["channel"], ["window_end"])
     return top(newest, [], ["message_count", "channel"], size).select(
@@ -109,22 +121,32 @@ def score_spans(writes: DataFrame, step_s: int) -> DataFrame:
 
     Slot n is the instant n * `step_s`. A row holds from `first_slot` up to `end_slot`.
     """
-    rows = with_window_end(writes).drop("date_key", "time_ms", "game")
-    first_slot = -floor_div(-F.unix_micros("window_end"), step_s * MICROS)
-    visible = latest(
-        rows.withColumn("first_slot", first_slot),
-        ["first_slot", "channel"],
-        ["window_end", "write_seq"],
-    ).withColumn("shown_at", F.timestamp_seconds(F.col("first_slot") * step_s))
+    first_slot = -floor_div(-F.unix_micros(from_history_key()), step_s * MICROS)
+    if step_s > SLIDE_S:
+        slotted = writes.drop("game").withColumn("first_slot", first_slot)
+        rows = newest_writes(slotted, ["first_slot", "channel"])
+    else:
+        rows = standing(writes).withColumn("first_slot", first_slot)
+    visible = rows.withColumn("shown_at", F.timestamp_seconds(F.col("first_slot") * step_s))
     return with_neighbours(visible, ["channel"], "shown_at").select(
         "channel", "window_end", "first_slot", slot("next_ts", step_s).alias("end_slot"), *scores()
     )
 
 
 def rank_over_time(
-    spans: DataFrame, moments: DataFrame, boards: Boards = Boards(), within: Sequence[str] = ()
+    spans: DataFrame,
+    moments: DataFrame,
+    boards: Boards = Boards(),
+    within: Sequence[str] = (),
+    sparse: bool = False,
 ) -> DataFrame:
-    """The board for each distinct (`slot`, `metric`, `within`) in `moments`, from `score_spans`."""
+    """The board for each distinct (`slot`, `metric`, `within`) in `moments`, from `score_spans`.
+
+    Call the moments `sparse` if most slots are not among them.
+    """
+    keys = [*within, "metric"]
     blocks = _by_metric(cut_into_blocks(spans.drop("window_end")), boards)
-    ranked = top_at_slots(blocks, moments, [*within, "metric"], _RANKING, boards.depth)
+    if sparse:
+        blocks = only_needed(blocks, moments, keys)
+    ranked = top_at_slots(blocks, moments, keys, _RANKING, boards.depth)
     return _skip_leaders(ranked, boards)

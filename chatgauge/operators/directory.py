@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
 from chatgauge.functions.jsontext import parsed_once, with_typed_object
-from chatgauge.operators.keyed import latest
+from chatgauge.operators.keyed import as_lookup, latest
 from chatgauge.operators.timeline import build_timeline
 
 POLL_INTERVAL_S = 20
@@ -104,7 +104,7 @@ def read_directory(pages: DataFrame) -> Directory:
 def leading_entries(pages: DataFrame, size: int = FOLLOWED_CHANNELS) -> DataFrame:
     """The first `size` positions of each valid poll. Where pages overlap, the last landed wins."""
     parsed = materialize(parse_pages(pages))
-    spoiled_polls = parsed.where(~F.col("is_good")).select("poll_ts").distinct()
+    spoiled_polls = as_lookup(parsed.where(~F.col("is_good")).select("poll_ts").distinct())
     accepted = parsed.where(F.col("page_offset") < size).join(spoiled_polls, "poll_ts", "left_anti")
     entries = list_entries(accepted).where(F.col("list_position") < size)
     return latest(entries, ["poll_ts", "list_position"], ["page_id"]).drop("page_id")

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.functions.jsontext import UntypedObject, lower_hex_escapes, to_json_text
+from chatgauge.functions.jsontext import (
+    as_integer,
+    as_lenient_integer,
+    as_string,
+    lower_hex_escapes,
+    parsed_once,
+    to_json_text,
+    with_untyped_object,
+)
 from chatgauge.functions.time import iso_time
 
 # The keys of a record in the order they are written, and the column that each one carries.
@@ -31,6 +39,7 @@ FALLBACK = {
 # A record is late if it arrives more than this long after it was sent.
 ALLOWED_DELAY_S = 10
 
+_READERS = {"Viewers": as_lenient_integer, "Delay": as_integer}
 _WIRE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
@@ -54,17 +63,22 @@ def encode(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    return with_untyped_object(records, "fields", "payload", list(WIRE_KEYS))
+
+
 def unpack(records: DataFrame) -> DataFrame:
     """Add what each record claims: the columns of `WIRE_KEYS`, null where absent or mistyped.
 
     A record `is_readable` if it is one strict JSON object. `sent_ts` is its time, if usable.
     """
-    record = UntypedObject(records, "payload", list(WIRE_KEYS))
-    readers = {"Time": record.text, "Viewers": record.lenient_integer, "Delay": record.integer}
-    claims = {name: readers.get(key, record.string)(key) for key, name in WIRE_KEYS.items()}
+    fields = F.col("fields")
+    claims = (_READERS.get(key, as_string)(fields[key]).alias(to) for key, to in WIRE_KEYS.items())
     time = F.col("iso_time")
-    return record.with_columns({"is_readable": record.is_valid(), **claims}).withColumn(
-        "sent_ts", F.when(time.rlike(_WIRE_TIME), time.try_cast("timestamp"))
+    return (
+        _with_fields(records)
+        .select(*records.columns, parsed_once(fields.isNotNull().alias("is_readable"), *claims))
+        .withColumn("sent_ts", F.when(time.rlike(_WIRE_TIME), time.try_cast("timestamp")))
     )
 
 

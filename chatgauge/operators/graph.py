@@ -1,18 +1,23 @@
 """Iterative graph algorithms as joins and aggregates.
 
-No node's neighbours are ever collected, so a hub costs no more than its edges. Every iteration is
-written to shared scratch space, and a lost executor repeats only the current one.
+No node's neighbours are ever collected, so a hub costs no more than its edges. Progress is written
+to shared scratch space, so a lost executor repeats a few steps at most.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
+from chatgauge.operators.keyed import as_lookup
+
+_STEPS_PER_WRITE = 4
 
 
 def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", of)
-    return edges.join(least, of, "left")
+    return edges.join(as_lookup(least), of, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -30,8 +35,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -47,25 +52,43 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _walks(edges: DataFrame, max_length: int, damping: float) -> DataFrame:
+    """For each `length`, the `weight` that reaches each `node` if every node starts with 1."""
+
+    def extend(weighted_edges: DataFrame, length: int) -> DataFrame:
+        passed_on = (damping * F.sum(F.col("weight") * F.col("share"))).alias("weight")
+        arrived = weighted_edges.groupBy(F.col("target").alias("node")).agg(passed_on)
+        return arrived.withColumn("length", F.lit(length))
+
+    walks = extend(edges.withColumn("weight", F.lit(1.0)), 1)
+    stored, pending = [], [walks]
+    for length in range(2, max_length + 1):
+        if len(pending) == _STEPS_PER_WRITE:
+            stored.append(materialize(reduce(DataFrame.union, pending)))
+            walks, pending = stored[-1].where(F.col("length") == length - 1), []
+        at_sources = as_lookup(walks.withColumnRenamed("node", "source"))
+        walks = extend(edges.join(at_sources, "source"), length)
+        pending.append(walks)
+    return reduce(DataFrame.union, stored, materialize(reduce(DataFrame.union, pending)))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add `rank` to the rows of `nodes`, one per `node`, after a fixed number of iterations.
+    """Each distinct `node` with its `rank` after a fixed number of iterations, one or more.
 
     An edge passes the `share` of its `source` to its `target`; each source's shares sum to 1. The
     rank that does not travel along edges, that of dead ends included, is spread over all nodes.
+
+    Finding that remainder would take a global sum in every iteration. But a rank is just the sum,
+    over walk lengths k, of what was spread k iterations ago times the weight of those walks. So the
+    walks are computed on their own, and their totals then give all remainders at once.
     """
-    edges = materialize(edges.select("source", "target", "share"))
+    walks = _walks(materialize(edges.select("source", "target", "share")), iterations, damping)
+    totals = dict(walks.groupBy("length").sum("weight").collect())
     node_count = max(nodes.count(), 1)
-
-    def with_rank(rows: DataFrame, inflows: DataFrame | None, node: str) -> DataFrame:
-        if inflows is None:
-            return rows.withColumn("rank", F.lit(1 / node_count))
-        travelled = inflows.select(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
-        rank = (1 - travelled) / node_count + F.coalesce("inflow", F.lit(0.0))
-        received = rows.join(inflows.withColumnRenamed("target", node), node, "left")
-        return received.select(*rows.columns, rank.alias("rank"))
-
-    inflows = None
-    inflow = (damping * F.sum(F.col("rank") * F.col("share"))).alias("inflow")
+    spread_ago = [1 / node_count]
     for _ in range(iterations):
-        inflows = materialize(with_rank(edges, inflows, "source").groupBy("target").agg(inflow))
-    return with_rank(nodes, inflows, "node")
+        travelling = sum(part * totals.get(k, 0.0) for k, part in enumerate(spread_ago, 1))
+        spread_ago.insert(0, (1 - travelling) / node_count)
+    starts = nodes.select("node", F.lit(1.0).alias("weight"), F.lit(0).alias("length"))
+    rank = F.sum(F.col("weight") * F.lit(spread_ago)[F.col("length")])
+    return starts.unionByName(walks).groupBy("node").agg(rank.alias("rank"))

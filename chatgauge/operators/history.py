@@ -34,6 +34,11 @@ def up_to(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.where((F.col("date_key") <= today(as_of)) & (from_history_key() <= instant(as_of)))
 
 
+def since(rows: DataFrame, start: datetime) -> DataFrame:
+    """The history rows that end at or after `start`. Earlier dates are not read at all."""
+    return rows.where((F.col("date_key") >= today(start)) & (from_history_key() >= instant(start)))
+
+
 def watched(history: DataFrame) -> DataFrame:
     """The rows of real channels with an audience, whose engagement is a finite number."""
     return without_faults(history).where(F.col("viewers") > 0)

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatgauge.folders import materialize
+
+# As 8-byte hashes, this many keys make a broadcast of about 100 MB.
+MAX_PREFILTER_KEYS = 2_000_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns, which must not be null."""
@@ -18,6 +23,18 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return picked.select(*keys, "row.*").select(*rows.columns)
 
 
+def with_recency(rows: DataFrame, clock: Column, clock_limit: int, seq: str) -> DataFrame:
+    """Add `recency`, one number that orders rows of equal `seq_high` by (`clock`, `seq`).
+
+    Spark sorts the input of any aggregate that holds a struct or a string, which takes several
+    times as long as hashing it. Here a clock from 0 to `clock_limit` shares a BIGINT with the low
+    bits of `seq`. The high bits, which hardly ever vary, go in `seq_high` and into the group key.
+    """
+    seq_bits = 63 - clock_limit.bit_length()
+    recency = F.shiftleft(clock, seq_bits) + F.col(seq).bitwiseAND((1 << seq_bits) - 1)
+    return rows.withColumns({"recency": recency, "seq_high": F.shiftright(seq, seq_bits)})
+
+
 def top(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, name: str = "place"
 ) -> DataFrame:
@@ -29,12 +46,32 @@ def top(
     return rows.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= size)
 
 
-def with_total(rows: DataFrame, whole: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
-    """Add the aggregate `total` over each key's rows in `whole`.
+def prefilter(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_PREFILTER_KEYS) -> DataFrame:
+    """Thin `rows` out, without a shuffle, to about those whose keys are the columns of `wanted`.
 
-    Unlike a window over the key, a join is split by adaptive planning where one key is too large.
+    No wanted row is lost, but others may stay; all do if `wanted` is too large to broadcast. What
+    follows must therefore come to the same result without this step.
     """
-    return rows.join(whole.groupBy(*keys).agg(total.alias("total")), list(keys))
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = materialize(wanted.select(key_hash.alias("_wanted")).distinct())
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate or window for a join with rows that may have a hot key.
+
+    Adaptive planning splits a skewed join only if both sides come straight from a shuffle, and
+    such a result is already partitioned by its key. Rebalancing it restores the shuffle, and also
+    shows its true size, so that Spark broadcasts it if it is small.
+    """
+    return rows.hint("rebalance")
+
+
+def with_total(rows: DataFrame, whole: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
+    """Add the aggregate `total` over each key's rows in `whole`, without gathering any key."""
+    return rows.join(as_lookup(whole.groupBy(*keys).agg(total.alias("total"))), list(keys))
 
 
 def overlay(

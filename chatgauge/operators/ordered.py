@@ -63,31 +63,35 @@ def with_adjacent_events(
 ) -> DataFrame:
     """Add `previous` and `next`: `ts` and the `carried` columns of a key's adjacent events.
 
-    Events are ordered by (`ts`, `seq`), and one more than `within_s` away gives null. They are
-    linked second by second, and only each second's first and last are then set among the others,
-    so even a key with a third of all events is spread out.
+    Events are ordered by (`ts`, `seq`), and one more than `within_s` away gives null. Raw events
+    can pile up in any block of time, so they are cut into ranges of equal size instead. Only the
+    two ends of each range are broadcast, for its neighbours to see.
     """
+    order = (*keys, "ts", "seq")
+    ranged = materialize(
+        events.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     event = F.struct("ts", *carried)
-    in_second = Window.partitionBy(slot("ts", 1), *keys).orderBy("ts", "seq")
-    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    linked = events.withColumns(
-        {"previous": F.lag(event).over(in_second), "next": F.lead(event).over(in_second)}
-    ).withColumn("_second", F.when(is_inner, slot("ts", 1)))
-
-    def across_seconds(order: WindowSpec) -> dict[str, Column]:
-        order = order.orderBy("ts", "seq")
-        return {
-            "previous": F.coalesce("previous", F.lag(event).over(order)),
-            "next": F.coalesce("next", F.lead(event).over(order)),
-        }
+    end = F.struct(F.struct(*keys).alias("key"), "ts", "seq", event.alias("event"))
+    by_range = Window.orderBy("_range")
+    seams = ranged.groupBy("_range").agg(
+        F.lag(F.max(end)).over(by_range).alias("previous"),
+        F.lead(F.min(end)).over(by_range).alias("next"),
+    )
+    in_range = Window.partitionBy(*keys, "_range").orderBy("ts", "seq")
+
+    def adjacent(name: str, shift: Callable[[Column], Column]) -> Column:
+        over_the_seam = F.when(F.col(name)["key"] == F.struct(*keys), F.col(name)["event"])
+        return F.coalesce(shift(event).over(in_range), over_the_seam)
 
     def if_near(name: str) -> Column:
         return F.when(F.abs(micros_between("ts", f"{name}.ts")) <= within_s * MICROS, F.col(name))
 
     return (
-        look_around(linked, [*keys, "_second"], "ts", across_seconds, back_s=within_s, ahead_s=within_s)
+        ranged.join(F.broadcast(seams), "_range")
+        .withColumns({"previous": adjacent("previous", F.lag), "next": adjacent("next", F.lead)})
         .withColumns({name: if_near(name) for name in ("previous", "next")})
-        .drop("_second")
+        .drop("_range")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
-from chatgauge.operators.keyed import top
+from chatgauge.operators.keyed import as_lookup, top
 
 CHANNELS_PER_TILE = 256
 
@@ -27,7 +27,8 @@ def shared_users(
     Returns `channel_a`, the greater `channel_b`, and their number of `shared` users.
     """
     spreads = memberships.groupBy("user_name").agg(F.count("*").alias("spread"))
-    roaming = materialize(memberships.join(spreads.where(F.col("spread") > 1), "user_name"))
+    roamers = as_lookup(spreads.where(F.col("spread") > 1))
+    roaming = materialize(memberships.join(roamers, "user_name"))
     cuts = materialize(_cuts(roaming, min_shared))
     prefixes = roaming.join(cuts, "channel").where(F.struct(*_USER_ORDER) <= F.col("cut"))
     proposed = _count_pairs(prefixes, channels_per_tile)
@@ -49,7 +50,7 @@ def _cuts(roaming: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _count_pairs(prefixes: DataFrame, channels_per_tile: int) -> DataFrame:
-    """Count users common to two prefixes. One who is still in many is split over a grid of tiles."""
+    """Count users common to two prefixes. A user in many channels is split over many tiles."""
     tiles = F.ceil(F.col("spread") / channels_per_tile)
     tiled = prefixes.select(
         "user_name",
@@ -75,7 +76,8 @@ def _add_set_aside(proposed: DataFrame, cuts: DataFrame, roaming: DataFrame) ->
     return (
         proposed.join(cuts.toDF("channel_a", "cut_a", "set_aside_a"), "channel_a")
         .join(cuts.toDF("channel_b", "cut_b", "set_aside_b"), "channel_b")
-        .select(*proposed.columns, other.alias("channel"), F.explode_outer(uncounted).alias("user_name"))
+        .withColumn("user_name", F.explode_outer(uncounted))
+        .select(*proposed.columns, other.alias("channel"), "user_name")
         .join(roaming, ["channel", "user_name"], "left")
         .groupBy(*_PAIR)
         .agg((F.max("in_prefixes") + F.count("spread")).alias("shared"))

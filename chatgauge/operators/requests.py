@@ -7,6 +7,7 @@ from chatgauge.folders import materialize
 from chatgauge.functions.time import HOUR_S, date_key, slot
 from chatgauge.operators.boards import Boards, rank_over_time, score_spans
 from chatgauge.operators.history import POINT_COLUMNS, standing
+from chatgauge.operators.keyed import as_lookup
 from chatgauge.operators.status import SLIDE_S
 from chatgauge.operators.timeline import build_timeline, with_count_at
 
@@ -25,7 +26,8 @@ def answer_history(
     asked = requests.where(F.col("kind") == "history").select(
         "request_id", "ts", "channel", F.coalesce("date_key", date_key("ts")).alias("date_key")
     )
-    demand = asked.groupBy(*day).agg(F.ceil(F.count("*") / requests_per_shard).alias("shards"))
+    shards = F.ceil(F.count("*") / requests_per_shard)
+    demand = as_lookup(asked.groupBy(*day).agg(shards.alias("shards")))
     dealt = asked.join(demand, day).withColumn("shard", F.pmod(F.xxhash64("request_id"), "shards"))
     points = (
         standing(writes)
@@ -51,12 +53,13 @@ def answer_boards(
     asked = requests.where(F.col("kind").isin(*boards.skipped)).select(
         "request_id", "ts", F.col("kind").alias("metric"), slot("ts", SLIDE_S).alias("slot")
     )
-    asked = with_count_at(asked, F.col("ts"), eras, "reset_ts", "era", HOUR_S)
+    asked = materialize(with_count_at(asked, F.col("ts"), eras, "reset_ts", "era", HOUR_S))
     # A reset at the very end of a window wipes it, so the window belongs to the era before.
     last_instant = F.timestamp_micros(F.unix_micros("window_end") - 1)
     spans = score_spans(writes, SLIDE_S)
     spans = with_count_at(spans, last_instant, eras, "reset_ts", "era", HOUR_S)
 
     moment = ["slot", "era", "metric"]
-    placed = rank_over_time(spans, asked.select(*moment).distinct(), boards, within=["era"])
-    return asked.join(placed, moment).select("request_id", "metric", "place", "channel", "score")
+    placed = rank_over_time(spans, asked.select(*moment).distinct(), boards, ["era"], sparse=True)
+    answers = asked.join(as_lookup(placed), moment)
+    return answers.select("request_id", "metric", "place", "channel", "score")

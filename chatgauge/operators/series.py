@@ -50,7 +50,7 @@ def point_value(metric: Column, window_s: int = WINDOW_S) -> Column:
 def trailing(history: DataFrame, ranges: Mapping[str, int] = CHART_RANGES) -> DataFrame:
     """Repeat each row for every range, counted back from its channel-day's end, that holds it."""
     newest = F.max("time_ms").over(Window.partitionBy("channel", "date_key"))
-    choices = F.create_map(*(F.lit(item) for pair in ranges.items() for item in pair))
+    choices = F.map_from_arrays(F.lit(list(ranges)), F.lit(list(ranges.values())))
     return (
         history.withColumn("age_ms", newest - F.col("time_ms"))
         .select("*", F.explode(choices).alias("range_name", "range_s"))

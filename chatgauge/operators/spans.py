@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.operators.keyed import top
+from chatgauge.operators.keyed import as_lookup, prefilter, top
 
 _LEVEL_BITS = 4
 _TOP_LEVEL = 9
@@ -51,14 +51,21 @@ def cut_into_blocks(spans: DataFrame) -> DataFrame:
     )
 
 
+def _containing_blocks(moments: DataFrame) -> DataFrame:
+    levels = moments.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
+    return levels.withColumn("block", _shift_down(F.col("slot"), F.col("level") * _LEVEL_BITS))
+
+
+def only_needed(blocks: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Save work by dropping blocks that contain none of the moments, if those are few."""
+    return prefilter(blocks, _containing_blocks(moments).select("block", "level", *keys))
+
+
 def top_at_slots(
     blocks: DataFrame, moments: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
 ) -> DataFrame:
     """For each distinct (`keys`, `slot`) in `moments`, the top rows of `cut_into_blocks`."""
     address = ["block", "level", *keys]
-    shortlists = top(blocks, address, order, size).drop("place")
-    lookups = moments.withColumn(
-        "level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
-    ).withColumn("block", _shift_down(F.col("slot"), F.col("level") * _LEVEL_BITS))
-    contenders = lookups.join(shortlists, address).drop("level", "block")
+    shortlists = as_lookup(top(blocks, address, order, size).drop("place"))
+    contenders = _containing_blocks(moments).join(shortlists, address).drop("level", "block")
     return top(contenders, ["slot", *keys], order, size)

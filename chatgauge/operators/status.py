@@ -1,6 +1,7 @@
 """A channel's status per sliding window: messages, tokens, and the latest viewers and game."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from chatgauge.functions.metrics import WINDOW_S
 from chatgauge.functions.text import token_count
 from chatgauge.functions.time import MICROS, date_key, floor_div, slot, time_ms
+from chatgauge.operators.keyed import with_recency
 
 SLIDE_S = 10
 MEASURES = ("message_count", "viewers", "game", "token_count")
+PANE_ORDER = ("last_micros", "seq_high", "recency")
 
 _MIN_WINDOWS_PER_BLOCK = 360
 
@@ -39,6 +42,10 @@ class Windows:
         """These windows as a grouping column for a stream."""
         return F.window(time, f"{self.size_s} seconds", f"{self.slide_s} seconds")
 
+    def panes_over(self, time: Column | str) -> Column:
+        """The panes of these windows as a grouping column for a stream."""
+        return F.window(time, f"{self.pane_s} seconds")
+
 
 def with_history_key(status: DataFrame) -> DataFrame:
     """Add the `date_key` and `time_ms` under which the history stores a window."""
@@ -57,10 +64,9 @@ def window_status(messages: DataFrame, windows: Windows = Windows()) -> DataFram
     Viewers and game are those of the message with the greatest (`ts`, `seq`). Each message is
     counted once, into its pane and before any shuffle, however many windows overlap it.
     """
-    status = _slide(_panes(messages, windows), windows, ["message_count", "token_count"], "last")
-    return status.select(
-        "channel", "window_end", "message_count", "last.viewers", "last.game", "token_count"
-    )
+    panes = pane_status(messages, slot("ts", windows.pane_s).alias("pane"), windows.pane_s)
+    status = _slide(panes, windows, ["message_count", "token_count"], ["viewers", "game"])
+    return status.select("channel", "window_end", *MEASURES)
 
 
 def window_counts(messages: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -71,38 +77,30 @@ def window_counts(messages: DataFrame, windows: Windows = Windows()) -> DataFram
     return _slide(panes, windows, ["message_count"])
 
 
-def _panes(messages: DataFrame, windows: Windows) -> DataFrame:
-    """Totals and `last` message per channel and pane; a pane can take more than one row.
+def pane_status(messages: DataFrame, pane: Column, pane_s: int) -> DataFrame:
+    """The `MEASURES` per channel and `pane`, of stored or streaming messages.
 
-    Spark sorts the input of any aggregate that holds a struct or a string. To stay with the much
-    faster hash aggregate, the time within the pane and the low bits of `seq` share one number,
-    while the game and the high bits of `seq`, which hardly ever vary in a pane, join the key.
+    To keep this a hash aggregate, a pane takes one row for each game in it, and seldom more. Of
+    any rows, the one that is last in `PANE_ORDER` has the last message.
     """
-    pane_micros = windows.pane_s * MICROS
-    seq_bits = 63 - pane_micros.bit_length()
-    offset = F.pmod(F.unix_micros("ts"), F.lit(pane_micros))
-    recency = F.shiftleft(offset, seq_bits) + F.col("seq").bitwiseAND((1 << seq_bits) - 1)
+    micros = F.unix_micros("ts")
     return (
-        messages.withColumns({"recency": recency, "seq_high": F.shiftright("seq", seq_bits)})
-        .groupBy("channel", slot("ts", windows.pane_s).alias("pane"), "game", "seq_high")
+        with_recency(messages, F.pmod(micros, F.lit(pane_s * MICROS)), pane_s * MICROS, "seq")
+        .groupBy("channel", pane, "game", "seq_high")
         .agg(
             F.count("*").alias("message_count"),
             F.sum(token_count("message")).alias("token_count"),
-            F.struct(
-                F.shiftright(F.max("recency"), seq_bits).alias("offset"),
-                "seq_high",
-                F.max("recency").alias("recency"),
-                F.max_by("viewers", "recency").alias("viewers"),
-                "game",
-            ).alias("last"),
+            F.max_by("viewers", "recency").alias("viewers"),
+            F.max(micros).alias("last_micros"),
+            F.max("recency").alias("recency"),
         )
     )
 
 
 def _slide(
-    panes: DataFrame, windows: Windows, totals: list[str], latest: str | None = None
+    panes: DataFrame, windows: Windows, totals: Sequence[str], latest: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn panes into windows: `totals` are summed, `latest` is the newest pane's greatest value.
+    """Turn panes into windows: `totals` are summed, and `latest` columns come from the last pane.
 
     A pane is added to running sums at the first window that holds it and taken out after the last;
     between two such steps all windows are alike. The cost thus does not depend on the overlap.
@@ -124,11 +122,12 @@ def _slide(
     )
 
     window, sign = F.col("window"), F.col("sign")
-    order = Window.partitionBy("channel", "block").orderBy(window)
+    tie_breaks = PANE_ORDER if latest else ()
+    order = Window.partitionBy("channel", "block").orderBy(window, *tie_breaks)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     measures = {name: F.sum(sign * F.col(name)).over(so_far) for name in totals}
-    if latest:
-        measures[latest] = F.max(F.when(sign > 0, F.struct("pane", latest))).over(so_far)[latest]
+    for name in latest:
+        measures[name] = F.last(F.when(sign > 0, F.col(name)), ignorenulls=True).over(so_far)
     next_step = F.coalesce(F.lead(window).over(order), (F.col("block") + 1) * per_block)
     return (
         panes.withColumns(
@@ -137,7 +136,7 @@ def _slide(
                 "last_window": floor_div(start_s, slide_s),
             }
         )
-        .select("channel", "pane", *measures, F.inline(steps))
+        .select("channel", *tie_breaks, *measures, F.inline(steps))
         .withColumns({**measures, "next_step": next_step})
         .where((F.col("message_count") > 0) & (F.col("next_step") > window))
         .withColumn("window", F.explode(F.sequence(window, F.col("next_step") - 1)))

@@ -42,14 +42,12 @@ def with_count_at(
     """
     first = slot("_from", bucket_s)
     last = slot(F.coalesce("_until", "_from"), bucket_s)
-    stride = F.col("_stride")
+    stride_end = F.least(F.col("_stride") + _BUCKETS_PER_STRIDE - 1, last)
     # Two steps keep the arrays short even if years lie between two moments.
     spans = (
         timeline.select(F.col(time).alias("_from"), F.col("next_ts").alias("_until"), count)
         .withColumn("_stride", F.explode(F.sequence(first, last, F.lit(_BUCKETS_PER_STRIDE))))
-        .withColumn(
-            "_bucket", F.explode(F.sequence(stride, F.least(stride + _BUCKETS_PER_STRIDE - 1, last)))
-        )
+        .withColumn("_bucket", F.explode(F.sequence("_stride", stride_end)))
     )
     final_bucket = timeline.select(slot(F.max(time), bucket_s)).scalar()
     probes = rows.withColumn("_probe", F.least(slot(at, bucket_s), final_bucket))

@@ -20,6 +20,13 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "status_history")
 
 
+def _board_from_messages(
+    spark: SparkSession, data_dir: str, as_of: datetime, board: Boards
+) -> DataFrame:
+    scored = boards.scores_from_messages(read_table(spark, data_dir, "chat_messages"), as_of)
+    return boards.rank(scored, board).drop("metric")
+
+
 def most_active(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
 ) -> DataFrame:
@@ -27,6 +34,27 @@ def most_active(
     return boards.most_active(read_table(spark, data_dir, "chat_messages"), as_of, size)
 
 
+def most_viewed(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
+) -> DataFrame:
+    """The channels with the most viewers at a given moment, computed from the messages."""
+    return _board_from_messages(spark, data_dir, as_of, Boards.of("viewers", size))
+
+
+def most_engaged(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
+) -> DataFrame:
+    """The channels after the first with the most chat per viewer, computed from the messages."""
+    return _board_from_messages(spark, data_dir, as_of, Boards.of("engagement", size))
+
+
+def most_spammed(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
+) -> DataFrame:
+    """The channels after the first with the longest messages, computed from the messages."""
+    return _board_from_messages(spark, data_dir, as_of, Boards.of("spam", size))
+
+
 def latest_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every channel's four scores at a given moment, and their age in seconds."""
     age_s = floor_div(micros_between("window_end", instant(as_of)), MICROS)

@@ -18,10 +18,18 @@ _HELD = f"""{HISTORY}, held AS (
     FROM history
 )"""
 
-MOST_ACTIVE = f"""WITH {status_of("chat_messages")}, {scores_of("status", _CLOSED)},
+_BOARD_FROM_MESSAGES = f"""WITH {status_of("chat_messages")}, {scores_of("status", _CLOSED)},
 {boards_of("scores")}
-SELECT place, channel, window_end, score::BIGINT AS message_count
-FROM boards WHERE metric = 'activity'"""
+SELECT place, channel, score, window_end FROM boards"""
+
+MOST_ACTIVE = f"""SELECT place, channel, window_end, score::BIGINT AS message_count
+FROM ({_BOARD_FROM_MESSAGES} WHERE metric = 'activity')"""
+
+MOST_VIEWED = f"{_BOARD_FROM_MESSAGES} WHERE metric = 'viewers'"
+
+MOST_ENGAGED = f"{_BOARD_FROM_MESSAGES} WHERE metric = 'engagement'"
+
+MOST_SPAMMED = f"{_BOARD_FROM_MESSAGES} WHERE metric = 'spam'"
 
 LATEST_SCORES = f"""WITH {HISTORY}, {scores_of("history", _CLOSED)}
 SELECT *, date_diff('second', window_end, {AS_OF}) AS age_s FROM scores"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatgauge.folders import scratch
 from chatgauge.jobs.exports import export_history
 from chatgauge.operators import series
+from chatgauge.operators.boards import Boards
 from chatgauge.operators.history import standing
 from chatgauge.operators.requests import answer_history
 from chatgauge.plans.defaults import AS_OF, CHANNEL
@@ -59,6 +60,14 @@ def dashboard_view(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return series.opening_view(_writes(spark, data_dir), as_of)
 
 
+def top_channel_series(
+    spark: SparkSession, data_dir: str, metric: str = "activity", as_of: datetime = AS_OF
+) -> DataFrame:
+    """Today's four series of the channel that leads a board, by default the most-active one."""
+    leader = series.of_board_channels(_writes(spark, data_dir), as_of, Boards.of(metric, size=1))
+    return series.all_metrics(leader)
+
+
 def board_channel_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's series of every channel on each board, in that board's metric."""
     value = series.point_value(F.col("metric"))

@@ -8,6 +8,9 @@ shown AS (
     WHERE date_key = '20240229' AND history.window_end <= {AS_OF}
 )"""
 
+_SERIES = f"""channel, window_end, epoch_ms(window_end) AS epoch_ms, viewers,
+    message_count AS activity, {ENGAGEMENT} AS engagement, token_count / message_count AS spam"""
+
 CHANNEL_DAY = f"""WITH {HISTORY}
 SELECT date_key, time_ms, message_count, viewers, token_count
 FROM history WHERE channel = 'velmora_arena' AND date_key = '20240229' ORDER BY time_ms"""
@@ -26,10 +29,10 @@ SELECT channel, date_key, count(*) AS points,
     }} ORDER BY time_ms)) || '}}' AS document
 FROM history GROUP BY channel, date_key"""
 
-METRIC_SERIES = f"""WITH {HISTORY}
-SELECT channel, window_end, epoch_ms(window_end) AS epoch_ms, viewers, message_count AS activity,
-    {ENGAGEMENT} AS engagement, token_count / message_count AS spam
-FROM history"""
+METRIC_SERIES = f"WITH {HISTORY} SELECT {_SERIES} FROM history"
+
+TOP_CHANNEL_SERIES = f"""WITH {_SHOWN}
+SELECT {_SERIES} FROM shown WHERE metric = 'activity' AND place = 1"""
 
 TRAILING_RANGE = f"""WITH {HISTORY}
 SELECT range_name, channel, date_key, window_end, message_count, viewers

@@ -79,10 +79,9 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores that the operators' resets leave: those of windows after the last one."""
-    table = ServiceTables(spark, scratch(spark)).scores
-    table.upsert(scores_from_writes(read_table(spark, data_dir, "status_history")))
-    table.reset(read_table(spark, data_dir, "board_resets"))
-    return table.read()
+    writes = read_table(spark, data_dir, "status_history")
+    resets = read_table(spark, data_dir, "board_resets")
+    return consumer.rebuild_scores(writes, resets, ServiceTables(spark, scratch(spark)))
 
 
 def chat_to_boards(

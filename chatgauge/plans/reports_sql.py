@@ -25,7 +25,8 @@ QUALIFY count(*) OVER recent >= 6 AND message_count >= 10
 TRENDING_CHANNELS = f"""WITH {LISTINGS}, counted AS (
     SELECT * FROM listings WHERE viewers IS NOT NULL
 ), gains AS (
-    SELECT a.poll_ts, a.channel, a.viewers, a.viewers::BIGINT - arg_max(b.viewers, b.poll_ts) AS gain
+    SELECT a.poll_ts, a.channel, a.viewers,
+        a.viewers::BIGINT - arg_max(b.viewers, b.poll_ts) AS gain
     FROM counted a JOIN counted b ON a.channel = b.channel
         AND b.poll_ts BETWEEN a.poll_ts - INTERVAL 180 SECOND AND a.poll_ts - INTERVAL 60 SECOND
     GROUP BY a.poll_ts, a.channel, a.viewers

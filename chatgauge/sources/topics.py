@@ -58,9 +58,7 @@ class JsonLinesFolder:
     def publish(self, records: DataFrame, batch: str) -> None:
         target = f"{self.folder}/batch={batch}"
         if not folders.exists(self.spark, target):
-            with folders.staging(self.spark, self.folder) as staged:
-                records.select("payload").write.text(staged)
-                folders.move(self.spark, staged, target)
+            folders.publish(self.spark, target, records.select("payload").write.text)
 
     def read(self) -> DataFrame:
         return self._records(self.spark.read)

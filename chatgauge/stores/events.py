@@ -39,8 +39,8 @@ class EventTable:
 
     def _stored_among(self, dated: DataFrame) -> DataFrame:
         """Stored numbers that may be repeats: a copy has the date and number of its original."""
-        dates, least, most = dated.agg(F.collect_set("date_key"), F.min("seq"), F.max("seq")).first()
-        return self._dates.read(dates).select("seq").where(F.col("seq").between(least, most))
+        dates, low, high = dated.agg(F.collect_set("date_key"), F.min("seq"), F.max("seq")).first()
+        return self._dates.read(dates).select("seq").where(F.col("seq").between(low, high))
 
     def _append(self, dated: DataFrame) -> None:
         part = uuid.uuid4().hex

@@ -18,10 +18,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class Snapshots:
-    """A table that is replaced as a whole, in `version=N` folders of which the highest counts."""
+    """A table that is replaced as a whole, in `version=N` folders of which the highest counts.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    A live job writes a version every few seconds, so it keeps only its own last `kept` ones, which
+    gives readers time to finish. Versions of earlier runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, kept: int = 100) -> None:
         self._spark, self._folder, self._schema = spark, folder, schema
+        self._written = folders.RecentFolders(spark, kept)
 
     def version(self, before: int | None = None) -> int | None:
         """The newest version, or the newest below `before`; None if there is none."""
@@ -42,9 +47,7 @@ class Snapshots:
             version = 0 if newest is None else newest + 1
         target = f"{self._folder}/version={version}"
         if not folders.exists(self._spark, target):
-            with folders.staging(self._spark, self._folder) as staged:
-                rows.write.parquet(staged)
-                folders.move(self._spark, staged, target)
+            self._written.add(target, rows.write.parquet)
         return self.read(before=version + 1)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from chatgauge.functions.time import MINUTE_S, plus_seconds
+from chatgauge.functions.time import MINUTE_S
 from chatgauge.operators.status import Windows
 from chatgauge.streaming.runner import read_rows, start_table
 
@@ -35,15 +35,18 @@ def eruptions(messages: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """The erupting slots of messages with a watermark on `ts`. Chat that only starts is none."""
     # Each window is one slot together with its baseline.
     windows = Windows((rule.baseline_slots + 1) * rule.slot_s, rule.slot_s)
-    in_last_slot = plus_seconds("ts", rule.slot_s) >= F.col("window.end")
-    count, before = F.col("message_count"), F.col("before")
+    count, before = F.col("message_count"), F.col("total") - F.col("message_count")
     return (
-        messages.select("channel", "ts", windows.over("ts"))
-        .groupBy("channel", "window")
+        messages.groupBy("channel", windows.panes_over("ts"))
+        .agg(F.count("*").alias("message_count"))
+        .withColumn("end_s", F.unix_seconds("window.end"))
+        .groupBy("channel", windows.over("window"))
         .agg(
-            F.count_if(in_last_slot).alias("message_count"),
-            F.count_if(~in_last_slot).alias("before"),
+            F.sum(count).alias("total"),
+            F.max_by(count, "end_s").alias("message_count"),
+            F.max("end_s").alias("last_end_s"),
         )
+        .where(F.col("last_end_s") == F.unix_seconds("window.end"))
         .where((count >= rule.min_messages) & (before > 0))
         .where(count * rule.baseline_slots >= before * rule.factor)
         .select(

@@ -63,9 +63,11 @@ class DashboardFeed:
         # The consumer writes scores after history, so the history is at least as new as these.
         scores = self._tables.scores.read()
         now = utc(self._now())
-        boards = rank(scores).withColumnRenamed("score", "value").withColumn("panel", F.lit("board"))
         content = (
-            boards.unionByName(self._series(scores, now), allowMissingColumns=True)
+            rank(scores)
+            .withColumnRenamed("score", "value")
+            .withColumn("panel", F.lit("board"))
+            .unionByName(self._series(scores, now), allowMissingColumns=True)
             .withColumn("data_through", scores.select(F.max("window_end")).scalar())
             .where(F.col("window_end") <= F.col("data_through"))
             .withColumns(
@@ -117,4 +119,6 @@ class DashboardFeed:
         )
 
     def _newest_part(self) -> list[tuple[str, str]]:
-        return [(date, part) for date in self._log.values()[-1:] for part in self._log.parts(date)[-1:]]
+        # A new date's folder can be seen a moment before its first part.
+        dates = self._log.values()[-2:]
+        return [(date, part) for date in dates for part in self._log.parts(date)][-1:]

@@ -2,20 +2,20 @@
 
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge import folders
 from chatgauge.functions.time import date_key
-from chatgauge.operators.directory import POLLS, Directory
+from chatgauge.operators.directory import POLLS
 from chatgauge.operators.enrich import LINE_COLUMNS, join_roster, name_channels, with_poll_number
 from chatgauge.operators.envelope import encode
 from chatgauge.operators.roster import SWEEP_EVERY, cycle_of
 from chatgauge.schemas import ROSTER
 from chatgauge.sources.topics import Topic
 from chatgauge.stores.layout import Partitions, Snapshots
-from chatgauge.streaming.roster import PollTracker
+from chatgauge.streaming.roster import PollsInPlay, PollTracker
 from chatgauge.streaming.runner import start_batches
 
 _HELD_LINES = (
@@ -55,15 +55,12 @@ class LiveProducer:
         last_step = self._lines.version()
         if last_step is not None:
             now = self._tracker.before(last_step + 1)
-            is_open = F.col("poll_ts") == now.open_ts
-            self._archive(Directory(now.polls.where(is_open), now.sightings().where(is_open)), "end")
+            self._archive(now, F.col("poll_ts") == now.open_ts, "end")
             self._publish(self._lines.read().where(F.col("stage") == "waiting"), "end")
 
     def _apply(self, batch: DataFrame, step: int) -> None:
         _, now = self._tracker.admit(batch.where(F.col("page_id").isNotNull()), step)
-        is_settled = F.col("poll_ts") < now.open_ts
-        settled = Directory(now.polls.where(is_settled), now.sightings().where(is_settled))
-        self._archive(settled, str(step))
+        self._archive(now, F.col("poll_ts") < now.open_ts, str(step))
 
         stage = F.when(F.col("ts") < now.open_ts, "ready").otherwise("waiting")
         in_play = self._with_held_lines(name_channels(batch.where(F.col("seq").isNotNull())), step)
@@ -84,11 +81,12 @@ class LiveProducer:
             fresh, allowMissingColumns=True
         )
 
-    def _archive(self, settled: Directory, part: str) -> None:
+    def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
-        sightings = settled.sightings.drop("first_entry").withColumn("cycle", cycle)
-        self._sightings.append(sightings.hint("rebalance", "cycle"), lambda _: part)
-        polls = settled.polls.withColumn("date_key", date_key("poll_ts"))
+        sightings = in_play.sightings().where(is_settled).drop("first_entry")
+        by_cycle = sightings.withColumn("cycle", cycle).hint("rebalance", "cycle")
+        self._sightings.append(by_cycle, lambda _: part)
+        polls = in_play.polls.where(is_settled).withColumn("date_key", date_key("poll_ts"))
         self._polls.append(polls, lambda _: part)
 
     def _polls_around(self, lines: DataFrame) -> DataFrame:

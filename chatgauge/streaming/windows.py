@@ -4,13 +4,12 @@ Each emits a row once, when the watermark closes it, and then drops its state. A
 the map tasks, so a busy channel sends a few rows per task to the partition that holds its state.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.sketches import distinct_sketch
-from chatgauge.functions.text import token_count
 from chatgauge.functions.time import MINUTE_S
-from chatgauge.operators.status import Windows
+from chatgauge.operators.status import MEASURES, PANE_ORDER, Windows, pane_status
 
 STATUS = (
     "channel STRING, window_end TIMESTAMP, message_count BIGINT, viewers INT, game STRING, "
@@ -30,28 +29,19 @@ SESSION_GAP_S = 5 * MINUTE_S
 SESSION_MARGIN_MS = 1
 
 
-def _last_message() -> Column:
-    return F.max(F.struct("ts", "seq", "viewers", "game")).alias("last")
-
-
 def channel_status(messages: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Each channel's status per sliding window."""
+    """Each channel's status per sliding window, put together from its closed panes."""
+    last = F.max(F.struct(*PANE_ORDER, "viewers", "game"))
     return (
-        messages.withColumn("tokens", token_count("message"))
-        .groupBy("channel", windows.over("ts"))
+        pane_status(messages, windows.panes_over("ts"), windows.pane_s)
+        .groupBy("channel", windows.over("window"))
         .agg(
-            F.count("*").alias("message_count"),
-            F.sum("tokens").alias("token_count"),
-            _last_message(),
-        )
-        .select(
-            "channel",
-            F.col("window.end").alias("window_end"),
-            "message_count",
-            "last.viewers",
-            "last.game",
-            "token_count",
+            F.sum("message_count").alias("message_count"),
+            F.sum("token_count").alias("token_count"),
+            last["viewers"].alias("viewers"),
+            last["game"].alias("game"),
         )
+        .select("channel", F.col("window.end").alias("window_end"), *MEASURES)
     )
 
 
@@ -60,7 +50,7 @@ def distinct_chatters(messages: DataFrame, windows: Windows = CHATTER_WINDOWS) -
 
     A user enters the sketch of one pane, and windows unite the sketches of closed panes.
     """
-    panes = messages.groupBy("channel", F.window("ts", f"{windows.pane_s} seconds")).agg(
+    panes = messages.groupBy("channel", windows.panes_over("ts")).agg(
         F.count("*").alias("message_count"), distinct_sketch("user_name").alias("users")
     )
     return (
@@ -77,7 +67,7 @@ def silences(messages: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
     """The last message before each silence, reported as soon as the silence is certain."""
     return (
         messages.groupBy("channel", F.session_window("ts", f"{silence_s} seconds"))
-        .agg(_last_message())
+        .agg(F.max(F.struct("ts", "seq", "viewers", "game")).alias("last"))
         .select("channel", F.col("last.ts").alias("last_ts"), "last.viewers", "last.game")
     )
 

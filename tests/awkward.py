@@ -178,8 +178,9 @@ class AwkwardCapture(random.Random):
         return ts, arrival_ts, channel, user, self.choice(TEXTS), *state
 
     def _page(self):
+        keys = ("viewers", "game", "delay")
         entries = [
-            {"channel": {"name": name}, **dict(zip(("viewers", "game", "delay"), self._attributes()))}
+            {"channel": {"name": name}, **dict(zip(keys, self._attributes()))}
             for name in self.choices(CHANNELS, k=self.choice([0, 1, 1, 4]))
         ]
         body = json.dumps({"streams": entries, "total": 1}, ensure_ascii=self.random() < 0.5)
@@ -219,7 +220,8 @@ class AwkwardCapture(random.Random):
             return text
         return self.choice(
             [
-                *(None, "", " ", "null", "12", '"text"', "{}", f" {text}\n", f"[{text}]", text[:-1]),
+                *(None, "", " ", "null", "12", '"text"', "{}", f" {text}\n", f"[{text}]"),
+                text[:-1],
                 *(text + "x", text + "]", f"{text},{text}", text + text, text.replace('"', "'")),
                 *(text[:-1] + ',"Game":"again"}', text[:-1] + ',"extra":{"a":1,"a":2}}'),
             ]

@@ -71,7 +71,8 @@ class Inbox:
         self.stream = stream_folder(spark, self._folder, schema)
 
     def deliver(self, *rows) -> DataFrame:
-        table(self._spark, self._schema, rows).coalesce(1).write.mode("append").parquet(self._folder)
+        one_file = table(self._spark, self._schema, rows).coalesce(1)
+        one_file.write.mode("append").parquet(self._folder)
         return self.stream
 
 

@@ -12,7 +12,8 @@ from tests.awkward import AwkwardCapture, write_capture
 @pytest.fixture(scope="session")
 def spark():
     # Tests run each generated class only briefly, so the JVM's quick compiler serves them best.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options)
     session = build_session(
         "local[*]",
         {
@@ -29,6 +30,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -6,7 +6,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from chatgauge.operators import graph, ordered, overlap, spans
+from chatgauge.operators import graph, keyed, ordered, overlap, spans
 from tests.build import at, rows_of, table
 
 
@@ -37,8 +37,8 @@ def test_runs_continue_across_days(spark, max_gap_s, labels):
                 stretches.append([])
             stretches[-1].append(point)
     expected = [
-        (at(run[0][0]), at(run[-1][0]), len(run), before and before[0][1], after and at(after[0][0]))
-        for run, before, after in zip(stretches, [None, *stretches], [*stretches[1:], None])
+        (at(run[0][0]), at(run[-1][0]), len(run), prior and prior[0][1], after and at(after[0][0]))
+        for run, prior, after in zip(stretches, [None, *stretches], [*stretches[1:], None])
     ]
     rows = table(spark, "ts TIMESTAMP, kind STRING", [(at(s), label) for s, label in points])
     size = {"size": (F.lit(1), F.sum)}
@@ -46,13 +46,17 @@ def test_runs_continue_across_days(spark, max_gap_s, labels):
     assert rows_of(found, "first_ts", "last_ts", "size", "previous_label", "next_ts") == expected
 
 
-def test_adjacent_events_follow_time_then_number(spark):
+def test_adjacent_events_are_linked_across_ranges_even_within_one_instant(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 17, "spark.sql.adaptive.enabled": False})
     rng = random.Random(2)
-    events = sorted((round(rng.gauss(0, 12) * 4) / 4, seq) for seq in range(250))
-    follows = {a[1]: b[1] for a, b in pairwise(events) if b[0] - a[0] <= 2}
+    events = sorted(
+        (rng.choice("aaabc"), rng.choice([0, rng.randint(-80, 80) / 2]), seq) for seq in range(250)
+    )
+    follows = {a[2]: b[2] for a, b in pairwise(events) if a[0] == b[0] and b[1] - a[1] <= 2}
     precedes = {later: earlier for earlier, later in follows.items()}
-    rows = table(spark, "ts TIMESTAMP, seq BIGINT", [(at(s), seq) for s, seq in events])
-    linked = ordered.with_adjacent_events(rows, [], ["seq"], within_s=2)
+    rows = [(key, at(second), seq) for key, second, seq in events]
+    stored = table(spark, "key STRING, ts TIMESTAMP, seq BIGINT", rows)
+    linked = ordered.with_adjacent_events(stored, ["key"], ["seq"], within_s=2)
     found = linked.select("seq", F.col("previous.seq").alias("a"), F.col("next.seq").alias("b"))
     assert rows_of(found) == [(seq, precedes.get(seq), follows.get(seq)) for seq in range(250)]
 
@@ -71,7 +75,15 @@ def test_top_lists_over_spans_equal_ranking_at_each_slot(spark):
         expected += [(slot, place, s) for place, s in enumerate(in_force[::-1][:3], 1)]
     blocks = spans.cut_into_blocks(table(spark, "first_slot BIGINT, end_slot BIGINT, s INT", held))
     moments = table(spark, "slot BIGINT", [(slot,) for slot in slots])
-    assert rows_of(spans.top_at_slots(blocks, moments, [], ["s"], 3), "slot", "place", "s") == expected
+    for some_blocks in (blocks, spans.only_needed(blocks, moments, [])):
+        found = spans.top_at_slots(some_blocks, moments, [], ["s"], 3)
+        assert rows_of(found, "slot", "place", "s") == expected
+
+
+def test_a_prefilter_steps_aside_when_it_is_too_large_to_broadcast(spark):
+    rows, wanted = spark.range(10), spark.range(3)
+    assert rows_of(keyed.prefilter(rows, wanted, max_keys=3)) == rows_of(wanted)
+    assert rows_of(keyed.prefilter(rows, wanted, max_keys=2)) == rows_of(rows)
 
 
 @pytest.mark.parametrize(("min_shared", "bots"), [(1, 0), (5, 4), (5, 7)])

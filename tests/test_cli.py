@@ -46,7 +46,8 @@ def test_a_batch_run_can_be_read_exported_and_reset(chatgauge, landed):
     chatgauge("compact", store)
     chatgauge("export", store, landed / "documents")
     [document] = (landed / "documents/boards/metric=viewers").glob("part-*")
-    assert document.read_text() == '{"top":[{"name":"a","value":1000.0},{"name":"b","value":40.0}]}\n'
+    expected = '{"top":[{"name":"a","value":1000.0},{"name":"b","value":40.0}]}\n'
+    assert document.read_text() == expected
 
     chatgauge("reset", store)
     assert chatgauge("boards", store).isEmpty()
@@ -58,8 +59,9 @@ def test_live_commands_store_the_same_history_as_batch_commands(chatgauge, lande
     chatgauge("produce", pages, landed / "lines", f"jsonl:{batch}/topic", "night")
     chatgauge("consume", f"jsonl:{batch}/topic", batch)
 
-    chatgauge("produce_live", pages, landed / "logs", live / "raw", live, "--json-lines", "--finish")
-    chatgauge("filter_resends", live / "raw", live / "topic", live)
+    raw = live / "raw"
+    chatgauge("produce_live", pages, landed / "logs", raw, live, "--json-lines", "--finish")
+    chatgauge("filter_resends", raw, live / "topic", live)
     chatgauge("consume_live", live / "topic", live)
     chatgauge("advance_clock", live, at(100).isoformat())
     chatgauge("consume_live", live / "topic", live, "--dashboard")

@@ -9,7 +9,8 @@ from chatgauge.operators.envelope import decode, encode
 from chatgauge.schemas import CHAT_TOPIC
 from tests.build import at, message, messages, record, rows_of, table
 
-TEXT = st.text(st.characters(codec="utf-8") | st.sampled_from('\\"u001FAB\x0b\x1f\x01'), max_size=12)
+ESCAPE_LOOKALIKES = st.sampled_from('\\"u001FAB\x0b\x1f\x01')
+TEXT = st.text(st.characters(codec="utf-8") | ESCAPE_LOOKALIKES, max_size=12)
 
 
 def decoded(spark, records, *columns):
@@ -51,7 +52,8 @@ def test_text_that_looks_like_another_json_type_is_still_text(spark):
 
 def test_optional_fields_become_null_and_an_unusable_time_becomes_the_arrival(spark):
     odd = record(0, 3, lag_s=2, Time="2024-02-30T00:00:00.000Z", User=5, Delay="5")
-    assert decoded(spark, [odd], "outcome", "ts", "user_name", "delay") == [("ok", at(5), None, None)]
+    found = decoded(spark, [odd], "outcome", "ts", "user_name", "delay")
+    assert found == [("ok", at(5), None, None)]
 
 
 def test_anything_but_one_strict_object_is_rejected_with_its_payload(spark):

@@ -41,7 +41,8 @@ def test_the_forecast_beats_repeating_the_current_count_without_seeing_the_futur
     history = standing(read_table(spark, str(sample), "status_history"))
     result = forecast.backtest(history, PREDICTION_DAY)
     compared = result.join(history, ["channel", "window_end"])
-    actual, predicted, current = np.log1p(rows_of(compared, "actual", "predicted", "message_count")).T
+    counts = rows_of(compared, "actual", "predicted", "message_count")
+    actual, predicted, current = np.log1p(counts).T
     assert np.mean((predicted - actual) ** 2) <= 0.8 * np.mean((current - actual) ** 2)
 
     is_past = F.col("window_end") <= at(-120)
@@ -113,7 +114,8 @@ def test_highlights_are_the_moments_when_a_crowd_reacts_and_not_a_flood(spark):
     chat = messages(spark, [message(seq, *post) for seq, post in enumerate(posts)])
     listed = [(at(s), n, f"c{n}", 100, "go", 0) for s in range(0, 3_600, 20) for n in range(3)]
 
-    best = highlights.find_highlights(chat, table(spark, DIRECTORY_ENTRIES, listed), per_broadcast=3)
+    entries = table(spark, DIRECTORY_ENTRIES, listed)
+    best = highlights.find_highlights(chat, entries, per_broadcast=3)
     clips = rows_of(best, "channel", "clip_start", "clip_end")
     assert len(clips) == len(planted)
     for (channel, start), (found, clip_start, clip_end) in zip(sorted(planted), clips):
@@ -133,7 +135,7 @@ def test_each_kind_of_bot_is_found_and_no_person_is(spark):
     rng = random.Random(1)
     day = 86_400
     posts = ordinary_chat(rng, 600, day)
-    posts += [(rng.uniform(0, day), "c0", "chatty", f"word{rng.randrange(500)}") for _ in range(400)]
+    posts += [(rng.uniform(0, day), "c0", "keen", f"word{rng.randrange(500)}") for _ in range(400)]
     planted = {
         "channels": [(rng.uniform(0, day), f"c{n}", f"ad {n}") for n in range(60)],
         "channel_hops": [(rng.uniform(0, 1_500), f"c{n % 3}", f"hop {n}") for n in range(60)],
@@ -141,7 +143,8 @@ def test_each_kind_of_bot_is_found_and_no_person_is(spark):
         "clockwork_messages": [(120 * n, "c0", f"time {n}") for n in range(60)],
         "repeated_texts": [(rng.uniform(0, day), "c0", "follow me") for _ in range(60)],
     }
-    posts += [(s, channel, habit, text) for habit, rows in planted.items() for s, channel, text in rows]
+    for habit, rows in planted.items():
+        posts += [(second, channel, habit, text) for second, channel, text in rows]
     rated = bots.rate_accounts(messages(spark, [message(n, *post) for n, post in enumerate(posts)]))
     found = rows_of(rated.where("is_automated"), "user_name", "telltale")
     assert found == sorted((habit, habit) for habit in planted)

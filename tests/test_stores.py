@@ -12,10 +12,22 @@ from chatgauge.operators.boards import scores_from_writes
 from chatgauge.schemas import BOARD_RESETS, CHAT_LINES, CHAT_TOPIC, DIRECTORY_ENTRIES, ROSTER
 from chatgauge.sources.logs import write_chat_logs
 from chatgauge.stores.history import HistoryTable
+from chatgauge.stores.layout import Snapshots
 from chatgauge.stores.reach import ReachTable
 from chatgauge.stores.roster import RosterTable
 from chatgauge.stores.service import ServiceTables
-from tests.build import at, fail_once, line, message, messages, record, rows_of, table, write, writes
+from tests.build import (
+    at,
+    fail_once,
+    line,
+    message,
+    messages,
+    record,
+    rows_of,
+    table,
+    write,
+    writes,
+)
 
 
 @pytest.fixture
@@ -31,6 +43,15 @@ def counts_in(history: HistoryTable) -> list[tuple]:
     return rows_of(history.read(), "date_key", "time_ms", "message_count")
 
 
+def test_a_run_expires_only_snapshots_that_it_wrote_itself(spark, tmp_path):
+    Snapshots(spark, str(tmp_path), "id BIGINT").write(spark.range(9))
+    snapshots = Snapshots(spark, str(tmp_path), "id BIGINT", kept=2)
+    for version in range(4):
+        snapshots.write(spark.range(version), version)
+    assert folders.partition_values(spark, str(tmp_path), "version") == ["0", "2", "3"]
+    assert (snapshots.read().count(), snapshots.read(before=2).count()) == (3, 9)
+
+
 def test_the_greatest_write_stands_in_whatever_order_writes_come(spark, tables):
     for batch in ([write(5, "a", 0, count=5)], [write(3, "a", 0, count=3), write(4, "a", -10)]) * 2:
         tables.history.apply_writes(writes(spark, batch))
@@ -63,7 +84,7 @@ def test_a_date_in_many_parts_is_compacted_and_takes_further_writes(spark, tmp_p
     assert counts_in(history) == [("20240301", 0, 4), ("20240301", 10_000, 3)]
 
 
-def test_a_backfill_that_stops_between_two_dates_can_run_again(spark, tables, tmp_path, monkeypatch):
+def test_a_backfill_that_stops_between_dates_can_run_again(spark, tables, tmp_path, monkeypatch):
     stored = [write(1, "a", -200_000, count=9), write(2, "a", 0, count=9)]
     tables.history.apply_writes(writes(spark, stored))
     untouched = files_under(tmp_path / "history/date_key=20240227")
