@@ -1,5 +1,7 @@
 """Where the service loses or distorts data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from chatgauge.functions.time import (
     MICROS,
     MINUTE_S,
     date_key,
+    day_key,
+    epoch_day,
     floor_div,
     micros_between,
     plus_seconds,
@@ -17,11 +21,14 @@ from chatgauge.functions.time import (
 from chatgauge.operators.directory import Directory, last_listings
 from chatgauge.operators.enrich import name_channels, with_poll_number
 from chatgauge.operators.envelope import ALLOWED_DELAY_S, first_bad_key, unpack
-from chatgauge.operators.history import HISTORY_KEY, last_writes
+from chatgauge.operators.history import HISTORY_KEY, last_writes, with_window_end
 from chatgauge.operators.keyed import as_lookup
+from chatgauge.operators.ordered import runs
 from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll
 from chatgauge.operators.status import window_counts, with_history_key
 
+DELAYS_TO_COMPARE_S = (0, 1, 2, 5, 10, 30, 60, 300, 3_600)
+
 
 def topic_health(records: DataFrame, allowed_delay_s: int = ALLOWED_DELAY_S) -> DataFrame:
     """Per minute of arrival, the records that are unreadable, faulty, untimed or late."""
@@ -135,3 +142,44 @@ def silent_listings(entries: DataFrame, messages: DataFrame, quiet_s: int = WIND
             F.max(F.when(is_silent, F.col("viewers"))).alias("peak_silent_viewers"),
         )
     )
+
+
+def late_shares(messages: DataFrame, delays_s: Sequence[int] = DELAYS_TO_COMPARE_S) -> DataFrame:
+    """Per day, the messages that a live job would leave out at each choice of allowed delay."""
+    lag = micros_between("ts", "arrival_ts")
+    late_counts = F.array(*(F.count_if(lag > delay_s * MICROS) for delay_s in delays_s))
+    by_delay = F.map_from_arrays(F.lit(list(delays_s)), "late_counts")
+    return (
+        messages.groupBy(epoch_day("ts").alias("day"))
+        .agg(F.count("*").alias("message_count"), late_counts.alias("late_counts"))
+        .select(
+            day_key("day").alias("date_key"),
+            F.explode(by_delay).alias("allowed_delay_s", "late"),
+            "message_count",
+        )
+        .withColumn("late_share", F.col("late") / F.col("message_count"))
+    )
+
+
+def outages(writes: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stretches in which there was chat but the history got no window of any channel.
+
+    A stretch ends at the next window that was stored. Time after the last one is not judged.
+    """
+    stored = with_window_end(writes.select("date_key", "time_ms").distinct())
+    due = window_counts(messages).groupBy("window_end").agg(F.count("*").alias("channels"))
+    moments = due.join(stored, "window_end", "full").withColumn("lost", F.col("time_ms").isNull())
+    measures = {
+        "missing_rows": (F.col("channels"), F.sum),
+        "peak_channels": (F.col("channels"), F.max),
+    }
+    return (
+        runs(moments, [], "window_end", measures, label="lost")
+        .where(F.col("label") & F.col("next_ts").isNotNull())
+        .select(
+            F.col("first_ts").alias("first_end"),
+            F.col("last_ts").alias("last_end"),
+            F.col("next_ts").alias("resumed_at"),
+            *measures,
+        )
+    )

@@ -9,14 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatgauge.functions.time import (
-    HOUR_S,
-    MICROS,
-    epoch_day,
-    floor_div,
-    micros_between,
-    slot,
-)
+from chatgauge.folders import materialize
+from chatgauge.functions.time import HOUR_S, MICROS, epoch_day, floor_div, micros_between, slot
 
 Merge = Callable[[str], Column]
 

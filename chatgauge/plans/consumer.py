@@ -9,7 +9,6 @@ from chatgauge.functions.metrics import WINDOW_S, engagement, scores
 from chatgauge.functions.time import MINUTE_S
 from chatgauge.jobs import consumer
 from chatgauge.jobs.service import run_service
-from chatgauge.operators.boards import scores_from_writes
 from chatgauge.operators.status import SLIDE_S, Windows, window_status, with_history_key
 from chatgauge.plans.defaults import SCORES_AS_OF, SERVICE_AS_OF
 from chatgauge.sources.tables import read_table

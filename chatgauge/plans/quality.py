@@ -33,3 +33,14 @@ def silent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel-day, how often the channel was live without any chat to give it a status."""
     entries = read_table(spark, data_dir, "directory_entries")
     return quality.silent_listings(entries, read_table(spark, data_dir, "chat_messages"))
+
+
+def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of messages that live jobs would lose at each choice of allowed delay."""
+    return quality.late_shares(read_table(spark, data_dir, "chat_messages"))
+
+
+def history_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the history got nothing although there was chat, and how many rows that cost."""
+    writes = read_table(spark, data_dir, "status_history")
+    return quality.outages(writes, read_table(spark, data_dir, "chat_messages"))

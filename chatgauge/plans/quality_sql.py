@@ -46,3 +46,20 @@ SELECT channel, strftime(poll_ts, '%Y%m%d') AS date_key, count(*) AS polls,
     count(*) FILTER (is_silent) AS silent_polls,
     max(viewers) FILTER (is_silent) AS peak_silent_viewers
 FROM judged GROUP BY ALL"""
+
+ALLOWED_DELAY_TRADEOFF = """
+SELECT strftime(ts, '%Y%m%d') AS date_key, allowed_delay_s,
+    count(*) FILTER (arrival_ts > ts + to_seconds(allowed_delay_s)) AS late,
+    count(*) AS message_count, late / message_count AS late_share
+FROM chat_messages, unnest([0, 1, 2, 5, 10, 30, 60, 300, 3600]) delays(allowed_delay_s)
+GROUP BY date_key, allowed_delay_s"""
+
+HISTORY_OUTAGES = f"""WITH {HISTORY}, {status_of("chat_messages")}, stored AS (
+    SELECT DISTINCT window_end AS resumed_at FROM history
+), due AS (
+    SELECT window_end, count(*) AS channels FROM status GROUP BY window_end
+)
+SELECT min(window_end) AS first_end, max(window_end) AS last_end, resumed_at,
+    sum(channels)::BIGINT AS missing_rows, max(channels) AS peak_channels
+FROM due ASOF JOIN stored ON window_end <= resumed_at
+WHERE window_end < resumed_at GROUP BY resumed_at"""
