@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on this machine's own file system."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def ensure(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing, and return its path."""
     files, location = _resolve(spark, path)

@@ -4,24 +4,33 @@ Every live job takes `every`, a trigger interval such as "5 seconds". Without on
 what has arrived and stops, to be resumed by the next start.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chatgauge.folders import is_local
+
+_ONE_START_AT_A_TIME = threading.Lock()
+_PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _ONE_START_AT_A_TIME:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _start(
@@ -33,6 +42,9 @@ def _start(
         # Without this, every message of a busy channel is shuffled to the task with its session.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if is_local(spark, checkpoint):
+        # On a local disk, the default starts several processes for every file that it commits.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _defaults(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

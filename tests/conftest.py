@@ -17,8 +17,9 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "3",
-            "spark.default.parallelism": "3",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.default.parallelism": "2",
             # A zone with daylight saving and an odd offset shows any dependence on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from chatgauge.models import bots, expected_chat, forecast, highlights, returning, segments
 from chatgauge.operators.history import standing
-from chatgauge.plans import models
+from chatgauge.plans import models, models_sql
 from chatgauge.plans.defaults import PREDICTION_DAY
-from chatgauge.plans.shared_sql import HISTORY, POSTS
 from chatgauge.schemas import DIRECTORY_ENTRIES
 from chatgauge.sources.tables import read_table
 from tests.build import at, message, messages, rows_of, table, write, writes
@@ -29,11 +28,7 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def test_every_window_with_a_successor_gets_a_finite_forecast(spark, capture):
     result = models.activity_forecast(spark, capture)
-    sql = f"""WITH {HISTORY}
-        SELECT a.channel, a.window_end, b.message_count AS actual FROM history a JOIN history b
-        ON a.channel = b.channel AND b.window_end = a.window_end + INTERVAL 30 SECOND
-        WHERE a.channel <> 'Error' AND a.date_key >= '20240229'"""
-    assert_matches_sql(result.drop("predicted"), sql, capture)
+    assert_matches_sql(result.drop("predicted"), models_sql.WINDOWS_TO_FORECAST, capture)
     assert all(0 <= predicted < float("inf") for (predicted,) in rows_of(result, "predicted"))
 
 
@@ -56,11 +51,7 @@ def test_the_forecast_beats_repeating_the_current_count_without_seeing_the_futur
 
 def test_every_chatter_of_the_day_gets_a_probability(spark, capture):
     result = models.chatter_return_model(spark, capture)
-    sql = f"""WITH {POSTS}
-        SELECT user_name, count(*) FILTER (ts::DATE = '2024-02-29') AS message_count,
-            bool_or(ts::DATE = '2024-03-01') AS returned
-        FROM posts GROUP BY user_name HAVING message_count > 0"""
-    assert_matches_sql(result.drop("probability"), sql, capture)
+    assert_matches_sql(result.drop("probability"), models_sql.CHATTERS_OF_THE_DAY, capture)
     assert all(0 <= probability <= 1 for (probability,) in rows_of(result, "probability"))
 
 
@@ -72,6 +63,12 @@ def test_returning_chatters_are_told_apart_without_seeing_the_next_day(spark, sa
     assert np.allclose(blind.orderBy("user_name").toPandas().probability, result.probability)
 
 
+def test_every_channel_with_an_audience_gets_one_of_five_segments(spark, capture):
+    result = models.channel_segments(spark, capture)
+    assert_matches_sql(result.drop("segment"), models_sql.CHANNEL_PROFILES, capture)
+    assert rows_of(result.select("segment").distinct()) == [(0,), (1,), (2,), (3,), (4,)]
+
+
 def test_segments_are_tight_and_the_same_under_other_partitioning(spark, sample):
     history = standing(read_table(spark, str(sample), "status_history"))
     result = segments.segment_channels(history)

@@ -2,6 +2,9 @@
 
 import inspect
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -12,25 +15,35 @@ from tests.compare import assert_matches_sql, run_sql, sorted_rows
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if sql_for(name)]
 REPLAYED = [name for name in EXACT if "deliveries" in inspect.signature(QUERIES[name]).parameters]
+CASES = [*product(EXACT, ["sample", "awkward"]), *product(QUERIES, ["empty"])]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, capture, name):
-    assert assert_matches_sql(QUERIES[name](spark, capture), sql_for(name), capture) > 0
+def check(spark, name: str, kind: str, folder: str) -> None:
+    # Streams are cut more often than usual where boundary cases abound; it must not matter.
+    options = {"deliveries": 5} if kind == "awkward" and name in REPLAYED else {}
+    result = QUERIES[name](spark, folder, **options)
+    if name in EXACT:
+        assert assert_matches_sql(result, sql_for(name), folder) > 0 or kind == "empty"
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", REPLAYED)
-def test_cutting_the_stream_more_often_changes_nothing(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward), deliveries=5), sql_for(name), awkward)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side, as one small query leaves most cores idle."""
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "checks" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, kind): pool.submit(check, spark, name, kind, str(request.getfixturevalue(kind)))
+        for name, kind in map(itemgetter("name", "kind"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, str(empty))
-    if sql_for(name):
-        assert_matches_sql(result, sql_for(name), empty)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("name", "kind"), CASES)
+def test_query_matches_its_sql(checks, name, kind):
+    checks[name, kind].result()
 
 
 @pytest.mark.parametrize(

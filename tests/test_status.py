@@ -11,6 +11,7 @@ from chatgauge.operators.status import Windows, window_counts, window_status, wi
 from chatgauge.streaming.windows import channel_status
 from tests.build import MIDNIGHT, at, message, messages, rows_of, write, writes
 
+# Chat that is made up for these tests.
 AROUND_MIDNIGHT = [
     message(1, -19, "alpha", text="hello there chat", viewers=1000, game="chess"),
     message(2, -15, "beta", text="gg ", viewers=500),
