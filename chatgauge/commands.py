@@ -16,7 +16,7 @@ from chatgauge.jobs import consumer, exports, producer
 from chatgauge.jobs.service import run_service
 from chatgauge.operators.boards import BOARD_SIZE, Boards
 from chatgauge.operators.directory import read_directory
-from chatgauge.operators.envelope import ALLOWED_DELAY_S
+from chatgauge.operators.envelope import ALLOWED_DELAY_S, accepted, decode
 from chatgauge.operators.roster import SWEEP_EVERY
 from chatgauge.operators.status import SLIDE_S, Windows
 from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
@@ -24,9 +24,11 @@ from chatgauge.sources.logs import stream_chat_logs
 from chatgauge.sources.tables import read_parquet, stream_folder
 from chatgauge.sources.topics import open_topic
 from chatgauge.stores.service import ServiceTables
+from chatgauge.streaming.alerts import SpikeAlerts
 from chatgauge.streaming.clock import EventClock
 from chatgauge.streaming.consumer import start_consumer
 from chatgauge.streaming.dashboard import DashboardFeed
+from chatgauge.streaming.monitors import MONITORS
 from chatgauge.streaming.producer import LiveProducer
 from chatgauge.streaming.resends import start_resend_filter
 from chatgauge.streaming.roster import LiveRoster
@@ -145,8 +147,39 @@ def consume_live(
         await_all(*start_consumer(records, tables, windows, clock=clock, every=every))
 
 
+def monitor_live(
+    spark: SparkSession,
+    name: str,
+    topic: str,
+    store: str,
+    allowed_delay_s: int = ALLOWED_DELAY_S,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep a table of a topic's channel `status`, `chatters`, `silences` or chatter `sessions`."""
+    if name not in MONITORS:
+        raise ValueError(f"unknown monitor {name!r}; choose from {', '.join(MONITORS)}")
+    monitor, folder = MONITORS[name], f"{store}/monitors/{name}"
+    messages = accepted(decode(open_topic(spark, topic).stream()))
+    await_all(monitor.start(messages, EventClock(spark, store, allowed_delay_s), folder, every))
+    return monitor.read(spark, folder)
+
+
+def alert_live(
+    spark: SparkSession,
+    topic: str,
+    store: str,
+    allowed_delay_s: int = ALLOWED_DELAY_S,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep a table of alerts for the channels of a topic whose chat erupts."""
+    alerts = SpikeAlerts(spark, f"{store}/spikes")
+    messages = accepted(decode(open_topic(spark, topic).stream()))
+    alerts.run(messages, EventClock(spark, store, allowed_delay_s), every)
+    return alerts.read()
+
+
 def advance_clock(spark: SparkSession, store: str, to: datetime) -> None:
-    """Let the live consumer close the windows up to a time although its topic has gone quiet."""
+    """Let live jobs close their windows up to a time although their topic has gone quiet."""
     EventClock(spark, store).advance_to(to)
 
 

@@ -1,5 +1,6 @@
 """Folders on the cluster's file system, and scratch space for intermediate tables."""
 
+import re
 import tempfile
 import uuid
 from collections import deque
@@ -8,9 +9,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatgauge.session import is_cluster
+
+
+def _java(spark: SparkSession, name: str):
+    """A Java class. PySpark has no file API of its own, so Hadoop's is used."""
+    return getattr(spark._jvm, name)
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,9 +45,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     files, location = _resolve(spark, path)
     if not files.exists(location):
         return []
-    prefix = f"{column}="
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    # A live table has thousands of parts, so they are fetched from the JVM at once, as "{a,b}".
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(re.findall(f"/{column}=([^/,}}]*)[,}}]", listing))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -90,7 +99,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if is_cluster(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chatgauge-"))
     return context.getCheckpointDir()

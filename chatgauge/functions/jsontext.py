@@ -5,7 +5,7 @@ without a second pass, the text is parsed as the first element of an array whose
 the text's own hash. The hash lands in second place only if the text is exactly one value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Control characters that have no two-character escape and a letter in their hexadecimal code.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
+# Patterns for any JSON string, and for the JSON integers that are certain to fit 32 bits.
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_LITERALS = {
+    "STRING": f'"{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+"',
+    "INT": "(?:0|-?[1-9][0-9]{0,8})",
+}
 
 
 def _sealed(text: str) -> Column:
@@ -20,6 +27,21 @@ def _sealed(text: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
 
 
+def is_regular(text: str, types: Mapping[str, str]) -> Column:
+    """Whether column `text` is compact JSON with just these keys, in order, typed so or null."""
+    members = ",".join(f'"{key}":(?:{_LITERALS[kind]}|null)' for key, kind in types.items())
+    return F.coalesce(F.col(text).rlike(rf"\A\{{{members}\}}\z"), F.lit(False))
+
+
+def regular_object(text: str, types: Mapping[str, str]) -> Column:
+    """Column `text` as a struct if it `is_regular`, else null.
+
+    Checking the layout up front is quicker than finding out the type of each value afterwards.
+    """
+    schema = ", ".join(f"`{key}` {kind}" for key, kind in types.items())
+    return F.when(is_regular(text, types), F.from_json(text, schema))
+
+
 def with_typed_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the JSON object in column `text` as a struct of `schema`; null if it is not JSON."""
     parsed = F.from_json(_sealed(text), f"ARRAY<STRUCT<{schema}, seal BIGINT>>", _STRICT)

@@ -7,8 +7,10 @@ from chatgauge.functions.jsontext import (
     as_integer,
     as_lenient_integer,
     as_string,
+    is_regular,
     lower_hex_escapes,
     parsed_once,
+    regular_object,
     to_json_text,
     with_untyped_object,
 )
@@ -39,7 +41,8 @@ FALLBACK = {
 # A record is late if it arrives more than this long after it was sent.
 ALLOWED_DELAY_S = 10
 
-_READERS = {"Viewers": as_lenient_integer, "Delay": as_integer}
+_INTEGER_READERS = {"Viewers": as_lenient_integer, "Delay": as_integer}
+_WIRE_TYPES = {key: "INT" if key in _INTEGER_READERS else "STRING" for key in WIRE_KEYS}
 _WIRE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
@@ -63,8 +66,19 @@ def encode(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return with_untyped_object(records, "fields", "payload", list(WIRE_KEYS))
+def _with_claims(records: DataFrame) -> DataFrame:
+    """Add the struct `claims`, null for an unreadable record.
+
+    Nearly all records are laid out as `encode` writes them. Only the rest are read value by value.
+    """
+    fields = F.col("fields")
+    checked = (_INTEGER_READERS.get(key, as_string)(fields[key]).alias(key) for key in WIRE_KEYS)
+    sorted_out = records.withColumn("claims", regular_object("payload", _WIRE_TYPES)).withColumn(
+        "irregular", F.when(F.col("claims").isNull(), F.col("payload"))
+    )
+    return with_untyped_object(sorted_out, "fields", "irregular", list(WIRE_KEYS)).withColumn(
+        "claims", F.when(fields.isNull(), F.col("claims")).otherwise(F.struct(*checked))
+    )
 
 
 def unpack(records: DataFrame) -> DataFrame:
@@ -72,12 +86,11 @@ def unpack(records: DataFrame) -> DataFrame:
 
     A record `is_readable` if it is one strict JSON object. `sent_ts` is its time, if usable.
     """
-    fields = F.col("fields")
-    claims = (_READERS.get(key, as_string)(fields[key]).alias(to) for key, to in WIRE_KEYS.items())
-    time = F.col("iso_time")
+    claims, time = F.col("claims"), F.col("iso_time")
+    values = (claims[key].alias(column) for key, column in WIRE_KEYS.items())
     return (
-        _with_fields(records)
-        .select(*records.columns, parsed_once(fields.isNotNull().alias("is_readable"), *claims))
+        _with_claims(records)
+        .select(*records.columns, parsed_once(claims.isNotNull().alias("is_readable"), *values))
         .withColumn("sent_ts", F.when(time.rlike(_WIRE_TIME), time.try_cast("timestamp")))
     )
 
@@ -117,3 +130,8 @@ def accepted(decoded: DataFrame) -> DataFrame:
 def rejected(decoded: DataFrame) -> DataFrame:
     """The unreadable ones among decoded records, as they came."""
     return decoded.where(F.col("outcome") == "rejected").select("seq", "arrival_ts", "payload")
+
+
+def unreadable(records: DataFrame) -> DataFrame:
+    """The records that decoding rejects, found without parsing the regular ones."""
+    return rejected(decode(records.where(~is_regular("payload", _WIRE_TYPES))))

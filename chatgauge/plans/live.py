@@ -1,6 +1,6 @@
 """Queries that replay a capture through a live job and return what the job has stored."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,25 +9,20 @@ from pyspark.sql import functions as F
 from chatgauge.folders import scratch
 from chatgauge.functions.metrics import WINDOW_S
 from chatgauge.functions.time import EPOCH, instant, plus_seconds
-from chatgauge.operators.envelope import accepted, decode, from_known_users, without_faults
+from chatgauge.operators.envelope import accepted, decode, without_faults
 from chatgauge.operators.status import SLIDE_S, Windows
 from chatgauge.sources.replay import Delivery, replay
 from chatgauge.sources.tables import read_table
 from chatgauge.sources.topics import RecordFolder
 from chatgauge.stores.service import ServiceTables
-from chatgauge.streaming import sinks, windows
+from chatgauge.streaming import sinks
 from chatgauge.streaming.alerts import SpikeAlerts
 from chatgauge.streaming.clock import EventClock
 from chatgauge.streaming.consumer import start_consumer
 from chatgauge.streaming.dashboard import DashboardFeed
+from chatgauge.streaming.monitors import MONITORS, Monitor
 from chatgauge.streaming.resends import start_resend_filter
-from chatgauge.streaming.runner import await_all, read_rows, start_table
-
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _everything(messages: DataFrame) -> DataFrame:
-    return messages
+from chatgauge.streaming.runner import await_all
 
 
 def _replay_until(
@@ -40,36 +35,24 @@ def _replay_until(
         yield delivery
 
 
-def _closed_windows(
-    capture: DataFrame, keep: Step, aggregate: Step, schema: str, deliveries: int
-) -> DataFrame:
-    """Run a windowed aggregate over the messages that `keep` selects, and read its output."""
-    spark = capture.sparkSession
-    folder = scratch(spark)
-    clock = EventClock(spark, folder)
-    for delivery in _replay_until(capture, clock, clock.end_of(keep(capture)), deliveries):
-        await_all(start_table(aggregate(clock.watermarked(keep(delivery.stream))), folder))
-    return read_rows(spark, folder, schema)
+def _monitored(spark: SparkSession, data_dir: str, monitor: Monitor, deliveries: int) -> DataFrame:
+    """Replay the messages through a monitor, and read the rows that the last of them has closed.
 
-
-def _closed_sessions(
-    capture: DataFrame, keep: Step, aggregate: Step, schema: str, gap_s: int, deliveries: int
-) -> DataFrame:
-    """Like `_closed_windows`, for sessions that end `gap_s` after their `last_ts`.
-
-    Watermarks count whole milliseconds, but a session can end at any microsecond. The clock is
-    therefore run just past the end, and a session that this closes too soon is not reported.
+    Watermarks count whole milliseconds, but a session can end at any microsecond. For sessions the
+    clock is therefore run just past the end, and one that this closes too soon is not reported.
     """
-    spark = capture.sparkSession
+    capture = read_table(spark, data_dir, "chat_messages").select(*monitor.columns)
     folder = scratch(spark)
-    clock, margin_ms = EventClock(spark, folder), windows.SESSION_MARGIN_MS
-    end = clock.end_of(keep(capture))
-    past_end = end + timedelta(milliseconds=margin_ms + 1)
-    for delivery in _replay_until(capture, clock, past_end, deliveries):
-        messages = clock.watermarked(keep(delivery.stream), margin_ms)
-        await_all(start_table(aggregate(messages), folder))
-    is_over = plus_seconds("last_ts", gap_s + clock.allowed_delay_s) < instant(end)
-    return read_rows(spark, folder, schema).where(is_over)
+    clock = EventClock(spark, folder)
+    end = clock.end_of(monitor.keeps(capture))
+    overrun = timedelta(milliseconds=2 * monitor.margin_ms)
+    for delivery in _replay_until(capture, clock, end + overrun, deliveries):
+        await_all(monitor.start(delivery.stream, clock, folder))
+    closed = monitor.read(spark, folder)
+    if monitor.gap_s is None:
+        return closed
+    closes_at = plus_seconds("last_ts", monitor.gap_s + clock.allowed_delay_s)
+    return closed.where(closes_at < instant(end))
 
 
 def _replay_topic(
@@ -147,40 +130,30 @@ def topic_resend_filter(spark: SparkSession, data_dir: str, deliveries: int = 2)
 
 def channel_status_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Each channel's status per closed window of sending time, without the late messages."""
-    capture = read_table(spark, data_dir, "chat_messages")
-    return _closed_windows(capture, _everything, windows.channel_status, windows.STATUS, deliveries)
+    return _monitored(spark, data_dir, MONITORS["status"], deliveries)
 
 
 def live_chatters_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Every minute, an estimate of the people who chatted in each channel in the last ten."""
-    capture = read_table(spark, data_dir, "chat_messages")
-    return _closed_windows(
-        capture, from_known_users, windows.distinct_chatters, windows.CHATTERS, deliveries
-    )
+    return _monitored(spark, data_dir, MONITORS["chatters"], deliveries)
 
 
 def channel_silence_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The moments after which a channel had no chat for a minute."""
-    capture = read_table(spark, data_dir, "chat_messages")
-    return _closed_sessions(
-        capture, _everything, windows.silences, windows.SILENCES, windows.SILENCE_S, deliveries
-    )
+    return _monitored(spark, data_dir, MONITORS["silences"], deliveries)
 
 
 def chatter_sessions_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Each user's finished sessions of chatting in a channel."""
-    capture, gap_s = read_table(spark, data_dir, "chat_messages"), windows.SESSION_GAP_S
-    return _closed_sessions(
-        capture, from_known_users, windows.sessions, windows.SESSIONS, gap_s, deliveries
-    )
+    return _monitored(spark, data_dir, MONITORS["sessions"], deliveries)
 
 
 def spike_alerts_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The alerts raised when a channel's chat erupts, at most one a minute per channel."""
-    capture, folder = read_table(spark, data_dir, "chat_messages"), scratch(spark)
+    capture = read_table(spark, data_dir, "chat_messages").select("ts", "arrival_ts", "channel")
+    folder = scratch(spark)
     clock, alerts = EventClock(spark, folder), SpikeAlerts(spark, folder)
     end = clock.end_of(without_faults(capture))
     for delivery in _replay_until(capture, clock, end, deliveries):
-        await_all(alerts.start_detector(clock.watermarked(without_faults(delivery.stream))))
-        await_all(alerts.start_notifier())
+        alerts.run(delivery.stream, clock)
     return alerts.read()

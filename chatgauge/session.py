@@ -23,3 +23,8 @@ def build_session(
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("chatgauge").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether tasks run on executors of their own rather than in Spark's local mode."""
+    return spark.sparkContext.master.partition("[")[0] != "local"

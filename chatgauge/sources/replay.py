@@ -1,14 +1,18 @@
 """Playing a captured table back to a live job."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge import folders
 from chatgauge.sources.tables import stream_folder
 
+# A live job holds the state of a whole delivery at once, so none is larger than this.
+MAX_ROWS_PER_CORE = 1_000_000
+
 
 class Delivery(NamedTuple):
     """A stretch of the capture, and the stream on which it has just arrived."""
@@ -18,18 +22,37 @@ class Delivery(NamedTuple):
     is_last: bool
 
 
-def replay(capture: DataFrame, order_by: str, deliveries: int = 2) -> Iterator[Delivery]:
+def _delivery_number(capture: DataFrame, order_by: str, deliveries: int) -> Column:
+    position = F.col(order_by).cast("double")
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = capture.select(F.percentile_approx(position, shares, 50 * deliveries)).first()[0] or []
+
+    def search(low: int, high: int) -> Column:
+        if low >= high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        earlier, later = search(low, middle), search(middle + 1, high)
+        return F.when(position <= ends[middle], earlier).otherwise(later)
+
+    return search(0, len(ends) - 1)
+
+
+def replay(
+    capture: DataFrame,
+    order_by: str,
+    deliveries: int = 2,
+    max_rows_per_core: int = MAX_ROWS_PER_CORE,
+) -> Iterator[Delivery]:
     """Deliver all rows of `capture` in stretches of about equal size, ascending in `order_by`.
 
     The next stretch arrives when the iterator advances, so a job that is run to completion on each
     delivery gets stopped and resumed between them. A stretch is many files, written in parallel.
+    A capture that is too large for the given number of `deliveries` is cut into more.
     """
     spark = capture.sparkSession
     folder = folders.scratch(spark)
-    position = F.col(order_by).cast("double")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = capture.select(F.percentile_approx(position, shares, 100)).first()[0] or []
-    delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    needed = capture.count() / (max_rows_per_core * spark.sparkContext.defaultParallelism)
+    delivery = _delivery_number(capture, order_by, max(deliveries, math.ceil(needed)))
     capture.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
 
     stream = stream_folder(spark, f"{folder}/delivered", capture.schema)

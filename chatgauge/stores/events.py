@@ -1,6 +1,7 @@
 """Dated tables that hold each numbered event once: chat lines, topic records and rejects."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from chatgauge.functions.time import date_key
 from chatgauge.schemas import CHAT_TOPIC
 from chatgauge.stores.layout import Partitions
 
+_FIRST_LOAD = "first"
+
 
 class EventTable:
     """Events keyed by `seq`, partitioned by the `date_key` of their column `time`.
 
     The table is its own memory of what it has seen, so a repeat is recognised however late it
-    comes, and a stream that feeds it needs no state.
+    comes, and a stream that feeds it needs no state. Each part after the first load is named for
+    its greatest `seq`, so that a micro-batch opens only the few parts that can hold its numbers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, time: str = "ts") -> None:
@@ -29,21 +33,29 @@ class EventTable:
         """Store those of `events` that the table lacks. They must have each `seq` once."""
         dated = events.withColumn("date_key", date_key(self._time))
         if not self._dates.values():
-            self._append(dated)
+            self._append(dated, _FIRST_LOAD)
             return
         dated.persist()
         try:
-            self._append(dated.join(self._stored_among(dated), "seq", "left_anti"))
+            extent = dated.agg(F.collect_set("date_key"), F.min("seq"), F.max("seq"))
+            dates, low, high = extent.first()
+            if dates:
+                fresh = dated.join(self.stored_numbers(dates, low, high), "seq", "left_anti")
+                self._append(fresh, f"{high}_{uuid.uuid4().hex}")
         finally:
             dated.unpersist()
 
-    def _stored_among(self, dated: DataFrame) -> DataFrame:
-        """Stored numbers that may be repeats: a copy has the date and number of its original."""
-        dates, low, high = dated.agg(F.collect_set("date_key"), F.min("seq"), F.max("seq")).first()
-        return self._dates.read(dates).select("seq").where(F.col("seq").between(low, high))
+    def stored_numbers(self, dates: Iterable[str], low: int, high: int) -> DataFrame:
+        """The `seq` of some dates' events, from `low` to `high`. A copy has its original's date."""
+        parts = (
+            (date, part)
+            for date in dates
+            for part in self._dates.parts(date)
+            if part == _FIRST_LOAD or int(part.partition("_")[0]) >= low
+        )
+        return self._dates.read_parts(parts).select("seq").where(F.col("seq").between(low, high))
 
-    def _append(self, dated: DataFrame) -> None:
-        part = uuid.uuid4().hex
+    def _append(self, dated: DataFrame, part: str) -> None:
         self._dates.append(dated.sortWithinPartitions("date_key", "seq"), lambda _: part)
 
 

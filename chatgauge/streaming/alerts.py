@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chatgauge.functions.time import MINUTE_S
+from chatgauge.operators.envelope import without_faults
 from chatgauge.operators.status import Windows
-from chatgauge.streaming.runner import read_rows, start_table
+from chatgauge.streaming.clock import EventClock
+from chatgauge.streaming.runner import await_all, read_rows, start_table
 
 ALERTS = "channel STRING, slot_end TIMESTAMP, message_count BIGINT, baseline DOUBLE"
 
@@ -110,6 +112,13 @@ class SpikeAlerts:
         alerts = with_cooldown(erupting, self.rule.cooldown_s)
         return start_table(alerts, f"{self.folder}/alerts", every)
 
+    def run(self, messages: DataFrame, clock: EventClock, every: str | None = None) -> None:
+        """Run both queries on messages that come in order of arrival, until they end."""
+        detector = self.start_detector(clock.watermarked(without_faults(messages)), every)
+        if every is None:
+            await_all(detector)
+        await_all(detector, self.start_notifier(every))
+
     def read(self) -> DataFrame:
         """The alerts raised so far."""
         return read_rows(self.spark, f"{self.folder}/alerts", ALERTS)

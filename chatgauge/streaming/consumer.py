@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge.operators.boards import newest_scores
-from chatgauge.operators.envelope import accepted, decode, rejected
+from chatgauge.operators.envelope import accepted, decode, unreadable
 from chatgauge.operators.status import Windows
 from chatgauge.stores.service import ServiceTables
 from chatgauge.streaming.clock import EventClock
@@ -15,7 +15,7 @@ from chatgauge.streaming.windows import channel_status
 
 def _start_rejects(records: DataFrame, tables: ServiceTables, every: str | None) -> StreamingQuery:
     return start_batches(
-        rejected(decode(records)),
+        unreadable(records),
         lambda batch, _: tables.rejects.add(batch),
         f"{tables.folder}/checkpoints/rejects",
         every,

@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatgauge.folders import is_local
+from chatgauge.session import is_cluster
+
+# State that outgrows the heap spills to disk, and a micro-batch uploads only what it has changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _ONE_START_AT_A_TIME = threading.Lock()
 _PLAIN_CHECKPOINT_FILES = (
@@ -42,6 +51,8 @@ def _start(
         # Without this, every message of a busy channel is shuffled to the task with its session.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if is_cluster(spark):
+        settings |= STATE_ON_DISK
     if is_local(spark, checkpoint):
         # On a local disk, the default starts several processes for every file that it commits.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES

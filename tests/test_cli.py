@@ -4,9 +4,9 @@ import pytest
 
 from chatgauge import cli
 from chatgauge.plans import boards
-from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
+from chatgauge.schemas import CHAT_LINES, CHAT_TOPIC, DIRECTORY_PAGES
 from chatgauge.sources.logs import write_chat_logs
-from tests.build import at, line, page, rows_of, table
+from tests.build import at, line, page, record, rows_of, table
 
 
 @pytest.fixture
@@ -70,3 +70,16 @@ def test_live_commands_store_the_same_history_as_batch_commands(chatgauge, lande
     assert len(expected) == 5
     assert rows_of(chatgauge("history", live, "a", "--date-key", "20240301")) == expected
     assert rows_of(chatgauge("follow_directory", pages, live), "channel") == [("a",), ("b",)]
+
+
+def test_monitors_and_alerts_follow_a_topic_on_one_clock(spark, chatgauge, tmp_path):
+    topic, store = tmp_path / "topic", tmp_path / "store"
+    records = [record(0, 1), *(record(seq, 15) for seq in range(1, 13))]
+    table(spark, CHAT_TOPIC, records).write.parquet(str(topic))
+    chatgauge("advance_clock", store, at(100).isoformat())
+
+    silences = chatgauge("monitor_live", "silences", topic, store)
+    assert rows_of(silences) == [("a", at(15), 100, "go")]
+    assert rows_of(chatgauge("alert_live", topic, store)) == [("a", at(20), 12, 1 / 6)]
+    with pytest.raises(ValueError, match="unknown monitor"):
+        chatgauge("monitor_live", "moods", topic, store)

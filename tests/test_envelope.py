@@ -5,7 +5,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chatgauge.operators.envelope import decode, encode
+from chatgauge.operators.envelope import decode, encode, rejected, unreadable
 from chatgauge.schemas import CHAT_TOPIC
 from tests.build import at, message, messages, record, rows_of, table
 
@@ -63,3 +63,19 @@ def test_anything_but_one_strict_object_is_rejected_with_its_payload(spark):
     records = [(seq, at(0), payload) for seq, payload in enumerate(payloads)]
     expected = [("rejected", None, None, payload) for payload in payloads]
     assert decoded(spark, records, "outcome", "ts", "channel", "payload") == expected
+
+
+def test_a_compact_record_is_read_like_the_same_record_with_a_space_before_it(spark):
+    good = json.dumps(json.loads(record(0, 0)[2]), separators=(",", ":"))
+    texts = ['"\\"\\\\"', '"\\u00e9\\ud83d\\ude00\\/"', '"\\x"', '"\\u12"', '"a\tb"', '"\\"', "null"]
+    texts += ["7", '"a","Message":"b"', json.dumps('"\n' * 20_000)]
+    numbers = [0, "-0", -5, "007", 1.0, "1e2", 10**9 - 1, 2**31 - 1, 2**31, "null"]
+    payloads = [good, good + "\n", good + "}", *(good.replace('"hi"', text) for text in texts)]
+    payloads += [good.replace(":100,", f":{n},").replace(":0}", f":{n}}}") for n in numbers]
+
+    compact = [(seq, at(0), payload) for seq, payload in enumerate(payloads)]
+    spaced = [(seq, arrival, f" {payload}") for seq, arrival, payload in compact]
+    columns = ("outcome", "ts", "channel", "user_name", "message", "viewers", "game", "delay")
+    assert decoded(spark, compact, *columns) == decoded(spark, spaced, *columns)
+    records = table(spark, CHAT_TOPIC, [*compact, (-1, at(0), None)])
+    assert rows_of(unreadable(records)) == rows_of(rejected(decode(records)))

@@ -11,6 +11,7 @@ from chatgauge.jobs.producer import land_logs
 from chatgauge.operators.boards import scores_from_writes
 from chatgauge.schemas import BOARD_RESETS, CHAT_LINES, CHAT_TOPIC, DIRECTORY_ENTRIES, ROSTER
 from chatgauge.sources.logs import write_chat_logs
+from chatgauge.stores.events import EventTable
 from chatgauge.stores.history import HistoryTable
 from chatgauge.stores.layout import Snapshots
 from chatgauge.stores.reach import ReachTable
@@ -167,6 +168,16 @@ def test_loading_logs_again_adds_only_the_new_lines(spark, tmp_path):
     ]
 
 
+def test_repeats_are_looked_for_only_in_parts_that_can_hold_them(spark, tmp_path):
+    events = EventTable(spark, str(tmp_path), CHAT_LINES)
+    for numbers in ([-9], [-5, -4], [1, 2], [2, 7], [], [-9, -5, 1]):
+        events.add(table(spark, CHAT_LINES, [line(seq, 0) for seq in numbers]))
+    assert rows_of(events.read(), "seq") == [(-9,), (-5,), (-4,), (1,), (2,), (7,)]
+    recent = events.stored_numbers(["20240301"], 3, 9)
+    assert rows_of(recent) == [(7,)]
+    assert len({Path(path).parent for path in recent.inputFiles()}) == 2
+
+
 def test_sketches_of_separate_days_combine_and_a_day_can_be_redone(spark, tmp_path):
     reach = ReachTable(spark, str(tmp_path))
     first_day = [message(n, -1, f"c{n % 3}", f"user{n}") for n in range(40_000)]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatgauge.schemas import CHAT_LINES, CHAT_MESSAGES, CHAT_TOPIC, DIRECTORY_PAGES
+from chatgauge.sources.replay import replay
 from chatgauge.sources.topics import JsonLinesFolder, RecordFolder
 from chatgauge.stores.history import HistoryTable
 from chatgauge.stores.layout import Snapshots
 from chatgauge.stores.service import ServiceTables
-from chatgauge.streaming import windows
+from chatgauge.streaming import runner, windows
 from chatgauge.streaming.alerts import SpikeAlerts
 from chatgauge.streaming.clock import EventClock
 from chatgauge.streaming.consumer import start_consumer
@@ -36,30 +37,43 @@ def aggregate(spark, tmp_path, inbox):
     def deliver(step, schema, *rows, margin_ms=0):
         query = start_table(step(clock.watermarked(chat.deliver(*rows), margin_ms)), str(tmp_path))
         await_all(query)
-        state_rows = query.lastProgress.stateOperators[0].numRowsTotal
+        state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
         return rows_of(read_rows(spark, str(tmp_path), schema)), state_rows
 
     return deliver
 
 
+def test_a_large_capture_is_replayed_whole_and_in_order_in_more_deliveries(spark):
+    per_core = 100 // spark.sparkContext.defaultParallelism
+    capture = spark.range(700).repartition(3)
+    stretches = [rows_of(delivery.rows) for delivery in replay(capture, "id", 2, per_core)]
+    assert [row for stretch in stretches for row in stretch] == rows_of(capture)
+    assert [len(stretch) for stretch in stretches] == pytest.approx([100] * 7, abs=10)
+
+
 def test_a_clock_that_runs_ahead_does_not_close_windows_on_others(aggregate):
     def deliver(*rows):
         output, state_rows = aggregate(windows.channel_status, windows.STATUS, *rows)
         return [(end, count) for _, end, count, *_ in output], state_rows
 
-    assert deliver(message(1, 1), message(2, 500, "ahead", lag_s=-498)) == ([], 6)
+    # The state is one row for each open pane: first those at 0 and 500 s, then at 40 and 500 s.
+    assert deliver(message(1, 1), message(2, 500, "ahead", lag_s=-498)) == ([], 2)
     just_in_time, just_late = message(3, 2, lag_s=10), message(4, 2, lag_s=10.000001)
     closed = [(at(10), 2), (at(20), 2), (at(30), 2)]
-    assert deliver(just_in_time, just_late, message(5, 40, "ahead")) == (closed, 6)
+    assert deliver(just_in_time, just_late, message(5, 40, "ahead")) == (closed, 2)
+
 
+@pytest.mark.parametrize("on_cluster", [False, True])
+def test_a_message_out_of_order_joins_two_sessions(aggregate, tmp_path, monkeypatch, on_cluster):
+    monkeypatch.setattr(runner, "is_cluster", lambda _: on_cluster)
 
-def test_a_message_out_of_order_joins_two_sessions(aggregate):
     def deliver(*rows):
         margin_ms = windows.SESSION_MARGIN_MS
         return aggregate(windows.sessions, windows.SESSIONS, *rows, margin_ms=margin_ms)[0]
 
     assert deliver(message(1, 0), message(2, 310)) == []
     assert deliver(message(3, 300, lag_s=10), message(4, 700)) == [("a", "u", at(0), at(310), 3)]
+    assert any(tmp_path.rglob("*.changelog")) == on_cluster
 
 
 def test_a_silence_is_reported_although_no_message_follows(spark, tmp_path, aggregate):
