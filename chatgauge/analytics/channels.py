@@ -16,6 +16,7 @@ from chatgauge.operators.ordered import (
     look_around,
     runs,
     seconds_between,
+    sum_between,
 )
 from chatgauge.operators.roster import SWEEP_EVERY
 
@@ -54,8 +55,10 @@ def spikes(
     """The windows with `factor` times the mean chat of recent windows that do not overlap them."""
 
     def baseline(order: WindowSpec) -> dict[str, Column]:
-        recent = seconds_between(order, -baseline_s, -WINDOW_S)
-        return {"points": F.count("*").over(recent), "total": F.sum("message_count").over(recent)}
+        return {
+            "points": sum_between(F.lit(1), order, -baseline_s, -WINDOW_S),
+            "total": sum_between("message_count", order, -baseline_s, -WINDOW_S),
+        }
 
     windows = without_faults(history).select("channel", "window_end", "game", "message_count")
     count, points, total = F.col("message_count"), F.col("points"), F.col("total")

@@ -9,7 +9,7 @@ from chatgauge.functions.time import MICROS, MINUTE_S, day_key, epoch_day, slot
 from chatgauge.operators.boards import BOARD_SIZE
 from chatgauge.operators.envelope import from_known_users
 from chatgauge.operators.keyed import prefilter, top, with_total
-from chatgauge.operators.ordered import look_around
+from chatgauge.operators.ordered import look_around, sum_between
 
 DAILY_SKETCHES = "channel STRING, game STRING, message_count BIGINT, users BINARY, date_key STRING"
 
@@ -32,13 +32,7 @@ def flooders(messages: DataFrame, max_burst: int = 20, burst_s: int = WINDOW_S)
     """The users who sent more than `max_burst` messages to one channel within `burst_s`."""
 
     def burst(order: WindowSpec) -> dict[str, Column]:
-        # Spark sums a sliding frame anew for every row, which is quadratic in a flood. Frames that
-        # only grow are summed once.
-        def sent_until(offset_s: int) -> Column:
-            frame = order.rangeBetween(Window.unboundedPreceding, offset_s * MICROS)
-            return F.coalesce(F.sum("sent").over(frame), F.lit(0))
-
-        return {"burst": sent_until(0) - sent_until(-burst_s)}
+        return {"burst": sum_between("sent", order, 1 / MICROS - burst_s, 0)}
 
     sender = ["user_name", "channel"]
     posts = from_known_users(messages)

@@ -1,8 +1,9 @@
 """Telling automated accounts from people, without labels.
 
 Nearly all accounts are people, so the data show what a person does. For each telltale habit, a
-Poisson regression learns how often an account with so many messages has it; busy people are thus
-not suspect merely for being busy. An account is automated if it exceeds that by far in any habit.
+Poisson regression learns how often an account with so many messages has it, and a second fit how
+much people differ in that; busy people are thus not suspect merely for being busy. An account is
+automated if its habits together exceed the norm by far.
 """
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,6 +21,8 @@ HABITS = ("channels", "channel_hops", "rapid_messages", "clockwork_messages", "r
 
 # Accounts beyond this excess are left out of the second fit, so that they do not set the norm.
 _UNUSUAL = 3.0
+# Scripts add some jitter, so two pauses count as equal if they differ by less than this share.
+_JITTER = 0.2
 
 
 def account_habits(messages: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def account_habits(messages: DataFrame) -> DataFrame:
     before = micros_between("previous.ts", "ts") / MICROS
     after = micros_between("ts", "next.ts") / MICROS
     hops = (F.col("previous.channel") != F.col("channel")) & (before < MINUTE_S)
-    keeps_rhythm = (before >= 1) & (F.abs(after - before) < 0.05 * before)
+    keeps_rhythm = (before >= 1) & (F.abs(after - before) < _JITTER * before)
     timing = (
         with_adjacent_events(events, ["user_name"], ["channel"], 10 * MINUTE_S)
         .groupBy("user_name")
@@ -45,50 +48,76 @@ def account_habits(messages: DataFrame) -> DataFrame:
     return timing.join(posts.groupBy("user_name").agg(repeats.alias("repeated_texts")), "user_name")
 
 
-def _learn_excess(observations: DataFrame) -> Column:
-    """Fit all habits at once; returns by how many standard deviations `times` exceeds the norm."""
-    habit, times = F.col("habit"), F.col("times")
+def _learn_norm(observations: DataFrame) -> Column:
+    """Fit all habits at once; returns the `times` expected of an account with so many messages."""
+    habit = F.col("habit")
     intercepts = [(habit == name).cast("double") for name in HABITS]
     slopes = [is_habit * F.log("message_count") for is_habit in intercepts]
-    # Accounts with equally many messages pool into one weighted example. The added half of an
-    # occurrence keeps the fit finite for a habit that nobody has.
+    # Accounts with equally many messages pool into one example, weighted so that the busiest have
+    # no more say than others. Half an occurrence more keeps the fit finite for an unknown habit.
     examples = materialize(
         observations.groupBy(habit, "message_count").agg(
-            ((F.sum(times) + 0.5) / F.count("*")).alias("label"), F.count("*").alias("accounts")
+            ((F.sum("times") + 0.5) / F.count("*")).alias("label"),
+            (F.count("*") / F.col("message_count")).alias("say"),
         )
     )
     if examples.isEmpty():
         return F.lit(0.0)
     poisson = GeneralizedLinearRegression(
-        family="poisson", weightCol="accounts", fitIntercept=False, regParam=1e-6, tol=1e-3
+        family="poisson", weightCol="say", fitIntercept=False, regParam=1e-6, tol=1e-2
     )
-    expected = F.exp(linear_predictor(poisson, examples, intercepts + slopes))
-    residual = surprise(times, expected)
-    spreads = observations.select(
-        *(F.stddev_pop(F.when(habit == name, residual)) for name in HABITS)
-    ).first()
-    # People differ more than chance alone would make them, never less.
-    scales = [max(spread or 0.0, 1.0) for spread in spreads]
-    return residual / F.map_from_arrays(F.lit(list(HABITS)), F.lit(scales))[habit]
+    return F.exp(linear_predictor(poisson, examples, intercepts + slopes))
 
 
-def rate_accounts(messages: DataFrame, min_messages: int = 10, threshold: float = 5.0) -> DataFrame:
-    """Every account's habits, its `bot_score`, the habit behind it, and whether it `is_automated`.
+def _with_excess(observations: DataFrame, normal: DataFrame) -> DataFrame:
+    """Add by how many standard deviations `times` exceeds the norm that `normal` ones set.
 
-    The score is the greatest excess in standard deviations. An account with fewer than
-    `min_messages` shows too little to be scored, and passes as a person.
+    By chance alone a residual has a variance of 1. People also differ in how prone they are to a
+    habit, which adds a variance that grows in step with the expected count.
+    """
+    expected, residual = F.col("expected"), surprise(F.col("times"), F.col("expected"))
+    norm, say = _learn_norm(normal), 1 / (1 + expected) ** 2
+    # A weighted least-squares line through the squared residuals y over the expected counts x.
+    terms = (expected, residual**2, expected**2, expected * residual**2)
+    x, y, xx, xy = (F.sum(say * term) / F.sum(say) for term in terms)
+    growth = F.greatest(F.try_divide(xy - x * y, xx - x * x), F.lit(0.0))
+    lines = (
+        normal.withColumn("expected", norm)
+        .groupBy("habit")
+        .agg(growth.alias("growth"), (y - growth * x).alias("base"))
+    )
+    variance = F.greatest(F.col("base") + F.col("growth") * expected, F.lit(1.0))
+    # The broadcast has one row per habit.
+    return (
+        observations.withColumn("expected", norm)
+        .join(F.broadcast(lines), "habit")
+        .select(*observations.columns, (residual / F.sqrt(variance)).alias("excess"))
+    )
+
+
+def rate_accounts(messages: DataFrame, min_messages: int = 10, threshold: float = 4.0) -> DataFrame:
+    """Every account's habits, its `bot_score`, its strongest habit, and whether it `is_automated`.
+
+    The score is the distance beyond the norm over all habits, in standard deviations. An account
+    with fewer than `min_messages` shows too little to be scored, and passes as a person.
     """
     accounts = materialize(account_habits(messages))
     observations = accounts.where(F.col("message_count") >= min_messages).unpivot(
         ["user_name", "message_count"], list(HABITS), "habit", "times"
     )
-    excess = _learn_excess(observations.where(_learn_excess(observations) < _UNUSUAL))
-    worst = F.max(F.struct(F.round(excess, 3).alias("bot_score"), F.col("habit").alias("telltale")))
-    scores = observations.groupBy("user_name").agg(worst.alias("worst"))
-    return accounts.join(scores, "user_name", "left").select(
-        *accounts.columns,
-        "worst.*",
-        F.coalesce(F.col("worst.bot_score") >= threshold, F.lit(False)).alias("is_automated"),
+    excess = F.col("excess")
+    usual = _with_excess(observations, observations).where(excess < _UNUSUAL)
+    distance = F.sqrt(F.sum(F.greatest(excess, F.lit(0.0)) ** 2))
+    scores = (
+        _with_excess(observations, materialize(usual))
+        .groupBy("user_name")
+        .agg(
+            F.round(distance, 3).alias("bot_score"),
+            F.max(F.struct(excess, "habit"))["habit"].alias("telltale"),
+        )
+    )
+    return accounts.join(scores, "user_name", "left").withColumn(
+        "is_automated", F.coalesce(F.col("bot_score") >= threshold, F.lit(False))
     )
 
 

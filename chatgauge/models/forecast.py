@@ -10,7 +10,7 @@ from chatgauge.folders import materialize
 from chatgauge.functions.time import instant, plus_seconds
 from chatgauge.models.fitting import linear_predictor
 from chatgauge.operators.envelope import without_faults
-from chatgauge.operators.ordered import look_around, seconds_between
+from chatgauge.operators.ordered import look_around, seconds_between, sum_between
 
 HORIZON_S = 30
 
@@ -36,14 +36,15 @@ def _examples(history: DataFrame, horizon_s: int) -> DataFrame:
         def at(offset_s: int, column: str) -> Column:
             return F.max(column).over(seconds_between(order, offset_s, offset_s))
 
+        def total(value: Column | str, span_s: int) -> Column:
+            return sum_between(value, order, -span_s, 0)
+
+        windows_in = {span: total(F.lit(1), span) for span in _MEANS_S}
         return {
             "actual": at(horizon_s, "message_count"),
-            "presence": F.log(F.count("*").over(seconds_between(order, -max(_MEANS_S), 0))),
+            "presence": F.log(windows_in[max(_MEANS_S)]),
             **{f"level_{lag}s_ago": F.coalesce(at(-lag, "level"), F.lit(0.0)) for lag in _LAGS_S},
-            **{
-                f"mean_level_{span}s": F.avg("level").over(seconds_between(order, -span, 0))
-                for span in _MEANS_S
-            },
+            **{f"mean_level_{span}s": total("level", span) / windows_in[span] for span in _MEANS_S},
         }
 
     windows = without_faults(history).select(

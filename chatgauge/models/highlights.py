@@ -15,7 +15,7 @@ from chatgauge.functions.time import MICROS, MINUTE_S, micros_between, plus_seco
 from chatgauge.models.fitting import log_odds, probability, surprise
 from chatgauge.operators.envelope import from_known_users
 from chatgauge.operators.keyed import top
-from chatgauge.operators.ordered import look_around, seconds_between
+from chatgauge.operators.ordered import look_around, seconds_between, sum_between
 
 SLOT_S = 10
 
@@ -59,17 +59,20 @@ def _slots(messages: DataFrame) -> DataFrame:
 
 def _context(order: WindowSpec) -> dict[str, Column]:
     """Set a slot against the minutes around it, as far as the broadcast covers them."""
-    around = seconds_between(order, -_SURROUNDINGS_S, _SURROUNDINGS_S)
+
+    def around(value: Column | str) -> Column:
+        return sum_between(value, order, -_SURROUNDINGS_S, _SURROUNDINGS_S)
+
     covered_micros = micros_between(
         F.greatest(plus_seconds("moment", -_SURROUNDINGS_S), "started_at"),
         F.least(plus_seconds("moment", _SURROUNDINGS_S + SLOT_S), "ended_at"),
     )
-    usual = F.sum("chatters").over(around) * (SLOT_S * MICROS / covered_micros)
-    after = F.coalesce(F.sum("chatters").over(seconds_between(order, 1, _AFTERMATH_S)), F.lit(0))
+    usual = around("chatters") * (SLOT_S * MICROS / covered_micros)
+    after = sum_between("chatters", order, SLOT_S, _AFTERMATH_S)
     return {
         "usual_chatters": usual,
         "surprise": surprise(F.col("chatters"), usual),
-        "audience_growth": F.col("audience") - F.avg("audience").over(around),
+        "audience_growth": F.col("audience") - around("audience") / around(F.lit(1)),
         "stirred": surprise(after, usual * _AFTERMATH_S / SLOT_S) >= _STIR,
     }
 

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.metrics import METRICS, WINDOW_S, scores
-from chatgauge.functions.time import DAY_MS, MICROS, floor_div, from_history_key, instant, slot
+from chatgauge.functions.time import DAY_MS, MICROS, floor_div, from_history_key, slot
 from chatgauge.operators.history import standing, with_window_end
 from chatgauge.operators.keyed import latest, top, with_recency
 from chatgauge.operators.ordered import with_neighbours
 from chatgauge.operators.spans import cut_into_blocks, only_needed, top_at_slots
-from chatgauge.operators.status import SLIDE_S, Windows, window_counts, window_status
+from chatgauge.operators.status import SLIDE_S, Windows, newest_counts, newest_status
 
 BOARD_SIZE = 10
 # How many leaders each board leaves out. On engagement, the first is usually the error channel.
@@ -63,9 +63,8 @@ def scores_from_messages(
     messages: DataFrame, as_of: datetime | None = None, windows: Windows = Windows()
 ) -> DataFrame:
     """Each channel's four scores at `as_of`, by default now."""
-    moment = instant(as_of)
-    status = window_status(messages.where(F.col("ts") < moment), windows)
-    return newest_scores(status.where(F.col("window_end") <= moment), windows.size_s)
+    newest = newest_status(messages, as_of, windows)
+    return newest.select("channel", "window_end", *scores(windows.size_s))
 
 
 def newest_writes(writes: DataFrame, keys: Sequence[str] = ("channel",)) -> DataFrame:
@@ -108,9 +107,7 @@ def most_active(
     windows: Windows = Windows(),
 ) -> DataFrame:
     """The channels with the most chat at `as_of`, by default now, straight from messages."""
-    moment = instant(as_of)
-    counts = window_counts(messages.where(F.col("ts") < moment), windows)
-    newest = latest(counts.where(F.col("window_end") <= moment), ["channel"], ["window_end"])
+    newest = newest_counts(messages, as_of, windows)
     return top(newest, [], ["message_count", "channel"], size).select(
         "place", "channel", "window_end", "message_count"
     )

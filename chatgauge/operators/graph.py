@@ -4,15 +4,13 @@ No node's neighbours are ever collected, so a hub costs no more than its edges.
 to shared scratch space, so a lost executor repeats a few steps at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
-from chatgauge.operators.keyed import as_lookup
+from chatgauge.operators.keyed import MAX_BROADCAST_ROWS, as_lookup
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 5
 
 
 def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:
@@ -52,43 +50,54 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _walks(edges: DataFrame, max_length: int, damping: float) -> DataFrame:
-    """For each `length`, the `weight` that reaches each `node` if every node starts with 1."""
-
-    def extend(weighted_edges: DataFrame, length: int) -> DataFrame:
-        passed_on = (damping * F.sum(F.col("weight") * F.col("share"))).alias("weight")
-        arrived = weighted_edges.groupBy(F.col("target").alias("node")).agg(passed_on)
-        return arrived.withColumn("length", F.lit(length))
-
-    walks = extend(edges.withColumn("weight", F.lit(1.0)), 1)
-    stored, pending = [], [walks]
-    for length in range(2, max_length + 1):
-        if len(pending) == _STEPS_PER_WRITE:
-            stored.append(materialize(reduce(DataFrame.union, pending)))
-            walks, pending = stored[-1].where(F.col("length") == length - 1), []
-        at_sources = as_lookup(walks.withColumnRenamed("node", "source"))
-        walks = extend(edges.join(at_sources, "source"), length)
-        pending.append(walks)
-    return reduce(DataFrame.union, stored, materialize(reduce(DataFrame.union, pending)))
+def _transitions(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The `share` of its weight that each `source` gives each `target`; null is the floor."""
+    floor = F.lit(None).cast(nodes.schema["node"].dataType)
+    along_edges = edges.select("source", "target", (damping * F.col("share")).alias("share"))
+    passed_on = along_edges.groupBy("source").agg(F.sum("share").alias("passed_on"))
+    left_over = (1 - F.coalesce("passed_on", F.lit(0.0))) / node_count
+    to_floor = (
+        nodes.toDF("source")
+        .join(passed_on, "source", "left")
+        .select("source", floor.alias("target"), left_over.alias("share"))
+    )
+    from_nodes = along_edges.union(to_floor)
+    from_floor = from_nodes.groupBy(floor.alias("source"), "target").agg(F.sum("share"))
+    return from_nodes.union(from_floor)
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each distinct `node` with its `rank` after a fixed number of iterations, one or more.
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float,
+    max_broadcast_nodes: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Each distinct `node` with its `rank` after a fixed number of iterations.
 
     An edge passes the `share` of its `source` to its `target`; each source's shares sum to 1. The
     rank that does not travel along edges, that of dead ends included, is spread over all nodes.
 
-    Finding that remainder would take a global sum in every iteration. But a rank is just the sum,
-    over walk lengths k, of what was spread k iterations ago times the weight of those walks. So the
-    walks are computed on their own, and their totals then give all remainders at once.
+    That spread is a floor which every node has on top of its own weight. Treating the floor as one
+    more node makes an iteration a single join and sum, with no global total to wait for. Weights
+    are broadcast if the nodes are few enough, which spares the edges a shuffle in every iteration.
     """
-    walks = _walks(materialize(edges.select("source", "target", "share")), iterations, damping)
-    totals = dict(walks.groupBy("length").sum("weight").collect())
     node_count = max(nodes.count(), 1)
-    spread_ago = [1 / node_count]
-    for _ in range(iterations):
-        travelling = sum(part * totals.get(k, 0.0) for k, part in enumerate(spread_ago, 1))
-        spread_ago.insert(0, (1 - travelling) / node_count)
-    starts = nodes.select("node", F.lit(1.0).alias("weight"), F.lit(0).alias("length"))
-    rank = F.sum(F.col("weight") * F.lit(spread_ago)[F.col("length")])
-    return starts.unionByName(walks).groupBy("node").agg(rank.alias("rank"))
+    to_edges = F.broadcast if node_count <= max_broadcast_nodes else as_lookup
+    transitions = materialize(_transitions(nodes, edges, node_count, damping))
+    node, weight = F.col("node"), F.col("weight")
+    weights = nodes.sparkSession.range(1, numPartitions=1).select(
+        F.lit(None).cast(nodes.schema["node"].dataType).alias("node"),
+        F.lit(1 / node_count).alias("weight"),
+    )
+    for iteration in range(1, iterations + 1):
+        weights = (
+            transitions.join(to_edges(weights), node.eqNullSafe(F.col("source")))
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(weight * F.col("share")).alias("weight"))
+        )
+        if iteration % _STEPS_PER_WRITE == 0 or iteration == iterations:
+            weights = materialize(weights)
+    floor = weights.where(node.isNull()).select(weight).scalar()
+    rank = F.coalesce(weight, F.lit(0.0)) + floor
+    return nodes.join(weights, "node", "left").select(node, rank.alias("rank"))

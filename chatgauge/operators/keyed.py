@@ -9,6 +9,8 @@ from chatgauge.folders import materialize
 
 # As 8-byte hashes, this many keys make a broadcast of about 100 MB.
 MAX_PREFILTER_KEYS = 2_000_000
+# So do this many rows of a name and a few numbers.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,7 +44,10 @@ def top(
 
     Spark applies the limit in every map task, so only a few rows per key are shuffled.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*(F.desc(column) for column in order))
+    descending = [F.desc(column) for column in order]
+    if not keys:
+        rows = rows.orderBy(*descending).limit(size)
+    ranking = Window.partitionBy(*keys).orderBy(*descending)
     return rows.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= size)
 
 

@@ -52,6 +52,20 @@ def seconds_between(window: WindowSpec, first_s: int, last_s: int) -> WindowSpec
     return window.rangeBetween(first_s * MICROS, last_s * MICROS)
 
 
+def sum_between(value: Column | str, window: WindowSpec, first_s: float, last_s: float) -> Column:
+    """The sum of `value` over `seconds_between`, and 0 if there is no row in that stretch.
+
+    Spark adds up a sliding frame anew for every row, which is quadratic where rows are dense. A
+    frame that only grows is added up once, so this takes the difference of two such frames.
+    """
+
+    def total_until(micros: int) -> Column:
+        so_far = window.rangeBetween(Window.unboundedPreceding, micros)
+        return F.coalesce(F.sum(value).over(so_far), F.lit(0))
+
+    return total_until(round(last_s * MICROS)) - total_until(round(first_s * MICROS) - 1)
+
+
 def with_adjacent_events(
     events: DataFrame, keys: Sequence[str], carried: Sequence[str], within_s: int
 ) -> DataFrame:

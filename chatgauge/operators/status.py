@@ -3,19 +3,20 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chatgauge.functions.metrics import WINDOW_S
 from chatgauge.functions.text import token_count
-from chatgauge.functions.time import MICROS, date_key, floor_div, slot, time_ms
+from chatgauge.functions.time import EPOCH, MICROS, date_key, floor_div, instant, slot, time_ms, utc
 from chatgauge.operators.keyed import with_recency
 
 SLIDE_S = 10
 MEASURES = ("message_count", "viewers", "game", "token_count")
-PANE_ORDER = ("last_micros", "seq_high", "recency")
 
+_PANE_ORDER = ("last_micros", "seq_high", "recency")
 _MIN_WINDOWS_PER_BLOCK = 360
 
 
@@ -38,6 +39,12 @@ class Windows:
         """Length of the longest stretches that no window boundary cuts through."""
         return math.gcd(self.size_s, self.slide_s)
 
+    def last_end(self, as_of: datetime | None = None) -> datetime:
+        """When the last window that has closed by `as_of`, by default now, ended."""
+        first_end = EPOCH + timedelta(seconds=self.size_s)
+        slide = timedelta(seconds=self.slide_s)
+        return first_end + (utc(as_of) - first_end) // slide * slide
+
     def over(self, time: Column | str) -> Column:
         """These windows as a grouping column for a stream."""
         return F.window(time, f"{self.size_s} seconds", f"{self.slide_s} seconds")
@@ -71,17 +78,34 @@ def window_status(messages: DataFrame, windows: Windows = Windows()) -> DataFram
 
 def window_counts(messages: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Only the `message_count` of `window_status`, which needs no more than channel and time."""
-    panes = messages.groupBy("channel", slot("ts", windows.pane_s).alias("pane")).agg(
-        F.count("*").alias("message_count")
-    )
-    return _slide(panes, windows, ["message_count"])
+    return _slide(_pane_counts(messages, windows), windows, ["message_count"])
+
+
+def newest_status(
+    messages: DataFrame, as_of: datetime | None = None, windows: Windows = Windows()
+) -> DataFrame:
+    """Each channel's last row of `window_status` that has closed by `as_of`, by default now."""
+    last_end = instant(windows.last_end(as_of))
+    pane = slot("ts", windows.pane_s).alias("pane")
+    panes = pane_status(messages.where(F.col("ts") < last_end), pane, windows.pane_s)
+    return _by_newest_window(panes, last_end, windows).agg(*merged_panes())
+
+
+def newest_counts(
+    messages: DataFrame, as_of: datetime | None = None, windows: Windows = Windows()
+) -> DataFrame:
+    """Only the `message_count` of `newest_status`."""
+    last_end = instant(windows.last_end(as_of))
+    panes = _pane_counts(messages.where(F.col("ts") < last_end), windows)
+    total = F.sum("message_count").alias("message_count")
+    return _by_newest_window(panes, last_end, windows).agg(total)
 
 
 def pane_status(messages: DataFrame, pane: Column, pane_s: int) -> DataFrame:
     """The `MEASURES` per channel and `pane`, of stored or streaming messages.
 
-    To keep this a hash aggregate, a pane takes one row for each game in it, and seldom more. Of
-    any rows, the one that is last in `PANE_ORDER` has the last message.
+    To keep this a hash aggregate, a pane takes one row for each game in it, and seldom more.
+    `merged_panes` puts any number of these rows together.
     """
     micros = F.unix_micros("ts")
     return (
@@ -97,6 +121,44 @@ def pane_status(messages: DataFrame, pane: Column, pane_s: int) -> DataFrame:
     )
 
 
+def merged_panes() -> list[Column]:
+    """Aggregates that give the `MEASURES` of a group of rows of `pane_status`."""
+    last = F.max(F.struct(*_PANE_ORDER, "viewers", "game"))
+    return [
+        F.sum("message_count").alias("message_count"),
+        last["viewers"].alias("viewers"),
+        last["game"].alias("game"),
+        F.sum("token_count").alias("token_count"),
+    ]
+
+
+def _pane_counts(messages: DataFrame, windows: Windows) -> DataFrame:
+    return messages.groupBy("channel", slot("ts", windows.pane_s).alias("pane")).agg(
+        F.count("*").alias("message_count")
+    )
+
+
+def _by_newest_window(panes: DataFrame, last_end: Column, windows: Windows) -> GroupedData:
+    """Group the panes of each channel's newest window that ends by `last_end`.
+
+    Only a channel's last few panes can lie in that window, and no others are shuffled.
+    """
+    newest_first = Window.partitionBy("channel").orderBy(F.desc("pane"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_pane_s = F.first("pane").over(so_far) * windows.pane_s
+    start_s = F.least(
+        floor_div(last_pane_s, windows.slide_s) * windows.slide_s,
+        F.unix_seconds(last_end) - windows.size_s,
+    )
+    window_end = F.timestamp_seconds(F.col("start_s") + windows.size_s)
+    return (
+        panes.withColumns({"age": F.dense_rank().over(newest_first), "start_s": start_s})
+        .where(F.col("age") <= windows.size_s // windows.pane_s)
+        .where(F.col("pane") * windows.pane_s >= F.col("start_s"))
+        .groupBy("channel", window_end.alias("window_end"))
+    )
+
+
 def _slide(
     panes: DataFrame, windows: Windows, totals: Sequence[str], latest: Sequence[str] = ()
 ) -> DataFrame:
@@ -122,7 +184,7 @@ def _slide(
     )
 
     window, sign = F.col("window"), F.col("sign")
-    tie_breaks = PANE_ORDER if latest else ()
+    tie_breaks = _PANE_ORDER if latest else ()
     order = Window.partitionBy("channel", "block").orderBy(window, *tie_breaks)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     measures = {name: F.sum(sign * F.col(name)).over(so_far) for name in totals}

@@ -71,7 +71,8 @@ class HistoryTable:
             return overlay(before, self.read(), HISTORY_KEY)
         fresh = materialize(_as_writes(status))
         stored = self.read(fresh.agg(F.collect_set("date_key")).first()[0])
-        self._upsert(fresh.join(stored, fresh.columns, "left_anti"))
+        computed_before = stored.where(F.col("write_seq") == COMPUTED)
+        self._upsert(fresh.join(computed_before, fresh.columns, "left_anti"))
         return overlay(before, fresh, HISTORY_KEY)
 
     def compact(self, dates: Iterable[str] | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatgauge.functions.sketches import distinct_sketch
 from chatgauge.functions.time import MINUTE_S
-from chatgauge.operators.status import MEASURES, PANE_ORDER, Windows, pane_status
+from chatgauge.operators.status import MEASURES, Windows, merged_panes, pane_status
 
 STATUS = (
     "channel STRING, window_end TIMESTAMP, message_count BIGINT, viewers INT, game STRING, "
@@ -31,16 +31,10 @@ SESSION_MARGIN_MS = 1
 
 def channel_status(messages: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Each channel's status per sliding window, put together from its closed panes."""
-    last = F.max(F.struct(*PANE_ORDER, "viewers", "game"))
     return (
         pane_status(messages, windows.panes_over("ts"), windows.pane_s)
         .groupBy("channel", windows.over("window"))
-        .agg(
-            F.sum("message_count").alias("message_count"),
-            F.sum("token_count").alias("token_count"),
-            last["viewers"].alias("viewers"),
-            last["game"].alias("game"),
-        )
+        .agg(*merged_panes())
         .select("channel", F.col("window.end").alias("window_end"), *MEASURES)
     )
 

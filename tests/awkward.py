@@ -215,7 +215,8 @@ class AwkwardCapture(random.Random):
             record[self.choice([*record, "Viewers", "Time", "viewers"])] = self.choice(odd_values)
         if self.random() < 0.05:
             del record[self.choice(list(record))]
-        text = json.dumps(record, ensure_ascii=self.random() < 0.5)
+        separators = (",", ":") if sent.minute % 2 else (", ", ": ")
+        text = json.dumps(record, ensure_ascii=self.random() < 0.5, separators=separators)
         if self.random() > 0.15:
             return text
         return self.choice(

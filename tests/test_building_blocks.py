@@ -61,6 +61,19 @@ def test_adjacent_events_are_linked_across_ranges_even_within_one_instant(spark,
     assert rows_of(found) == [(seq, precedes.get(seq), follows.get(seq)) for seq in range(250)]
 
 
+@pytest.mark.parametrize(("first_s", "last_s"), [(-20, -5), (-7, 0), (1, 9), (-3, 3)])
+def test_moving_sums_include_both_ends_and_reach_into_other_blocks(spark, first_s, last_s):
+    seconds = random.Random(5).sample(range(-60, 60), 50)
+    rows = table(spark, "ts TIMESTAMP, n BIGINT", [(at(s), s) for s in seconds])
+
+    def total(order):
+        return {"total": ordered.sum_between("n", order, first_s, last_s)}
+
+    found = ordered.look_around(rows, [], "ts", total, back_s=20, ahead_s=9, block_s=25)
+    expected = [(s, sum(n for n in seconds if first_s <= n - s <= last_s)) for s in sorted(seconds)]
+    assert rows_of(found, "n", "total") == expected
+
+
 def test_top_lists_over_spans_equal_ranking_at_each_slot(spark):
     rng = random.Random(3)
     held = []
@@ -108,7 +121,8 @@ def test_components_follow_long_chains_in_any_order(spark):
     assert rows_of(roots) == [(node, node // 100 * 100) for node in range(251) if node % 100]
 
 
-def test_page_rank_spreads_what_dead_ends_hold_over_all_nodes(spark):
+@pytest.mark.parametrize("max_broadcast_nodes", [4, 5])
+def test_page_rank_spreads_what_dead_ends_hold_over_all_nodes(spark, max_broadcast_nodes):
     shares = [("a", "b", 0.75), ("a", "c", 0.25), ("b", "a", 1.0), ("e", "a", 1.0)]
     ranks = dict.fromkeys("abcde", 0.2)
     for _ in range(7):
@@ -119,4 +133,5 @@ def test_page_rank_spreads_what_dead_ends_hold_over_all_nodes(spark):
         }
     nodes = table(spark, "node STRING", [(node,) for node in ranks])
     edges = table(spark, "source STRING, target STRING, share DOUBLE", shares)
-    assert dict(rows_of(graph.page_rank(nodes, edges, 7, 0.85))) == pytest.approx(ranks, rel=1e-12)
+    found = graph.page_rank(nodes, edges, 7, 0.85, max_broadcast_nodes)
+    assert dict(rows_of(found)) == pytest.approx(ranks, rel=1e-12)

@@ -148,6 +148,20 @@ def test_each_kind_of_bot_is_found_and_no_person_is(spark):
     assert rated.count() == 606
 
 
+def test_busy_people_who_follow_several_chats_at_once_are_not_taken_for_bots(spark):
+    rng = random.Random(2)
+    posts = []
+    for user in range(900):
+        followed = rng.sample(range(80), rng.choice([1, 1, 2, 4]))
+        for _ in range(min(int(8 * rng.paretovariate(1.1)), 900)):
+            text = f"word{rng.randrange(2_000)}"
+            posts.append((rng.uniform(0, 14_400), f"c{rng.choice(followed)}", f"user{user}", text))
+    posts += [(rng.uniform(0, 14_400), f"c{n % 80}", "roamer", f"word{n}") for n in range(600)]
+    rated = bots.rate_accounts(messages(spark, [message(n, *post) for n, post in enumerate(posts)]))
+    assert rated.where("channel_hops > 200").count() > 2
+    assert rows_of(rated.where("is_automated"), "user_name", "telltale") == [("roamer", "channels")]
+
+
 def test_engagement_can_leave_out_the_automated_accounts(spark):
     senders = ["person", None, "bot", "bot"]
     chat = messages(spark, [message(n, 30 * n, user=u, viewers=500) for n, u in enumerate(senders)])

@@ -82,8 +82,9 @@ def test_the_most_active_board_reads_no_text_and_nothing_after_its_time(spark, a
     assert "TakeOrderedAndProject" in plan
 
 
-def test_boards_are_cut_to_size_before_their_shuffle(spark, awkward):
-    nodes = nodes_of(boards.ranked_boards(spark, str(awkward)))
+@pytest.mark.parametrize("query", [boards.ranked_boards, boards.most_active])
+def test_boards_and_old_panes_are_cut_to_size_before_their_shuffle(spark, awkward, query):
+    nodes = nodes_of(query(spark, str(awkward)))
     assert nodes[nodes.index("WindowGroupLimit") + 1] == "Exchange"
 
 

@@ -7,7 +7,14 @@ import pytest
 
 from chatgauge.operators import boards
 from chatgauge.operators.boards import Boards
-from chatgauge.operators.status import Windows, window_counts, window_status, with_history_key
+from chatgauge.operators.status import (
+    Windows,
+    newest_counts,
+    newest_status,
+    window_counts,
+    window_status,
+    with_history_key,
+)
 from chatgauge.streaming.windows import channel_status
 from tests.build import MIDNIGHT, at, message, messages, rows_of, write, writes
 
@@ -83,6 +90,10 @@ def test_any_window_shape_equals_counting_each_window_separately(spark, size_s,
     assert rows_of(window_status(chat.repartition(5), windows)) == expected
     assert rows_of(channel_status(chat, windows)) == expected
     assert rows_of(window_counts(chat, windows)) == [row[:3] for row in expected]
+    for as_of in (at(13.5), at(3_652), at(90_000)):
+        newest = [row for row in expected if row[1] <= as_of][-1]
+        assert rows_of(newest_status(chat, as_of, windows)) == [newest]
+    assert rows_of(newest_counts(chat, None, windows)) == [expected[-1][:3]]
 
 
 @pytest.mark.parametrize(("size_s", "slide_s"), [(10, 30), (30, 0), (0, 0)])
