@@ -5,15 +5,17 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatgauge.analytics.channels import broadcasts, during_broadcasts
 from chatgauge.folders import materialize
 from chatgauge.functions.time import MINUTE_S
 from chatgauge.operators.envelope import from_known_users
 from chatgauge.operators.graph import connected_components, page_rank
-from chatgauge.operators.keyed import as_lookup, with_total
+from chatgauge.operators.keyed import as_lookup, top, with_total
 from chatgauge.operators.ordered import with_adjacent_events
 from chatgauge.operators.overlap import shared_users
 
 MIN_SHARED = 5
+MOVE_WITHIN_S = 10 * MINUTE_S
 
 
 def _memberships(messages: DataFrame) -> DataFrame:
@@ -60,21 +62,46 @@ def communities(messages: DataFrame, min_shared: int = MIN_SHARED, one_in: int =
     )
 
 
-def moves(messages: DataFrame, within_s: int = 10 * MINUTE_S) -> DataFrame:
-    """How often users wrote in `source` and next, `within_s` at most, in another `target`."""
+def moves(messages: DataFrame, within_s: int = MOVE_WITHIN_S) -> DataFrame:
+    """Each time that a user wrote in `source` and next, `within_s` at most, in another `target`."""
     posts = from_known_users(messages).select("user_name", "channel", "ts", "seq")
     return (
         with_adjacent_events(posts, ["user_name"], ["channel"], within_s)
-        .select(F.col("previous.channel").alias("source"), F.col("channel").alias("target"))
+        .select(
+            F.col("previous.channel").alias("source"),
+            F.col("previous.ts").alias("left_at"),
+            F.col("channel").alias("target"),
+            F.col("ts").alias("arrived_at"),
+        )
         .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("moves"))
+    )
+
+
+def handoffs(messages: DataFrame, entries: DataFrame, size: int = 3) -> DataFrame:
+    """For each broadcast, the channels that took in most of its chatters when it ended.
+
+    A chatter is handed off by a move that leaves during the broadcast and arrives after its end.
+    """
+    leaving = moves(messages).withColumnRenamed("source", "channel")
+    broadcast = ["channel", "ended_at"]
+    counts = (
+        during_broadcasts(leaving, "left_at", materialize(broadcasts(entries)))
+        .where(F.col("arrived_at") >= F.col("ended_at"))
+        .groupBy(*broadcast, "target")
+        .agg(F.count("*").alias("chatters"))
+    )
+    leaders = top(counts, broadcast, ["chatters", "target"], size)
+    share = F.col("chatters") / F.col("total")
+    return with_total(leaders, counts, broadcast, F.sum("chatters")).select(
+        *broadcast, "place", "target", "chatters", share.alias("share")
     )
 
 
 def influence(messages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank channels by the PageRank of the moves that chatters make between them."""
-    flows = materialize(moves(messages))
+    flows = materialize(
+        moves(messages).groupBy("source", "target").agg(F.count("*").alias("moves"))
+    )
     outgoing = flows.groupBy("source").agg(F.sum("moves").alias("moves_out"))
     incoming = flows.groupBy("target").agg(F.sum("moves").alias("moves_in"))
     share = F.col("moves") / F.col("moves_out")

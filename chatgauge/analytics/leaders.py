@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.functions.time import MINUTE_S, slot, slot_start
+from chatgauge.functions.time import MINUTE_S, date_key, plus_seconds, slot, slot_start
 from chatgauge.operators.boards import Boards, rank_over_time, score_spans
 from chatgauge.operators.history import with_window_end
 from chatgauge.operators.ordered import runs
@@ -19,7 +19,27 @@ def timeline(writes: DataFrame, step_s: int = MINUTE_S, boards: Boards = Boards(
     )
     as_of = F.timestamp_seconds(F.col("slot") * step_s)
     return rank_over_time(score_spans(writes, step_s), moments, boards).select(
-        as_of.alias("as_of"), "metric", "place", "channel", "score"
+        as_of.alias("as_of"), "metric", "place", "channel", "score", "window_end"
+    )
+
+
+def tenure(
+    writes: DataFrame, stale_after_s: int = MINUTE_S, boards: Boards = Boards()
+) -> DataFrame:
+    """Per day and board, the minutes for which each channel was shown, and its best place.
+
+    Scores never expire, so a channel can stay up long after its chat has stopped. A minute counts
+    as stale if the window behind the score ended more than `stale_after_s` before.
+    """
+    is_stale = F.col("as_of") > plus_seconds("window_end", stale_after_s)
+    return (
+        timeline(writes, MINUTE_S, boards)
+        .groupBy(date_key("as_of").alias("date_key"), "metric", "channel")
+        .agg(
+            F.count("*").alias("minutes"),
+            F.count_if(is_stale).alias("stale_minutes"),
+            F.min("place").alias("best_place"),
+        )
     )
 
 

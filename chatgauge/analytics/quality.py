@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.metrics import WINDOW_S
@@ -13,6 +13,7 @@ from chatgauge.functions.time import (
     day_key,
     epoch_day,
     floor_div,
+    from_history_key,
     micros_between,
     plus_seconds,
     slot,
@@ -24,10 +25,12 @@ from chatgauge.operators.envelope import ALLOWED_DELAY_S, first_bad_key, unpack
 from chatgauge.operators.history import HISTORY_KEY, last_writes, with_window_end
 from chatgauge.operators.keyed import as_lookup
 from chatgauge.operators.ordered import runs
-from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll
+from chatgauge.operators.requests import history_requests
+from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll, best_positions
 from chatgauge.operators.status import window_counts, with_history_key
 
 DELAYS_TO_COMPARE_S = (0, 1, 2, 5, 10, 30, 60, 300, 3_600)
+ROSTER_SIZES_TO_COMPARE = (10, 50, 100, 250, 500, 1_000, 2_000)
 
 
 def topic_health(records: DataFrame, allowed_delay_s: int = ALLOWED_DELAY_S) -> DataFrame:
@@ -63,15 +66,19 @@ def fallback_causes(records: DataFrame) -> DataFrame:
     )
 
 
-def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
-    """Per channel, the lines published and those dropped before it was followed or after."""
+def _lines_by_poll(lines: DataFrame, polls: DataFrame, *more_keys: Column) -> DataFrame:
+    """The number of distinct `lines` of each channel while each valid poll was in force."""
     heard = name_channels(lines).select("seq", "ts", "channel").distinct()
-    per_poll = (
-        with_poll_number(heard, directory.polls)
-        .groupBy("poll_number", "channel")
+    return (
+        with_poll_number(heard, polls)
+        .groupBy("poll_number", "channel", *more_keys)
         .agg(F.count("*").alias("lines"))
     )
-    sightings = directory.sightings
+
+
+def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+    """Per channel, the lines published and those dropped before it was followed or after."""
+    per_poll, sightings = _lines_by_poll(lines, directory.polls), directory.sightings
     debuts = sightings.groupBy("channel").agg(F.min("poll_number").alias("debut"))
     is_followed = F.col("poll_ts").isNotNull()
     was_followed = F.coalesce(F.col("debut") <= F.col("poll_number"), F.lit(False))
@@ -90,6 +97,60 @@ def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_
     )
 
 
+def roster_coverage(
+    lines: DataFrame,
+    directory: Directory,
+    sizes: Sequence[int] = ROSTER_SIZES_TO_COMPARE,
+    sweep_every: int = SWEEP_EVERY,
+) -> DataFrame:
+    """Per day, the lines that would be published if only so many leading entries were followed."""
+    per_poll = _lines_by_poll(lines, directory.polls, epoch_day("ts").alias("day"))
+    positions = best_positions(directory.sightings, sweep_every)
+    caught = (F.when(F.col("best_position") < size, F.col("lines")).otherwise(0) for size in sizes)
+    by_size = F.map_from_arrays(F.lit(list(sizes)), "caught")
+    return (
+        per_poll.join(positions, ["poll_number", "channel"], "left")
+        .groupBy("day")
+        .agg(F.sum("lines").alias("line_count"), F.array(*map(F.sum, caught)).alias("caught"))
+        .select(
+            day_key("day").alias("date_key"),
+            F.explode(by_size).alias("roster_size", "published"),
+            "line_count",
+        )
+        .withColumn("published_share", F.col("published") / F.col("line_count"))
+    )
+
+
+def request_outcomes(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per day, the history requests that got points, and for the others the first reason why not.
+
+    A request is 'too_early' if its channel had windows that day, but none yet when it was made.
+    """
+    opens_at = from_history_key(time=F.min("time_ms"))
+    days = as_lookup(writes.groupBy("channel", "date_key").agg(opens_at.alias("opens_at")))
+    names = as_lookup(days.groupBy("channel").agg(F.lit(True).alias("is_known")))
+    folded = F.lower("channel").alias("folded")
+    folded_names = as_lookup(names.groupBy(folded).agg(F.lit(True).alias("is_known_folded")))
+    outcome = (
+        F.when(F.col("opens_at") <= F.col("ts"), "answered")
+        .when(F.col("opens_at").isNotNull(), "too_early")
+        .when(F.col("channel").isNull(), "no_channel")
+        .when(~F.col("date_key").rlike(r"\A[0-9]{8}\z"), "malformed_date")
+        .when(F.col("is_known"), "nothing_that_day")
+        .when(F.col("is_known_folded"), "wrong_case")
+        .otherwise("unknown_channel")
+    )
+    return (
+        history_requests(requests)
+        .select("*", folded)
+        .join(days, ["channel", "date_key"], "left")
+        .join(names, "channel", "left")
+        .join(folded_names, "folded", "left")
+        .groupBy(date_key("ts").alias("asked_on"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("requests"))
+    )
+
+
 def reconcile(writes: DataFrame, messages: DataFrame) -> DataFrame:
     """Per channel-day, how the stored message counts compare with counts from the archive."""
     stored, archived = F.col("stored"), F.col("archived")

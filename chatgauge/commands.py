@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatgauge.functions.metrics import WINDOW_S
+from chatgauge.functions.metrics import WINDOW_S, metric_value
 from chatgauge.functions.time import instant
 from chatgauge.jobs import consumer, exports, producer
 from chatgauge.jobs.service import run_service
@@ -18,6 +18,7 @@ from chatgauge.operators.boards import BOARD_SIZE, Boards
 from chatgauge.operators.directory import read_directory
 from chatgauge.operators.envelope import ALLOWED_DELAY_S, accepted, decode
 from chatgauge.operators.roster import SWEEP_EVERY
+from chatgauge.operators.series import CHART_RANGES, trailing
 from chatgauge.operators.status import SLIDE_S, Windows
 from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
 from chatgauge.sources.logs import stream_chat_logs
@@ -202,6 +203,27 @@ def history(
     return ServiceTables(spark, store).history.channel_day(channel, date_key)
 
 
+def chart(
+    spark: SparkSession,
+    store: str,
+    channel: str | None = None,
+    metric: str = "activity",
+    span: str = "10m",
+    day: datetime | None = None,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
+    """Read one metric's series over the last `10m`, `1h` or whole `day`, by default of today.
+
+    Without a channel, the chart is of the one that leads the metric's board.
+    """
+    if span not in CHART_RANGES:
+        raise ValueError(f"unknown span {span!r}; choose from {', '.join(CHART_RANGES)}")
+    rows = ServiceTables(spark, store).charted(channel, metric, day)
+    value = metric_value(metric, size_s).alias(metric)
+    shown = trailing(rows, {span: CHART_RANGES[span]})
+    return shown.select("channel", "window_end", value).orderBy("window_end")
+
+
 def reset(spark: SparkSession, store: str, at: datetime | None = None) -> None:
     """Empty all leaderboards, by default now. Later windows refill them; the history stays."""
     moment = spark.range(1, numPartitions=1).select(instant(at).alias("reset_ts"))

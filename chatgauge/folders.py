@@ -33,6 +33,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _resolve(spark, path)[0].getUri().getScheme() == "file"
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def ensure(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing, and return its path."""
     files, location = _resolve(spark, path)

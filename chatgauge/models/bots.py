@@ -69,30 +69,33 @@ def _learn_norm(observations: DataFrame) -> Column:
     return F.exp(linear_predictor(poisson, examples, intercepts + slopes))
 
 
-def _with_excess(observations: DataFrame, normal: DataFrame) -> DataFrame:
-    """Add by how many standard deviations `times` exceeds the norm that `normal` ones set.
+def _learn_variance(residuals: DataFrame) -> Column:
+    """Fit, for each habit, the variance of `residual` as a line over the `expected` count.
 
-    By chance alone a residual has a variance of 1. People also differ in how prone they are to a
-    habit, which adds a variance that grows in step with the expected count.
+    By chance alone it is 1. People also differ in how prone they are to a habit, which adds a
+    variance that grows in step with the count.
     """
-    expected, residual = F.col("expected"), surprise(F.col("times"), F.col("expected"))
-    norm, say = _learn_norm(normal), 1 / (1 + expected) ** 2
-    # A weighted least-squares line through the squared residuals y over the expected counts x.
-    terms = (expected, residual**2, expected**2, expected * residual**2)
-    x, y, xx, xy = (F.sum(say * term) / F.sum(say) for term in terms)
-    growth = F.greatest(F.try_divide(xy - x * y, xx - x * x), F.lit(0.0))
-    lines = (
-        normal.withColumn("expected", norm)
-        .groupBy("habit")
-        .agg(growth.alias("growth"), (y - growth * x).alias("base"))
-    )
-    variance = F.greatest(F.col("base") + F.col("growth") * expected, F.lit(1.0))
-    # The broadcast has one row per habit.
-    return (
-        observations.withColumn("expected", norm)
-        .join(F.broadcast(lines), "habit")
-        .select(*observations.columns, (residual / F.sqrt(variance)).alias("excess"))
-    )
+    expected, squared = F.col("expected"), F.col("residual") ** 2
+    say = 1 / (1 + expected) ** 2
+    terms = (expected, squared, expected**2, expected * squared)
+    means = residuals.groupBy("habit").agg(*(F.sum(say * term) / F.sum(say) for term in terms))
+    variance = F.lit(1.0)
+    for habit, x, y, xx, xy in means.collect():
+        slope = max((xy - x * y) / (xx - x * x), 0.0) if xx > x * x else 0.0
+        line = F.when(F.col("habit") == habit, y + slope * (expected - x))
+        variance = F.greatest(variance, line)
+    return variance
+
+
+def _with_excess(observations: DataFrame, normal: DataFrame) -> DataFrame:
+    """Add by how many standard deviations `times` exceeds the norm that `normal` ones set."""
+    norm, residual = _learn_norm(normal), surprise(F.col("times"), F.col("expected"))
+
+    def with_residual(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("expected", norm).withColumn("residual", residual)
+
+    excess = F.col("residual") / F.sqrt(_learn_variance(with_residual(normal)))
+    return with_residual(observations).select(*observations.columns, excess.alias("excess"))
 
 
 def rate_accounts(messages: DataFrame, min_messages: int = 10, threshold: float = 4.0) -> DataFrame:
@@ -102,8 +105,9 @@ def rate_accounts(messages: DataFrame, min_messages: int = 10, threshold: float
     with fewer than `min_messages` shows too little to be scored, and passes as a person.
     """
     accounts = materialize(account_habits(messages))
-    observations = accounts.where(F.col("message_count") >= min_messages).unpivot(
-        ["user_name", "message_count"], list(HABITS), "habit", "times"
+    by_habit = F.map_from_arrays(F.lit(list(HABITS)), F.array(*HABITS))
+    observations = accounts.where(F.col("message_count") >= min_messages).select(
+        "user_name", "message_count", F.explode(by_habit).alias("habit", "times")
     )
     excess = F.col("excess")
     usual = _with_excess(observations, observations).where(excess < _UNUSUAL)

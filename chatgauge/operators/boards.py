@@ -142,7 +142,7 @@ def rank_over_time(
     Call the moments `sparse` if most slots are not among them.
     """
     keys = [*within, "metric"]
-    blocks = _by_metric(cut_into_blocks(spans.drop("window_end")), boards)
+    blocks = _by_metric(cut_into_blocks(spans), boards)
     if sparse:
         blocks = only_needed(blocks, moments, keys)
     ranked = top_at_slots(blocks, moments, keys, _RANKING, boards.depth)

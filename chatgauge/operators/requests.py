@@ -14,18 +14,23 @@ from chatgauge.operators.timeline import build_timeline, with_count_at
 REQUESTS_PER_SHARD = 256
 
 
+def history_requests(requests: DataFrame) -> DataFrame:
+    """The requests for a channel's day. One without a date asks for the day on which it came."""
+    return requests.where(F.col("kind") == "history").select(
+        "request_id", "ts", "channel", F.coalesce("date_key", date_key("ts")).alias("date_key")
+    )
+
+
 def answer_history(
     requests: DataFrame, writes: DataFrame, requests_per_shard: int = REQUESTS_PER_SHARD
 ) -> DataFrame:
-    """The points that each `history` request would have got. A null date means the day it came.
+    """The points that each `history` request would have got.
 
     Many dashboards watch the same channel. A channel-day's requests are dealt into as many shards
     as their number calls for, and each shard gets a copy of the day's points.
     """
     day = ["channel", "date_key"]
-    asked = requests.where(F.col("kind") == "history").select(
-        "request_id", "ts", "channel", F.coalesce("date_key", date_key("ts")).alias("date_key")
-    )
+    asked = history_requests(requests)
     shards = F.ceil(F.count("*") / requests_per_shard)
     demand = as_lookup(asked.groupBy(*day).agg(shards.alias("shards")))
     dealt = asked.join(demand, day).withColumn("shard", F.pmod(F.xxhash64("request_id"), "shards"))

@@ -6,7 +6,7 @@ poll is what the polls of its *cycle*, from the last sweep on, have listed. Cycl
 of each other, so no window here holds more than one cycle of one channel.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatgauge.functions.time import floor_div
@@ -32,7 +32,7 @@ def _valid(polls: DataFrame) -> DataFrame:
     return polls.where("is_valid").select("poll_ts", "poll_number")
 
 
-def _in_cycle():
+def _in_cycle() -> WindowSpec:
     return Window.partitionBy("channel", "cycle").orderBy("poll_number")
 
 
@@ -74,21 +74,32 @@ def _held_until(sweep_every: int) -> Column:
     return F.coalesce(F.lead("poll_number").over(_in_cycle()), next_sweep)
 
 
-def after_each_poll(sightings: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
-    """The whole roster for every `poll_number`; `poll_ts` is the poll that supplied the values."""
+def _for_each_poll_held(sightings: DataFrame, sweep_every: int, **in_cycle: Column) -> DataFrame:
+    """Repeat each sighting, with any columns over its cycle, for every poll that it lasts."""
     number = F.col("poll_number")
     return (
         sightings.withColumn("cycle", cycle_of(number, sweep_every))
-        .withColumn("until", _held_until(sweep_every))
-        .select(
-            "channel",
-            F.explode(F.sequence(number, F.col("until") - 1)).alias("poll_number"),
-            *ATTRIBUTES,
-            "poll_ts",
-        )
+        .withColumns({"until": _held_until(sweep_every), **in_cycle})
+        .withColumn("poll_number", F.explode(F.sequence(number, F.col("until") - 1)))
     )
 
 
+def after_each_poll(sightings: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+    """The whole roster for every `poll_number`; `poll_ts` is the poll that supplied the values."""
+    held = _for_each_poll_held(sightings, sweep_every)
+    return held.select("channel", "poll_number", *ATTRIBUTES, "poll_ts")
+
+
+def best_positions(sightings: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+    """For every `poll_number` and channel on the roster, its `best_position` since the last sweep.
+
+    A roster that follows only the first n positions holds the channel if that one is below n.
+    """
+    best = F.min("first_entry.list_position").over(_in_cycle())
+    held = _for_each_poll_held(sightings, sweep_every, best_position=best)
+    return held.select("channel", "poll_number", "best_position")
+
+
 def _changes(sightings: DataFrame, sweep_every: int) -> DataFrame:
     """Compare sightings with the roster before their poll.
 

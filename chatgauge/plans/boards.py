@@ -90,7 +90,12 @@ def answer_board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four boards at every whole minute of the history."""
-    return leaders.timeline(_writes(spark, data_dir))
+    return leaders.timeline(_writes(spark, data_dir)).drop("window_end")
+
+
+def board_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each channel stayed on each board per day."""
+    return leaders.tenure(_writes(spark, data_dir))
 
 
 def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,20 @@ ANSWER_BOARD_REQUESTS = f"""WITH {_HELD}, seen AS (
 ), {boards_of("seen", "request_id")}
 SELECT request_id, metric, place, channel, score FROM boards WHERE metric = kind"""
 
-BOARD_TIMELINE = f"""WITH {_HELD}, seen AS (
+_BOARDS_BY_MINUTE = f"""{_HELD}, seen AS (
     SELECT * FROM (SELECT DISTINCT window_end AS as_of FROM history WHERE time_ms % 60000 = 0)
     JOIN held ON window_end <= as_of AND as_of < replaced_at
-), {boards_of("seen", "as_of")}
+), {boards_of("seen", "as_of")}"""
+
+BOARD_TIMELINE = f"""WITH {_BOARDS_BY_MINUTE}
 SELECT as_of, metric, place, channel, score FROM boards"""
 
+BOARD_TENURE = f"""WITH {_BOARDS_BY_MINUTE}
+SELECT strftime(as_of, '%Y%m%d') AS date_key, metric, channel, count(*) AS minutes,
+    count(*) FILTER (as_of > window_end + INTERVAL 60 SECOND) AS stale_minutes,
+    min(place) AS best_place
+FROM boards GROUP BY ALL"""
+
 LEADER_SPELLS = f"""WITH {_HELD}, leaders AS (
     SELECT as_of, channel, activity_score FROM (SELECT DISTINCT window_end AS as_of FROM history)
     JOIN held ON window_end <= as_of AND as_of < replaced_at

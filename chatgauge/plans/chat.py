@@ -69,6 +69,12 @@ def channel_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.influence(_messages(spark, data_dir))
 
 
+def audience_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each broadcast, the three channels that most of its chatters went to when it ended."""
+    entries = read_table(spark, data_dir, "directory_entries")
+    return audiences.handoffs(_messages(spark, data_dir), entries)
+
+
 def reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten channels for a campaign, each adding as many unreached chatters as possible."""
     return audiences.plan_campaign(_messages(spark, data_dir))

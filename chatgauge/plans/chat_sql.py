@@ -1,6 +1,6 @@
 """The queries on chatters and their words in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import POSTS, TOKENS, WORDS, in_windows
+from chatgauge.plans.shared_sql import BROADCASTS, POSTS, TOKENS, WORDS, in_windows
 
 _SAID = f"""said AS (
     SELECT seq, ts, channel, unnest({WORDS}) AS word FROM chat_messages WHERE channel <> 'Error'
@@ -98,11 +98,23 @@ CHANNEL_COMMUNITIES = f"""WITH RECURSIVE {_PAIRS}, links AS (
 )
 SELECT channel, min(other) AS community, count(*) AS community_size FROM reachable GROUP BY ALL"""
 
-CHANNEL_INFLUENCE = f"""WITH RECURSIVE {POSTS}, moves AS (
-    SELECT lag(channel) OVER by_user AS origin, channel AS target FROM posts
-    WINDOW by_user AS (PARTITION BY user_name ORDER BY ts, seq)
-    QUALIFY origin <> target AND ts <= lag(ts) OVER by_user + INTERVAL 600 SECOND
-), channels AS (
+_MOVES = f"""{POSTS}, moves AS (
+    SELECT lag(channel) OVER by_user AS origin, lag(ts) OVER by_user AS left_at,
+        channel AS target, ts AS arrived_at
+    FROM posts WINDOW by_user AS (PARTITION BY user_name ORDER BY ts, seq)
+    QUALIFY origin <> target AND arrived_at <= left_at + INTERVAL 600 SECOND
+)"""
+
+AUDIENCE_HANDOFFS = f"""WITH {_MOVES}, {BROADCASTS}
+SELECT channel, ended_at,
+    (row_number() OVER (broadcast ORDER BY count(*) DESC, target DESC))::INT AS place, target,
+    count(*) AS chatters, count(*) / sum(count(*)) OVER broadcast AS share
+FROM moves JOIN broadcasts
+ON origin = channel AND started_at <= left_at AND left_at < ended_at AND ended_at <= arrived_at
+GROUP BY channel, ended_at, target
+WINDOW broadcast AS (PARTITION BY channel, ended_at) QUALIFY place <= 3"""
+
+CHANNEL_INFLUENCE = f"""WITH RECURSIVE {_MOVES}, channels AS (
     SELECT channel, (SELECT count(*) FROM moves WHERE target = channel) AS moves_in,
         (SELECT count(*) FROM moves WHERE origin = channel) AS moves_out, count(*) OVER () AS n
     FROM (SELECT DISTINCT channel FROM posts)

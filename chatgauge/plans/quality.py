@@ -44,3 +44,15 @@ def history_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the history got nothing although there was chat, and how many rows that cost."""
     writes = read_table(spark, data_dir, "status_history")
     return quality.outages(writes, read_table(spark, data_dir, "chat_messages"))
+
+
+def roster_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of chat that would be published at each number of followed channels."""
+    directory = read_directory(read_table(spark, data_dir, "directory_pages"))
+    return quality.roster_coverage(read_table(spark, data_dir, "chat_lines"), directory)
+
+
+def history_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many history requests got points, and why the others came back empty."""
+    requests = read_table(spark, data_dir, "read_requests")
+    return quality.request_outcomes(requests, read_table(spark, data_dir, "status_history"))

@@ -1,6 +1,14 @@
 """The audit queries in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import DECODED, ENRICHED, HISTORY, LISTINGS, status_of
+from chatgauge.plans.shared_sql import (
+    DECODED,
+    ENRICHED,
+    HISTORY,
+    LINES,
+    LISTINGS,
+    ROSTER,
+    status_of,
+)
 
 TOPIC_HEALTH = f"""WITH {DECODED}
 SELECT date_trunc('minute', t.arrival_ts) AS minute_start, count(*) AS records,
@@ -63,3 +71,35 @@ SELECT min(window_end) AS first_end, max(window_end) AS last_end, resumed_at,
     sum(channels)::BIGINT AS missing_rows, max(channels) AS peak_channels
 FROM due ASOF JOIN stored ON window_end <= resumed_at
 WHERE window_end < resumed_at GROUP BY resumed_at"""
+
+ROSTER_SIZE_TRADEOFF = f"""WITH {ROSTER}, {LINES}, followed AS (
+    SELECT channel, list_position, poll_ts, coalesce((
+        SELECT min(p.poll_ts) FROM polls p WHERE p.poll_number % 19 = 0 AND p.poll_ts > e.poll_ts
+    ), 'infinity') AS swept_at
+    FROM entries e JOIN polls USING (poll_ts)
+), placed AS (
+    SELECT seq, ts, min(list_position) FILTER (poll_ts <= ts AND ts < swept_at) AS best
+    FROM lines LEFT JOIN followed USING (channel) GROUP BY seq, ts
+)
+SELECT strftime(ts, '%Y%m%d') AS date_key, roster_size,
+    count(*) FILTER (best < roster_size) AS published, count(*) AS line_count,
+    published / line_count AS published_share
+FROM placed, unnest([10, 50, 100, 250, 500, 1000, 2000]) sizes(roster_size)
+GROUP BY date_key, roster_size"""
+
+HISTORY_REQUEST_OUTCOMES = f"""WITH {HISTORY}, asked AS (
+    SELECT ts, channel AS name, coalesce(date_key, strftime(ts, '%Y%m%d')) AS day
+    FROM read_requests WHERE kind = 'history'
+), judged AS (
+    SELECT strftime(ts, '%Y%m%d') AS asked_on, CASE
+        WHEN EXISTS (FROM history WHERE channel = name AND date_key = day AND window_end <= ts)
+            THEN 'answered'
+        WHEN EXISTS (FROM history WHERE channel = name AND date_key = day) THEN 'too_early'
+        WHEN name IS NULL THEN 'no_channel'
+        WHEN NOT regexp_full_match(day, '[0-9]{{8}}') THEN 'malformed_date'
+        WHEN EXISTS (FROM history WHERE channel = name) THEN 'nothing_that_day'
+        WHEN EXISTS (FROM history WHERE lower(channel) = lower(name)) THEN 'wrong_case'
+        ELSE 'unknown_channel' END AS outcome
+    FROM asked
+)
+SELECT asked_on, outcome, count(*) AS requests FROM judged GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """The channel and game reports in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import ENGAGEMENT, HISTORY, LISTINGS
+from chatgauge.plans.shared_sql import BROADCASTS, ENGAGEMENT, HISTORY, LISTINGS
 
 CHANNEL_DAILY_SUMMARY = f"""WITH {HISTORY}, counted AS (
     SELECT *, count(*) OVER (PARTITION BY channel, date_key, game) AS game_points
@@ -35,18 +35,7 @@ SELECT poll_ts, (row_number() OVER (PARTITION BY poll_ts ORDER BY gain DESC, cha
     AS place, channel, viewers, gain
 FROM gains WHERE gain > 0 QUALIFY place <= 10"""
 
-BROADCAST_REPORT = f"""WITH {LISTINGS}, marked AS (
-    SELECT *, poll_ts > lag(poll_ts) OVER (PARTITION BY channel ORDER BY poll_ts)
-        + INTERVAL 380 SECOND AS after_break
-    FROM listings
-), numbered AS (
-    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY channel ORDER BY poll_ts) AS breaks
-    FROM marked
-), broadcasts AS (
-    SELECT channel, min(poll_ts) AS started_at, max(poll_ts) + INTERVAL 20 SECOND AS ended_at,
-        count(*) AS polls, max(viewers) AS peak_viewers, avg(viewers) AS mean_viewers
-    FROM numbered GROUP BY channel, breaks
-)
+BROADCAST_REPORT = f"""WITH {BROADCASTS}
 SELECT b.*, count(seq) AS message_count, count(DISTINCT user_name) AS chatters
 FROM broadcasts b LEFT JOIN chat_messages m
 ON m.channel = b.channel AND started_at <= ts AND ts < ended_at GROUP BY ALL"""

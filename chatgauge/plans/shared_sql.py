@@ -27,6 +27,19 @@ LISTINGS = """listings AS (
     QUALIFY row_number() OVER (PARTITION BY poll_ts, channel ORDER BY list_position DESC) = 1
 )"""
 
+BROADCASTS = f"""{LISTINGS}, marked AS (
+    SELECT *, poll_ts > lag(poll_ts) OVER (PARTITION BY channel ORDER BY poll_ts)
+        + INTERVAL 380 SECOND AS after_break
+    FROM listings
+), numbered AS (
+    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY channel ORDER BY poll_ts) AS breaks
+    FROM marked
+), broadcasts AS (
+    SELECT channel, min(poll_ts) AS started_at, max(poll_ts) + INTERVAL 20 SECOND AS ended_at,
+        count(*) AS polls, max(viewers) AS peak_viewers, avg(viewers) AS mean_viewers
+    FROM numbered GROUP BY channel, breaks
+)"""
+
 POSTS = "posts AS (SELECT * FROM chat_messages WHERE channel <> 'Error' AND user_name IS NOT NULL)"
 
 ROSTER = """lists AS (

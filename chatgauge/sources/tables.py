@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chatgauge.folders import ensure
+from chatgauge import folders
 from chatgauge.schemas import TABLES
 
 _RAW_JSON_TABLES = ("directory_pages", "chat_topic")
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a file or folder that has the schema of the named table.
 
-    Raw JSON compresses well and is slow to parse, so even a small file of it is worth every core.
-    An input that Spark already splits widely enough is never shuffled for this.
+    Raw JSON compresses well and is slow to parse, so it is dealt out to all cores if it may have
+    fewer row groups than there are cores. A larger input is never shuffled for this.
     """
     rows = spark.read.schema(TABLES[table]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if table in _RAW_JSON_TABLES and 2 * rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    is_too_narrow = (
+        table in _RAW_JSON_TABLES
+        and folders.exists(spark, path)
+        and folders.size(spark, path) < cores * _ROW_GROUP_BYTES
+        and len(rows.inputFiles()) < cores
+    )
+    return rows.repartition(cores) if is_too_narrow else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,4 +35,4 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Stream the Parquet files that land anywhere under `folder`."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(ensure(spark, folder))
+    return reader.parquet(folders.ensure(spark, folder))

@@ -1,7 +1,13 @@
 """The tables of one deployment of the service, side by side in one folder."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatgauge.functions.time import today
+from chatgauge.operators.boards import Boards
+from chatgauge.operators.history import with_window_end
 from chatgauge.stores.events import rejects_table
 from chatgauge.stores.history import HistoryTable
 from chatgauge.stores.roster import roster_versions_table
@@ -17,3 +23,12 @@ class ServiceTables:
         self.rejects = rejects_table(spark, f"{folder}/rejects")
         self.history = HistoryTable(spark, f"{folder}/history")
         self.scores = ScoresTable(spark, f"{folder}/scores")
+
+    def charted(self, channel: str | None, metric: str, day: datetime | None = None) -> DataFrame:
+        """A day's history, by default today's, of `channel` or else of the leader in `metric`."""
+        if channel is None:
+            selected = self.scores.boards(Boards.of(metric, size=1)).select("channel").scalar()
+        else:
+            selected = F.lit(channel)
+        rows = self.history.read([today(day)]).where(F.col("channel") == selected)
+        return with_window_end(rows)

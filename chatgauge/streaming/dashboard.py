@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from chatgauge.folders import scratch
 from chatgauge.functions.metrics import WINDOW_S, metric_value
 from chatgauge.functions.time import MICROS, instant, micros_between, today, utc
-from chatgauge.operators.boards import Boards, rank
-from chatgauge.operators.history import with_window_end
+from chatgauge.operators.boards import rank
 from chatgauge.stores.layout import Partitions
 from chatgauge.stores.service import ServiceTables
 from chatgauge.streaming.runner import start_batches
@@ -67,7 +66,7 @@ class DashboardFeed:
             rank(scores)
             .withColumnRenamed("score", "value")
             .withColumn("panel", F.lit("board"))
-            .unionByName(self._series(scores, now), allowMissingColumns=True)
+            .unionByName(self._series(now), allowMissingColumns=True)
             .withColumn("data_through", scores.select(F.max("window_end")).scalar())
             .where(F.col("window_end") <= F.col("data_through"))
             .withColumns(
@@ -104,13 +103,8 @@ class DashboardFeed:
             raise failure
         self.refresh()
 
-    def _series(self, scores: DataFrame, now: datetime) -> DataFrame:
-        day = with_window_end(self._tables.history.read([today(now)]))
-        if self._channel is None:
-            selected = rank(scores, Boards.of(self._metric, size=1)).select("channel").scalar()
-        else:
-            selected = F.lit(self._channel)
-        return day.where(F.col("channel") == selected).select(
+    def _series(self, now: datetime) -> DataFrame:
+        return self._tables.charted(self._channel, self._metric, now).select(
             F.lit("series").alias("panel"),
             F.lit(self._metric).alias("metric"),
             "channel",

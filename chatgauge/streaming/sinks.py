@@ -41,10 +41,14 @@ def start_enriched_lines(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Enrich a stream of chat lines from a fixed roster, and add each line to `table` once."""
+    """Enrich a stream of chat lines from a fixed roster, and add each line to `table` once.
+
+    Joining inside the micro-batch lets adaptive planning broadcast a small roster, and split a
+    busy channel's lines over several tasks if the roster is large.
+    """
     return start_batches(
-        enrich_from_roster(lines, roster),
-        lambda batch, _: table.add(batch.distinct()),
+        lines,
+        lambda batch, _: table.add(enrich_from_roster(batch, roster).distinct()),
         checkpoint,
         every,
     )

@@ -22,6 +22,8 @@ def spark():
             "spark.default.parallelism": "2",
             # A zone with daylight saving and an odd offset shows any dependence on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # An expression that does not compile fails a test instead of quietly running slower.
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },

@@ -43,6 +43,9 @@ def test_a_batch_run_can_be_read_exported_and_reset(chatgauge, landed):
     active = chatgauge("boards", store, "--metric", "activity")
     assert rows_of(active, "place", "channel", "score") == [(1, "a", 2.0), (2, "b", 1.0)]
 
+    engagement = chatgauge("chart", store, "--metric", "engagement", "--day", "2024-03-01")
+    assert [row[::2] for row in rows_of(engagement)] == [("a", n) for n in (4, 4, 4, 2, 2)]
+
     chatgauge("compact", store)
     chatgauge("export", store, landed / "documents")
     [document] = (landed / "documents/boards/metric=viewers").glob("part-*")
