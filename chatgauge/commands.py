@@ -98,14 +98,16 @@ def produce_live(
     topic: str,
     store: str,
     json_lines: bool = False,
+    eager: bool = False,
     finish: bool = False,
     every: str | None = None,
 ) -> None:
     """Enrich and publish chat lines while they and the directory pages land.
 
-    Lines are Parquet files unless they are `json_lines`. To `finish` declares both inputs ended.
+    Lines are Parquet files unless they are `json_lines`. They wait for the next poll, so that their
+    audience is exact, unless the producer is `eager`. To `finish` declares both inputs ended.
     """
-    live = LiveProducer(spark, f"{store}/live_producer", open_topic(spark, topic))
+    live = LiveProducer(spark, f"{store}/live_producer", open_topic(spark, topic), eager=eager)
     if json_lines:
         heard = stream_chat_logs(spark, lines)
     else:

@@ -43,6 +43,11 @@ def plus_seconds(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + seconds * MICROS)
 
 
+def just_before(ts: Column | str) -> Column:
+    """The last instant before `ts`."""
+    return F.timestamp_micros(F.unix_micros(ts) - 1)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed microseconds from one timestamp to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)

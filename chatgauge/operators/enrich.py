@@ -5,7 +5,7 @@ and then meets the one roster row of that poll and its channel. A busy channel i
 over all polls, and no line is compared with a channel's other versions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.text import channel_name
@@ -26,9 +26,10 @@ def name_channels(lines: DataFrame) -> DataFrame:
     return lines.withColumn("channel", channel_name("target_name")).select(*LINE_COLUMNS)
 
 
-def with_poll_number(lines: DataFrame, polls: DataFrame) -> DataFrame:
-    """Add the number of the last valid poll at or before each line's `ts`; 0 if there is none."""
-    return with_count_at(lines, F.col("ts"), polls, "poll_ts", "poll_number", MINUTE_S)
+def with_poll_number(lines: DataFrame, polls: DataFrame, at: Column | None = None) -> DataFrame:
+    """Add the number of the last valid poll up to time `at`, by default `ts`; 0 before any."""
+    at = F.col("ts") if at is None else at
+    return with_count_at(lines, at, polls, "poll_ts", "poll_number", MINUTE_S)
 
 
 def join_roster(numbered_lines: DataFrame, sightings: DataFrame, sweep_every: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
-from chatgauge.functions.time import HOUR_S, date_key, slot
+from chatgauge.functions.time import HOUR_S, date_key, just_before, slot
 from chatgauge.operators.boards import Boards, rank_over_time, score_spans
 from chatgauge.operators.history import POINT_COLUMNS, standing
 from chatgauge.operators.keyed import as_lookup
@@ -59,10 +59,9 @@ def answer_boards(
         "request_id", "ts", F.col("kind").alias("metric"), slot("ts", SLIDE_S).alias("slot")
     )
     asked = materialize(with_count_at(asked, F.col("ts"), eras, "reset_ts", "era", HOUR_S))
-    # A reset at the very end of a window wipes it, so the window belongs to the era before.
-    last_instant = F.timestamp_micros(F.unix_micros("window_end") - 1)
     spans = score_spans(writes, SLIDE_S)
-    spans = with_count_at(spans, last_instant, eras, "reset_ts", "era", HOUR_S)
+    # A reset at the very end of a window wipes it, so the window belongs to the era before.
+    spans = with_count_at(spans, just_before("window_end"), eras, "reset_ts", "era", HOUR_S)
 
     moment = ["slot", "era", "metric"]
     placed = rank_over_time(spans, asked.select(*moment).distinct(), boards, ["era"], sparse=True)

@@ -1,13 +1,14 @@
 """The live producer: chat lines meet a changing roster and are published once."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge import folders
-from chatgauge.functions.time import date_key
+from chatgauge.functions.time import date_key, just_before
 from chatgauge.operators.directory import POLLS
 from chatgauge.operators.enrich import LINE_COLUMNS, join_roster, name_channels, with_poll_number
 from chatgauge.operators.envelope import encode
@@ -30,13 +31,21 @@ class LiveProducer:
     Either stream may run ahead. A line waits until a poll after it has begun, since only then is
     the roster at its time certain. Settled polls are archived, so that a line that comes late is
     enriched as of its own time; it costs one more day of polls and one more cycle of sightings.
+
+    An `eager` producer lets no line wait, and uses the last poll that is known to be complete. The
+    boards are then fresher by up to a poll's interval, but depend on when the pages land.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, topic: Topic, sweep_every: int = SWEEP_EVERY
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: Topic,
+        sweep_every: int = SWEEP_EVERY,
+        eager: bool = False,
     ) -> None:
         self._spark, self._folder, self._topic = spark, folder, topic
-        self._sweep_every = sweep_every
+        self._sweep_every, self._eager = sweep_every, eager
         self._tracker = PollTracker(spark, folder)
         self._lines = Snapshots(spark, f"{folder}/lines_in_play", _HELD_LINES)
         self._polls = Partitions(spark, f"{folder}/polls", f"{POLLS}, date_key STRING", "date_key")
@@ -46,7 +55,7 @@ class LiveProducer:
         """Follow both streams in one query, so that one checkpoint covers them."""
         if folders.exists(self._spark, f"{self._folder}/finished"):
             raise RuntimeError(f"the producer in {self._folder} has been finished")
-        both = lines.unionByName(pages, allowMissingColumns=True)
+        both = pages.unionByName(lines, allowMissingColumns=True)
         return start_batches(both, self._apply, f"{self._folder}/checkpoint", every)
 
     def finish(self) -> None:
@@ -56,16 +65,21 @@ class LiveProducer:
         if last_step is not None:
             now = self._tracker.before(last_step + 1)
             self._archive(now, F.col("poll_ts") == now.open_ts, "end")
-            self._publish(self._lines.read().where(F.col("stage") == "waiting"), "end")
+            self._publish(self._lines.read().where(F.col("stage") == "waiting"), F.col("ts"), "end")
 
     def _apply(self, batch: DataFrame, step: int) -> None:
-        _, now = self._tracker.admit(batch.where(F.col("page_id").isNotNull()), step)
-        self._archive(now, F.col("poll_ts") < now.open_ts, str(step))
-
-        stage = F.when(F.col("ts") < now.open_ts, "ready").otherwise("waiting")
+        pages = batch.where(F.col("page_id").isNotNull())
+        if pages.isEmpty():
+            now = self._tracker.before(step)
+        else:
+            _, now = self._tracker.admit(pages, step)
+            self._archive(now, F.col("poll_ts") < now.open_ts, str(step))
+
+        stage = F.when((F.col("ts") < now.open_ts) | self._eager, "ready").otherwise("waiting")
         in_play = self._with_held_lines(name_channels(batch.where(F.col("seq").isNotNull())), step)
         in_play = self._lines.write(in_play.withColumn("stage", F.coalesce("stage", stage)), step)
-        self._publish(in_play.where(F.col("stage") == "ready"), str(step))
+        settled_ts = F.least("ts", just_before(now.open_ts))
+        self._publish(in_play.where(F.col("stage") == "ready"), settled_ts, str(step))
 
     def _with_held_lines(self, lines: DataFrame, step: int) -> DataFrame:
         """The unpublished lines, old and new, with a null `stage`.
@@ -89,16 +103,19 @@ class LiveProducer:
         polls = in_play.polls.where(is_settled).withColumn("date_key", date_key("poll_ts"))
         self._polls.append(polls, lambda _: part)
 
-    def _polls_around(self, lines: DataFrame) -> DataFrame:
-        """The polls of each line's date, and of the last date with polls before it."""
+    def _polls_around(self, dates: Sequence[str]) -> DataFrame:
+        """The polls of each date, and of the last date with polls before it."""
         archived = self._polls.values()
-        dates = set()
-        for date in lines.agg(F.collect_set(date_key("ts"))).first()[0]:
-            dates.update([date], archived[: bisect_left(archived, date)][-1:])
-        return self._polls.read(dates)
-
-    def _publish(self, lines: DataFrame, batch: str) -> None:
-        numbered = with_poll_number(lines.select(*LINE_COLUMNS), self._polls_around(lines))
+        earlier = (archived[: bisect_left(archived, date)][-1:] for date in dates)
+        return self._polls.read(set(dates).union(*earlier))
+
+    def _publish(self, lines: DataFrame, roster_ts: Column, batch: str) -> None:
+        """Enrich each line from the archived roster as it stood at `roster_ts`, and send it."""
+        dates = lines.agg(F.collect_set(date_key(roster_ts))).first()[0]
+        if not dates:
+            return
+        polls = self._polls_around(dates)
+        numbered = with_poll_number(lines.select(*LINE_COLUMNS), polls, roster_ts)
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
         sightings = self._sightings.read(numbered.agg(F.collect_set(cycle)).first()[0])
         self._topic.publish(encode(join_roster(numbered, sightings, self._sweep_every)), batch)
