@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatgauge.folders import materialize
 from chatgauge.functions.metrics import WINDOW_S
 from chatgauge.functions.time import (
     MICROS,
@@ -26,7 +27,7 @@ from chatgauge.operators.history import HISTORY_KEY, last_writes, with_window_en
 from chatgauge.operators.keyed import as_lookup
 from chatgauge.operators.ordered import runs
 from chatgauge.operators.requests import history_requests
-from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll, best_positions
+from chatgauge.operators.roster import SWEEP_EVERY, best_positions, cycle_of, memberships
 from chatgauge.operators.status import window_counts, with_history_key
 
 DELAYS_TO_COMPARE_S = (0, 1, 2, 5, 10, 30, 60, 300, 3_600)
@@ -78,10 +79,11 @@ def _lines_by_poll(lines: DataFrame, polls: DataFrame, *more_keys: Column) -> Da
 
 def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     """Per channel, the lines published and those dropped before it was followed or after."""
-    per_poll, sightings = _lines_by_poll(lines, directory.polls), directory.sightings
-    debuts = sightings.groupBy("channel").agg(F.min("poll_number").alias("debut"))
-    is_followed = F.col("poll_ts").isNotNull()
-    was_followed = F.coalesce(F.col("debut") <= F.col("poll_number"), F.lit(False))
+    number = F.col("poll_number")
+    held = materialize(memberships(directory.entries, sweep_every))
+    debuts = held.groupBy("channel").agg(F.min("since").alias("debut"))
+    is_followed = F.coalesce(F.col("since") <= number, F.lit(False))
+    was_followed = F.coalesce(F.col("debut") <= number, F.lit(False))
     fates = {
         "line_count": F.lit(True),
         "published": is_followed,
@@ -90,7 +92,9 @@ def line_fates(lines: DataFrame, directory: Directory, sweep_every: int = SWEEP_
     }
     counts = (F.sum(F.col("lines") * fate.cast("int")).alias(name) for name, fate in fates.items())
     return (
-        per_poll.join(after_each_poll(sightings, sweep_every), ["poll_number", "channel"], "left")
+        _lines_by_poll(lines, directory.polls)
+        .withColumn("cycle", cycle_of(number, sweep_every))
+        .join(held, ["channel", "cycle"], "left")
         .join(as_lookup(debuts), "channel", "left")
         .groupBy("channel")
         .agg(*counts)
@@ -105,7 +109,7 @@ def roster_coverage(
 ) -> DataFrame:
     """Per day, the lines that would be published if only so many leading entries were followed."""
     per_poll = _lines_by_poll(lines, directory.polls, epoch_day("ts").alias("day"))
-    positions = best_positions(directory.sightings, sweep_every)
+    positions = best_positions(directory.entries, sweep_every)
     caught = (F.when(F.col("best_position") < size, F.col("lines")).otherwise(0) for size in sizes)
     by_size = F.map_from_arrays(F.lit(list(sizes)), "caught")
     return (
@@ -127,7 +131,7 @@ def request_outcomes(requests: DataFrame, writes: DataFrame) -> DataFrame:
     A request is 'too_early' if its channel had windows that day, but none yet when it was made.
     """
     opens_at = from_history_key(time=F.min("time_ms"))
-    days = as_lookup(writes.groupBy("channel", "date_key").agg(opens_at.alias("opens_at")))
+    days = materialize(writes.groupBy("channel", "date_key").agg(opens_at.alias("opens_at")))
     names = as_lookup(days.groupBy("channel").agg(F.lit(True).alias("is_known")))
     folded = F.lower("channel").alias("folded")
     folded_names = as_lookup(names.groupBy(folded).agg(F.lit(True).alias("is_known_folded")))

@@ -7,7 +7,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from chatgauge.session import is_cluster
 
@@ -119,6 +119,12 @@ def scratch(spark: SparkSession) -> str:
     return path
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionary of timestamps. They seldom repeat, and trying is slow."""
+    times = (name for name, kind in rows.dtypes if kind == "timestamp")
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in times})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
@@ -127,5 +133,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch(spark)}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from chatgauge.functions.time import utc
 from chatgauge.jobs.consumer import consume_to_history
 from chatgauge.jobs.producer import publish_lines, store_roster
 from chatgauge.operators.boards import newest_scores
-from chatgauge.operators.directory import Directory, read_directory
+from chatgauge.operators.directory import read_directory
 from chatgauge.operators.history import up_to, with_window_end
 from chatgauge.operators.status import Windows
 from chatgauge.sources.tables import read_parquet
@@ -32,8 +32,8 @@ def run_service(
     tables = ServiceTables(spark, output_folder)
     topic = RecordFolder(spark, f"{output_folder}/topic")
 
-    polls, sightings = read_directory(read_parquet(spark, pages_folder, "directory_pages"))
-    directory = Directory(polls, materialize(sightings.drop("first_entry")))
+    directory = read_directory(read_parquet(spark, pages_folder, "directory_pages"))
+    directory = directory._replace(sightings=materialize(directory.sightings))
     store_roster(directory, tables)
     publish_lines(read_parquet(spark, lines_folder, "chat_lines"), directory, topic)
 

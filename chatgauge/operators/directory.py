@@ -13,6 +13,8 @@ from chatgauge.operators.timeline import build_timeline
 POLL_INTERVAL_S = 20
 FOLLOWED_CHANNELS = 500
 ATTRIBUTES = ("viewers", "game", "delay")
+# The order of the entries within a poll.
+ENTRY_ORDER = ("list_position", "page_id")
 
 _ENTRIES = "ARRAY<STRUCT<channel STRUCT<name STRING>, viewers INT, game STRING, delay INT>>"
 PARSED_PAGES = (
@@ -25,9 +27,10 @@ POLLS = (
 
 
 class Directory(NamedTuple):
-    """Polls as `judge_polls` returns them, and the `sightings` of the valid ones."""
+    """Polls as `judge_polls` returns them, with the `accepted_entries` and their `sightings`."""
 
     polls: DataFrame
+    entries: DataFrame
     sightings: DataFrame
 
 
@@ -69,43 +72,37 @@ def judge_polls(parsed_pages: DataFrame, earlier_valid_polls: int = 0) -> DataFr
     return numbered.withColumn("poll_number", F.col("poll_number") + earlier_valid_polls)
 
 
+def poll_verdicts(pages: DataFrame) -> DataFrame:
+    """`judge_polls` from raw pages, which are parsed once and of which no entries are kept."""
+    return judge_polls(materialize(parse_pages(pages).select("poll_ts", "is_good")))
+
+
 def accepted_entries(parsed_pages: DataFrame, polls: DataFrame) -> DataFrame:
     """The entries of all pages of the valid polls, with their `poll_number`."""
     accepted = polls.where("is_valid").select("poll_ts", "poll_number")
     return list_entries(parsed_pages.join(accepted, "poll_ts"))
 
 
-def sightings(parsed_pages: DataFrame, polls: DataFrame) -> DataFrame:
-    """One row per valid poll and channel that it lists.
-
-    The attributes are those of the channel's last entry, which the roster keeps. `first_entry` has
-    the position and viewers of its first, by which a new channel is joined.
-    """
-    order = ("list_position", "page_id")
-    keys = ("channel", "poll_number", "poll_ts")
-    return (
-        accepted_entries(parsed_pages, polls)
-        .groupBy(*keys)
-        .agg(
-            F.max(F.struct(*order, *ATTRIBUTES)).alias("last_entry"),
-            F.min(F.struct(*order, "viewers")).alias("first_entry"),
-        )
-        .select(*keys, *(f"last_entry.{name}" for name in ATTRIBUTES), "first_entry")
-    )
+def sightings(entries: DataFrame) -> DataFrame:
+    """From `accepted_entries`, each channel's last one in each poll, which the roster keeps."""
+    last = latest(entries, ["channel", "poll_number"], ENTRY_ORDER)
+    return last.select("channel", "poll_number", "poll_ts", *ATTRIBUTES)
 
 
 def read_directory(pages: DataFrame) -> Directory:
-    """Parse raw pages once, and derive the polls and sightings that every roster step needs."""
+    """Parse raw pages once, and derive from them what the roster steps need."""
     parsed = materialize(parse_pages(pages))
     polls = materialize(judge_polls(parsed))
-    return Directory(polls, sightings(parsed, polls))
+    entries = accepted_entries(parsed, polls)
+    return Directory(polls, entries, sightings(entries))
 
 
 def leading_entries(pages: DataFrame, size: int = FOLLOWED_CHANNELS) -> DataFrame:
     """The first `size` positions of each valid poll. Where pages overlap, the last landed wins."""
-    parsed = materialize(parse_pages(pages))
-    spoiled_polls = as_lookup(parsed.where(~F.col("is_good")).select("poll_ts").distinct())
-    accepted = parsed.where(F.col("page_offset") < size).join(spoiled_polls, "poll_ts", "left_anti")
+    is_bad = ~F.col("is_good")
+    parsed = materialize(parse_pages(pages).where(is_bad | (F.col("page_offset") < size)))
+    spoiled_polls = as_lookup(parsed.where(is_bad).select("poll_ts").distinct())
+    accepted = parsed.join(spoiled_polls, "poll_ts", "left_anti")
     entries = list_entries(accepted).where(F.col("list_position") < size)
     return latest(entries, ["poll_ts", "list_position"], ["page_id"]).drop("page_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatgauge.functions.time import floor_div
-from chatgauge.operators.directory import ATTRIBUTES, Directory
+from chatgauge.operators.directory import ATTRIBUTES, ENTRY_ORDER, Directory
 from chatgauge.operators.keyed import latest
 from chatgauge.operators.ordered import with_neighbours
 
@@ -90,30 +90,48 @@ def after_each_poll(sightings: DataFrame, sweep_every: int = SWEEP_EVERY) -> Dat
     return held.select("channel", "poll_number", *ATTRIBUTES, "poll_ts")
 
 
-def best_positions(sightings: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+def best_positions(entries: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     """For every `poll_number` and channel on the roster, its `best_position` since the last sweep.
 
     A roster that follows only the first n positions holds the channel if that one is below n.
     """
-    best = F.min("first_entry.list_position").over(_in_cycle())
-    held = _for_each_poll_held(sightings, sweep_every, best_position=best)
+    listed = entries.groupBy("channel", "poll_number").agg(F.min("list_position").alias("position"))
+    best = F.min("position").over(_in_cycle())
+    held = _for_each_poll_held(listed, sweep_every, best_position=best)
     return held.select("channel", "poll_number", "best_position")
 
 
+def memberships(entries: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+    """For each channel and `cycle`, the number of the poll `since` which the roster holds it."""
+    cycle = cycle_of(F.col("poll_number"), sweep_every).alias("cycle")
+    return entries.groupBy("channel", cycle).agg(F.min("poll_number").alias("since"))
+
+
+def _with_cycles(rows: DataFrame, sweep_every: int) -> DataFrame:
+    """Add `cycle`. A sweep closes one cycle and opens the next, so its rows appear in both."""
+    number = F.col("poll_number")
+    cycles = F.sequence(cycle_of(number - 1, sweep_every), cycle_of(number, sweep_every))
+    return rows.withColumn("cycle", F.explode(cycles))
+
+
+def _enters(first_poll: Column, sweep_every: int) -> Column:
+    """Whether a channel's first poll in a cycle adds it, as any but the opening sweep does."""
+    return first_poll > F.col("cycle") * sweep_every
+
+
 def _changes(sightings: DataFrame, sweep_every: int) -> DataFrame:
     """Compare sightings with the roster before their poll.
 
-    A sweep closes one cycle and opens the next, so its sightings appear in both. A row that
-    `arrives` is a sighting set against the roster before it, which `is_new` or not. A row that
-    `stays` is a sighting that the roster then holds `until` a later poll.
+    A row that `arrives` is a sighting set against the roster before it, which `is_new` or not. A
+    row that `stays` is a sighting that the roster then holds `until` a later poll.
     """
-    number, cycle = F.col("poll_number"), F.col("cycle")
-    before, after = cycle_of(number - 1, sweep_every), cycle_of(number, sweep_every)
-    return sightings.withColumn("cycle", F.explode(F.sequence(before, after))).withColumns(
+    number = F.col("poll_number")
+    arrives = _enters(number, sweep_every)
+    return _with_cycles(sightings, sweep_every).withColumns(
         {
-            "arrives": cycle == before,
-            "is_new": (cycle == before) & F.lag(number).over(_in_cycle()).isNull(),
-            "stays": cycle == after,
+            "arrives": arrives,
+            "is_new": arrives & F.lag(number).over(_in_cycle()).isNull(),
+            "stays": F.col("cycle") == cycle_of(number, sweep_every),
             "until": _held_until(sweep_every),
             "is_renewed": F.lead(number).over(_in_cycle()).isNotNull(),
         }
@@ -126,10 +144,13 @@ def _last_missed_poll() -> Column:
 
 def additions(directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     """The channels that each poll lists and the roster lacks, and whether it had them before."""
+    first = F.min(F.struct("poll_number", *ENTRY_ORDER, "poll_ts", "viewers"))
     joins = (
-        _changes(directory.sightings, sweep_every)
-        .where("is_new")
-        .select("poll_ts", "channel", "first_entry.list_position", "first_entry.viewers")
+        _with_cycles(directory.entries, sweep_every)
+        .groupBy("channel", "cycle")
+        .agg(first.alias("first"))
+        .where(_enters(F.col("first.poll_number"), sweep_every))
+        .select("first.poll_ts", "channel", "first.list_position", "first.viewers")
     )
     return with_neighbours(joins, ["channel"], "poll_ts").select(
         *joins.columns, F.col("previous_ts").isNotNull().alias("rejoined")
@@ -181,7 +202,7 @@ def churn(directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
 
 def advance(
     roster: DataFrame,
-    sightings: DataFrame,
+    entries: DataFrame,
     from_poll: int,
     to_poll: int,
     sweep_every: int = SWEEP_EVERY,
@@ -195,15 +216,15 @@ def advance(
     held = roster.withColumnRenamed("last_seen", "poll_ts").withColumn(
         "poll_number", F.lit(from_poll).cast("long")
     )
-    seen = sightings.where(number.between(from_poll + 1, to_poll)).drop("first_entry")
-    joined_at = F.coalesce("joined_at", F.when(F.col("is_new"), F.col("poll_ts")))
+    listed = entries.where(number.between(from_poll + 1, to_poll))
+    newest = F.max(F.struct(number, *ENTRY_ORDER, "poll_ts", *ATTRIBUTES))
+    entered_at = F.when(_enters(F.min(number), sweep_every), F.min("poll_ts"))
     return (
-        _changes(held.unionByName(seen, allowMissingColumns=True), sweep_every)
+        _with_cycles(held.unionByName(listed, allowMissingColumns=True), sweep_every)
+        .groupBy("channel", "cycle")
+        .agg(newest.alias("newest"), F.coalesce(F.max("joined_at"), entered_at).alias("joined_at"))
         .groupBy("channel")
-        .agg(
-            F.max(F.struct(number, "poll_ts", *ATTRIBUTES)).alias("newest"),
-            F.max(joined_at).alias("joined_at"),
-        )
+        .agg(F.max("newest").alias("newest"), F.max("joined_at").alias("joined_at"))
         .where(F.col("newest.poll_number") >= to_poll - to_poll % sweep_every)
         .select(
             "channel",

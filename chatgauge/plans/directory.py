@@ -27,8 +27,7 @@ def valid_snapshots(
     spark: SparkSession, data_dir: str, sweep_every: int = SWEEP_EVERY
 ) -> DataFrame:
     """Each poll's verdict, with a running number for the valid ones and a flag for the sweeps."""
-    polls = directory.judge_polls(directory.parse_pages(_pages(spark, data_dir)))
-    return roster.mark_sweeps(polls, sweep_every)
+    return roster.mark_sweeps(directory.poll_verdicts(_pages(spark, data_dir)), sweep_every)
 
 
 def top_channels(

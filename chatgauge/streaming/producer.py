@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge import folders
 from chatgauge.functions.time import date_key, just_before
-from chatgauge.operators.directory import POLLS
+from chatgauge.operators.directory import POLLS, sightings
 from chatgauge.operators.enrich import LINE_COLUMNS, join_roster, name_channels, with_poll_number
 from chatgauge.operators.envelope import encode
 from chatgauge.operators.roster import SWEEP_EVERY, cycle_of
@@ -97,8 +97,8 @@ class LiveProducer:
 
     def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
-        sightings = in_play.sightings().where(is_settled).drop("first_entry")
-        by_cycle = sightings.withColumn("cycle", cycle).hint("rebalance", "cycle")
+        settled = sightings(in_play.entries().where(is_settled))
+        by_cycle = settled.withColumn("cycle", cycle).hint("rebalance", "cycle")
         self._sightings.append(by_cycle, lambda _: part)
         polls = in_play.polls.where(is_settled).withColumn("date_key", date_key("poll_ts"))
         self._polls.append(polls, lambda _: part)
@@ -117,5 +117,5 @@ class LiveProducer:
         polls = self._polls_around(dates)
         numbered = with_poll_number(lines.select(*LINE_COLUMNS), polls, roster_ts)
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
-        sightings = self._sightings.read(numbered.agg(F.collect_set(cycle)).first()[0])
-        self._topic.publish(encode(join_roster(numbered, sightings, self._sweep_every)), batch)
+        archived = self._sightings.read(numbered.agg(F.collect_set(cycle)).first()[0])
+        self._topic.publish(encode(join_roster(numbered, archived, self._sweep_every)), batch)

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatgauge.operators.directory import PARSED_PAGES, POLLS, judge_polls, parse_pages, sightings
+from chatgauge.operators.directory import (
+    PARSED_PAGES,
+    POLLS,
+    accepted_entries,
+    judge_polls,
+    parse_pages,
+)
 from chatgauge.operators.roster import SWEEP_EVERY, advance
 from chatgauge.schemas import ROSTER
 from chatgauge.stores.layout import Snapshots
@@ -28,9 +34,9 @@ class PollsInPlay:
     open_is_valid: bool
     settled_count: int
 
-    def sightings(self) -> DataFrame:
-        """The sightings of these polls, taking the open one as it looks so far."""
-        return sightings(self.pages, self.polls)
+    def entries(self) -> DataFrame:
+        """The entries of the valid ones of these polls, taking the open one as it looks so far."""
+        return accepted_entries(self.pages, self.polls)
 
 
 class PollTracker:
@@ -80,13 +86,13 @@ class LiveRoster:
         if not now.open_is_valid:
             return roster
         count = now.settled_count
-        return advance(roster, now.sightings(), count, count + 1, self._sweep_every)
+        return advance(roster, now.entries(), count, count + 1, self._sweep_every)
 
     def _apply(self, pages: DataFrame, step: int) -> None:
         earlier, now = self._tracker.admit(pages, step)
         roster = advance(
             self._settled.read(before=step),
-            now.sightings(),
+            now.entries(),
             earlier.settled_count,
             now.settled_count,
             self._sweep_every,

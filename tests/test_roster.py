@@ -1,13 +1,14 @@
 """The roster, against a version that applies the polls one by one."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
 from chatgauge.operators import roster
 from chatgauge.operators.directory import read_directory
 from chatgauge.operators.enrich import enrich_as_of
-from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
+from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES, ROSTER
 from tests.build import at, line, page, rows_of, table
 
 
@@ -43,6 +44,13 @@ def test_all_roster_views_agree_with_applying_polls_in_turn(spark, sweep_every):
     assert rows_of(roster.absences(directory, sweep_every)) == sorted(absent)
     assert rows_of(roster.churn(directory, sweep_every)) == churn
 
+    live = table(spark, f"{ROSTER}, joined_at TIMESTAMP, last_seen TIMESTAMP", [])
+    for stretch in pairwise([0, 19, 19, 40, 45]):
+        live = roster.advance(live, directory.entries, *stretch, sweep_every)
+    joined = {channel: when for when, channel, _ in added}
+    expected = sorted((channel, joined[channel], seen) for channel, seen in held.items())
+    assert rows_of(live, "channel", "joined_at", "last_seen") == expected
+
 
 def test_a_channel_is_joined_by_its_first_entry_and_keeps_its_last(spark):
     directory = directory_of(spark, [page(2, 0, {"a": 10}), page(1, 0, {"a": 7}, offset=100)])
