@@ -30,33 +30,50 @@ def _board_from_messages(
 def most_active(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
 ) -> DataFrame:
-    """The channels with the most chat at a given moment, computed from the messages."""
+    """The channels with the most chat at a given moment, computed from the messages.
+
+    Each channel is ranked by its own newest closed window, however old, and ties go to the greater
+    name. This is the board that the dashboard opens on.
+    """
     return boards.most_active(read_table(spark, data_dir, "chat_messages"), as_of, size)
 
 
 def most_viewed(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
 ) -> DataFrame:
-    """The channels with the most viewers at a given moment, computed from the messages."""
+    """The channels with the most viewers at a given moment, computed from the messages.
+
+    A channel's audience is the one that the last message of its newest closed window carried.
+    """
     return _board_from_messages(spark, data_dir, as_of, Boards.of("viewers", size))
 
 
 def most_engaged(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
 ) -> DataFrame:
-    """The channels after the first with the most chat per viewer, computed from the messages."""
+    """The channels after the first with the most chat per viewer, computed from the messages.
+
+    The first is left out because it is usually `Error`, whose engagement is infinite.
+    """
     return _board_from_messages(spark, data_dir, as_of, Boards.of("engagement", size))
 
 
 def most_spammed(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = BOARD_SIZE
 ) -> DataFrame:
-    """The channels after the first with the longest messages, computed from the messages."""
+    """The channels after the first with the longest messages, computed from the messages.
+
+    Length is counted in tokens per message and rounded down.
+    """
     return _board_from_messages(spark, data_dir, as_of, Boards.of("spam", size))
 
 
 def latest_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every channel's four scores at a given moment, and their age in seconds."""
+    """Every channel's four scores at a given moment, and their age in seconds.
+
+    Scores come from a channel's newest window and never expire, so the age tells a live figure from
+    a leftover.
+    """
     age_s = floor_div(micros_between("window_end", instant(as_of)), MICROS)
     scored = boards.scores_from_writes(up_to(_writes(spark, data_dir), as_of))
     return scored.withColumn("age_s", age_s)
@@ -70,39 +87,65 @@ def ranked_boards(
     skip: int | None = None,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """The four numbered boards at a given moment, or the one of a given metric."""
+    """The four numbered boards at a given moment, or the one of a given metric.
+
+    Ties go to the greater name. The engagement and spam boards leave out their leader, unless
+    `skip` says how many to leave out.
+    """
     wanted = Boards.of(metric, size, skip)
     return boards.rank(latest_scores(spark, data_dir, as_of), wanted).drop("window_end")
 
 
 def board_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported JSON document of each board, at the end of the history."""
+    """The exported JSON document of each board, at the end of the history.
+
+    A document lists names and values in board order, so that a web server can hand it out as a
+    static file. An empty board has one too.
+    """
     scored = boards.scores_from_writes(_writes(spark, data_dir))
     return export_boards(scored, f"{scratch(spark)}/boards")
 
 
 def answer_board_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board that each logged leaderboard request would have got, resets included."""
+    """The board that each logged leaderboard request would have got, resets included.
+
+    A request sees only the windows that closed between the last reset and its own time. This tells
+    afterwards what an advertiser was shown.
+    """
     requests = read_table(spark, data_dir, "read_requests")
     resets = read_table(spark, data_dir, "board_resets")
     return answer_boards(requests, _writes(spark, data_dir), resets)
 
 
 def board_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four boards at every whole minute of the history."""
+    """The four boards at every whole minute of the history.
+
+    Minutes in which no window ended have no board, and resets play no part.
+    """
     return leaders.timeline(_writes(spark, data_dir)).drop("window_end")
 
 
 def board_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each channel stayed on each board per day."""
+    """How long each channel stayed on each board per day.
+
+    Advertisers want channels that stay on top rather than flash there once. `stale_minutes` counts
+    the time for which a channel was up only because scores never expire.
+    """
     return leaders.tenure(_writes(spark, data_dir))
 
 
 def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who led the most-active board, from when to when."""
+    """Who led the most-active board, from when to when.
+
+    A spell lasts until another channel takes over, and the last one has no end.
+    """
     return leaders.spells(_writes(spark, data_dir))
 
 
 def game_boards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Within each game, the true top ten of each metric among the channels that are chatting."""
+    """Within each game, the true top ten of each metric among the channels that are chatting.
+
+    This is for advertisers who have chosen a game. A channel that has been quiet for over a minute
+    drops out, and no leader is skipped.
+    """
     return games.boards_by_game(_writes(spark, data_dir), as_of)

@@ -27,49 +27,78 @@ def channel_day(
     date_key: str | None = None,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """One channel's points of one day, by default today, looked up in the stored history."""
+    """One channel's points of one day, by default today, looked up in the stored history.
+
+    This is the lookup behind every chart. It reads a single date of the table and returns the
+    points in time order; an unknown channel or day has none.
+    """
     history = HistoryTable(spark, scratch(spark))
     history.apply_writes(_writes(spark, data_dir))
     return history.channel_day(channel, date_key, as_of)
 
 
 def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that each logged history request would have got."""
+    """The points that each logged history request would have got.
+
+    A request gets the windows of its channel and day that had closed when it was made. Arguments
+    are taken literally, so a misspelt one gets nothing.
+    """
     return answer_history(read_table(spark, data_dir, "read_requests"), _writes(spark, data_dir))
 
 
 def history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported JSON document of every channel and day."""
+    """The exported JSON document of every channel and day.
+
+    A document has the day's points in time order, so that past days can be served as static files.
+    They are written one per line, in a folder for each date.
+    """
     return export_history(standing(_writes(spark, data_dir)), f"{scratch(spark)}/history")
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The viewers, activity, engagement and spam series of every channel."""
+    """The viewers, activity, engagement and spam series of every channel.
+
+    Unlike the boards, charts keep the fractions of engagement and spam.
+    """
     return series.all_metrics(standing(_writes(spark, data_dir)))
 
 
 def trailing_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every channel-day cut to its last ten minutes, its last hour and the whole day."""
+    """Every channel-day cut to its last ten minutes, its last hour and the whole day.
+
+    These are the zoom levels of a chart. They count back from the day's newest point rather than
+    from the clock, and never reach into the day before.
+    """
     return series.trailing(standing(_writes(spark, data_dir))).select(
         "range_name", "channel", "date_key", "window_end", "message_count", "viewers"
     )
 
 
 def dashboard_view(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The dashboard's opening view: the last ten minutes of the most active channel's chat."""
+    """The dashboard's opening view: the last ten minutes of the most active channel's chat.
+
+    Only the day of `as_of` is shown, so a leader whose score is left over from an earlier day has
+    no points.
+    """
     return series.opening_view(_writes(spark, data_dir), as_of)
 
 
 def top_channel_series(
     spark: SparkSession, data_dir: str, metric: str = "activity", as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Today's four series of the channel that leads a board, by default the most-active one."""
+    """Today's four series of the channel that leads a board, by default the most-active one.
+
+    With these, a dashboard can switch between its tabs without asking again.
+    """
     leader = series.of_board_channels(_writes(spark, data_dir), as_of, Boards.of(metric, size=1))
     return series.all_metrics(leader)
 
 
 def board_channel_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Today's series of every channel on each board, in that board's metric."""
+    """Today's series of every channel on each board, in that board's metric.
+
+    With these, a dashboard can show the chart of any listed channel without asking again.
+    """
     value = series.point_value(F.col("metric"))
     return series.of_board_channels(_writes(spark, data_dir), as_of).select(
         "metric", "place", "channel", "window_end", value.alias("point_value")
@@ -77,15 +106,26 @@ def board_channel_series(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 
 def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history condensed to one point per channel and five minutes."""
+    """The history condensed to one point per channel and five minutes.
+
+    A day has more windows than a chart has pixels. A point keeps the first, last, lowest and
+    highest audience, so that no peak is lost.
+    """
     return series.downsample(standing(_writes(spark, data_dir)))
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's series with zeros for the empty windows of short silences."""
+    """Each channel's series with zeros for the empty windows of short silences.
+
+    The history has no row for a window without chat, and a chart would draw straight across it.
+    Gaps of over five minutes stay open, as the channel was probably off air.
+    """
     return series.fill_gaps(standing(_writes(spark, data_dir)))
 
 
 def smoothed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trend line of each channel's chat, in which a window's weight halves every minute."""
+    """A trend line of each channel's chat, in which a window's weight halves every minute.
+
+    A value depends only on windows up to its own, and missing windows do not count as zeros.
+    """
     return series.smooth(standing(_writes(spark, data_dir)))

@@ -13,68 +13,113 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's distribution of tokens per message, which lies behind its spam rating."""
+    """Each channel's distribution of tokens per message, which lies behind its spam rating.
+
+    It tells a channel with a few walls of text from one where everybody writes at length.
+    """
     return wording.length_histogram(_messages(spark, data_dir))
 
 
 def channel_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words or emotes that each channel's chat uses most."""
+    """The ten words or emotes that each channel's chat uses most.
+
+    Words are taken exactly as typed, since case tells emotes apart. Their message counts show
+    whether many use them or a few repeat them.
+    """
     return wording.top_words(_messages(spark, data_dir))
 
 
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's dominant words and emotes across all channels."""
+    """Each day's dominant words and emotes across all channels.
+
+    A word is dominant if it makes up half a percent of the day's words. The counts are exact.
+    """
     return wording.dominant_words(_messages(spark, data_dir))
 
 
 def repeated_text_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that five or more users posted in one channel and window."""
+    """The texts that five or more users posted in one channel and window.
+
+    Short copied texts are spam that a rating by message length cannot see.
+    """
     return wording.waves(_messages(spark, data_dir))
 
 
 def top_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's ten busiest chatters and their share of its messages."""
+    """Each channel's ten busiest chatters and their share of its messages.
+
+    A high share means that the channel's activity rests on a handful of people.
+    """
     return chatters.busiest(_messages(spark, data_dir))
 
 
 def flooding_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who inflate a channel's activity by flooding it."""
+    """The users who inflate a channel's activity by flooding it.
+
+    A flood is more than twenty messages to one channel within any thirty seconds.
+    """
     return chatters.flooders(_messages(spark, data_dir))
 
 
 def chatter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel and day, the chatters who are new and those who came back."""
+    """Per channel and day, the chatters who are new and those who came back.
+
+    Retention is the share of the previous day's chatters who wrote in the channel again.
+    """
     return chatters.retention(_messages(spark, data_dir))
 
 
 def reach_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct chatters per channel, game, day and overall, from stored daily sketches alone."""
+    """Distinct chatters per channel, game, day and overall, from stored daily sketches alone.
+
+    Distinct counts cannot be added up, but sketches can be united, so any grouping is answered
+    without reading a message again. The error is about one percent.
+    """
     table = ReachTable(spark, scratch(spark))
     table.summarize(_messages(spark, data_dir))
     return table.estimates()
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of channels that share five or more chatters."""
+    """The pairs of channels that share five or more chatters.
+
+    An advertiser who books both channels of a pair with a high Jaccard index pays twice for the
+    same people.
+    """
     return audiences.overlap(_messages(spark, data_dir))
 
 
 def channel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of channels that shared chatters link, directly or through others."""
+    """The groups of channels that shared chatters link, directly or through others.
+
+    Two channels are linked by five shared chatters who are at least a tenth of all of theirs. A
+    community is named after its least channel.
+    """
     return audiences.communities(_messages(spark, data_dir))
 
 
 def channel_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels ranked by how chatters flow to them from other channels."""
+    """Channels ranked by how chatters flow to them from other channels.
+
+    A chatter flows from one channel to another by writing there next, within ten minutes. Influence
+    is the PageRank of these flows and adds up to 1.
+    """
     return audiences.influence(_messages(spark, data_dir))
 
 
 def audience_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each broadcast, the three channels that most of its chatters went to when it ended."""
+    """For each broadcast, the three channels that most of its chatters went to when it ended.
+
+    This tells creators whom their audience turns to next, and so whom to team up with.
+    """
     entries = read_table(spark, data_dir, "directory_entries")
     return audiences.handoffs(_messages(spark, data_dir), entries)
 
 
 def reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten channels for a campaign, each adding as many unreached chatters as possible."""
+    """Ten channels for a campaign, each adding as many unreached chatters as possible.
+
+    The largest channels share much of their audience, so this reaches more people than booking the
+    top ten.
+    """
     return audiences.plan_campaign(_messages(spark, data_dir))

@@ -24,7 +24,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record as a typed message, as the error row, or marked as rejected."""
+    """Every topic record as a typed message, as the error row, or marked as rejected.
+
+    No record can fail the job. One that is not a strict JSON object goes to the rejects table; one
+    with a bad channel, viewers, game or message stands as channel `Error`.
+    """
     tables = ServiceTables(spark, scratch(spark))
     return consumer.decode_records(_records(spark, data_dir), tables).drop("arrival_ts", "payload")
 
@@ -32,14 +36,22 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_status(
     spark: SparkSession, data_dir: str, size_s: int = WINDOW_S, slide_s: int = SLIDE_S
 ) -> DataFrame:
-    """Each channel's messages, tokens and latest viewers and game per sliding window."""
+    """Each channel's messages, tokens and latest viewers and game per sliding window.
+
+    The history and the boards are made from these rows. Late and repeated messages count, empty
+    windows give no row, and a window is filed under the date and time of its end.
+    """
     return with_history_key(window_status(_messages(spark, data_dir), Windows(size_s, slide_s)))
 
 
 def tumbling_window_scores(
     spark: SparkSession, data_dir: str, size_s: int = MINUTE_S, slide_s: int = MINUTE_S
 ) -> DataFrame:
-    """Each channel's four scores for every minute in which it had chat."""
+    """Each channel's four scores for every minute in which it had chat.
+
+    These windows do not overlap, so activity can be added up over any period. Engagement is per
+    minute whatever their size.
+    """
     status = window_status(_messages(spark, data_dir), Windows(size_s, slide_s))
     return status.select("channel", "window_end", *scores(size_s))
 
@@ -47,7 +59,10 @@ def tumbling_window_scores(
 def long_window_status(
     spark: SparkSession, data_dir: str, size_s: int = 10 * MINUTE_S, slide_s: int = SLIDE_S
 ) -> DataFrame:
-    """A steadier status, with engagement, over long windows that still slide every ten seconds."""
+    """A steadier status, with engagement, over long windows that still slide every ten seconds.
+
+    Small channels are too noisy to judge over half a minute. Engagement keeps its fraction.
+    """
     status = window_status(_messages(spark, data_dir), Windows(size_s, slide_s))
     return status.withColumn("engagement", engagement(size_s))
 
@@ -55,7 +70,11 @@ def long_window_status(
 def topic_to_history(
     spark: SparkSession, data_dir: str, size_s: int = WINDOW_S, slide_s: int = SLIDE_S
 ) -> DataFrame:
-    """The history that the batch consumer stores from the topic."""
+    """The history that the batch consumer stores from the topic.
+
+    This rebuilds a history from scratch or repairs one. Late records count, unreadable ones go to
+    the rejects table, and a second run writes nothing.
+    """
     tables, windows = ServiceTables(spark, scratch(spark)), Windows(size_s, slide_s)
     return consumer.consume_to_history(_records(spark, data_dir), tables, windows).drop("write_seq")
 
@@ -63,21 +82,33 @@ def topic_to_history(
 def topic_to_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = SCORES_AS_OF
 ) -> DataFrame:
-    """The saved scores after the batch consumer has brought them up to date from the topic."""
+    """The saved scores after the batch consumer has brought them up to date from the topic.
+
+    A channel's newest window up to `as_of` replaces all four of its scores, unless the saved ones
+    are newer. `outcome` tells which happened.
+    """
     tables = ServiceTables(spark, scratch(spark))
     saved = read_table(spark, data_dir, "saved_scores")
     return consumer.consume_to_scores(_records(spark, data_dir), tables, as_of, saved)
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history after windows recomputed from the message archive are merged over it."""
+    """The stored history after windows recomputed from the message archive are merged over it.
+
+    The archive has the late messages that the live job missed, so its windows win. Dates that it
+    does not cover are not touched. `outcome` tells what happened to each row.
+    """
     tables = ServiceTables(spark, scratch(spark))
     tables.history.apply_writes(read_table(spark, data_dir, "status_history"))
     return consumer.backfill_history(_messages(spark, data_dir), tables).drop("write_seq")
 
 
 def scores_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores that the operators' resets leave: those of windows after the last one."""
+    """The stored scores that the operators' resets leave: those of windows after the last one.
+
+    A reset clears out channels that have long gone quiet. It also bars older windows that are
+    written after it, and leaves the history alone.
+    """
     writes = read_table(spark, data_dir, "status_history")
     resets = read_table(spark, data_dir, "board_resets")
     return consumer.rebuild_scores(writes, resets, ServiceTables(spark, scratch(spark)))
@@ -86,6 +117,10 @@ def scores_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_to_boards(
     spark: SparkSession, data_dir: str, as_of: datetime = SERVICE_AS_OF
 ) -> DataFrame:
-    """The four boards from one run of the whole service over raw pages and chat lines."""
+    """The four boards from one run of the whole service over raw pages and chat lines.
+
+    The run leaves the roster, topic, rejects, history and scores behind, and each step reads what
+    the one before has stored.
+    """
     pages, lines = f"{data_dir}/directory_pages.parquet", f"{data_dir}/chat_lines.parquet"
     return run_service(spark, pages, lines, scratch(spark), as_of)

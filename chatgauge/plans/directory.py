@@ -19,61 +19,101 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of every readable directory page, whether or not its poll is valid."""
+    """Every entry of every readable directory page, whether or not its poll is valid.
+
+    This is the directory as it was served, for looking into a poll: repeated pages, nameless
+    entries and nulls all stay. An entry's position is its page's offset plus its place on the page.
+    """
     return directory.list_entries(directory.parse_pages(_pages(spark, data_dir)))
 
 
 def valid_snapshots(
     spark: SparkSession, data_dir: str, sweep_every: int = SWEEP_EVERY
 ) -> DataFrame:
-    """Each poll's verdict, with a running number for the valid ones and a flag for the sweeps."""
+    """Each poll's verdict, with a running number for the valid ones and a flag for the sweeps.
+
+    Acting on half a directory would evict channels that are still live, so a single page that is
+    unreadable or has a nameless entry spoils its whole poll.
+    """
     return roster.mark_sweeps(directory.poll_verdicts(_pages(spark, data_dir)), sweep_every)
 
 
 def top_channels(
     spark: SparkSession, data_dir: str, size: int = directory.FOLLOWED_CHANNELS
 ) -> DataFrame:
-    """The leading entries of each valid poll, in the directory's own order."""
+    """The leading entries of each valid poll, in the directory's own order.
+
+    These are the channels worth following. The directory's order is trusted over its viewer counts,
+    and where two pages claim a position the one that landed last has it.
+    """
     return directory.leading_entries(_pages(spark, data_dir), size)
 
 
 def distinct_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived poll reduced to the first entry of every channel."""
+    """Each archived poll reduced to the first entry of every channel.
+
+    A channel that moves while the pages are fetched is listed twice; `listings` says at how many
+    positions. The first entry is kept whole, nulls included.
+    """
     return directory.first_listings(read_table(spark, data_dir, "directory_entries"))
 
 
 def roster_history(spark: SparkSession, data_dir: str, sweep_every: int = SWEEP_EVERY) -> DataFrame:
-    """The stored table of roster versions, each with the period for which it was valid."""
+    """The stored table of roster versions, each with the period for which it was valid.
+
+    Every sighting in a valid poll starts a version, which lasts until the next sighting or until a
+    sweep evicts the channel. `valid_to` is null for the current one.
+    """
     polled = directory.read_directory(_pages(spark, data_dir))
     return store_roster(polled, ServiceTables(spark, scratch(spark)), sweep_every)
 
 
 def channels_added(spark: SparkSession, data_dir: str, sweep_every: int = SWEEP_EVERY) -> DataFrame:
-    """The channels to join at each poll: listed, but not on the roster."""
+    """The channels to join at each poll: listed, but not on the roster.
+
+    A channel that misses a few polls between sweeps has never left, and is not joined again.
+    `rejoined` marks one that had been evicted before.
+    """
     return roster.additions(directory.read_directory(_pages(spark, data_dir)), sweep_every)
 
 
 def channels_removed(
     spark: SparkSession, data_dir: str, sweep_every: int = SWEEP_EVERY
 ) -> DataFrame:
-    """The channels to leave at each poll: on the roster, but not listed."""
+    """The channels to leave at each poll: on the roster, but not listed.
+
+    An unlisted channel is only a candidate, reported at poll after poll, until it comes back or a
+    sweep has it `evicted`.
+    """
     return roster.absences(directory.read_directory(_pages(spark, data_dir)), sweep_every)
 
 
 def roster_churn(spark: SparkSession, data_dir: str, sweep_every: int = SWEEP_EVERY) -> DataFrame:
-    """The roster's size, joins and evictions at each valid poll."""
+    """The roster's size, joins and evictions at each valid poll.
+
+    This shows what the sweep period costs: a longer one means fewer joins, and more absent channels
+    that are still followed.
+    """
     return roster.churn(directory.read_directory(_pages(spark, data_dir)), sweep_every)
 
 
 def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved roster after all archived directory entries are merged into it."""
+    """The saved roster after all archived directory entries are merged into it.
+
+    A listed channel takes its newest entry whole, so a null replaces a saved value. Nothing is
+    evicted, and `outcome` tells what the merge did to each channel.
+    """
     table = RosterTable(spark, scratch(spark))
     table.start_from(read_table(spark, data_dir, "saved_roster"))
     return table.upsert(read_table(spark, data_dir, "directory_entries"))
 
 
 def roster_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The roster that the live job holds after all directory pages have streamed in."""
+    """The roster that the live job holds after all directory pages have streamed in.
+
+    Polls are judged and swept as in `roster_history`, even if their pages come in separate
+    deliveries or on both sides of a restart.
+    """
     live = LiveRoster(spark, scratch(spark))
     for delivery in replay(_pages(spark, data_dir), "poll_ts", deliveries):
         await_all(live.start(delivery.stream))

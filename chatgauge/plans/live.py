@@ -63,7 +63,11 @@ def _replay_topic(
 
 
 def history_sink_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The history after a stream of status writes, in which a repeated key overwrites."""
+    """The history after a stream of status writes, in which a repeated key overwrites.
+
+    The write with the greatest `write_seq` stands, so any stretch can be delivered again. A
+    micro-batch touches only the dates that it has writes for.
+    """
     tables = ServiceTables(spark, scratch(spark))
     for delivery in replay(read_table(spark, data_dir, "status_history"), "write_seq", deliveries):
         await_all(sinks.start_history_sink(delivery.stream, tables))
@@ -71,7 +75,11 @@ def history_sink_stream(spark: SparkSession, data_dir: str, deliveries: int = 2)
 
 
 def scores_sink_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Each channel's four scores after a stream of status writes."""
+    """Each channel's four scores after a stream of status writes.
+
+    A rewrite of a channel's newest window changes its scores; a late write of an older one does
+    not.
+    """
     tables = ServiceTables(spark, scratch(spark))
     for delivery in replay(read_table(spark, data_dir, "status_history"), "write_seq", deliveries):
         await_all(sinks.start_scores_sink(delivery.stream, tables))
@@ -85,7 +93,11 @@ def topic_to_history_stream(
     slide_s: int = SLIDE_S,
     deliveries: int = 2,
 ) -> DataFrame:
-    """The history of the live consumer when it counts records in the windows of their arrival."""
+    """The history of the live consumer when it counts records in the windows of their arrival.
+
+    Senders' clocks play no part, so nothing is late and a window closes as soon as a record arrives
+    after it. Open windows outlast a restart.
+    """
     tables, shape = ServiceTables(spark, scratch(spark)), Windows(size_s, slide_s)
     for delivery in replay(read_table(spark, data_dir, "chat_topic"), "arrival_ts", deliveries):
         await_all(*start_consumer(delivery.stream, tables, shape, scored=False))
@@ -93,7 +105,11 @@ def topic_to_history_stream(
 
 
 def live_boards(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The four boards that the live consumer keeps, along with the history, from the topic."""
+    """The four boards that the live consumer keeps, along with the history, from the topic.
+
+    Records count in the windows of their sending time, unless they took over ten seconds to arrive.
+    Each closed window updates history and scores, which stay readable throughout.
+    """
     tables = ServiceTables(spark, scratch(spark))
     clock = EventClock(spark, tables.folder)
     for delivery in _replay_topic(spark, data_dir, clock, deliveries):
@@ -121,7 +137,11 @@ def live_board_refresh(
 
 
 def topic_resend_filter(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """A second topic with the records of the first, less those that were sent again."""
+    """A second topic with the records of the first, less those that were sent again.
+
+    A record is a resend if the same payload arrived in the ten minutes before it. Payloads are
+    compared unparsed, and a null one is never a resend.
+    """
     topic, checkpoint = RecordFolder(spark, scratch(spark)), scratch(spark)
     for delivery in replay(read_table(spark, data_dir, "chat_topic"), "arrival_ts", deliveries):
         await_all(start_resend_filter(delivery.stream, topic, checkpoint))
@@ -129,27 +149,46 @@ def topic_resend_filter(spark: SparkSession, data_dir: str, deliveries: int = 2)
 
 
 def channel_status_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Each channel's status per closed window of sending time, without the late messages."""
+    """Each channel's status per closed window of sending time, without the late messages.
+
+    A message may take ten seconds to arrive. A window is written once, when that time is up, and
+    then forgotten.
+    """
     return _monitored(spark, data_dir, MONITORS["status"], deliveries)
 
 
 def live_chatters_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Every minute, an estimate of the people who chatted in each channel in the last ten."""
+    """Every minute, an estimate of the people who chatted in each channel in the last ten.
+
+    Unlike the message count, this is a measure that one user's flood cannot inflate.
+    """
     return _monitored(spark, data_dir, MONITORS["chatters"], deliveries)
 
 
 def channel_silence_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The moments after which a channel had no chat for a minute."""
+    """The moments after which a channel had no chat for a minute.
+
+    A silent channel keeps its place on the boards, so the silence is reported without waiting for
+    its next message.
+    """
     return _monitored(spark, data_dir, MONITORS["silences"], deliveries)
 
 
 def chatter_sessions_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Each user's finished sessions of chatting in a channel."""
+    """Each user's finished sessions of chatting in a channel.
+
+    A pause of over five minutes ends a session. Their lengths show how well a channel holds its
+    chatters.
+    """
     return _monitored(spark, data_dir, MONITORS["sessions"], deliveries)
 
 
 def spike_alerts_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The alerts raised when a channel's chat erupts, at most one a minute per channel."""
+    """The alerts raised when a channel's chat erupts, at most one a minute per channel.
+
+    Chat erupts when ten seconds bring at least ten messages, and four times the pace of the minute
+    before. A chat that only starts does not count.
+    """
     capture = read_table(spark, data_dir, "chat_messages").select("ts", "arrival_ts", "channel")
     folder = scratch(spark)
     clock, alerts = EventClock(spark, folder), SpikeAlerts(spark, folder)

@@ -19,41 +19,68 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_chat_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel-day's chat against what its audience should make, flagging padded audiences."""
+    """Each channel-day's chat against what its audience should make, flagging padded audiences.
+
+    Bought viewers do not chat. A power law is fitted over all channel-days, and one with under a
+    third of its expected chat is suspicious.
+    """
     return expected_chat.rate_channel_days(_history(spark, data_dir))
 
 
 def activity_forecast(
     spark: SparkSession, data_dir: str, learn_before: datetime = PREDICTION_DAY
 ) -> DataFrame:
-    """Each channel's predicted and actual message count thirty seconds ahead."""
+    """Each channel's predicted and actual message count thirty seconds ahead.
+
+    An advertiser can then act before a rise shows on the board. The model learns only from windows
+    before `learn_before`, and a forecast uses nothing after its own window.
+    """
     return forecast.backtest(_history(spark, data_dir), learn_before)
 
 
 def channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels sorted into five kinds by audience, chat activity and message length."""
+    """Channels sorted into five kinds by audience, chat activity and message length.
+
+    The kinds are learned by k-means and numbered from the smallest audiences up, so that a channel
+    can be compared with its peers.
+    """
     return segments.segment_channels(_history(spark, data_dir))
 
 
 def chatter_return_model(
     spark: SparkSession, data_dir: str, day: datetime = PREDICTION_DAY
 ) -> DataFrame:
-    """How likely each of a day's chatters is to chat again on the next day."""
+    """How likely each of a day's chatters is to chat again on the next day.
+
+    The model learns from earlier days. `returned` shows what happened, and has no part in any
+    probability.
+    """
     return returning.predict_returns(_messages(spark, data_dir), day)
 
 
 def highlight_moments(spark: SparkSession, data_dir: str, per_broadcast: int = 5) -> DataFrame:
-    """The most exciting moments of each broadcast, ranked, with the bounds for a clip."""
+    """The most exciting moments of each broadcast, ranked, with the bounds for a clip.
+
+    A model learns which pace, wording and audience are followed by a stirred-up chat. It counts
+    people rather than messages, so a flood is no highlight.
+    """
     entries = read_table(spark, data_dir, "directory_entries")
     return highlights.find_highlights(_messages(spark, data_dir), entries, per_broadcast)
 
 
 def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chat account, scored by how unlike a person's its timing, wording and spread are."""
+    """Every chat account, scored by how unlike a person's its timing, wording and spread are.
+
+    The norm is learned from the accounts themselves, for each level of activity. `telltale` names
+    the habit in which an account stands out most.
+    """
     return bots.rate_accounts(_messages(spark, data_dir))
 
 
 def human_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel-day's engagement with and without the messages of automated accounts."""
+    """Each channel-day's engagement with and without the messages of automated accounts.
+
+    The difference is the part of its rating that a channel owes to bots.
+    """
     messages = _messages(spark, data_dir)
     return bots.engagement_without_bots(messages, bots.rate_accounts(messages))

@@ -24,7 +24,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_chat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat lines, shipped as JSON log files and loaded into a dated table, each once."""
+    """The chat lines, shipped as JSON log files and loaded into a dated table, each once.
+
+    Shippers repeat themselves, so a line is known by its `seq` and loading a file again adds
+    nothing. Text and microseconds come through unchanged.
+    """
     logs = scratch(spark)
     write_chat_logs(_lines(spark, data_dir), logs)
     return land_logs(spark, logs, scratch(spark)).select(
@@ -33,13 +37,21 @@ def land_chat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of a followed channel, with the audience that the channel had at that moment."""
+    """Each line of a followed channel, with the audience that the channel had at that moment.
+
+    A line sees the roster as the last valid poll up to its own time left it, and `poll_ts` names
+    the poll behind its values. Lines of other channels are dropped.
+    """
     directory = read_directory(read_table(spark, data_dir, "directory_pages"))
     return enrich_as_of(_lines(spark, data_dir), directory)
 
 
 def enrich_current_roster(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The table that a stream of chat lines fills when only the saved roster is there."""
+    """The table that a stream of chat lines fills when only the saved roster is there.
+
+    This keeps chat flowing while the directory is down. Each line of a saved channel is stored
+    once, however late a copy of it comes.
+    """
     table, checkpoint = EventTable(spark, scratch(spark), ENRICHED_LINES), scratch(spark)
     roster = read_table(spark, data_dir, "saved_roster")
     for delivery in replay(_lines(spark, data_dir), "seq", deliveries):
@@ -48,12 +60,18 @@ def enrich_current_roster(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON record of every archived message, ready to be sent to the topic again."""
+    """The JSON record of every archived message, ready to be sent to the topic again.
+
+    Records are compact, have their seven keys in a fixed order, and spell out nulls.
+    """
     return encode(read_table(spark, data_dir, "chat_messages")).select("seq", "payload")
 
 
 def publish_chat_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the batch producer publishes, as read back from the topic."""
+    """The records that the batch producer publishes, as read back from the topic.
+
+    Lines are enriched as in `enrich_messages` and sent once each, as JSON without a key.
+    """
     topic = JsonLinesFolder(spark, scratch(spark))
     directory = read_directory(read_table(spark, data_dir, "directory_pages"))
     publish_lines(_lines(spark, data_dir), directory, topic)
@@ -61,7 +79,11 @@ def publish_chat_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_chat_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The records that the live producer publishes from streams of lines and pages."""
+    """The records that the live producer publishes from streams of lines and pages.
+
+    The outcome is that of `publish_chat_topic`, whichever stream runs ahead and wherever the job is
+    restarted.
+    """
     topic = JsonLinesFolder(spark, scratch(spark))
     producer = LiveProducer(spark, scratch(spark), topic)
     lines = pages = None

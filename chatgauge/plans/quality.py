@@ -8,51 +8,83 @@ from chatgauge.sources.tables import read_table
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute, the topic records that are unreadable, faulty, untimed or late."""
+    """Per minute, the topic records that are unreadable, faulty, untimed or late.
+
+    A jump in any of these points at the producer or the transport, well before the boards look
+    wrong.
+    """
     return quality.topic_health(read_table(spark, data_dir, "chat_topic"))
 
 
 def fallback_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which channels lose messages to the error row, and which field is to blame."""
+    """Which channels lose messages to the error row, and which field is to blame.
+
+    The error row hides whose messages it holds. A record is put down to the first field that fails,
+    in the order channel, viewers, game, message.
+    """
     return quality.fallback_causes(read_table(spark, data_dir, "chat_topic"))
 
 
 def dropped_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel, the chat lines that were published and why the others were dropped."""
+    """Per channel, the chat lines that were published and why the others were dropped.
+
+    Many lines before a channel was first followed call for a larger roster; many after an eviction
+    call for rarer sweeps.
+    """
     directory = read_directory(read_table(spark, data_dir, "directory_pages"))
     return quality.line_fates(read_table(spark, data_dir, "chat_lines"), directory)
 
 
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel-day, where the stored history and the message archive disagree."""
+    """Per channel-day, where the stored history and the message archive disagree.
+
+    Run this before `history_backfill` to see which windows it would add or change, and by how many
+    messages.
+    """
     writes = read_table(spark, data_dir, "status_history")
     return quality.reconcile(writes, read_table(spark, data_dir, "chat_messages"))
 
 
 def silent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel-day, how often the channel was live without any chat to give it a status."""
+    """Per channel-day, how often the channel was live without any chat to give it a status.
+
+    A listing is silent if the half minute before its poll had no message. Such a channel's scores
+    are out of date, however many watch it.
+    """
     entries = read_table(spark, data_dir, "directory_entries")
     return quality.silent_listings(entries, read_table(spark, data_dir, "chat_messages"))
 
 
 def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the share of messages that live jobs would lose at each choice of allowed delay."""
+    """Per day, the share of messages that live jobs would lose at each choice of allowed delay.
+
+    A longer delay loses fewer messages, but holds every window back by as much.
+    """
     return quality.late_shares(read_table(spark, data_dir, "chat_messages"))
 
 
 def history_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the history got nothing although there was chat, and how many rows that cost."""
+    """When the history got nothing although there was chat, and how many rows that cost.
+
+    These are the periods to backfill.
+    """
     writes = read_table(spark, data_dir, "status_history")
     return quality.outages(writes, read_table(spark, data_dir, "chat_messages"))
 
 
 def roster_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the share of chat that would be published at each number of followed channels."""
+    """Per day, the share of chat that would be published at each number of followed channels.
+
+    Every followed channel costs a connection, and this shows what the last ones bring.
+    """
     directory = read_directory(read_table(spark, data_dir, "directory_pages"))
     return quality.roster_coverage(read_table(spark, data_dir, "chat_lines"), directory)
 
 
 def history_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many history requests got points, and why the others came back empty."""
+    """Per day, how many history requests got points, and why the others came back empty.
+
+    An empty chart looks the same whether the client or the history is at fault.
+    """
     requests = read_table(spark, data_dir, "read_requests")
     return quality.request_outcomes(requests, read_table(spark, data_dir, "status_history"))

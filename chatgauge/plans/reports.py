@@ -16,42 +16,71 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's audience, activity, engagement, spam rating and main game per day."""
+    """Each channel's audience, activity, engagement, spam rating and main game per day.
+
+    Engagement and spam are ratios of the day's totals, so quiet windows do not distort them. The
+    main game is the one with the most windows.
+    """
     return channels.daily_summary(_history(spark, data_dir))
 
 
 def chat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which a channel's chat jumps far above its own recent level."""
+    """The windows in which a channel's chat jumps far above its own recent level.
+
+    A spike has at least ten messages and three times the mean of the five minutes before, which
+    must hold six windows or more.
+    """
     return channels.spikes(_history(spark, data_dir))
 
 
 def trending_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each directory poll, the ten channels that gain viewers fastest."""
+    """At each directory poll, the ten channels that gain viewers fastest.
+
+    The gain is measured against the channel's newest entry that is one to three minutes old.
+    """
     return channels.trending(_entries(spark, data_dir))
 
 
 def broadcast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each broadcast, recovered from directory sightings, with its audience and chat."""
+    """Each broadcast, recovered from directory sightings, with its audience and chat.
+
+    A broadcast ends when its channel goes unlisted for longer than a sweep period, so a missed poll
+    does not split it.
+    """
     messages = read_table(spark, data_dir, "chat_messages")
     return channels.broadcast_report(_entries(spark, data_dir), messages)
 
 
 def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's stretches of one game, to see how audience and chat take a switch."""
+    """Each channel's stretches of one game, to see how audience and chat take a switch.
+
+    A stretch also ends when the channel goes off air, and the next one then has no previous game.
+    """
     return channels.game_segments(_history(spark, data_dir))
 
 
 def game_audience_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's audience, share of all viewers and biggest channel at every poll."""
+    """Each game's audience, share of all viewers and biggest channel at every poll.
+
+    Entries without a game form a group of their own, so that a poll's shares add up to 1.
+    """
     return games.audience_series(_entries(spark, data_dir))
 
 
 def game_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours watched, chat volume and engagement per game and day."""
+    """Hours watched, chat volume and engagement per game and day.
+
+    Watching comes from the directory, where an entry stands for one poll's interval, and chat from
+    the archive. Engagement is messages per 1,000 viewer-minutes.
+    """
     messages = read_table(spark, data_dir, "chat_messages")
     return games.value_report(_entries(spark, data_dir), messages)
 
 
 def engagement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and exceptional engagement in each game."""
+    """Typical and exceptional engagement in each game.
+
+    Games differ in how much their audiences chat, so a channel is best judged against its own. The
+    quantiles are estimates.
+    """
     return games.engagement_percentiles(_history(spark, data_dir))
