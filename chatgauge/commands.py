@@ -71,11 +71,21 @@ def consume(
     consumer.consume_to_history(records, ServiceTables(spark, store), windows)
 
 
-def backfill(spark: SparkSession, messages: str, store: str) -> DataFrame:
-    """Merge windows recomputed from archived messages over the history, and count the outcomes."""
-    archive = read_parquet(spark, messages, "chat_messages")
-    merged = consumer.backfill_history(archive, ServiceTables(spark, store))
-    return merged.groupBy("date_key", "outcome").count().orderBy("date_key", "outcome")
+def backfill(
+    spark: SparkSession,
+    messages: str,
+    store: str,
+    first_end: datetime | None = None,
+    last_end: datetime | None = None,
+) -> DataFrame:
+    """Merge windows recomputed from archived messages over the history, and count them by date.
+
+    All windows are recomputed, or those of one period, such as `history_outages` reports.
+    """
+    archive, tables = read_parquet(spark, messages, "chat_messages"), ServiceTables(spark, store)
+    merged = consumer.backfill_history(archive, tables, first_end=first_end, last_end=last_end)
+    recomputed = merged.where("outcome != 'kept'")
+    return recomputed.groupBy("date_key", "outcome").count().orderBy("date_key", "outcome")
 
 
 def follow_directory(
@@ -237,8 +247,8 @@ def compact(spark: SparkSession, store: str) -> None:
     ServiceTables(spark, store).history.compact()
 
 
-def export(spark: SparkSession, store: str, folder: str) -> None:
-    """Write the dashboard's history and board documents to a new folder."""
-    tables = ServiceTables(spark, store)
-    exports.export_history(tables.history.read(), f"{folder}/history")
+def export(spark: SparkSession, store: str, folder: str, date_key: str | None = None) -> None:
+    """Write the documents of the boards and of all history, or of one day, to a new folder."""
+    tables, dates = ServiceTables(spark, store), None if date_key is None else [date_key]
+    exports.export_history(tables.history.read(dates), f"{folder}/history")
     exports.export_boards(tables.scores.read(), f"{folder}/boards")

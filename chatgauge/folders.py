@@ -119,6 +119,15 @@ def scratch(spark: SparkSession) -> str:
     return path
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare rows to be written in one folder per value of `column`.
+
+    Every task writes a file for each value that it holds, which on a cluster makes millions of
+    small ones. There, rows are rebalanced first: a value gets as many tasks as its size calls for.
+    """
+    return rows.hint("rebalance", column) if is_cluster(rows.sparkSession) else rows
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionary of timestamps. They seldom repeat, and trying is slow."""
     times = (name for name, kind in rows.dtypes if kind == "timestamp")

@@ -5,26 +5,42 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.folders import materialize
-from chatgauge.functions.time import from_history_key
+from chatgauge.functions.time import from_history_key, instant, plus_seconds
 from chatgauge.operators.boards import scores_from_messages, scores_from_writes
-from chatgauge.operators.envelope import accepted, decode, rejected
+from chatgauge.operators.envelope import accepted, decode, unreadable
 from chatgauge.operators.status import Windows, window_status
 from chatgauge.stores.service import ServiceTables
 
 
 def decode_records(records: DataFrame, tables: ServiceTables) -> DataFrame:
-    """Decode topic records in one pass, and add the unreadable ones to the rejects table."""
-    decoded = materialize(decode(records))
-    tables.rejects.add(rejected(decoded))
-    return decoded
+    """Add the unreadable ones of topic records to the rejects table, and decode them all.
+
+    Finding the rejects parses only irregular records, which costs less than storing all decoded.
+    """
+    tables.rejects.add(unreadable(records))
+    return decode(records)
 
 
 def backfill_history(
-    messages: DataFrame, tables: ServiceTables, windows: Windows = Windows()
+    messages: DataFrame,
+    tables: ServiceTables,
+    windows: Windows = Windows(),
+    first_end: datetime | None = None,
+    last_end: datetime | None = None,
 ) -> DataFrame:
-    """Merge the windows of `messages` over the history; returns it with each row's `outcome`."""
-    return tables.history.merge_windows(window_status(messages, windows))
+    """Merge the windows of `messages` over the history; returns it with each row's `outcome`.
+
+    To repair one period, give the ends of its first and last window. Other messages are not read.
+    """
+    is_needed = is_wanted = F.lit(True)
+    if first_end is not None:
+        is_needed &= F.col("ts") >= plus_seconds(instant(first_end), -windows.size_s)
+        is_wanted &= F.col("window_end") >= instant(first_end)
+    if last_end is not None:
+        is_needed &= F.col("ts") < instant(last_end)
+        is_wanted &= F.col("window_end") <= instant(last_end)
+    status = window_status(messages.where(is_needed), windows)
+    return tables.history.merge_windows(status.where(is_wanted))
 
 
 def consume_to_history(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatgauge.folders import gathered_by
 from chatgauge.operators.boards import Boards
 from chatgauge.operators.documents import board_documents, history_documents
 
 
 def _export(documents: DataFrame, folder: str, by: str) -> DataFrame:
-    documents.select("document", by).write.partitionBy(by).text(folder)
+    gathered_by(documents.select("document", by), by).write.partitionBy(by).text(folder)
     # Without files, the text source could not tell which of two columns is the partition.
     written = documents.sparkSession.read.text(folder, recursiveFileLookup=True)
     partition = F.regexp_extract("_metadata.file_path", f"/{by}=([^/]*)/[^/]*$", 1)

@@ -53,8 +53,8 @@ def replay(
     folder = folders.scratch(spark)
     needed = capture.count() / (max_rows_per_core * spark.sparkContext.defaultParallelism)
     delivery = _delivery_number(capture, order_by, max(deliveries, math.ceil(needed)))
-    writer = folders.parquet_writer(capture.withColumn("delivery", delivery))
-    writer.partitionBy("delivery").parquet(f"{folder}/held")
+    numbered = folders.gathered_by(capture.withColumn("delivery", delivery), "delivery")
+    folders.parquet_writer(numbered).partitionBy("delivery").parquet(f"{folder}/held")
 
     stream = stream_folder(spark, f"{folder}/delivered", capture.schema)
     # An empty capture is still delivered once, so that the job creates its outputs.

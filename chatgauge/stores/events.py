@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatgauge.folders import gathered_by
 from chatgauge.functions.time import date_key
 from chatgauge.schemas import CHAT_TOPIC
 from chatgauge.stores.layout import Partitions
@@ -56,7 +57,8 @@ class EventTable:
         return self._dates.read_parts(parts).select("seq").where(F.col("seq").between(low, high))
 
     def _append(self, dated: DataFrame, part: str) -> None:
-        self._dates.append(dated.sortWithinPartitions("date_key", "seq"), lambda _: part)
+        ordered = gathered_by(dated, "date_key").sortWithinPartitions("date_key", "seq")
+        self._dates.append(ordered, lambda _: part)
 
 
 def rejects_table(spark: SparkSession, folder: str) -> EventTable:

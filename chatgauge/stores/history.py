@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.folders import materialize
+from chatgauge.folders import gathered_by, materialize
 from chatgauge.functions.time import today
 from chatgauge.operators.history import HISTORY_KEY, POINT_COLUMNS, last_writes
 from chatgauge.operators.keyed import latest, overlay
@@ -65,15 +65,16 @@ class HistoryTable:
 
         Returns the table's new rows, each with the `outcome` that the merge had for it.
         """
-        before = self.read()
         if not self.dates():
             self.add_windows(status)
-            return overlay(before, self.read(), HISTORY_KEY)
+            return self.read().withColumn("outcome", F.lit("inserted"))
         fresh = materialize(_as_writes(status))
-        stored = self.read(fresh.agg(F.collect_set("date_key")).first()[0])
+        touched = set(fresh.agg(F.collect_set("date_key")).first()[0])
+        stored, untouched = self.read(touched), self.read(set(self.dates()) - touched)
         computed_before = stored.where(F.col("write_seq") == COMPUTED)
         self._upsert(fresh.join(computed_before, fresh.columns, "left_anti"))
-        return overlay(before, fresh, HISTORY_KEY)
+        kept = untouched.withColumn("outcome", F.lit("kept"))
+        return overlay(stored, fresh, HISTORY_KEY).unionByName(kept)
 
     def compact(self, dates: Iterable[str] | None = None) -> None:
         """Rewrite dates that have several parts, clustered by channel for quick lookups."""
@@ -84,7 +85,7 @@ class HistoryTable:
             self._append(clustered, _WHOLE)
 
     def _upsert(self, rows: DataFrame) -> None:
-        touched = self._append(rows)
+        touched = self._append(gathered_by(rows, "date_key"))
         self.compact(date for date in touched if len(self._current_parts(date)) >= self._max_parts)
 
     def _append(self, rows: DataFrame, mark: str = "") -> list[str]:

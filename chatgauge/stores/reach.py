@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.analytics.chatters import DAILY_SKETCHES, daily_sketches, reach
+from chatgauge.folders import gathered_by
 from chatgauge.stores.layout import Partitions
 
 
@@ -16,9 +17,8 @@ class ReachTable:
 
     def summarize(self, messages: DataFrame) -> None:
         """Replace the sketches of the days that `messages` cover. Other days stay as they are."""
-        self._dates.append(
-            daily_sketches(messages), lambda date: f"{len(self._dates.parts(date)):08d}"
-        )
+        sketches = gathered_by(daily_sketches(messages), "date_key")
+        self._dates.append(sketches, lambda date: f"{len(self._dates.parts(date)):08d}")
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The current sketches of some days, or of all."""

@@ -67,8 +67,8 @@ def test_anything_but_one_strict_object_is_rejected_with_its_payload(spark):
 
 def test_a_compact_record_is_read_like_the_same_record_with_a_space_before_it(spark):
     good = json.dumps(json.loads(record(0, 0)[2]), separators=(",", ":"))
-    texts = ['"\\"\\\\"', '"\\u00e9\\ud83d\\ude00\\/"', '"\\x"', '"\\u12"', '"a\tb"', '"\\"', "null"]
-    texts += ["7", '"a","Message":"b"', json.dumps('"\n' * 20_000)]
+    texts = ['"\\"\\\\"', '"\\u00e9\\ud83d\\ude00\\/"', '"\\x"', '"\\u12"', '"a\tb"', '"\\"']
+    texts += ["null", "7", '"a","Message":"b"', json.dumps('"\n' * 20_000)]
     numbers = [0, "-0", -5, "007", 1.0, "1e2", 10**9 - 1, 2**31 - 1, 2**31, "null"]
     payloads = [good, good + "\n", good + "}", *(good.replace('"hi"', text) for text in texts)]
     payloads += [good.replace(":100,", f":{n},").replace(":0}", f":{n}}}") for n in numbers]

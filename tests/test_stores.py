@@ -100,6 +100,29 @@ def test_a_backfill_that_stops_between_dates_can_run_again(spark, tables, tmp_pa
     assert untouched == files_under(tmp_path / "history/date_key=20240227") != {}
 
 
+def test_a_backfill_of_one_period_writes_whole_windows_and_no_others(spark, tables):
+    tables.history.apply_writes(writes(spark, [write(n, "a", n, count=9) for n in (30, 40, 60)]))
+    archive = messages(spark, [message(second, second) for second in range(0, 100, 5)])
+    merged = consumer.backfill_history(archive, tables, first_end=at(40), last_end=at(50))
+    assert rows_of(merged, "time_ms", "message_count", "outcome") == [
+        (30_000, 9, "kept"),
+        (40_000, 6, "replaced"),
+        (50_000, 6, "inserted"),
+        (60_000, 9, "kept"),
+    ]
+    assert rows_of(tables.history.read()) == rows_of(merged.drop("outcome"))
+
+
+def test_on_a_cluster_a_date_is_not_scattered_over_a_file_per_task(
+    spark, tables, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": 6})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(folders, "is_cluster", lambda _: True)
+    tables.history.apply_writes(writes(spark, [write(n, "a", 10 * n) for n in range(-30, 30)]))
+    assert (tables.history.read().count(), len(tables.history.read().inputFiles())) == (60, 2)
+
+
 def test_consuming_a_topic_again_writes_nothing(spark, tables, tmp_path):
     # The second and third payloads are damaged on purpose.
     records = table(spark, CHAT_TOPIC, [record(1, -15), (2, at(1), None), (3, at(2), '{"Chan')])
