@@ -156,8 +156,9 @@ def consume_live(
     tables, windows = ServiceTables(spark, store), Windows(size_s, slide_s)
     clock = None if by_arrival else EventClock(spark, store, allowed_delay_s)
     records = open_topic(spark, topic).stream()
-    with DashboardFeed(tables, window_s=size_s).refreshing() if dashboard else nullcontext():
-        await_all(*start_consumer(records, tables, windows, clock=clock, every=every))
+    feed = DashboardFeed(tables, window_s=size_s)
+    with feed.refreshing() if dashboard else nullcontext() as timer:
+        await_all(*start_consumer(records, tables, windows, clock=clock, every=every), beside=timer)
 
 
 def monitor_live(

@@ -78,13 +78,6 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
         files.delete(location, True)
 
 
-def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill a folder, which then appears at the free path `target` all at once."""
-    with staging(spark, target.rpartition("/")[0]) as staged:
-        write(staged)
-        move(spark, staged, target)
-
-
 class RecentFolders:
     """Publishes folders, and removes those it has published itself beyond the newest `kept`."""
 
@@ -92,8 +85,10 @@ class RecentFolders:
         self._spark, self._kept, self._published = spark, kept, deque()
 
     def add(self, target: str, write: Callable[[str], None]) -> None:
-        """`publish` one more folder."""
-        publish(self._spark, target, write)
+        """Have `write` fill a folder, which then appears at the free path `target` all at once."""
+        with staging(self._spark, target.rpartition("/")[0]) as staged:
+            write(staged)
+            move(self._spark, staged, target)
         self._published.append(target)
         if len(self._published) > self._kept:
             files, oldest = _resolve(self._spark, self._published.popleft())

@@ -18,7 +18,10 @@ class Topic(Protocol):
     """What producers and consumers need from a transport."""
 
     def publish(self, records: DataFrame, batch: str) -> None:
-        """Send records. `batch` names the call, so that a retry of it can be recognised."""
+        """Send records. `batch` names the call, so that a retry of it can be recognised.
+
+        A retry's records are still computed, or a stateful query would not commit its state.
+        """
 
     def read(self) -> DataFrame:
         """All records so far."""
@@ -57,8 +60,10 @@ class JsonLinesFolder:
 
     def publish(self, records: DataFrame, batch: str) -> None:
         target = f"{self.folder}/batch={batch}"
-        if not folders.exists(self.spark, target):
-            folders.publish(self.spark, target, records.select("payload").write.text)
+        with folders.staging(self.spark, self.folder) as staged:
+            records.select("payload").write.text(staged)
+            if not folders.exists(self.spark, target):
+                folders.move(self.spark, staged, target)
 
     def read(self) -> DataFrame:
         return self._records(self.spark.read)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge.folders import scratch
 from chatgauge.functions.metrics import WINDOW_S, metric_value
@@ -81,7 +82,7 @@ class DashboardFeed:
         self._log.append(content, lambda _: f"{number:012d}")
 
     @contextmanager
-    def refreshing(self, every: str = REFRESH_EVERY) -> Iterator[None]:
+    def refreshing(self, every: str = REFRESH_EVERY) -> Iterator[StreamingQuery]:
         """Refresh at every interval while the block runs, and once more when it has ended."""
         busy, ended = threading.Lock(), threading.Event()
 
@@ -93,7 +94,7 @@ class DashboardFeed:
         ticks = self._tables.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
         timer = start_batches(ticks, on_tick, scratch(self._tables.spark), every)
         try:
-            yield
+            yield timer
         finally:
             ended.set()
             with busy:

@@ -84,12 +84,17 @@ def read_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/rows")
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, beside: StreamingQuery | None = None) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    A query that runs `beside` them is not waited for, but its failure counts the same.
+    """
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if beside and (failure := beside.exception()):
+                raise failure
     finally:
         for query in queries:
             query.stop()

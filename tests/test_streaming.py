@@ -20,7 +20,7 @@ from chatgauge.streaming.dashboard import DashboardFeed
 from chatgauge.streaming.producer import LiveProducer
 from chatgauge.streaming.resends import start_resend_filter
 from chatgauge.streaming.roster import LiveRoster
-from chatgauge.streaming.runner import await_all, read_rows, start_table
+from chatgauge.streaming.runner import await_all, read_rows, start_batches, start_table
 from tests.build import Inbox, at, fail_once, line, message, page, record, rows_of
 
 
@@ -134,6 +134,21 @@ def test_each_resend_extends_the_memory_of_its_payload(spark, tmp_path, inbox, m
     assert rows_of(clean.read(), "seq") == [(1,), (3,), (5,), (8,)]
 
 
+def test_a_retried_batch_that_the_topic_already_has_is_still_remembered(
+    spark, tmp_path, inbox, monkeypatch
+):
+    topic, clean = inbox(CHAT_TOPIC), JsonLinesFolder(spark, f"{tmp_path}/clean")
+
+    def deliver(*rows):
+        await_all(start_resend_filter(topic.deliver(*rows), clean, f"{tmp_path}/checkpoint"))
+
+    fail_once(monkeypatch, JsonLinesFolder, "publish")
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        deliver((1, at(0), "x"))
+    deliver((2, at(1), "x"), (3, at(1), "y"))
+    assert rows_of(clean.read(), "payload") == [("x",), ("y",)]
+
+
 def test_a_bad_page_in_a_later_delivery_still_spoils_its_poll(spark, tmp_path, inbox, monkeypatch):
     pages = inbox(DIRECTORY_PAGES)
 
@@ -234,3 +249,12 @@ def test_the_dashboard_keeps_refreshing_and_grows_stale_while_the_stream_stalls(
     shown = feed.latest().where("panel = 'board'")
     columns = ("metric", "place", "channel", "value", "window_end")
     assert rows_of(shown, *columns) == rows_of(tables.scores.boards())
+
+
+def test_a_dashboard_that_fails_stops_the_job_beside_it(spark, tmp_path, inbox, monkeypatch):
+    fail_once(monkeypatch, DashboardFeed, "refresh")
+    endless = start_batches(inbox(CHAT_TOPIC).stream, lambda *_: None, str(tmp_path), "1 second")
+    feed = DashboardFeed(ServiceTables(spark, str(tmp_path)))
+    with pytest.raises(StreamingQueryException, match="on purpose"), feed.refreshing() as timer:
+        await_all(endless, beside=timer)
+    assert spark.streams.active == []
