@@ -98,7 +98,7 @@ class LiveProducer:
     def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
         settled = sightings(in_play.entries().where(is_settled))
-        by_cycle = settled.withColumn("cycle", cycle).hint("rebalance", "cycle")
+        by_cycle = folders.gathered_by(settled.withColumn("cycle", cycle), "cycle")
         self._sightings.append(by_cycle, lambda _: part)
         polls = in_play.polls.where(is_settled).withColumn("date_key", date_key("poll_ts"))
         self._polls.append(polls, lambda _: part)
