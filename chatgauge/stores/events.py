@@ -32,19 +32,23 @@ class EventTable:
 
     def add(self, events: DataFrame) -> None:
         """Store those of `events` that the table lacks. They must have each `seq` once."""
-        dated = events.withColumn("date_key", date_key(self._time))
         if not self._dates.values():
-            self._append(dated, _FIRST_LOAD)
+            self._append(events, _FIRST_LOAD)
             return
-        dated.persist()
+        events.persist()
         try:
-            extent = dated.agg(F.collect_set("date_key"), F.min("seq"), F.max("seq"))
-            dates, low, high = extent.first()
+            dates, low, high = self._extent(events)
             if dates:
-                fresh = dated.join(self.stored_numbers(dates, low, high), "seq", "left_anti")
+                fresh = events.join(self.stored_numbers(dates, low, high), "seq", "left_anti")
                 self._append(fresh, f"{high}_{uuid.uuid4().hex}")
         finally:
-            dated.unpersist()
+            events.unpersist()
+
+    def lacking(self, events: DataFrame) -> DataFrame:
+        """Those of `events` that have not been stored."""
+        if not self._dates.values():
+            return events
+        return events.join(self.stored_numbers(*self._extent(events)), "seq", "left_anti")
 
     def stored_numbers(self, dates: Iterable[str], low: int, high: int) -> DataFrame:
         """The `seq` of some dates' events, from `low` to `high`. A copy has its original's date."""
@@ -56,7 +60,11 @@ class EventTable:
         )
         return self._dates.read_parts(parts).select("seq").where(F.col("seq").between(low, high))
 
-    def _append(self, dated: DataFrame, part: str) -> None:
+    def _extent(self, events: DataFrame) -> tuple[list[str], int, int]:
+        return events.agg(F.collect_set(date_key(self._time)), F.min("seq"), F.max("seq")).first()
+
+    def _append(self, events: DataFrame, part: str) -> None:
+        dated = events.withColumn("date_key", date_key(self._time))
         ordered = gathered_by(dated, "date_key").sortWithinPartitions("date_key", "seq")
         self._dates.append(ordered, lambda _: part)
 

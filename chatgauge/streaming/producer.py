@@ -15,18 +15,19 @@ from chatgauge.operators.envelope import encode
 from chatgauge.operators.roster import SWEEP_EVERY, cycle_of
 from chatgauge.schemas import ROSTER
 from chatgauge.sources.topics import Topic
+from chatgauge.stores.events import EventTable
 from chatgauge.stores.layout import Partitions, Snapshots
 from chatgauge.streaming.roster import PollsInPlay, PollTracker
 from chatgauge.streaming.runner import start_batches
 
 _HELD_LINES = (
-    "seq BIGINT, ts TIMESTAMP, channel STRING, user_name STRING, message STRING, stage STRING"
+    "seq BIGINT, ts TIMESTAMP, channel STRING, user_name STRING, message STRING, is_ready BOOLEAN"
 )
 _SIGHTINGS = f"{ROSTER}, poll_number BIGINT, poll_ts TIMESTAMP, cycle BIGINT"
 
 
 class LiveProducer:
-    """Publishes streams of chat lines, in `seq` order, and directory pages, in `poll_ts` order.
+    """Publishes chat lines, streamed in any order, with pages streamed in `poll_ts` order.
 
     Either stream may run ahead. A line waits until a poll after it has begun, since only then is
     the roster at its time certain. Settled polls are archived, so that a line that comes late is
@@ -48,6 +49,7 @@ class LiveProducer:
         self._sweep_every, self._eager = sweep_every, eager
         self._tracker = PollTracker(spark, folder)
         self._lines = Snapshots(spark, f"{folder}/lines_in_play", _HELD_LINES)
+        self._handled = EventTable(spark, f"{folder}/handled", "seq BIGINT, ts TIMESTAMP")
         self._polls = Partitions(spark, f"{folder}/polls", f"{POLLS}, date_key STRING", "date_key")
         self._sightings = Partitions(spark, f"{folder}/sightings", _SIGHTINGS, "cycle")
 
@@ -65,7 +67,7 @@ class LiveProducer:
         if last_step is not None:
             now = self._tracker.before(last_step + 1)
             self._archive(now, F.col("poll_ts") == now.open_ts, "end")
-            self._publish(self._lines.read().where(F.col("stage") == "waiting"), F.col("ts"), "end")
+            self._publish(self._lines.read().where(~F.col("is_ready")), F.col("ts"), "end")
 
     def _apply(self, batch: DataFrame, step: int) -> None:
         pages = batch.where(F.col("page_id").isNotNull())
@@ -75,25 +77,12 @@ class LiveProducer:
             _, now = self._tracker.admit(pages, step)
             self._archive(now, F.col("poll_ts") < now.open_ts, str(step))
 
-        stage = F.when((F.col("ts") < now.open_ts) | self._eager, "ready").otherwise("waiting")
-        in_play = self._with_held_lines(name_channels(batch.where(F.col("seq").isNotNull())), step)
-        in_play = self._lines.write(in_play.withColumn("stage", F.coalesce("stage", stage)), step)
-        settled_ts = F.least("ts", just_before(now.open_ts))
-        self._publish(in_play.where(F.col("stage") == "ready"), settled_ts, str(step))
-
-    def _with_held_lines(self, lines: DataFrame, step: int) -> DataFrame:
-        """The unpublished lines, old and new, with a null `stage`.
-
-        The line with the greatest `seq` stays on as 'sent', to show which numbers are repeats.
-        """
-        held = self._lines.read(before=step)
-        greatest = held.select(F.max("seq")).scalar()
-        is_waiting = F.col("stage") == "waiting"
-        carried = held.where(is_waiting | (F.col("seq") == greatest))
-        fresh = lines.where(F.coalesce(F.col("seq") > greatest, F.lit(True))).distinct()
-        return carried.withColumn("stage", F.when(~is_waiting, "sent")).unionByName(
-            fresh, allowMissingColumns=True
-        )
+        heard = self._handled.lacking(name_channels(batch.where(F.col("seq").isNotNull())))
+        waiting = self._lines.read(before=step).where(~F.col("is_ready")).drop("is_ready")
+        is_ready = F.coalesce(F.col("ts") < now.open_ts, F.lit(False)) | self._eager
+        unsent = waiting.unionByName(heard).distinct().withColumn("is_ready", is_ready)
+        ready = self._lines.write(unsent, step).where("is_ready")
+        self._publish(ready, F.least("ts", just_before(now.open_ts)), str(step))
 
     def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
@@ -119,3 +108,4 @@ class LiveProducer:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
         archived = self._sightings.read(numbered.agg(F.collect_set(cycle)).first()[0])
         self._topic.publish(encode(join_roster(numbered, archived, self._sweep_every)), batch)
+        self._handled.add(lines.select("seq", "ts"))

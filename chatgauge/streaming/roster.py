@@ -56,10 +56,14 @@ class PollTracker:
         return PollsInPlay(self._pages.read(step), polls, open_ts, is_valid, number - is_valid)
 
     def admit(self, pages: DataFrame, step: int) -> tuple[PollsInPlay, PollsInPlay]:
-        """Take in a micro-batch of raw pages; returns what was in play before and what is now."""
+        """Take in a micro-batch of raw pages; returns what was in play before and what is now.
+
+        A poll that an earlier step has settled stays as it was judged, whatever pages follow.
+        """
         earlier = self.before(step)
         carried = earlier.pages.where(F.col("poll_ts") == earlier.open_ts)
-        in_play = self._pages.write(carried.unionByName(parse_pages(pages)), step)
+        in_time = pages.where(F.coalesce(F.col("poll_ts") >= earlier.open_ts, F.lit(True)))
+        in_play = self._pages.write(carried.unionByName(parse_pages(in_time)), step)
         self._polls.write(judge_polls(in_play, earlier.settled_count), step)
         return earlier, self.before(step + 1)
 

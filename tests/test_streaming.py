@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chatgauge.operators.envelope import unpack
 from chatgauge.schemas import CHAT_LINES, CHAT_MESSAGES, CHAT_TOPIC, DIRECTORY_PAGES
 from chatgauge.sources.replay import replay
 from chatgauge.sources.topics import JsonLinesFolder, RecordFolder
@@ -212,21 +213,21 @@ def test_the_producer_publishes_the_same_whichever_stream_runs_ahead(
         run()
 
 
-def test_an_eager_producer_publishes_at_once_from_the_last_complete_poll(spark, tmp_path, inbox):
+def test_an_eager_producer_publishes_at_once_even_lines_out_of_order(spark, tmp_path, inbox):
     lines, pages = inbox(CHAT_LINES), inbox(DIRECTORY_PAGES)
-    topic = RecordFolder(spark, f"{tmp_path}/topic")
+    topic = JsonLinesFolder(spark, f"{tmp_path}/topic")
 
     def run():
         producer = LiveProducer(spark, str(tmp_path), topic, eager=True)
         await_all(producer.start(lines.stream, pages.stream))
-        return [(seq, json.loads(payload)["Viewers"]) for seq, _, payload in rows_of(topic.read())]
+        return rows_of(unpack(topic.read()), "message", "viewers")
 
     pages.deliver(page(1, -20, {"a": 1}), page(2, 0, {"a": 2}))
     lines.deliver(line(1, -10), line(2, 5))
-    assert run() == [(1, 1), (2, 1)]
-    pages.deliver(page(3, 20, {"a": 3}))
-    lines.deliver(line(2, 5), line(3, 25))
-    assert run() == [(1, 1), (2, 1), (3, 2)]
+    assert run() == [("line 1", 1), ("line 2", 1)]
+    pages.deliver(page(3, 20, {"a": 3}), page(4, -20, {"a": 9}))
+    lines.deliver(line(0, -15), line(1, -10), line(2, 5), line(3, 25))
+    assert run() == [("line 0", 1), ("line 1", 1), ("line 2", 1), ("line 3", 2)]
 
 
 def test_the_dashboard_keeps_refreshing_and_grows_stale_while_the_stream_stalls(
