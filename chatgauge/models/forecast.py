@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from chatgauge.folders import materialize
 from chatgauge.functions.time import instant, plus_seconds
 from chatgauge.models.fitting import linear_predictor
+from chatgauge.operators.boards import BOARD_SIZE
 from chatgauge.operators.envelope import without_faults
+from chatgauge.operators.keyed import top
 from chatgauge.operators.ordered import look_around, seconds_between, sum_between
+from chatgauge.operators.status import Windows
 
 HORIZON_S = 30
 
@@ -30,7 +33,7 @@ _MAX_LEVEL = 44.0
 
 
 def _examples(history: DataFrame, horizon_s: int) -> DataFrame:
-    """Each window with features of its past, and the `actual` count `horizon_s` later."""
+    """Each window with features of its past, and the `actual` count `horizon_s` later, if any."""
 
     def context(order: WindowSpec) -> dict[str, Column]:
         def at(offset_s: int, column: str) -> Column:
@@ -55,26 +58,45 @@ def _examples(history: DataFrame, horizon_s: int) -> DataFrame:
         F.log1p(F.greatest("viewers", F.lit(0))).alias("audience"),
         (F.col("viewers") <= 0).cast("double").alias("no_audience"),
     )
-    described = look_around(
+    return look_around(
         windows, ["channel"], "window_end", context, back_s=max(_MEANS_S), ahead_s=horizon_s
     )
-    return described.where(F.col("actual").isNotNull())
 
 
-def backtest(history: DataFrame, learn_before: datetime, horizon_s: int = HORIZON_S) -> DataFrame:
-    """Learn from the history before a time, and set forecasts from then on beside what happened.
+def _learn(examples: DataFrame) -> Column:
+    """The `predicted` count, by a regression in logarithms on recent counts and the audience.
 
-    The model is a regression in logarithms on a channel's recent counts and audience. With too
-    little to learn from, the mean of the last minutes stands in for it.
+    With too little to learn from, the mean of the last minutes stands in for it.
     """
-    examples, cutoff = materialize(_examples(history, horizon_s)), instant(learn_before)
-    training = examples.where(plus_seconds("window_end", horizon_s) < cutoff)
+    training = examples.where(F.col("actual").isNotNull())
     if training.count() < _MIN_EXAMPLES:
         level = F.col("mean_level_180s")
     else:
         ridge = LinearRegression(regParam=1e-4, solver="normal")
         level = linear_predictor(ridge, training.withColumn("label", F.log1p("actual")), _FEATURES)
-    predicted = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL)))
+    return F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL))).alias("predicted")
+
+
+def backtest(history: DataFrame, learn_before: datetime, horizon_s: int = HORIZON_S) -> DataFrame:
+    """Learn from the history before a time, and set later forecasts beside what happened."""
+    examples = materialize(_examples(history, horizon_s).where(F.col("actual").isNotNull()))
+    cutoff = instant(learn_before)
+    predicted = _learn(examples.where(plus_seconds("window_end", horizon_s) < cutoff))
     return examples.where(F.col("window_end") >= cutoff).select(
-        "channel", "window_end", "actual", predicted.alias("predicted")
+        "channel", "window_end", "actual", predicted
+    )
+
+
+def outlook(
+    history: DataFrame,
+    as_of: datetime | None = None,
+    size: int = BOARD_SIZE,
+    horizon_s: int = HORIZON_S,
+) -> DataFrame:
+    """Learn from the history up to `as_of`, and rank the chatting channels by their forecast."""
+    last_end = instant(Windows().last_end(as_of))
+    examples = materialize(_examples(history.where(F.col("window_end") <= last_end), horizon_s))
+    current = examples.where(F.col("window_end") == last_end).select(
+        "channel", "window_end", "message_count", _learn(examples)
     )
+    return top(current, [], ["predicted", "channel"], size).select("place", *current.columns)

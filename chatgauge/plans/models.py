@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.models import bots, expected_chat, forecast, highlights, returning, segments
 from chatgauge.operators.history import standing
-from chatgauge.plans.defaults import PREDICTION_DAY
+from chatgauge.plans.defaults import AS_OF, PREDICTION_DAY
 from chatgauge.sources.tables import read_table
 
 
@@ -38,6 +38,14 @@ def activity_forecast(
     return forecast.backtest(_history(spark, data_dir), learn_before)
 
 
+def most_active_outlook(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The ten channels expected to have the most chat thirty seconds after a given moment.
+
+    This puts the model of `activity_forecast` to use, having it learn from all that was known then.
+    """
+    return forecast.outlook(_history(spark, data_dir), as_of)
+
+
 def channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels sorted into five kinds by audience, chat activity and message length.
 

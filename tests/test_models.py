@@ -49,6 +49,23 @@ def test_the_forecast_beats_repeating_the_current_count_without_seeing_the_futur
     assert np.array(rows_of(again.where(is_past), "predicted")) == pytest.approx(expected)
 
 
+def test_the_outlook_sees_through_a_blip_and_ranks_only_channels_that_are_chatting(spark):
+    rng = random.Random(3)
+    usual = {"small": 10, "middle": 40, "large": 160, "Error": 900, "gone": 900}
+    counts = {
+        (channel, end_s): round(level * rng.lognormvariate(0, 0.3))
+        for channel, level in usual.items()
+        for end_s in range(-3_000, -100 if channel == "gone" else 10, 10)
+    }
+    counts |= {("small", 0): 100, ("small", 10): 10**6}
+    history = standing(writes(spark, [write(0, *key, count) for key, count in counts.items()]))
+    found = rows_of(forecast.outlook(history, at(5)), "place", "channel", "predicted")
+    assert found == [
+        (place, channel, pytest.approx(usual[channel], rel=0.3))
+        for place, channel in enumerate(["large", "middle", "small"], 1)
+    ]
+
+
 def test_every_chatter_of_the_day_gets_a_probability(spark, capture):
     result = models.chatter_return_model(spark, capture)
     assert_matches_sql(result.drop("probability"), models_sql.CHATTERS_OF_THE_DAY, capture)
