@@ -1,7 +1,7 @@
 """Playing a captured table back to a live job."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatgauge import folders
 from chatgauge.sources.tables import stream_folder
 
-# A live job holds the state of a whole delivery at once, so none is larger than this.
+# A live job holds the state of a whole delivery at once, so they are cut to about this size.
 MAX_ROWS_PER_CORE = 1_000_000
 
 
@@ -22,19 +22,24 @@ class Delivery(NamedTuple):
     is_last: bool
 
 
-def _delivery_number(capture: DataFrame, order_by: str, deliveries: int) -> Column:
-    position = F.col(order_by).cast("double")
+def _cuts(capture: DataFrame, position: Column, deliveries: int, max_rows: int) -> list[float]:
+    """The positions that end each delivery but the last."""
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = capture.select(F.percentile_approx(position, shares, 50 * deliveries)).first()[0] or []
+    quantiles = F.percentile_approx(position, shares, 50 * deliveries)
+    rows, ends = capture.select(F.count("*"), quantiles).first()
+    if rows > deliveries * max_rows:
+        return _cuts(capture, position, math.ceil(rows / max_rows), max_rows)
+    return ends[:-1] if rows else []
 
-    def search(low: int, high: int) -> Column:
-        if low >= high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        earlier, later = search(low, middle), search(middle + 1, high)
-        return F.when(position <= ends[middle], earlier).otherwise(later)
 
-    return search(0, len(ends) - 1)
+def _delivery_number(position: Column, cuts: Sequence[float], first: int = 0) -> Column:
+    """How many `cuts` lie before `position`, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _delivery_number(position, cuts[:middle], first)
+    later = _delivery_number(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position <= cuts[middle], earlier).otherwise(later)
 
 
 def replay(
@@ -51,8 +56,9 @@ def replay(
     """
     spark = capture.sparkSession
     folder = folders.scratch(spark)
-    needed = capture.count() / (max_rows_per_core * spark.sparkContext.defaultParallelism)
-    delivery = _delivery_number(capture, order_by, max(deliveries, math.ceil(needed)))
+    position = F.col(order_by).cast("double")
+    max_rows = max_rows_per_core * spark.sparkContext.defaultParallelism
+    delivery = _delivery_number(position, _cuts(capture, position, deliveries, max_rows))
     numbered = folders.gathered_by(capture.withColumn("delivery", delivery), "delivery")
     folders.parquet_writer(numbered).partitionBy("delivery").parquet(f"{folder}/held")
 

@@ -83,6 +83,7 @@ class LiveProducer:
         unsent = waiting.unionByName(heard).distinct().withColumn("is_ready", is_ready)
         ready = self._lines.write(unsent, step).where("is_ready")
         self._publish(ready, F.least("ts", just_before(now.open_ts)), str(step))
+        self._handled.add(ready.select("seq", "ts"))
 
     def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
@@ -108,4 +109,3 @@ class LiveProducer:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
         archived = self._sightings.read(numbered.agg(F.collect_set(cycle)).first()[0])
         self._topic.publish(encode(join_roster(numbered, archived, self._sweep_every)), batch)
-        self._handled.add(lines.select("seq", "ts"))
