@@ -50,6 +50,8 @@ def _start(
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Without this, every message of a busy channel is shuffled to the task with its session.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # State on the heap would otherwise keep closed windows for one more micro-batch.
+        "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
     }
     if is_cluster(spark):
         settings |= STATE_ON_DISK
