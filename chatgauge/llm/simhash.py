@@ -135,7 +135,8 @@ def _members(docs: DataFrame, rule: SimHash) -> DataFrame:
         rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("rows"))
     )
     roots = connected_components(close_links(prints, rule), "one", "other")
-    rooted = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+    rooted = prints.join(linked, "fingerprint", "left")
     rooted = rooted.where(F.col("root").isNotNull() | (F.col("rows") > 1))
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(
