@@ -116,6 +116,10 @@ class Page(HTMLParser):
         self._follows_break = True
         self.runs.append((self._block_number, self._current, " "))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![` up to the next `>`, as browsers do. The base class raises on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return

@@ -87,11 +87,17 @@ def _measure(page: Page, elements: list[Element]) -> None:
             element.parent.density_sum += element.density if is_container else element.density_sum
 
 
+def _has_prose(element: Element) -> bool:
+    """Whether an element below the body holds text itself, rather than through containers."""
+    has_paragraph = any(child.tag == "p" and child.chars for child in element.children)
+    return element.parent is not None and (has_paragraph or element.own_chars > 0)
+
+
 def _core(elements: list[Element]) -> Element:
     """The container with the greatest density sum, in the part that the page marks as its own."""
     headlines = [element for element in elements if element.tag == "h1" and element.chars]
     articles = {headline.article for headline in headlines} - {None}
-    headed = {headline.parent for headline in headlines} - {elements[0]}
+    headed = {headline.parent for headline in headlines if _has_prose(headline.parent)}
     containers = [element for element in elements if element.tag in CONTAINERS]
     candidates = (
         [element for element in containers if element.article in articles]
