@@ -131,12 +131,17 @@ def _identifier(words: Column, draw: Column) -> Column:
 
 
 def code_identifiers(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-    """Identifiers made of words that programs often use, in column `sample`."""
+    """Identifiers made of words that programs often use, in column `sample`.
+
+    A run of each character is added, since rules and masks such as `-----` and `xxxxx` are no keys.
+    """
     known = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
     draws = [F.xxhash64("id", F.lit(seed), F.lit(place)) for place in range(_WORDS_PER_NAME)]
     words = F.array(*(_one_of(known, draw) for draw in draws))
     chosen = spark.range(count).select("id", words.alias("words"))
-    return chosen.select(_identifier(F.col("words"), F.col("id")).alias("sample"))
+    runs = F.transform(F.split(F.lit(_ALPHABET), ""), lambda sign: F.repeat(sign, count // 20))
+    identifiers = chosen.select(_identifier(F.col("words"), F.col("id")).alias("sample"))
+    return identifiers.union(spark.range(1, numPartitions=1).select(F.explode(runs)))
 
 
 def corpus_identifiers(docs: DataFrame, documents: int, per_document: int) -> DataFrame:
