@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import NoneType
 from typing import get_args
@@ -43,12 +43,18 @@ def _add_command(subparsers, name: str, run: Callable) -> None:
     parser.set_defaults(run=run)
 
 
-def parse(arguments: Sequence[str]) -> argparse.Namespace:
-    """Read a command line. One that starts with a path asks for the `DEFAULT_COMMAND`."""
-    parser = argparse.ArgumentParser(prog="chatgauge", description=__doc__)
+def parser_for(functions: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    """A parser with a command for each function of a session and further arguments."""
+    parser = argparse.ArgumentParser(prog=program)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, run in {**public_functions(commands), **named_queries()}.items():
+    for name, run in functions.items():
         _add_command(subparsers, name, run)
+    return parser
+
+
+def parse(arguments: Sequence[str]) -> argparse.Namespace:
+    """Read a command line. One that starts with a path asks for the `DEFAULT_COMMAND`."""
+    parser = parser_for({**public_functions(commands), **named_queries()}, "chatgauge")
     starts_with_path = bool(arguments) and "/" in arguments[0]
     return parser.parse_args([DEFAULT_COMMAND, *arguments] if starts_with_path else arguments)
 
