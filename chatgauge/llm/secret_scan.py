@@ -43,7 +43,7 @@ KNOWN_SHAPES = (
 )
 RANDOM = Shape("random", r"[A-Za-z0-9+/_-]{16,}")
 
-_SECRETS = "ARRAY<STRUCT<start INT, rank INT, end INT, kind STRING, value_start INT>>"
+_SECRETS = "ARRAY<STRUCT<start INT, rank INT, end INT, kind STRING>>"
 
 
 def _secrets_of(
@@ -56,29 +56,20 @@ def _secrets_of(
     """
     pattern = F.lit(shape.pattern)
 
-    def secret(match: Column, end: Column) -> Column:
-        fields = (end - match["size"], F.lit(rank), end, F.lit(shape.kind), end - match["value"])
-        return F.when(match["value"].isNotNull(), F.struct(*fields))
+    def secret(length: Column, end: Column) -> Column:
+        fields = (end - length, F.lit(rank), end, F.lit(shape.kind))
+        return F.when(length.isNotNull(), F.struct(*fields))
 
-    def located(values: Column) -> Column:
-        matches = F.zip_with(
-            F.regexp_extract_all(text, pattern, 0),
-            values,
-            lambda match, value: F.struct(F.length(match).alias("size"), value.alias("value")),
-        )
-
-        def with_ends(matches: Column) -> Column:
-            gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
-            strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["size"])
-            return F.array_compact(F.zip_with(matches, running(strides), secret))
+    def located(lengths: Column) -> Column:
+        gaps = F.slice(F.split(text, shape.pattern), 1, F.size(lengths))
+        matches = F.regexp_extract_all(text, pattern, 0)
+        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        secrets = F.array_compact(F.zip_with(lengths, running(strides), secret)).cast(_SECRETS)
+        has_secret = F.exists(lengths, lambda length: length.isNotNull())
+        return F.when(has_secret, secrets).otherwise(F.array())
 
-        has_secret = F.exists(values, lambda value: value.isNotNull())
-        return F.when(has_secret, let(matches, with_ends).cast(_SECRETS)).otherwise(F.array())
-
-    secret_lengths = F.transform(
-        F.regexp_extract_all(text, pattern, shape.group),
-        lambda value: F.when(is_secret(value), F.length(value)),
-    )
+    values = F.regexp_extract_all(text, pattern, shape.group)
+    secret_lengths = F.transform(values, lambda value: F.when(is_secret(value), F.length(value)))
     return let(secret_lengths, located)
 
 
@@ -87,9 +78,8 @@ def find_secrets(
 ) -> Column:
     """The secrets in a text, ordered by their start and then as the shapes are listed.
 
-    Each has its `kind`, and `start`, `value_start` and `end` in code points from 0; what precedes
-    the value is a name such as `password =`. Secrets of different kinds may overlap. A null text
-    has none.
+    Each has its `kind`, and `start` and `end` in code points from 0. Of an assignment, only the
+    value is the secret. Secrets of different kinds may overlap. A null text has none.
     """
     text = or_empty(text)
     known = (
@@ -104,7 +94,7 @@ def find_secrets(
 
 
 def redact(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with one placeholder for each run of secret values that overlap or touch."""
+    """The text with one placeholder for each run of ordered `secrets` that overlap or touch."""
 
     def blanked(values: Column) -> Column:
         starts = F.array_prepend(running(values["end"], F.greatest), F.lit(0))
@@ -112,11 +102,10 @@ def redact(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Col
         kept = F.filter(
             between, lambda part, at: (part["start"] < part["end"]) | at.isin(0, F.size(values))
         )
-        blanked = F.array_join(slices(text, kept), placeholder)
-        return F.when(F.size(values) > 0, blanked).otherwise(text)
+        joined = F.array_join(slices(text, kept), placeholder)
+        return F.when(F.size(values) > 0, joined).otherwise(text)
 
-    values = F.transform(secrets, lambda secret: span(secret["value_start"], secret["end"]))
-    return let(F.sort_array(values), blanked)
+    return let(secrets, blanked)
 
 
 def scan_secrets(
