@@ -23,6 +23,8 @@ HABITS = ("channels", "channel_hops", "rapid_messages", "clockwork_messages", "r
 _UNUSUAL = 3.0
 # Scripts add some jitter, so two pauses count as equal if they differ by less than this share.
 _JITTER = 0.2
+# A few messages can look odd by chance. An account with this many gets half of its score.
+_HALF_EVIDENCE = 3
 
 
 def account_habits(messages: DataFrame) -> DataFrame:
@@ -98,31 +100,31 @@ def _with_excess(observations: DataFrame, normal: DataFrame) -> DataFrame:
     return with_residual(observations).select(*observations.columns, excess.alias("excess"))
 
 
-def rate_accounts(messages: DataFrame, min_messages: int = 10, threshold: float = 4.0) -> DataFrame:
+def rate_accounts(messages: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Every account's habits, its `bot_score`, its strongest habit, and whether it `is_automated`.
 
-    The score is the distance beyond the norm over all habits, in standard deviations. An account
-    with fewer than `min_messages` shows too little to be scored, and passes as a person.
+    The score is the distance beyond the norm over all habits, in standard deviations. Every account
+    helps to set the norm and is scored, and the score of one with hardly any messages is lowered.
     """
     accounts = materialize(account_habits(messages))
     by_habit = F.map_from_arrays(F.lit(list(HABITS)), F.array(*HABITS))
-    observations = accounts.where(F.col("message_count") >= min_messages).select(
+    observations = accounts.select(
         "user_name", "message_count", F.explode(by_habit).alias("habit", "times")
     )
     excess = F.col("excess")
     usual = _with_excess(observations, observations).where(excess < _UNUSUAL)
     distance = F.sqrt(F.sum(F.greatest(excess, F.lit(0.0)) ** 2))
+    evidence = 1 / (1 + (_HALF_EVIDENCE / F.max("message_count")) ** 2)
     scores = (
         _with_excess(observations, materialize(usual))
         .groupBy("user_name")
         .agg(
-            F.round(distance, 3).alias("bot_score"),
+            F.round(distance * evidence, 3).alias("bot_score"),
             F.max(F.struct(excess, "habit"))["habit"].alias("telltale"),
         )
     )
-    return accounts.join(scores, "user_name", "left").withColumn(
-        "is_automated", F.coalesce(F.col("bot_score") >= threshold, F.lit(False))
-    )
+    is_automated = F.col("bot_score") >= threshold
+    return accounts.join(scores, "user_name").withColumn("is_automated", is_automated)
 
 
 def engagement_without_bots(messages: DataFrame, rated_accounts: DataFrame) -> DataFrame:

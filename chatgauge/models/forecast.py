@@ -27,7 +27,6 @@ _FEATURES = (
     *(f"level_{lag}s_ago" for lag in _LAGS_S),
     *(f"mean_level_{span}s" for span in _MEANS_S),
 )
-_MIN_EXAMPLES = 10 * len(_FEATURES)
 # No count is above e to this power, so cutting off there only keeps the forecast finite.
 _MAX_LEVEL = 44.0
 
@@ -66,14 +65,14 @@ def _examples(history: DataFrame, horizon_s: int) -> DataFrame:
 def _learn(examples: DataFrame) -> Column:
     """The `predicted` count, by a regression in logarithms on recent counts and the audience.
 
-    With too little to learn from, the mean of the last minutes stands in for it.
+    It learns how the count departs from the mean of the last minutes. Its penalty weighs as much as
+    one example, so a few examples move the forecast little, and without any it is that mean.
     """
-    training = examples.where(F.col("actual").isNotNull())
-    if training.count() < _MIN_EXAMPLES:
-        level = F.col("mean_level_180s")
-    else:
-        ridge = LinearRegression(regParam=1e-4, solver="normal")
-        level = linear_predictor(ridge, training.withColumn("label", F.log1p("actual")), _FEATURES)
+    level = F.col("mean_level_180s")
+    training = examples.withColumn("label", F.log1p("actual") - level).dropna(subset="label")
+    if count := training.count():
+        ridge = LinearRegression(regParam=1 / count, solver="normal")
+        level += linear_predictor(ridge, training, _FEATURES)
     return F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL))).alias("predicted")
 
 

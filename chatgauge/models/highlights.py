@@ -25,6 +25,8 @@ _SURROUNDINGS_S = 5 * MINUTE_S
 _MIN_DISTANCE_S = MINUTE_S
 # An aftermath counts when it has this many standard deviations more chatters than usual.
 _STIR = 2.0
+# A moment is more than noise if it stands out as far as that, and this many people took part.
+_MIN_CHATTERS = 3
 _FEATURES = ("surprise", "echo", "shouting", "length", "audience", "audience_growth")
 
 
@@ -96,7 +98,9 @@ def score_slots(messages: DataFrame, entries: DataFrame) -> DataFrame:
 def find_highlights(messages: DataFrame, entries: DataFrame, per_broadcast: int = 5) -> DataFrame:
     """Each broadcast's best moments, more than a minute apart and busier than usual.
 
-    The clip starts before the moment by the broadcast delay and the time it takes to react.
+    The best moments of an uneventful broadcast are mere noise, so only those with a real crowd are
+    marked `has_evidence`. The clip starts before the moment by the broadcast delay and the time it
+    takes to react.
     """
     merit = ("odds", "surprise", "moment")
 
@@ -119,6 +123,7 @@ def find_highlights(messages: DataFrame, entries: DataFrame, per_broadcast: int
         "place",
         "moment",
         F.round(probability(F.col("odds")), 6).alias("excitement"),
+        ((F.col("surprise") >= _STIR) & (F.col("chatters") >= _MIN_CHATTERS)).alias("has_evidence"),
         "message_count",
         "chatters",
         "usual_chatters",

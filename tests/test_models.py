@@ -49,6 +49,13 @@ def test_the_forecast_beats_repeating_the_current_count_without_seeing_the_futur
     assert np.array(rows_of(again.where(is_past), "predicted")) == pytest.approx(expected)
 
 
+def test_fifty_examples_are_enough_to_learn_that_chat_keeps_growing(spark):
+    growing = [write(n, "a", 10 * n, round(1_000 * 1.05**n)) for n in range(-53, 8)]
+    result = forecast.backtest(standing(writes(spark, growing)), at(0))
+    actual, predicted = np.array(rows_of(result, "actual", "predicted")).T
+    assert len(actual) == 5 and predicted == pytest.approx(actual, rel=0.15)
+
+
 def test_the_outlook_sees_through_a_blip_and_ranks_only_channels_that_are_chatting(spark):
     rng = random.Random(3)
     usual = {"small": 10, "middle": 40, "large": 160, "Error": 900, "gone": 900}
@@ -131,11 +138,18 @@ def test_highlights_are_the_moments_when_a_crowd_reacts_and_not_a_flood(spark):
     entries = table(spark, DIRECTORY_ENTRIES, listed)
     best = highlights.find_highlights(chat, entries, per_broadcast=3)
     clips = rows_of(best, "channel", "clip_start", "clip_end")
-    assert len(clips) == len(planted)
+    assert len(clips) == len(planted) == best.where("has_evidence").count()
     for (channel, start), (found, clip_start, clip_end) in zip(sorted(planted), clips):
         assert found == channel and clip_start <= at(start) < clip_end
 
 
+def test_a_broadcast_in_which_nothing_happens_has_no_evidence_of_a_highlight(spark):
+    chat = messages(spark, [message(n, 37 * n, user=f"user{n % 9}") for n in range(90)])
+    listed = [(at(second), 0, "a", 100, "go", 0) for second in range(0, 3_600, 20)]
+    found = highlights.find_highlights(chat, table(spark, DIRECTORY_ENTRIES, listed))
+    assert found.where("has_evidence").isEmpty()
+
+
 def test_highlights_of_a_capture_are_ranked_and_apart(spark, capture):
     found = models.highlight_moments(spark, capture).toArrow().to_pandas()
     assert len(found) > 0
@@ -162,7 +176,7 @@ def test_each_kind_of_bot_is_found_and_no_person_is(spark):
     rated = bots.rate_accounts(messages(spark, [message(n, *post) for n, post in enumerate(posts)]))
     found = rows_of(rated.where("is_automated"), "user_name", "telltale")
     assert found == sorted((habit, habit) for habit in planted)
-    assert rated.count() == 606
+    assert rated.count() == rated.where("bot_score >= 0").count() == 606
 
 
 def test_busy_people_who_follow_several_chats_at_once_are_not_taken_for_bots(spark):
