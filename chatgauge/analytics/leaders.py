@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.functions.time import MINUTE_S, date_key, plus_seconds, slot, slot_start
+from chatgauge.folders import materialize
+from chatgauge.functions.time import (
+    DAY_S,
+    MINUTE_S,
+    day_key,
+    floor_div,
+    plus_seconds,
+    slot,
+    slot_start,
+)
 from chatgauge.operators.boards import Boards, rank_over_time, score_spans
 from chatgauge.operators.history import with_window_end
-from chatgauge.operators.ordered import runs
+from chatgauge.operators.ordered import runs, with_neighbours
 from chatgauge.operators.status import SLIDE_S
 
 
@@ -28,16 +37,33 @@ def tenure(
 ) -> DataFrame:
     """Per day and board, the minutes for which each channel was shown, and its best place.
 
+    The boards are looked at on every whole minute, from the first window until the last is shown.
     Scores never expire, so a channel can stay up long after its chat has stopped. A minute counts
     as stale if the window behind the score ended more than `stale_after_s` before.
+
+    Only the minutes at which a score changes are ranked, and each board holds until the next.
     """
-    is_stale = F.col("as_of") > plus_seconds("window_end", stale_after_s)
+    shown_at = slot_start(plus_seconds("window_end", MINUTE_S - 1), MINUTE_S).alias("shown_at")
+    ends = with_window_end(writes.select("date_key", "time_ms").distinct())
+    changes = materialize(
+        with_neighbours(ends.select(shown_at).distinct(), [], "shown_at").select(
+            slot("shown_at", MINUTE_S).alias("slot"),
+            F.coalesce(slot("next_ts", MINUTE_S), slot("shown_at", MINUTE_S) + 1).alias("until"),
+        )
+    )
+    moments = changes.select("slot", boards.each_metric())
+    shown = rank_over_time(score_spans(writes, MINUTE_S), moments, boards).join(changes, "slot")
+
+    per_day, day = DAY_S // MINUTE_S, F.col("day")
+    days = F.sequence(floor_div(F.col("slot"), per_day), floor_div(F.col("until") - 1, per_day))
+    first, end = F.greatest("slot", day * per_day), F.least("until", (day + 1) * per_day)
+    first_stale = F.greatest(first, slot(plus_seconds("window_end", stale_after_s), MINUTE_S) + 1)
     return (
-        timeline(writes, MINUTE_S, boards)
-        .groupBy(date_key("as_of").alias("date_key"), "metric", "channel")
+        shown.withColumn("day", F.explode(days))
+        .groupBy(day_key(day.cast("int")).alias("date_key"), "metric", "channel")
         .agg(
-            F.count("*").alias("minutes"),
-            F.count_if(is_stale).alias("stale_minutes"),
+            F.sum(end - first).alias("minutes"),
+            F.sum(F.greatest(end - first_stale, F.lit(0))).alias("stale_minutes"),
             F.min("place").alias("best_place"),
         )
     )

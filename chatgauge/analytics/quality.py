@@ -229,7 +229,7 @@ def late_shares(messages: DataFrame, delays_s: Sequence[int] = DELAYS_TO_COMPARE
 def outages(writes: DataFrame, messages: DataFrame) -> DataFrame:
     """The stretches in which there was chat but the history got no window of any channel.
 
-    A stretch ends at the next window that was stored. Time after the last one is not judged.
+    A stretch ends at the next window that was stored; `resumed_at` is null while there is none.
     """
     stored = with_window_end(writes.select("date_key", "time_ms").distinct())
     due = window_counts(messages).groupBy("window_end").agg(F.count("*").alias("channels"))
@@ -240,7 +240,7 @@ def outages(writes: DataFrame, messages: DataFrame) -> DataFrame:
     }
     return (
         runs(moments, [], "window_end", measures, label="lost")
-        .where(F.col("label") & F.col("next_ts").isNotNull())
+        .where("label")
         .select(
             F.col("first_ts").alias("first_end"),
             F.col("last_ts").alias("last_end"),

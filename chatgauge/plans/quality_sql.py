@@ -69,8 +69,8 @@ HISTORY_OUTAGES = f"""WITH {HISTORY}, {status_of("chat_messages")}, stored AS (
 )
 SELECT min(window_end) AS first_end, max(window_end) AS last_end, resumed_at,
     sum(channels)::BIGINT AS missing_rows, max(channels) AS peak_channels
-FROM due ASOF JOIN stored ON window_end <= resumed_at
-WHERE window_end < resumed_at GROUP BY resumed_at"""
+FROM due ASOF LEFT JOIN stored ON window_end <= resumed_at
+WHERE window_end IS DISTINCT FROM resumed_at GROUP BY resumed_at"""
 
 ROSTER_SIZE_TRADEOFF = f"""WITH {ROSTER}, {LINES}, followed AS (
     SELECT channel, list_position, poll_ts, coalesce((
