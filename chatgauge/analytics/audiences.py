@@ -12,7 +12,7 @@ from chatgauge.operators.envelope import from_known_users
 from chatgauge.operators.graph import connected_components, page_rank
 from chatgauge.operators.keyed import as_lookup, top, with_total
 from chatgauge.operators.ordered import with_adjacent_events
-from chatgauge.operators.overlap import shared_users
+from chatgauge.operators.overlap import shared_users, similar_channels
 
 MIN_SHARED = 5
 MOVE_WITHIN_S = 10 * MINUTE_S
@@ -26,30 +26,25 @@ def _sizes(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("channel").agg(F.count("*").alias("audience"))
 
 
-def _pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
-    sizes = as_lookup(_sizes(memberships))
-    pairs = shared_users(memberships, min_shared)
-    union = F.col("audience_a") + F.col("audience_b") - F.col("shared")
+def overlap(messages: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
+    """The pairs of channels with `min_shared` or more users in common, and their Jaccard index."""
+    memberships = _memberships(messages)
+    pairs, sizes = shared_users(memberships, min_shared), as_lookup(_sizes(memberships))
+    jaccard = F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))
     return (
         pairs.join(sizes.toDF("channel_a", "audience_a"), "channel_a")
         .join(sizes.toDF("channel_b", "audience_b"), "channel_b")
-        .select(*pairs.columns, "audience_a", "audience_b", union.alias("union"))
+        .select(*pairs.columns, "audience_a", "audience_b", jaccard.alias("jaccard"))
     )
 
 
-def overlap(messages: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
-    """The pairs of channels with `min_shared` or more users in common, and their Jaccard index."""
-    pairs = _pairs(_memberships(messages), min_shared)
-    return pairs.withColumn("jaccard", F.col("shared") / F.col("union")).drop("union")
-
-
 def communities(messages: DataFrame, min_shared: int = MIN_SHARED, one_in: int = 10) -> DataFrame:
     """Group the channels that chains of links connect, naming each group by its least channel.
 
     Two channels are linked by `min_shared` users who are at least one in `one_in` of all of theirs.
     """
     memberships = _memberships(messages)
-    links = _pairs(memberships, min_shared).where(F.col("shared") * one_in >= F.col("union"))
+    links = similar_channels(memberships, min_shared, one_in)
     roots = connected_components(links, "channel_a", "channel_b").toDF("channel", "root")
     members = (
         memberships.select("channel")
@@ -120,14 +115,16 @@ def influence(messages: DataFrame, iterations: int = 20, damping: float = 0.85)
 def plan_campaign(messages: DataFrame, size: int = 10) -> DataFrame:
     """Pick up to `size` channels, each time the one that adds the most users not yet reached.
 
-    Every pick is one distributed count, of which a single row is fetched.
+    Every pick is one distributed count, of which a single row is fetched. It reads only the
+    memberships of the users that the picks before it have left over.
     """
-    memberships = _memberships(messages)
+    memberships = unreached = _memberships(messages)
     picks, gains = [], []
     while len(picks) < size:
-        covered = memberships.where(F.col("channel").isin(picks))
-        unreached = _sizes(memberships.join(covered, "user_name", "left_anti"))
-        best = unreached.orderBy(F.desc("audience"), F.desc("channel")).first()
+        if picks:
+            covered = unreached.where(F.col("channel") == picks[-1])
+            unreached = materialize(unreached.join(covered, "user_name", "left_anti"))
+        best = _sizes(unreached).orderBy(F.desc("audience"), F.desc("channel")).first()
         if best is None:
             break
         picks.append(best.channel)

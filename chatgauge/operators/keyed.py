@@ -12,6 +12,9 @@ MAX_PREFILTER_KEYS = 2_000_000
 # So do this many rows of a name and a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_MAP_SIDE_LIMIT = 1_000
+_SALTS = 256
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns, which must not be null."""
@@ -42,11 +45,15 @@ def top(
 ) -> DataFrame:
     """Each key's `size` rows with the greatest `order` columns, numbered from 1 in `name`.
 
-    Spark applies the limit in every map task, so only a few rows per key are shuffled.
+    Spark applies the limit in every map task, so only a few rows per key are shuffled. It does not
+    do so beyond a thousand places; each key is then first cut down in many slices.
     """
     descending = [F.desc(column) for column in order]
     if not keys:
         rows = rows.orderBy(*descending).limit(size)
+    elif size > _MAP_SIDE_LIMIT:
+        in_slice = Window.partitionBy(*keys, F.xxhash64(*order) % _SALTS).orderBy(*descending)
+        rows = rows.withColumn(name, F.row_number().over(in_slice)).where(F.col(name) <= size)
     ranking = Window.partitionBy(*keys).orderBy(*descending)
     return rows.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= size)
 

@@ -112,22 +112,50 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str) -> DataFram
     """Add `previous_ts` and `next_ts`, the times of a key's adjacent rows however far away.
 
     A key has each time once. Neighbours are found within each day first; only the two outermost
-    rows of each day then meet those of the key's other days.
+    rows of each day are shuffled again, to meet those of the key's other days.
     """
     in_day = Window.partitionBy(*keys, epoch_day(time)).orderBy(time)
-    across_days = Window.partitionBy(*keys, "_day").orderBy(time)
+    across_days = Window.partitionBy(*keys).orderBy(time)
+    linked = rows.withColumns(
+        {"previous_ts": F.lag(time).over(in_day), "next_ts": F.lead(time).over(in_day)}
+    )
+    is_outermost = F.col("previous_ts").isNull() | F.col("next_ts").isNull()
+    seams = linked.where(is_outermost).withColumns(
+        {
+            "previous_ts": F.coalesce("previous_ts", F.lag(time).over(across_days)),
+            "next_ts": F.coalesce("next_ts", F.lead(time).over(across_days)),
+        }
+    )
+    return linked.where(~is_outermost).union(seams)
+
+
+def carry_forward(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    block_s: int = HOUR_S,
+) -> DataFrame:
+    """Add each of `values` as it last was not null among a key's rows so far, however long ago.
+
+    `order` begins with a time. Only one summary row per block meets the key's other blocks.
+    """
+    blocked = rows.withColumns({BLOCK: slot(order[0], block_s), **values})
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def before_block(name: str) -> Column:
+        last = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+        return F.last(last, ignorenulls=True).over(earlier).alias(f"_{name}")
+
+    def carried(name: str) -> Column:
+        return F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_{name}")
+
     return (
-        rows.withColumns(
-            {"previous_ts": F.lag(time).over(in_day), "next_ts": F.lead(time).over(in_day)}
-        )
-        .withColumn("_day", _inside_day(time))
-        .withColumns(
-            {
-                "previous_ts": F.coalesce("previous_ts", F.lag(time).over(across_days)),
-                "next_ts": F.coalesce("next_ts", F.lead(time).over(across_days)),
-            }
-        )
-        .drop("_day")
+        blocked.join(blocked.groupBy(*keys, BLOCK).agg(*map(before_block, values)), [*keys, BLOCK])
+        .withColumns({name: carried(name) for name in values})
+        .drop(BLOCK, *(f"_{name}" for name in values))
     )
 
 

@@ -7,7 +7,7 @@ channels with k users in common still have one in common after each has set its
 widespread users aside, so those users propose no pairs; they are only looked up afterwards.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
@@ -26,15 +26,25 @@ def shared_users(
 
     Returns `channel_a`, the greater `channel_b`, and their number of `shared` users.
     """
-    spreads = memberships.groupBy("user_name").agg(F.count("*").alias("spread"))
-    roamers = as_lookup(spreads.where(F.col("spread") > 1))
-    roaming = materialize(memberships.join(roamers, "user_name"))
+    roaming = _roaming(memberships)
     cuts = materialize(_cuts(roaming, min_shared))
     prefixes = roaming.join(cuts, "channel").where(F.struct(*_USER_ORDER) <= F.col("cut"))
-    proposed = _count_pairs(prefixes, channels_per_tile)
+    prefixes = prefixes.select(*roaming.columns)
+    proposed = (
+        _meetings(prefixes, prefixes, channels_per_tile)
+        .where(F.col("channel_a") < F.col("channel_b"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("in_prefixes"))
+    )
     return _add_set_aside(proposed, cuts, roaming).where(F.col("shared") >= min_shared)
 
 
+def _roaming(memberships: DataFrame) -> DataFrame:
+    """The memberships of users in several channels, with the number of those in `spread`."""
+    spreads = memberships.groupBy("user_name").agg(F.count("*").alias("spread"))
+    return materialize(memberships.join(as_lookup(spreads.where("spread > 1")), "user_name"))
+
+
 def _cuts(roaming: DataFrame, min_shared: int) -> DataFrame:
     """For each channel with enough users, those `set_aside` and the last of its prefix."""
     is_cut = F.col("place") == min_shared
@@ -49,36 +59,125 @@ def _cuts(roaming: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def _count_pairs(prefixes: DataFrame, channels_per_tile: int) -> DataFrame:
-    """Count users common to two prefixes. A user in many channels is split over many tiles."""
+def _meetings(ones: DataFrame, others: DataFrame, channels_per_tile: int) -> DataFrame:
+    """A row for each user common to two prefixes, whose columns get the endings `_a` and `_b`.
+
+    A user in many channels is split over many tiles.
+    """
     tiles = F.ceil(F.col("spread") / channels_per_tile)
-    tiled = prefixes.select(
-        "user_name",
-        "channel",
-        F.pmod(F.xxhash64("channel"), tiles),
-        F.explode(F.sequence(F.lit(0), tiles - 1)),
-    )
-    rows = tiled.toDF("user_name", "channel_a", "row", "column")
-    columns = tiled.toDF("user_name", "channel_b", "column", "row")
-    return (
-        rows.join(columns.hint("merge"), ["user_name", "row", "column"])
-        .where(F.col("channel_a") < F.col("channel_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("in_prefixes"))
-    )
+
+    def tiled(prefixes: DataFrame, ending: str, own: str, every: str) -> DataFrame:
+        return prefixes.select(
+            "user_name",
+            *(F.col(name).alias(name + ending) for name in prefixes.drop(*_USER_ORDER).columns),
+            F.pmod(F.xxhash64("channel"), tiles).alias(own),
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(every),
+        )
+
+    rows, columns = tiled(ones, "_a", "row", "column"), tiled(others, "_b", "column", "row")
+    tile = ["user_name", "row", "column"]
+    return rows.join(columns.hint("merge"), tile).drop(*tile)
 
 
 def _add_set_aside(proposed: DataFrame, cuts: DataFrame, roaming: DataFrame) -> DataFrame:
-    """Complete the counts: what they miss was set aside by the channel with the earlier cut."""
+    """Complete the counts: what they miss was set aside by the channel with the earlier cut.
+
+    Many channels set aside the same users, so each such list is looked up once per other channel.
+    """
     a_cuts_first = F.col("cut_a") <= F.col("cut_b")
     uncounted = F.when(a_cuts_first, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
     other = F.when(a_cuts_first, F.col("channel_b")).otherwise(F.col("channel_a"))
-    return (
+    pairs = materialize(
         proposed.join(cuts.toDF("channel_a", "cut_a", "set_aside_a"), "channel_a")
         .join(cuts.toDF("channel_b", "cut_b", "set_aside_b"), "channel_b")
-        .withColumn("user_name", F.explode_outer(uncounted))
-        .select(*proposed.columns, other.alias("channel"), "user_name")
+        .select(*proposed.columns, uncounted.alias("set_aside"), other.alias("channel"))
+    )
+    question = ["set_aside", "channel"]
+    answers = (
+        pairs.select(*question)
+        .distinct()
+        .withColumn("user_name", F.explode("set_aside"))
+        .join(roaming, ["channel", "user_name"])
+        .groupBy(*question)
+        .agg(F.count("*").alias("beyond_prefixes"))
+    )
+    shared = F.col("in_prefixes") + F.coalesce("beyond_prefixes", F.lit(0))
+    return pairs.join(as_lookup(answers), question, "left").select(*_PAIR, shared.alias("shared"))
+
+
+def _share_cuts(
+    memberships: DataFrame, roaming: DataFrame, min_shared: int, one_in: int
+) -> DataFrame:
+    """Each channel's `audience`, and its prefix `as_smaller` and `as_larger` of a similar pair.
+
+    A prefix holds the users up to the spread `cut`, and leaves `set_aside` others: fewer than the
+    pair must share. The smaller channel must share nearly twice as much of its audience.
+    """
+    audience, so_far = F.col("audience"), F.col("so_far")
+    widespread_first = Window.partitionBy("channel").orderBy(F.desc("spread"))
+
+    def prefix(is_enough: Column) -> Column:
+        cut = F.struct(F.col("spread").alias("cut"), (so_far - F.col("count")).alias("set_aside"))
+        return F.max(F.when(is_enough & (so_far >= min_shared), cut))
+
+    return (
+        roaming.groupBy("channel", "spread")
+        .count()
+        .withColumn("so_far", F.sum("count").over(widespread_first))
+        .join(memberships.groupBy("channel").agg(F.count("*").alias("audience")), "channel")
+        .groupBy("channel", "audience")
+        .agg(
+            prefix(so_far * (one_in + 1) >= 2 * audience).alias("as_smaller"),
+            prefix(so_far * one_in >= audience).alias("as_larger"),
+        )
+    )
+
+
+def similar_channels(
+    memberships: DataFrame, min_shared: int, one_in: int, channels_per_tile: int = CHANNELS_PER_TILE
+) -> DataFrame:
+    """The pairs (`channel_a`, `channel_b`) sharing `min_shared` and one in `one_in` of their users.
+
+    The larger a channel, the more users it sets aside, so bots propose pairs only among channels of
+    whose audience they are a real part. Pairs too unequal in size, or that could not get there even
+    with all users set aside, are dropped before those users are looked up.
+    """
+    roaming = _roaming(memberships)
+    cuts = materialize(_share_cuts(memberships, roaming, min_shared, one_in))
+    ranked, spread = roaming.join(cuts, "channel"), F.col("spread")
+    smaller, larger = (
+        ranked.select(*roaming.columns, "audience", f"{role}.*").where(spread <= F.col("cut"))
+        for role in ("as_smaller", "as_larger")
+    )
+    set_aside = ranked.where(spread > F.least("as_smaller.cut", "as_larger.cut"))
+
+    def is_enough(beyond_prefixes: Column) -> Column:
+        shared = F.col("in_prefixes") + beyond_prefixes
+        return (shared >= min_shared) & (shared * (one_in + 1) >= F.col("audiences"))
+
+    def cutting_first(one: str, other: str) -> Column:
+        own = (F.col(name + one).alias(name) for name in ("cut", "set_aside", "channel"))
+        return F.struct(*own, F.col(f"channel{other}").alias("other"))
+
+    candidates = (
+        _meetings(smaller, larger, channels_per_tile)
+        .where(F.struct("audience_a", "channel_a") < F.struct("audience_b", "channel_b"))
+        .where(F.col("audience_a") * one_in >= F.col("audience_b"))
+        .groupBy(
+            F.least(cutting_first("_a", "_b"), cutting_first("_b", "_a")).alias("pair"),
+            (F.col("audience_a") + F.col("audience_b")).alias("audiences"),
+        )
+        .agg(F.count("*").alias("in_prefixes"))
+        .where(is_enough(F.col("pair.set_aside")))
+    )
+    is_uncounted = (F.col("channel") == F.col("pair.channel")) & (spread > F.col("pair.cut"))
+    return (
+        candidates.join(set_aside, is_uncounted, "left")
+        .select(*candidates.columns, F.col("pair.other").alias("channel"), "user_name")
         .join(roaming, ["channel", "user_name"], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("in_prefixes") + F.count("spread")).alias("shared"))
+        .groupBy(*candidates.columns)
+        .agg(F.count("spread").alias("beyond_prefixes"))
+        .where(is_enough(F.col("beyond_prefixes")))
+        .select("pair.channel", "pair.other")
+        .toDF(*_PAIR)
     )

@@ -114,6 +114,57 @@ def test_shared_users_are_exact_with_bots_in_nearly_every_channel(spark, min_sha
     assert rows_of(found) == [pair for pair in counted if pair[2] >= min_shared]
 
 
+@pytest.mark.parametrize(("min_shared", "one_in"), [(5, 10), (1, 3)])
+def test_similar_channels_are_exact_for_audiences_of_any_size(spark, min_shared, one_in):
+    rng = random.Random(5)
+    audiences = {
+        f"c{n}": {f"u{int(rng.paretovariate(0.4)) + n % 4}" for _ in range(size)}
+        for n, size in enumerate([6, 40, 400] * 20)
+    }
+    members = [(channel, user) for channel, users in audiences.items() for user in users]
+    memberships = table(spark, "channel STRING, user_name STRING", members)
+    found = overlap.similar_channels(memberships, min_shared, one_in, channels_per_tile=4)
+    similar = [
+        (a, b)
+        for (a, one), (b, other) in combinations(sorted(audiences.items()), 2)
+        if len(one & other) >= max(min_shared, len(one | other) / one_in)
+    ]
+    assert sorted(tuple(sorted(pair)) for pair in rows_of(found)) == similar != []
+
+
+@pytest.mark.parametrize("channels_per_audience", [1, 2])
+def test_bots_in_every_channel_propose_no_pairs(spark, monkeypatch, channels_per_audience):
+    proposals, meetings = [], overlap._meetings
+
+    def counted(*arguments):
+        proposals.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(overlap, "_meetings", counted)
+    own = f"concat(id div {210 * channels_per_audience}, '-', id % 210)"
+    memberships = spark.range(4_000 * 210).selectExpr(
+        "string(id div 210) AS channel", f"if(id % 210 < 10, string(id % 210), {own}) AS user_name"
+    )
+    pairs = 2_000 * (channels_per_audience - 1)
+    assert overlap.similar_channels(memberships, 5, 10).count() == pairs
+    assert proposals == [pairs * 200 * channels_per_audience**2]
+
+
+def test_a_long_top_list_is_exact(spark):
+    rows = spark.range(9_000).selectExpr("id % 2 AS key", "id div 2 AS score")
+    expected = [(key, 4_500 - place, place) for key in (0, 1) for place in range(1_500, 0, -1)]
+    assert rows_of(keyed.top(rows, ["key"], ["score"], 1_500)) == expected
+
+
+def test_values_are_carried_forward_over_any_number_of_blocks(spark):
+    values = [None, 1, None, None, 2, 3, None]
+    seconds = [0, 1, 1, 90_000, 90_001, 90_002, 10**7]
+    rows = [(key, at(s), n, v) for key in "ab" for n, (s, v) in enumerate(zip(seconds, values))]
+    events = table(spark, "key STRING, ts TIMESTAMP, seq INT, value INT", rows)
+    found = ordered.carry_forward(events, ["key"], ["ts", "seq"], {"last": F.col("value")})
+    assert [row[-1] for row in rows_of(found)] == [None, 1, 1, 1, 2, 3, 3] * 2
+
+
 def test_components_follow_long_chains_in_any_order(spark):
     shuffled = random.Random(4).sample(range(100), 100)
     links = [*pairwise(shuffled), *pairwise(range(100, 200)), *((250, n) for n in range(200, 251))]
