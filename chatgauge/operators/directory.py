@@ -89,11 +89,16 @@ def sightings(entries: DataFrame) -> DataFrame:
     return last.select("channel", "poll_number", "poll_ts", *ATTRIBUTES)
 
 
-def read_directory(pages: DataFrame) -> Directory:
+def followed_entries(entries: DataFrame, followed: int | None) -> DataFrame:
+    """The entries in the first `followed` positions of their poll; without that limit, all."""
+    return entries if followed is None else entries.where(F.col("list_position") < followed)
+
+
+def read_directory(pages: DataFrame, followed: int | None = None) -> Directory:
     """Parse raw pages once, and derive from them what the roster steps need."""
     parsed = materialize(parse_pages(pages))
     polls = materialize(judge_polls(parsed))
-    entries = accepted_entries(parsed, polls)
+    entries = followed_entries(accepted_entries(parsed, polls), followed)
     return Directory(polls, entries, sightings(entries))
 
 

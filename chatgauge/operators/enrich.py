@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatgauge.functions.text import channel_name
 from chatgauge.functions.time import MINUTE_S
 from chatgauge.operators.directory import ATTRIBUTES, Directory
-from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll
+from chatgauge.operators.roster import SWEEP_EVERY, after_each_poll, sightings_by_cycle
 from chatgauge.operators.timeline import with_count_at
 
 LINE_COLUMNS = ("seq", "ts", "channel", "user_name", "message")
@@ -45,7 +45,8 @@ def enrich_as_of(
 ) -> DataFrame:
     """Each raw line once, with the roster's values at its time. Unfollowed channels are dropped."""
     named = name_channels(lines.where(F.col("target_name").isNotNull())).distinct()
-    return join_roster(with_poll_number(named, directory.polls), directory.sightings, sweep_every)
+    sightings = sightings_by_cycle(directory.entries, sweep_every)
+    return join_roster(with_poll_number(named, directory.polls), sightings, sweep_every)
 
 
 def enrich_from_roster(lines: DataFrame, roster: DataFrame) -> DataFrame:

@@ -47,6 +47,17 @@ def mark_sweeps(polls: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     )
 
 
+def sightings_by_cycle(entries: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+    """Each channel's last entry in each poll, with its `cycle`.
+
+    The one shuffle that this takes also serves every later step within a channel's cycle.
+    """
+    cycled = entries.withColumn("cycle", cycle_of(F.col("poll_number"), sweep_every))
+    keys = ["channel", "cycle", "poll_number"]
+    last = latest(cycled.repartition("channel", "cycle"), keys, ENTRY_ORDER)
+    return last.select(*keys, "poll_ts", *ATTRIBUTES)
+
+
 def versions(directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     """One row per sighting, valid until the channel is listed again or evicted."""
     cycle = cycle_of(F.col("poll_number"), sweep_every)
@@ -56,7 +67,7 @@ def versions(directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
         .select((cycle - 1).alias("cycle"), F.col("poll_ts").alias("swept_at"))
     )
     return (
-        directory.sightings.withColumn("cycle", cycle)
+        sightings_by_cycle(directory.entries, sweep_every)
         .withColumn("seen_again", F.lead("poll_ts").over(_in_cycle()))
         .join(cycle_ends, "cycle", "left")
         .select(
@@ -76,16 +87,12 @@ def _held_until(sweep_every: int) -> Column:
 
 def _for_each_poll_held(sightings: DataFrame, sweep_every: int, **in_cycle: Column) -> DataFrame:
     """Repeat each sighting, with any columns over its cycle, for every poll that it lasts."""
-    number = F.col("poll_number")
-    return (
-        sightings.withColumn("cycle", cycle_of(number, sweep_every))
-        .withColumns({"until": _held_until(sweep_every), **in_cycle})
-        .withColumn("poll_number", F.explode(F.sequence(number, F.col("until") - 1)))
-    )
+    held = sightings.withColumns({"until": _held_until(sweep_every), **in_cycle})
+    return held.withColumn("poll_number", F.explode(F.sequence("poll_number", F.col("until") - 1)))
 
 
 def after_each_poll(sightings: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
-    """The whole roster for every `poll_number`; `poll_ts` is the poll that supplied the values."""
+    """From `sightings_by_cycle`, the roster at every `poll_number`, as listed at `poll_ts`."""
     held = _for_each_poll_held(sightings, sweep_every)
     return held.select("channel", "poll_number", *ATTRIBUTES, "poll_ts")
 
@@ -95,7 +102,9 @@ def best_positions(entries: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFr
 
     A roster that follows only the first n positions holds the channel if that one is below n.
     """
-    listed = entries.groupBy("channel", "poll_number").agg(F.min("list_position").alias("position"))
+    cycle = cycle_of(F.col("poll_number"), sweep_every).alias("cycle")
+    position = F.min("list_position").alias("position")
+    listed = entries.groupBy("channel", cycle, "poll_number").agg(position)
     best = F.min("position").over(_in_cycle())
     held = _for_each_poll_held(listed, sweep_every, best_position=best)
     return held.select("channel", "poll_number", "best_position")
