@@ -11,6 +11,8 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from chatgauge import commands
+from chatgauge.functions.time import utc
+from chatgauge.plans import defaults
 from chatgauge.plans.catalog import named_queries, public_functions
 from chatgauge.session import build_session
 
@@ -20,12 +22,21 @@ _READERS = {int: int, str: str, datetime: datetime.fromisoformat}
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A parameter without a default becomes a positional argument, any other an option."""
+    """A parameter without a default becomes a positional argument, any other an option.
+
+    Where a named query defaults to a moment or the channel of the sample capture, its command
+    defaults to the present and has to be told the channel.
+    """
     kinds = get_args(parameter.annotation) or (parameter.annotation,)
     kind = next(kind for kind in kinds if kind is not NoneType)
     option = f"--{parameter.name.replace('_', '-')}"
-    if parameter.default is parameter.empty:
+    if parameter.default in (parameter.empty, defaults.CHANNEL):
         parser.add_argument(parameter.name, type=_READERS[kind])
+    elif parameter.default is defaults.PREDICTION_DAY:
+        midnight = utc().replace(hour=0, minute=0, second=0, microsecond=0)
+        parser.add_argument(option, type=_READERS[kind], default=midnight, help="default: today")
+    elif isinstance(parameter.default, datetime):
+        parser.add_argument(option, type=_READERS[kind], default=utc(), help="default: now")
     elif kind is bool:
         parser.add_argument(option, action="store_true")
     else:

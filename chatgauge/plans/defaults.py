@@ -1,4 +1,7 @@
-"""The moments and the channel that the named queries look at unless told otherwise."""
+"""The moments and the channel that the named queries look at when given nothing but a folder.
+
+They make such calls repeatable. Operators, jobs and the command line default to the present.
+"""
 
 from datetime import datetime, timezone
 
