@@ -3,6 +3,9 @@
 A `topic` is a folder of records, `jsonl:<folder>` or `kafka://<servers>/<name>`. A `store` is the
 folder that holds a deployment's tables and checkpoints. Live commands run until they are stopped
 if given an interval such as `every="5 seconds"`; otherwise they catch up and end.
+
+The first command that writes to a store may choose its windows with `size_s` and `slide_s`. With
+`followed`, only the channels in that many leading positions of the directory are followed.
 """
 
 from contextlib import nullcontext
@@ -10,37 +13,61 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatgauge.functions.metrics import WINDOW_S, metric_value
+from chatgauge.functions.metrics import metric_value
 from chatgauge.functions.time import instant
 from chatgauge.jobs import consumer, exports, producer
+from chatgauge.jobs.repair import repair_history
 from chatgauge.jobs.service import run_service
 from chatgauge.operators.boards import BOARD_SIZE, Boards
 from chatgauge.operators.directory import read_directory
-from chatgauge.operators.envelope import ALLOWED_DELAY_S, accepted, decode
+from chatgauge.operators.envelope import accepted, decode
 from chatgauge.operators.roster import SWEEP_EVERY
 from chatgauge.operators.series import CHART_RANGES, trailing
-from chatgauge.operators.status import SLIDE_S, Windows
-from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES
+from chatgauge.schemas import CHAT_LINES, DIRECTORY_PAGES, READ_REQUESTS
 from chatgauge.sources.logs import stream_chat_logs
-from chatgauge.sources.tables import read_parquet, stream_folder
+from chatgauge.sources.tables import read_parquet, stream_folder, trigger_bytes
 from chatgauge.sources.topics import open_topic
+from chatgauge.stores.selection import Selection
 from chatgauge.stores.service import ServiceTables
 from chatgauge.streaming.alerts import SpikeAlerts
+from chatgauge.streaming.clicks import ClickFollower
 from chatgauge.streaming.clock import EventClock
-from chatgauge.streaming.consumer import start_consumer
+from chatgauge.streaming.consumer import LiveConsumer, Timing
 from chatgauge.streaming.dashboard import DashboardFeed
 from chatgauge.streaming.monitors import MONITORS
-from chatgauge.streaming.producer import LiveProducer
+from chatgauge.streaming.producer import PUBLISHING_DELAY_S, LiveProducer
 from chatgauge.streaming.resends import start_resend_filter
 from chatgauge.streaming.roster import LiveRoster
 from chatgauge.streaming.runner import await_all
+from chatgauge.streaming.service import LiveService
+
+
+def _heard(spark: SparkSession, lines: str, json_lines: bool) -> DataFrame:
+    if json_lines:
+        return stream_chat_logs(spark, lines, trigger_bytes(spark))
+    return stream_folder(spark, lines, CHAT_LINES, trigger_bytes(spark))
+
+
+def _in_order(spark: SparkSession, topic: str, in_portions: bool) -> DataFrame:
+    """A topic for a job with a watermark, which loses records if its portions are out of order.
+
+    They are in order if the topic was published live, but not if a batch wrote it in parallel.
+    """
+    return open_topic(spark, topic).stream(trigger_bytes(spark) if in_portions else None)
 
 
 def run(
-    spark: SparkSession, pages: str, lines: str, store: str, as_of: datetime | None = None
+    spark: SparkSession,
+    pages: str,
+    lines: str,
+    store: str,
+    as_of: datetime | None = None,
+    size_s: int | None = None,
+    slide_s: int | None = None,
+    followed: int | None = None,
 ) -> DataFrame:
     """Run the whole service in batch, from directory pages and chat lines to the four boards."""
-    return run_service(spark, pages, lines, store, as_of)
+    return run_service(spark, pages, lines, store, as_of, size_s, slide_s, followed)
 
 
 def land(spark: SparkSession, logs: str, table: str) -> None:
@@ -55,20 +82,31 @@ def produce(
     topic: str,
     batch: str,
     sweep_every: int = SWEEP_EVERY,
+    followed: int | None = None,
 ) -> None:
     """Enrich stored chat lines and publish them to a topic as the named batch."""
-    directory = read_directory(read_parquet(spark, pages, "directory_pages"))
+    directory = read_directory(read_parquet(spark, pages, "directory_pages"), followed)
     stored = read_parquet(spark, lines, "chat_lines")
     producer.publish_lines(stored, directory, open_topic(spark, topic), batch, sweep_every)
 
 
 def consume(
-    spark: SparkSession, topic: str, store: str, size_s: int = WINDOW_S, slide_s: int = SLIDE_S
-) -> None:
-    """Replay all records of a topic into the history."""
-    windows = Windows(size_s, slide_s)
-    records = open_topic(spark, topic).read()
-    consumer.consume_to_history(records, ServiceTables(spark, store), windows)
+    spark: SparkSession,
+    topic: str,
+    store: str,
+    as_of: datetime | None = None,
+    size_s: int | None = None,
+    slide_s: int | None = None,
+) -> DataFrame:
+    """Replay all records of a topic into the history and the scores, and return the boards."""
+    tables = ServiceTables(spark, store, size_s, slide_s)
+    return consumer.consume(open_topic(spark, topic).read(), tables, as_of)
+
+
+def repair(spark: SparkSession, topic: str, store: str) -> DataFrame:
+    """Move a topic's faulty records from the error channel to their own; lists the windows."""
+    history = repair_history(open_topic(spark, topic).read(), ServiceTables(spark, store))
+    return history.where("repaired > 0").drop("write_seq")
 
 
 def backfill(
@@ -110,6 +148,7 @@ def produce_live(
     json_lines: bool = False,
     eager: bool = False,
     finish: bool = False,
+    followed: int | None = None,
     every: str | None = None,
 ) -> None:
     """Enrich and publish chat lines while they and the directory pages land.
@@ -117,21 +156,27 @@ def produce_live(
     Lines are Parquet files unless they are `json_lines`. They wait for the next poll, so that their
     audience is exact, unless the producer is `eager`. To `finish` declares both inputs ended.
     """
-    live = LiveProducer(spark, f"{store}/live_producer", open_topic(spark, topic), eager=eager)
-    if json_lines:
-        heard = stream_chat_logs(spark, lines)
-    else:
-        heard = stream_folder(spark, lines, CHAT_LINES)
+    folder, destination = f"{store}/live_producer", open_topic(spark, topic)
+    live = LiveProducer(spark, folder, destination, eager=eager, followed=followed)
+    heard = _heard(spark, lines, json_lines)
     await_all(live.start(heard, stream_folder(spark, pages, DIRECTORY_PAGES), every))
     if finish:
         live.finish()
 
 
 def filter_resends(
-    spark: SparkSession, topic: str, clean_topic: str, store: str, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    clean_topic: str,
+    store: str,
+    in_portions: bool = False,
+    every: str | None = None,
 ) -> None:
-    """Copy a topic to another as its records come, without those that were sent again."""
-    records, destination = open_topic(spark, topic).stream(), open_topic(spark, clean_topic)
+    """Copy a topic to another as its records come, without those that were sent again.
+
+    The backlog of a topic that was published live can be worked off `in_portions`.
+    """
+    records, destination = _in_order(spark, topic, in_portions), open_topic(spark, clean_topic)
     checkpoint = f"{store}/checkpoints/resends"
     await_all(start_resend_filter(records, destination, checkpoint, every=every))
 
@@ -140,25 +185,66 @@ def consume_live(
     spark: SparkSession,
     topic: str,
     store: str,
-    size_s: int = WINDOW_S,
-    slide_s: int = SLIDE_S,
-    allowed_delay_s: int = ALLOWED_DELAY_S,
+    size_s: int | None = None,
+    slide_s: int | None = None,
+    allowed_delay_s: int = PUBLISHING_DELAY_S,
     by_arrival: bool = False,
+    drop_late: bool = False,
     dashboard: bool = False,
     every: str | None = None,
 ) -> None:
     """Keep the history and the boards current from a topic.
 
-    Windows follow the time that records were sent and omit those that took over `allowed_delay_s`
-    to arrive, unless all are counted `by_arrival`. With `dashboard`, the boards and the leader's
-    series are also published every five seconds.
+    A window is stored `allowed_delay_s` after its end. A record that takes longer to arrive
+    corrects it, or with `drop_late` goes to the table of late messages. Windows `by_arrival` are
+    stored at once. With `dashboard`, the JSON documents are kept current, and the boards and the
+    selected series are published every five seconds.
     """
-    tables, windows = ServiceTables(spark, store), Windows(size_s, slide_s)
-    clock = None if by_arrival else EventClock(spark, store, allowed_delay_s)
-    records = open_topic(spark, topic).stream()
-    feed = DashboardFeed(tables, window_s=size_s)
-    with feed.refreshing() if dashboard else nullcontext() as timer:
-        await_all(*start_consumer(records, tables, windows, clock=clock, every=every), beside=timer)
+    tables = ServiceTables(spark, store, size_s, slide_s)
+    timing = Timing(0 if by_arrival else allowed_delay_s, by_arrival, drop_late)
+    records = open_topic(spark, topic).stream(trigger_bytes(spark))
+    live = LiveConsumer(tables, timing, documents=dashboard)
+    with DashboardFeed(tables).refreshing() if dashboard else nullcontext() as timer:
+        live.run(records, every, beside=[timer] if timer else [])
+
+
+def run_live(
+    spark: SparkSession,
+    pages: str,
+    lines: str,
+    store: str,
+    size_s: int | None = None,
+    slide_s: int | None = None,
+    followed: int | None = None,
+    json_lines: bool = False,
+    eager: bool = False,
+    documents: bool = False,
+    finish: bool = False,
+    every: str | None = None,
+) -> None:
+    """Run the live producer and consumer together, and keep the JSON `documents` if asked to."""
+    service = LiveService(ServiceTables(spark, store, size_s, slide_s), followed, eager, documents)
+    streams = _heard(spark, lines, json_lines), stream_folder(spark, pages, DIRECTORY_PAGES)
+    if every:
+        service.run(*streams, every)
+    else:
+        service.catch_up(*streams, finish)
+
+
+def select_chart(
+    spark: SparkSession, store: str, channel: str | None = None, metric: str = "activity"
+) -> None:
+    """Choose the series that a running dashboard shows; without a channel, that of the leader."""
+    ServiceTables(spark, store).selection.write(Selection(channel, metric))
+
+
+def follow_clicks(
+    spark: SparkSession, requests: str, store: str, every: str | None = None
+) -> DataFrame:
+    """Publish the chart for each read request of a dashboard as the requests land."""
+    follower = ClickFollower(ServiceTables(spark, store))
+    await_all(follower.start(stream_folder(spark, requests, READ_REQUESTS), every))
+    return follower.read()
 
 
 def monitor_live(
@@ -166,15 +252,20 @@ def monitor_live(
     name: str,
     topic: str,
     store: str,
-    allowed_delay_s: int = ALLOWED_DELAY_S,
+    allowed_delay_s: int = PUBLISHING_DELAY_S,
+    in_portions: bool = False,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a table of a topic's channel `status`, `chatters`, `silences` or chatter `sessions`."""
+    """Keep a table of a topic's channel `status`, `chatters`, `silences` or chatter `sessions`.
+
+    The backlog of a topic that was published live can be worked off `in_portions`.
+    """
     if name not in MONITORS:
         raise ValueError(f"unknown monitor {name!r}; choose from {', '.join(MONITORS)}")
     monitor, folder = MONITORS[name], f"{store}/monitors/{name}"
-    messages = accepted(decode(open_topic(spark, topic).stream()))
-    await_all(monitor.start(messages, EventClock(spark, store, allowed_delay_s), folder, every))
+    messages = accepted(decode(_in_order(spark, topic, in_portions)))
+    clock = EventClock(spark, folder, allowed_delay_s)
+    clock.await_all(monitor.start(messages, clock, folder, every), every=every)
     return monitor.read(spark, folder)
 
 
@@ -182,19 +273,21 @@ def alert_live(
     spark: SparkSession,
     topic: str,
     store: str,
-    allowed_delay_s: int = ALLOWED_DELAY_S,
+    allowed_delay_s: int = PUBLISHING_DELAY_S,
+    in_portions: bool = False,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a table of alerts for the channels of a topic whose chat erupts."""
     alerts = SpikeAlerts(spark, f"{store}/spikes")
-    messages = accepted(decode(open_topic(spark, topic).stream()))
-    alerts.run(messages, EventClock(spark, store, allowed_delay_s), every)
+    messages = accepted(decode(_in_order(spark, topic, in_portions)))
+    alerts.run(messages, EventClock(spark, alerts.folder, allowed_delay_s), every)
     return alerts.read()
 
 
 def advance_clock(spark: SparkSession, store: str, to: datetime) -> None:
-    """Let live jobs close their windows up to a time although their topic has gone quiet."""
-    EventClock(spark, store).advance_to(to)
+    """Let monitors and alerts that only catch up close their windows up to a given time."""
+    for folder in ("spikes", *(f"monitors/{name}" for name in MONITORS)):
+        EventClock(spark, f"{store}/{folder}").advance_to(to)
 
 
 def boards(
@@ -223,7 +316,6 @@ def chart(
     metric: str = "activity",
     span: str = "10m",
     day: datetime | None = None,
-    size_s: int = WINDOW_S,
 ) -> DataFrame:
     """Read one metric's series over the last `10m`, `1h` or whole `day`, by default of today.
 
@@ -231,9 +323,9 @@ def chart(
     """
     if span not in CHART_RANGES:
         raise ValueError(f"unknown span {span!r}; choose from {', '.join(CHART_RANGES)}")
-    rows = ServiceTables(spark, store).charted(channel, metric, day)
-    value = metric_value(metric, size_s).alias(metric)
-    shown = trailing(rows, {span: CHART_RANGES[span]})
+    tables = ServiceTables(spark, store)
+    value = metric_value(metric, tables.windows.size_s).alias(metric)
+    shown = trailing(tables.charted(channel, metric, day), {span: CHART_RANGES[span]})
     return shown.select("channel", "window_end", value).orderBy("window_end")
 
 

@@ -78,21 +78,39 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+class OwnFolders:
+    """Moves folders into place, and can remove those again, but never any other."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._published = spark, set()
+
+    def publish(self, source: str, target: str) -> None:
+        """Rename a folder that this run has written to the free path `target`."""
+        move(self._spark, source, target)
+        self._published.add(target)
+
+    def remove(self, path: str) -> None:
+        """Remove a folder if it was published here."""
+        if path in self._published:
+            self._published.remove(path)
+            files, location = _resolve(self._spark, path)
+            files.delete(location, True)
+
+
 class RecentFolders:
     """Publishes folders, and removes those it has published itself beyond the newest `kept`."""
 
     def __init__(self, spark: SparkSession, kept: int) -> None:
-        self._spark, self._kept, self._published = spark, kept, deque()
+        self._spark, self._kept, self._own, self._order = spark, kept, OwnFolders(spark), deque()
 
-    def add(self, target: str, write: Callable[[str], None]) -> None:
+    def add(self, target: str, write: Callable[[str], object]) -> None:
         """Have `write` fill a folder, which then appears at the free path `target` all at once."""
         with staging(self._spark, target.rpartition("/")[0]) as staged:
             write(staged)
-            move(self._spark, staged, target)
-        self._published.append(target)
-        if len(self._published) > self._kept:
-            files, oldest = _resolve(self._spark, self._published.popleft())
-            files.delete(oldest, True)
+            self._own.publish(staged, target)
+        self._order.append(target)
+        if len(self._order) > self._kept:
+            self._own.remove(self._order.popleft())
 
 
 def _shared_root(spark: SparkSession) -> str:

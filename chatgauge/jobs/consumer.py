@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.functions.time import from_history_key, instant, plus_seconds
-from chatgauge.operators.boards import scores_from_messages, scores_from_writes
+from chatgauge.folders import materialize
+from chatgauge.functions.time import from_history_key, instant, plus_seconds, utc
+from chatgauge.operators.boards import newest_scores, rank, scores_from_messages, scores_from_writes
 from chatgauge.operators.envelope import accepted, decode, unreadable
-from chatgauge.operators.status import Windows, window_status
+from chatgauge.operators.history import up_to, with_window_end
+from chatgauge.operators.status import window_status
 from chatgauge.stores.service import ServiceTables
 
 
@@ -24,7 +26,6 @@ def decode_records(records: DataFrame, tables: ServiceTables) -> DataFrame:
 def backfill_history(
     messages: DataFrame,
     tables: ServiceTables,
-    windows: Windows = Windows(),
     first_end: datetime | None = None,
     last_end: datetime | None = None,
 ) -> DataFrame:
@@ -34,29 +35,37 @@ def backfill_history(
     """
     is_needed = is_wanted = F.lit(True)
     if first_end is not None:
-        is_needed &= F.col("ts") >= plus_seconds(instant(first_end), -windows.size_s)
+        is_needed &= F.col("ts") >= plus_seconds(instant(first_end), -tables.windows.size_s)
         is_wanted &= F.col("window_end") >= instant(first_end)
     if last_end is not None:
         is_needed &= F.col("ts") < instant(last_end)
         is_wanted &= F.col("window_end") <= instant(last_end)
-    status = window_status(messages.where(is_needed), windows)
+    status = window_status(messages.where(is_needed), tables.windows)
     return tables.history.merge_windows(status.where(is_wanted))
 
 
-def consume_to_history(
-    records: DataFrame, tables: ServiceTables, windows: Windows = Windows()
-) -> DataFrame:
+def consume_to_history(records: DataFrame, tables: ServiceTables) -> DataFrame:
     """Store the windows of topic records in the history, and return the history."""
-    backfill_history(accepted(decode_records(records, tables)), tables, windows)
+    backfill_history(accepted(decode_records(records, tables)), tables)
     return tables.history.read()
 
 
+def consume(records: DataFrame, tables: ServiceTables, as_of: datetime | None = None) -> DataFrame:
+    """Bring the history and the scores up to date from topic records.
+
+    Returns the boards as of the given time, by default now, even if the stored scores are later.
+    """
+    closed = with_window_end(up_to(consume_to_history(records, tables), utc(as_of)))
+    scored = materialize(newest_scores(closed, tables.windows.size_s))
+    tables.scores.upsert(scored)
+    return rank(tables.scores.since_reset(scored))
+
+
 def consume_to_scores(
     records: DataFrame,
     tables: ServiceTables,
     as_of: datetime | None = None,
     saved_scores: DataFrame | None = None,
-    windows: Windows = Windows(),
 ) -> DataFrame:
     """Update the scores from the windows closed by `as_of`; returns them with their `outcome`.
 
@@ -65,7 +74,7 @@ def consume_to_scores(
     if saved_scores is not None and not tables.scores.exists():
         tables.scores.upsert(saved_scores)
     messages = accepted(decode_records(records, tables))
-    return tables.scores.upsert(scores_from_messages(messages, as_of, windows))
+    return tables.scores.upsert(scores_from_messages(messages, as_of, tables.windows))
 
 
 def rebuild_scores(writes: DataFrame, resets: DataFrame, tables: ServiceTables) -> DataFrame:

@@ -7,9 +7,9 @@ from chatgauge.operators.directory import Directory
 from chatgauge.operators.enrich import enrich_as_of, name_channels
 from chatgauge.operators.envelope import encode
 from chatgauge.operators.roster import SWEEP_EVERY, versions
-from chatgauge.sources.logs import read_chat_logs
+from chatgauge.sources.logs import damaged_lines, read_chat_logs
 from chatgauge.sources.topics import Topic
-from chatgauge.stores.events import EventTable
+from chatgauge.stores.events import EventTable, rejects_table
 from chatgauge.stores.service import ServiceTables
 
 _LANDED_LINES = (
@@ -18,9 +18,13 @@ _LANDED_LINES = (
 
 
 def land_logs(spark: SparkSession, logs_folder: str, table_folder: str) -> DataFrame:
-    """Load chat log files into a dated table, each event once, and return the table."""
-    table = EventTable(spark, table_folder, _LANDED_LINES)
-    lines = name_channels(read_chat_logs(spark, logs_folder)).distinct()
+    """Load chat log files into a dated table, each event once, and return the table.
+
+    Lines that cannot be read go to the rejects table in its folder `_rejects`.
+    """
+    table, logs = EventTable(spark, table_folder, _LANDED_LINES), read_chat_logs(spark, logs_folder)
+    rejects_table(spark, f"{table_folder}/_rejects").add(damaged_lines(logs))
+    lines = name_channels(logs.where("damaged IS NULL")).distinct()
     table.add(lines.withColumn("iso_time", iso_time("ts")))
     return table.read()
 

@@ -4,14 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatgauge.folders import materialize
-from chatgauge.functions.time import utc
-from chatgauge.jobs.consumer import consume_to_history
+from chatgauge.jobs.consumer import consume
 from chatgauge.jobs.producer import publish_lines, store_roster
-from chatgauge.operators.boards import newest_scores
 from chatgauge.operators.directory import read_directory
-from chatgauge.operators.history import up_to, with_window_end
-from chatgauge.operators.status import Windows
 from chatgauge.sources.tables import read_parquet
 from chatgauge.sources.topics import RecordFolder
 from chatgauge.stores.service import ServiceTables
@@ -23,21 +18,19 @@ def run_service(
     lines_folder: str,
     output_folder: str,
     as_of: datetime | None = None,
-    windows: Windows = Windows(),
+    size_s: int | None = None,
+    slide_s: int | None = None,
+    followed: int | None = None,
 ) -> DataFrame:
     """Go from directory pages and chat lines to the four leaderboards as of a given time.
 
-    The roster, topic, rejects, history and scores are left under `output_folder`.
+    The roster, topic, rejects, history and scores are left under `output_folder`. If `followed` is
+    given, only the channels in that many leading positions of the directory are on the roster.
     """
-    tables = ServiceTables(spark, output_folder)
+    tables = ServiceTables(spark, output_folder, size_s, slide_s)
     topic = RecordFolder(spark, f"{output_folder}/topic")
 
-    directory = read_directory(read_parquet(spark, pages_folder, "directory_pages"))
-    directory = directory._replace(sightings=materialize(directory.sightings))
+    directory = read_directory(read_parquet(spark, pages_folder, "directory_pages"), followed)
     store_roster(directory, tables)
     publish_lines(read_parquet(spark, lines_folder, "chat_lines"), directory, topic)
-
-    history = consume_to_history(topic.read(), tables, windows)
-    closed = with_window_end(up_to(history, utc(as_of)))
-    tables.scores.upsert(newest_scores(closed, windows.size_s))
-    return tables.scores.boards()
+    return consume(topic.read(), tables, as_of)

@@ -11,7 +11,9 @@ from chatgauge.functions.time import (
     DAY_S,
     HOUR_S,
     MINUTE_S,
+    date_key,
     plus_seconds,
+    slot,
     slot_start,
     today,
     utc,
@@ -59,6 +61,28 @@ def trailing(history: DataFrame, ranges: Mapping[str, int] = CHART_RANGES) -> Da
     )
 
 
+def charts_at(
+    moments: DataFrame, history: DataFrame, range_s: int = CHART_RANGES["10m"]
+) -> DataFrame:
+    """Repeat each row of `moments` for every point that its `channel`'s chart had at its `ts`.
+
+    The chart reaches back `range_s` from the day's newest point by then, and so spans two blocks of
+    that length. A moment meets only the points of those, not the whole day's.
+    """
+    day, newest = ["channel", "date_key"], F.col("newest")
+    asked = moments.withColumns({"date_key": date_key("ts"), "is_asked": F.lit(True)})
+    ends = history.select(*day, "window_end", "window_end").toDF(*day, "ts", "newest")
+    return (
+        asked.unionByName(ends, allowMissingColumns=True)
+        .withColumn("newest", F.max(newest).over(Window.partitionBy(*day).orderBy("ts")))
+        .where("is_asked")
+        .withColumn("block", F.explode(F.array(slot(newest, range_s) - 1, slot(newest, range_s))))
+        .join(history.withColumn("block", slot("window_end", range_s)), [*day, "block"])
+        .where(F.col("window_end").between(plus_seconds(newest, -range_s), newest))
+        .drop("is_asked", "newest", "block")
+    )
+
+
 def of_board_channels(
     writes: DataFrame, as_of: datetime | None = None, boards: Boards = Boards()
 ) -> DataFrame:

@@ -15,6 +15,10 @@ from chatgauge.operators.keyed import with_recency
 
 SLIDE_S = 10
 MEASURES = ("message_count", "viewers", "game", "token_count")
+PANES = (
+    "channel STRING, pane BIGINT, message_count BIGINT, token_count BIGINT, last_micros BIGINT, "
+    "seq_high BIGINT, recency BIGINT, viewers INT, game STRING"
+)
 
 _PANE_ORDER = ("last_micros", "seq_high", "recency")
 _MIN_WINDOWS_PER_BLOCK = 360
@@ -72,8 +76,13 @@ def window_status(messages: DataFrame, windows: Windows = Windows()) -> DataFram
     counted once, into its pane and before any shuffle, however many windows overlap it.
     """
     panes = pane_status(messages, slot("ts", windows.pane_s).alias("pane"), windows.pane_s)
-    status = _slide(panes, windows, ["message_count", "token_count"], ["viewers", "game"])
-    return status.select("channel", "window_end", *MEASURES)
+    return status_from_panes(panes, windows)
+
+
+def status_from_panes(panes: DataFrame, windows: Windows, totals: Sequence[str] = ()) -> DataFrame:
+    """`window_status` from any number of rows per pane, with the sums of further `totals`."""
+    status = _slide(panes, windows, ["message_count", "token_count", *totals], ["viewers", "game"])
+    return status.select("channel", "window_end", *MEASURES, *totals)
 
 
 def window_counts(messages: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -121,6 +130,20 @@ def pane_status(messages: DataFrame, pane: Column, pane_s: int) -> DataFrame:
     )
 
 
+def whole_panes(messages: DataFrame, pane_s: int) -> DataFrame:
+    """`pane_status` with a single row for each channel and numbered `pane`, fit to be stored."""
+    return (
+        pane_status(messages, slot("ts", pane_s).alias("pane"), pane_s)
+        .groupBy("channel", "pane")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.sum("token_count").alias("token_count"),
+            F.max(F.struct(*_PANE_ORDER, "viewers", "game")).alias("last"),
+        )
+        .select("channel", "pane", "message_count", "token_count", "last.*")
+    )
+
+
 def merged_panes() -> list[Column]:
     """Aggregates that give the `MEASURES` of a group of rows of `pane_status`."""
     last = F.max(F.struct(*_PANE_ORDER, "viewers", "game"))

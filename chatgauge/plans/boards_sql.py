@@ -2,10 +2,11 @@
 
 from chatgauge.plans.shared_sql import (
     AS_OF,
+    BOARD_DOCUMENT,
+    EVERY_BOARD,
     HISTORY,
     SCORES,
     boards_of,
-    quoted,
     scores_of,
     status_of,
 )
@@ -38,12 +39,7 @@ RANKED_BOARDS = f"""WITH {HISTORY}, {scores_of("history", _CLOSED)}, {boards_of(
 SELECT metric, place, channel, score FROM boards"""
 
 BOARD_DOCUMENTS = f"""WITH {HISTORY}, {scores_of("history")}, {boards_of("scores")}
-SELECT metric, '{{"top":[' || coalesce(string_agg(
-    '{{"name":' || {quoted("channel")} || ',"value":'
-    || CASE WHEN isinf(score) THEN '"Infinity"' ELSE printf('%.1f', score) END || '}}',
-    ',' ORDER BY place), '') || ']}}' AS document
-FROM unnest(['viewers', 'activity', 'engagement', 'spam']) metrics(metric)
-LEFT JOIN boards USING (metric) GROUP BY metric"""
+SELECT metric, {BOARD_DOCUMENT} FROM {EVERY_BOARD} GROUP BY metric"""
 
 ANSWER_BOARD_REQUESTS = f"""WITH {_HELD}, seen AS (
     SELECT request_id, kind, held.* FROM read_requests JOIN held
@@ -52,15 +48,21 @@ ANSWER_BOARD_REQUESTS = f"""WITH {_HELD}, seen AS (
 ), {boards_of("seen", "request_id")}
 SELECT request_id, metric, place, channel, score FROM boards WHERE metric = kind"""
 
-_BOARDS_BY_MINUTE = f"""{_HELD}, seen AS (
+BOARD_TIMELINE = f"""WITH {_HELD}, seen AS (
     SELECT * FROM (SELECT DISTINCT window_end AS as_of FROM history WHERE time_ms % 60000 = 0)
     JOIN held ON window_end <= as_of AND as_of < replaced_at
-), {boards_of("seen", "as_of")}"""
-
-BOARD_TIMELINE = f"""WITH {_BOARDS_BY_MINUTE}
+), {boards_of("seen", "as_of")}
 SELECT as_of, metric, place, channel, score FROM boards"""
 
-BOARD_TENURE = f"""WITH {_BOARDS_BY_MINUTE}
+BOARD_TENURE = f"""WITH {_HELD}, minutes AS (
+    SELECT unnest(range(
+        date_trunc('minute', min(window_end)),
+        max(window_end) + INTERVAL 1 MINUTE, INTERVAL 1 MINUTE
+    )) AS as_of
+    FROM history
+), seen AS (
+    SELECT * FROM minutes JOIN held ON window_end <= as_of AND as_of < replaced_at
+), {boards_of("seen", "as_of")}
 SELECT strftime(as_of, '%Y%m%d') AS date_key, metric, channel, count(*) AS minutes,
     count(*) FILTER (as_of > window_end + INTERVAL 60 SECOND) AS stale_minutes,
     min(place) AS best_place

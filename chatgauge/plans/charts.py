@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatgauge.folders import scratch
+from chatgauge.functions.time import today
 from chatgauge.jobs.exports import export_history
 from chatgauge.operators import series
 from chatgauge.operators.boards import Boards
@@ -13,7 +14,7 @@ from chatgauge.operators.history import standing
 from chatgauge.operators.requests import answer_history
 from chatgauge.plans.defaults import AS_OF, CHANNEL
 from chatgauge.sources.tables import read_table
-from chatgauge.stores.history import HistoryTable
+from chatgauge.stores.service import ServiceTables
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +27,19 @@ def channel_day(
     channel: str = CHANNEL,
     date_key: str | None = None,
     as_of: datetime = AS_OF,
+    store: str | None = None,
 ) -> DataFrame:
     """One channel's points of one day, by default today, looked up in the stored history.
 
     This is the lookup behind every chart. It reads a single date of the table and returns the
-    points in time order; an unknown channel or day has none.
+    points in time order; an unknown channel or day has none. Without the `store` of a running
+    service, that one date is first loaded from the captured writes.
     """
-    history = HistoryTable(spark, scratch(spark))
-    history.apply_writes(_writes(spark, data_dir))
-    return history.channel_day(channel, date_key, as_of)
+    date_key = today(as_of) if date_key is None else date_key
+    history = ServiceTables(spark, store or scratch(spark)).history
+    if store is None:
+        history.apply_writes(_writes(spark, data_dir).where(F.col("date_key") == date_key))
+    return history.channel_day(channel, date_key)
 
 
 def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """The history and chart queries in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import AS_OF, ENGAGEMENT, HISTORY, boards_of, quoted, scores_of
+from chatgauge.plans.shared_sql import (
+    AS_OF,
+    ENGAGEMENT,
+    HISTORY,
+    HISTORY_DOCUMENT,
+    boards_of,
+    scores_of,
+)
 
 _SHOWN = f"""{HISTORY}, {scores_of("history", f"window_end <= {AS_OF}")}, {boards_of("scores")},
 shown AS (
@@ -22,11 +29,7 @@ ON r.channel = h.channel AND coalesce(r.date_key, strftime(ts, '%Y%m%d')) = h.da
 WHERE kind = 'history' AND window_end <= ts"""
 
 HISTORY_DOCUMENTS = f"""WITH {HISTORY}
-SELECT channel, date_key, count(*) AS points,
-    '{{"channelName":' || {quoted("channel")} || ',"channelViews":' || to_json(list({{
-        date: date_key, count: message_count, time: time_ms, viewers: viewers,
-        messageLength: token_count
-    }} ORDER BY time_ms)) || '}}' AS document
+SELECT channel, date_key, count(*) AS points, {HISTORY_DOCUMENT}
 FROM history GROUP BY channel, date_key"""
 
 METRIC_SERIES = f"WITH {HISTORY} SELECT {_SERIES} FROM history"

@@ -8,6 +8,7 @@ from chatgauge.folders import scratch
 from chatgauge.functions.metrics import WINDOW_S, engagement, scores
 from chatgauge.functions.time import MINUTE_S
 from chatgauge.jobs import consumer
+from chatgauge.jobs.repair import repair_history
 from chatgauge.jobs.service import run_service
 from chatgauge.operators.status import SLIDE_S, Windows, window_status, with_history_key
 from chatgauge.plans.defaults import SCORES_AS_OF, SERVICE_AS_OF
@@ -75,8 +76,19 @@ def topic_to_history(
     This rebuilds a history from scratch or repairs one. Late records count, unreadable ones go to
     the rejects table, and a second run writes nothing.
     """
-    tables, windows = ServiceTables(spark, scratch(spark)), Windows(size_s, slide_s)
-    return consumer.consume_to_history(_records(spark, data_dir), tables, windows).drop("write_seq")
+    tables = ServiceTables(spark, scratch(spark), size_s, slide_s)
+    return consumer.consume_to_history(_records(spark, data_dir), tables).drop("write_seq")
+
+
+def fallback_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after faulty records have been given back to their own channels.
+
+    A record without a game or a viewer count is first counted under `Error`, although it names its
+    channel. `repaired` counts the records that a window has got back; the total does not change.
+    """
+    tables, records = ServiceTables(spark, scratch(spark)), _records(spark, data_dir)
+    consumer.consume_to_history(records, tables)
+    return repair_history(records, tables).drop("write_seq")
 
 
 def topic_to_scores(

@@ -1,6 +1,14 @@
 """The batch consumer's queries in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import DECODED, ENRICHED, HISTORY, boards_of, scores_of, status_of
+from chatgauge.plans.shared_sql import (
+    CONSUMED,
+    DECODED,
+    HISTORY,
+    boards_of,
+    in_windows,
+    scores_of,
+    status_of,
+)
 
 _HISTORY_COLUMNS = "channel, date_key, time_ms, message_count, viewers, game, token_count"
 
@@ -46,14 +54,23 @@ SCORES_RESET = f"""WITH {HISTORY},
 {scores_of("history", "window_end > ALL (SELECT reset_ts FROM board_resets)")}
 SELECT * FROM scores"""
 
-CHAT_TO_BOARDS = f"""WITH {ENRICHED}, records AS (
-    SELECT * REPLACE (date_trunc('millisecond', ts) AS ts),
-        viewers IS NULL OR game IS NULL OR message IS NULL AS is_faulty
-    FROM enriched
+FALLBACK_REPAIR = f"""WITH {DECODED}, completed AS (
+    SELECT seq, ts, channel, message, coalesce(viewers, (
+        SELECT last(sound.viewers ORDER BY sound.ts, sound.seq) FROM checked sound
+        WHERE sound.bad_field IS NULL AND sound.channel = faulty.channel
+            AND (sound.ts, sound.seq) < (faulty.ts, faulty.seq)
+    )) AS viewers, coalesce(game, '') AS game
+    FROM checked faulty WHERE bad_field IS NOT NULL AND channel IS NOT NULL AND message IS NOT NULL
+), mended AS (
+    FROM completed WHERE viewers IS NOT NULL
 ), messages AS (
-    SELECT seq, ts, channel, message, viewers, game FROM records WHERE NOT is_faulty
-    UNION ALL
-    SELECT seq, ts, 'Error', '', 0, 'Error' FROM records WHERE is_faulty
-), {status_of("messages")},
+    FROM mended UNION ALL BY NAME FROM decoded ANTI JOIN mended USING (seq)
+), {status_of("messages")}, gains AS (
+    SELECT channel, window_end, count(*) AS repaired FROM {in_windows("mended")} GROUP BY ALL
+)
+SELECT {_HISTORY_COLUMNS}, coalesce(repaired, 0) AS repaired
+FROM status LEFT JOIN gains USING (channel, window_end)"""
+
+CHAT_TO_BOARDS = f"""WITH {CONSUMED}, {status_of("messages")},
 {scores_of("status", "window_end <= TIMESTAMPTZ '2024-03-01 00:04:00+00'")}, {boards_of("scores")}
 SELECT metric, place, channel, score, window_end FROM boards"""

@@ -1,5 +1,6 @@
 """Queries that replay a capture through a live job and return what the job has stored."""
 
+import sys
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
@@ -8,21 +9,25 @@ from pyspark.sql import functions as F
 
 from chatgauge.folders import scratch
 from chatgauge.functions.metrics import WINDOW_S
-from chatgauge.functions.time import EPOCH, instant, plus_seconds
-from chatgauge.operators.envelope import accepted, decode, without_faults
-from chatgauge.operators.status import SLIDE_S, Windows
-from chatgauge.sources.replay import Delivery, replay
+from chatgauge.functions.time import EPOCH, MINUTE_S, instant, plus_seconds
+from chatgauge.operators.envelope import without_faults
+from chatgauge.operators.history import with_window_end
+from chatgauge.operators.status import SLIDE_S
+from chatgauge.sources.replay import Delivery, replay, side_by_side
 from chatgauge.sources.tables import read_table
 from chatgauge.sources.topics import RecordFolder
+from chatgauge.stores.selection import Selection
 from chatgauge.stores.service import ServiceTables
 from chatgauge.streaming import sinks
 from chatgauge.streaming.alerts import SpikeAlerts
+from chatgauge.streaming.clicks import ClickFollower
 from chatgauge.streaming.clock import EventClock
-from chatgauge.streaming.consumer import start_consumer
+from chatgauge.streaming.consumer import BY_ARRIVAL, ON_TIME_ONLY, LiveConsumer
 from chatgauge.streaming.dashboard import DashboardFeed
 from chatgauge.streaming.monitors import MONITORS, Monitor
 from chatgauge.streaming.resends import start_resend_filter
 from chatgauge.streaming.runner import await_all
+from chatgauge.streaming.service import LiveService
 
 
 def _replay_until(
@@ -55,11 +60,13 @@ def _monitored(spark: SparkSession, data_dir: str, monitor: Monitor, deliveries:
     return closed.where(closes_at < instant(end))
 
 
-def _replay_topic(
-    spark: SparkSession, data_dir: str, clock: EventClock, deliveries: int
-) -> Iterator[Delivery]:
-    capture = read_table(spark, data_dir, "chat_topic")
-    return _replay_until(capture, clock, clock.end_of(accepted(decode(capture))), deliveries)
+def _replay_topic(spark: SparkSession, data_dir: str, deliveries: int) -> Iterator[Delivery]:
+    return replay(read_table(spark, data_dir, "chat_topic"), "arrival_ts", deliveries)
+
+
+def _last_arrival(delivery: Delivery) -> datetime:
+    micros = delivery.rows.select(F.unix_micros(F.max("arrival_ts"))).first()[0]
+    return EPOCH + timedelta(microseconds=micros or 0)
 
 
 def history_sink_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
@@ -98,9 +105,9 @@ def topic_to_history_stream(
     Senders' clocks play no part, so nothing is late and a window closes as soon as a record arrives
     after it. Open windows outlast a restart.
     """
-    tables, shape = ServiceTables(spark, scratch(spark)), Windows(size_s, slide_s)
-    for delivery in replay(read_table(spark, data_dir, "chat_topic"), "arrival_ts", deliveries):
-        await_all(*start_consumer(delivery.stream, tables, shape, scored=False))
+    tables = ServiceTables(spark, scratch(spark), size_s, slide_s)
+    for delivery in _replay_topic(spark, data_dir, deliveries):
+        LiveConsumer(tables, BY_ARRIVAL, now=None).run(delivery.stream)
     return tables.history.read().drop("write_seq")
 
 
@@ -108,32 +115,89 @@ def live_boards(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Data
     """The four boards that the live consumer keeps, along with the history, from the topic.
 
     Records count in the windows of their sending time, unless they took over ten seconds to arrive.
-    Each closed window updates history and scores, which stay readable throughout.
+    Those are kept in a table of their own. Each closed window updates history and scores, which
+    stay readable throughout.
     """
     tables = ServiceTables(spark, scratch(spark))
-    clock = EventClock(spark, tables.folder)
-    for delivery in _replay_topic(spark, data_dir, clock, deliveries):
-        await_all(*start_consumer(delivery.stream, tables, clock=clock))
+    for delivery in _replay_topic(spark, data_dir, deliveries):
+        LiveConsumer(tables, ON_TIME_ONLY, now=None).run(delivery.stream)
     return tables.scores.boards().drop("window_end")
 
 
+def live_documents(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """The JSON documents of the boards and of each channel's days, as the live consumer keeps them.
+
+    Records count in the windows of their arrival. The consumer's clock runs on after the last one,
+    so the last windows reach the documents although the topic has gone quiet.
+    """
+    tables, present = ServiceTables(spark, scratch(spark)), EPOCH
+    consumer = LiveConsumer(tables, BY_ARRIVAL, now=lambda: present, documents=True)
+    for delivery in _replay_topic(spark, data_dir, deliveries):
+        quiet = timedelta(seconds=tables.windows.size_s * delivery.is_last)
+        present = _last_arrival(delivery) + quiet
+        consumer.run(delivery.stream)
+    return tables.documents.read()
+
+
+def live_service(
+    spark: SparkSession,
+    data_dir: str,
+    size_s: int = MINUTE_S,
+    slide_s: int = 20,
+    followed: int | None = None,
+    deliveries: int = 2,
+) -> DataFrame:
+    """The history that the whole service stores when it runs live on arriving pages and lines.
+
+    A line counts in its own windows however late it is, and corrects those already stored.
+    `is_scored` marks the window that a channel's stored scores come from.
+    """
+    tables = ServiceTables(spark, scratch(spark), size_s, slide_s)
+    for lines, pages in side_by_side(
+        replay(read_table(spark, data_dir, "chat_lines"), "seq", deliveries),
+        replay(read_table(spark, data_dir, "directory_pages"), "poll_ts", deliveries),
+    ):
+        has_ended = lines.is_last and pages.is_last
+        LiveService(tables, followed).catch_up(lines.stream, pages.stream, finish=has_ended)
+    history = tables.history.read().drop("write_seq")
+    scored = tables.scores.read().select("channel", "window_end", F.lit(True).alias("is_scored"))
+    marked = with_window_end(history).join(scored, ["channel", "window_end"], "left")
+    return marked.select(*history.columns, F.col("is_scored").isNotNull().alias("is_scored"))
+
+
+def chart_selection_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """The chart that a dashboard shows after each of its reader's clicks.
+
+    A click on a board changes the metric and one on a channel the channel; the choice outlasts a
+    restart. The chart has the last ten minutes that the channel had by then on that day.
+    """
+    tables = ServiceTables(spark, scratch(spark))
+    tables.history.apply_writes(read_table(spark, data_dir, "status_history"))
+    for delivery in replay(read_table(spark, data_dir, "read_requests"), "ts", deliveries):
+        await_all(ClickFollower(tables).start(delivery.stream))
+    return ClickFollower(tables).read()
+
+
 def live_board_refresh(
-    spark: SparkSession, data_dir: str, channel: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    channel: str | None = None,
+    metric: str = "activity",
+    deliveries: int = 3,
 ) -> DataFrame:
     """Every five-second refresh of the dashboard during a replay, with how stale it was.
 
     The present is the newest arrival delivered so far. How many refreshes fit into the replay
     depends on the machine; the last one always shows the final boards.
     """
-    tables = ServiceTables(spark, scratch(spark))
-    clock, present = EventClock(spark, tables.folder), EPOCH
-    feed = DashboardFeed(tables, channel, now=lambda: present)
+    tables, present = ServiceTables(spark, scratch(spark)), EPOCH
+    tables.selection.write(Selection(channel, metric))
+    feed = DashboardFeed(tables, now=lambda: present, kept=sys.maxsize)
     with feed.refreshing():
-        for delivery in _replay_topic(spark, data_dir, clock, deliveries):
-            newest = delivery.rows.select(F.unix_micros(F.max("arrival_ts"))).first()[0]
-            present = EPOCH + timedelta(microseconds=newest or 0)
-            await_all(*start_consumer(delivery.stream, tables, clock=clock))
-    return feed.all_refreshes()
+        for delivery in _replay_topic(spark, data_dir, deliveries):
+            present = _last_arrival(delivery)
+            LiveConsumer(tables, ON_TIME_ONLY, now=None).run(delivery.stream)
+    return feed.recent_refreshes()
 
 
 def topic_resend_filter(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
@@ -143,7 +207,7 @@ def topic_resend_filter(spark: SparkSession, data_dir: str, deliveries: int = 2)
     compared unparsed, and a null one is never a resend.
     """
     topic, checkpoint = RecordFolder(spark, scratch(spark)), scratch(spark)
-    for delivery in replay(read_table(spark, data_dir, "chat_topic"), "arrival_ts", deliveries):
+    for delivery in _replay_topic(spark, data_dir, deliveries):
         await_all(start_resend_filter(delivery.stream, topic, checkpoint))
     return topic.read()
 

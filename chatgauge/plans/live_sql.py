@@ -1,8 +1,13 @@
 """What the live jobs have stored once their capture has ended, in DuckDB SQL."""
 
 from chatgauge.plans.shared_sql import (
+    BOARD_DOCUMENT,
+    CONSUMED,
     DECODED,
+    ENGAGEMENT,
+    EVERY_BOARD,
     HISTORY,
+    HISTORY_DOCUMENT,
     POSTS,
     boards_of,
     in_windows,
@@ -32,6 +37,35 @@ LIVE_BOARDS = f"""WITH {DECODED}, {_kept("decoded")}, {status_of("kept")},
 {scores_of("status", _CLOSED)}, {boards_of("scores")}
 SELECT metric, place, channel, score FROM boards"""
 
+LIVE_DOCUMENTS = f"""WITH {DECODED}, kept AS (SELECT * REPLACE (arrival_ts AS ts) FROM decoded),
+{status_of("kept")}, {scores_of("status")}, {boards_of("scores")}
+SELECT 'history' AS kind, channel AS name, date_key, {HISTORY_DOCUMENT}
+FROM status GROUP BY channel, date_key
+UNION ALL
+SELECT 'board', metric, '', {BOARD_DOCUMENT} FROM {EVERY_BOARD} GROUP BY metric"""
+
+LIVE_SERVICE = f"""WITH {CONSUMED}, {status_of("messages", 60, 20)}
+SELECT * EXCLUDE window_end, window_end = max(window_end) OVER (PARTITION BY channel) AS is_scored
+FROM status"""
+
+CHART_SELECTION_STREAM = f"""WITH {HISTORY}, clicks AS (
+    SELECT request_id, ts, CASE WHEN kind = 'history' THEN channel END AS new_channel,
+        CASE WHEN kind IN ('viewers', 'activity', 'engagement', 'spam') THEN kind END AS new_metric
+    FROM read_requests WHERE new_channel IS NOT NULL OR new_metric IS NOT NULL
+), {scores_of("history", "window_end <= (SELECT min(ts) FROM clicks)")}, {boards_of("scores")},
+chosen AS (
+    SELECT request_id, ts, strftime(ts, '%Y%m%d') AS date_key,
+        coalesce(last_value(new_metric IGNORE NULLS) OVER so_far, 'activity') AS metric,
+        coalesce(last_value(new_channel IGNORE NULLS) OVER so_far,
+            (SELECT channel FROM boards b WHERE b.metric = 'activity' AND place = 1)) AS channel
+    FROM clicks WINDOW so_far AS (ORDER BY ts, request_id)
+)
+SELECT request_id, metric, channel, window_end, CASE metric
+    WHEN 'viewers' THEN viewers WHEN 'activity' THEN message_count
+    WHEN 'engagement' THEN {ENGAGEMENT} ELSE token_count / message_count END AS point_value
+FROM chosen JOIN history USING (channel, date_key) WHERE window_end <= ts
+QUALIFY max(time_ms) OVER (PARTITION BY request_id) - time_ms <= 600000"""
+
 TOPIC_RESEND_FILTER = """
 SELECT seq, arrival_ts, payload FROM chat_topic later
 WHERE NOT EXISTS (

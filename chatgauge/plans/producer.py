@@ -1,7 +1,5 @@
 """Queries that take chat lines to the message topic."""
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.folders import scratch
@@ -10,7 +8,7 @@ from chatgauge.operators.directory import read_directory
 from chatgauge.operators.enrich import ENRICHED_LINES, enrich_as_of
 from chatgauge.operators.envelope import WIRE_KEYS, encode, unpack
 from chatgauge.sources.logs import write_chat_logs
-from chatgauge.sources.replay import replay
+from chatgauge.sources.replay import replay, side_by_side
 from chatgauge.sources.tables import read_table
 from chatgauge.sources.topics import JsonLinesFolder
 from chatgauge.stores.events import EventTable
@@ -86,12 +84,10 @@ def publish_chat_stream(spark: SparkSession, data_dir: str, deliveries: int = 2)
     """
     topic = JsonLinesFolder(spark, scratch(spark))
     producer = LiveProducer(spark, scratch(spark), topic)
-    lines = pages = None
-    for new_lines, new_pages in zip_longest(
+    for lines, pages in side_by_side(
         replay(_lines(spark, data_dir), "seq", deliveries),
         replay(read_table(spark, data_dir, "directory_pages"), "poll_ts", deliveries),
     ):
-        lines, pages = new_lines or lines, new_pages or pages
         await_all(producer.start(lines.stream, pages.stream))
     producer.finish()
     return unpack(topic.read()).select(*WIRE_KEYS.values())

@@ -89,6 +89,16 @@ ENRICHED = f"""{ROSTER}, {LINES}, enriched AS (
     WHERE valid_to IS NULL OR ts < valid_to
 )"""
 
+CONSUMED = f"""{ENRICHED}, records AS (
+    SELECT * REPLACE (date_trunc('millisecond', ts) AS ts),
+        viewers IS NULL OR game IS NULL OR message IS NULL AS is_faulty
+    FROM enriched
+), messages AS (
+    SELECT seq, ts, channel, message, viewers, game FROM records WHERE NOT is_faulty
+    UNION ALL
+    SELECT seq, ts, 'Error', '', 0, 'Error' FROM records WHERE is_faulty
+)"""
+
 
 def _text_of(key: str) -> str:
     return f"CASE WHEN json_type(doc, '$.{key}') = 'VARCHAR' THEN doc ->> '$.{key}' END"
@@ -139,6 +149,20 @@ def quoted(text: str) -> str:
             ELSE c END), '') || '"', 'null')"""
 
 
+# Aggregates over the rows of a channel and date, and over the places of a board.
+HISTORY_DOCUMENT = f"""'{{"channelName":' || {quoted("channel")} || ',"channelViews":'
+    || to_json(list({{
+        date: date_key, count: message_count, time: time_ms, viewers: viewers,
+        messageLength: token_count
+    }} ORDER BY time_ms)) || '}}' AS document"""
+BOARD_DOCUMENT = f"""'{{"top":[' || coalesce(string_agg(
+    '{{"name":' || {quoted("channel")} || ',"value":'
+    || CASE WHEN isinf(score) THEN '"Infinity"' ELSE printf('%.1f', score) END || '}}',
+    ',' ORDER BY place), '') || ']}}' AS document"""
+EVERY_BOARD = """unnest(['viewers', 'activity', 'engagement', 'spam']) metrics(metric)
+LEFT JOIN boards USING (metric)"""
+
+
 def in_windows(rows: str, size_s: int = 30, slide_s: int = 10) -> str:
     """A subquery that repeats each row for the `window_end` of every window that holds its `ts`."""
     return f"""(

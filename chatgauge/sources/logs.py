@@ -1,12 +1,15 @@
 """Chat logs as JSON-lines files, one event per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chatgauge.functions.jsontext import parsed_once
 from chatgauge.schemas import CHAT_LINES
+from chatgauge.sources.tables import stream_reader, text_records
 
 # Spark's default format would cut times to milliseconds.
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
+_READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "unparsed"}
 
 
 def write_chat_logs(lines: DataFrame, folder: str) -> None:
@@ -14,11 +17,35 @@ def write_chat_logs(lines: DataFrame, folder: str) -> None:
     lines.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
 
 
+def _parse(records: DataFrame) -> DataFrame:
+    parsed = F.from_json("payload", f"{CHAT_LINES}, unparsed STRING", _READ_OPTIONS)
+    event = F.col("event")
+    is_sound = event["unparsed"].isNull() & event["seq"].isNotNull() & event["ts"].isNotNull()
+    return (
+        records.where(F.trim("payload") != "")
+        .select(parsed_once(parsed.alias("event"), F.struct(*records.columns).alias("record")))
+        .select(
+            F.when(is_sound, event.dropFields("unparsed")).alias("event"),
+            F.when(~is_sound, F.col("record")).alias("damaged"),
+        )
+        .select("event.*", "damaged")
+    )
+
+
 def read_chat_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all log files under a folder. A damaged line fails the job rather than go missing."""
-    return spark.read.schema(CHAT_LINES).options(**_READ_OPTIONS).json(folder)
+    """Read all log files under a folder.
+
+    A line that cannot be read, or lacks its number or time, has nothing but the column `damaged`.
+    That holds its text, as a record for a rejects table.
+    """
+    return _parse(text_records(spark.read, folder))
+
+
+def stream_chat_logs(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """Stream the log files that land under a folder, with the columns of `read_chat_logs`."""
+    return _parse(text_records(stream_reader(spark, max_bytes), folder))
 
 
-def stream_chat_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the log files that land under a folder."""
-    return spark.readStream.schema(CHAT_LINES).options(**_READ_OPTIONS).json(folder)
+def damaged_lines(lines: DataFrame) -> DataFrame:
+    """The records of the log lines that could not be read."""
+    return lines.where(F.col("damaged").isNotNull()).select("damaged.*")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -71,3 +72,11 @@ def replay(
         folders.move(spark, held, delivered)
         rows = spark.read.schema(capture.schema).parquet(delivered)
         yield Delivery(rows, stream, number == numbers[-1])
+
+
+def side_by_side(*replays: Iterator[Delivery]) -> Iterator[list[Delivery]]:
+    """Advance several replays together. One that has ended repeats its last delivery."""
+    latest = [None] * len(replays)
+    for arrived in zip_longest(*replays):
+        latest = [new or old for new, old in zip(arrived, latest)]
+        yield latest

@@ -1,6 +1,8 @@
-"""Parquet inputs, stored or arriving."""
+"""Parquet and text inputs, stored or arriving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from chatgauge import folders
@@ -8,6 +10,7 @@ from chatgauge.schemas import TABLES
 
 _RAW_JSON_TABLES = ("directory_pages", "chat_topic")
 _ROW_GROUP_BYTES = 128 * 2**20
+_TRIGGER_BYTES_PER_CORE = 32 * 2**20
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -32,7 +35,35 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def trigger_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a micro-batch should take: about one task's worth for every core."""
+    return spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE
+
+
+def stream_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A file reader that takes about `max_bytes` at a time, oldest first, or else all it finds."""
+    reader = spark.readStream
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that land anywhere under `folder`."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = stream_reader(spark, max_bytes).schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(folders.ensure(spark, folder))
+
+
+def text_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of all text files under a folder, as (`seq`, `arrival_ts`, `payload`) records.
+
+    Lines have no number or time of their own, and arrive when their file was written. The upper
+    half of `seq` is a hash of the line, which breaks ties alike in every run. The lower half also
+    depends on the file, so that the same text sent again later is another record.
+    """
+    in_file = F.xxhash64("value", "_metadata.file_path").bitwiseAND(2**32 - 1)
+    return reader.text(folder, recursiveFileLookup=True).select(
+        (F.shiftleft(F.xxhash64("value"), 32) + in_file).alias("seq"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.col("value").alias("payload"),
+    )

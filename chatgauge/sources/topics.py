@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from chatgauge import folders
 from chatgauge.schemas import CHAT_TOPIC
-from chatgauge.sources.tables import stream_folder
+from chatgauge.sources.tables import stream_folder, stream_reader, text_records
 from chatgauge.stores.events import EventTable
 
 _KAFKA_PARTITION_BITS = 16
+_USUAL_RECORD_BYTES = 256
 
 
 class Topic(Protocol):
@@ -26,8 +27,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All records so far."""
 
-    def stream(self) -> DataFrame:
-        """All records, as they come."""
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """All records, as they come. A backlog comes in portions of about `max_bytes`, if given."""
 
 
 class RecordFolder:
@@ -43,17 +44,13 @@ class RecordFolder:
     def read(self) -> DataFrame:
         return self._table.read().drop("date_key")
 
-    def stream(self) -> DataFrame:
-        return stream_folder(self._spark, self._folder, CHAT_TOPIC)
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        return stream_folder(self._spark, self._folder, CHAT_TOPIC, max_bytes)
 
 
 @dataclass(frozen=True)
 class JsonLinesFolder:
-    """A topic as text files with one bare payload per line. It takes each batch once.
-
-    Lines have no number or time of their own. They are read with a hash of the payload as `seq`,
-    and with the time their file was written as `arrival_ts`.
-    """
+    """A topic as text files with one bare payload per line. It takes each batch once."""
 
     spark: SparkSession
     folder: str
@@ -66,18 +63,11 @@ class JsonLinesFolder:
                 folders.move(self.spark, staged, target)
 
     def read(self) -> DataFrame:
-        return self._records(self.spark.read)
+        return text_records(self.spark.read, folders.ensure(self.spark, self.folder))
 
-    def stream(self) -> DataFrame:
-        return self._records(self.spark.readStream)
-
-    def _records(self, reader) -> DataFrame:
-        lines = reader.text(folders.ensure(self.spark, self.folder), recursiveFileLookup=True)
-        return lines.select(
-            F.xxhash64("value").alias("seq"),
-            F.col("_metadata.file_modification_time").alias("arrival_ts"),
-            F.col("value").alias("payload"),
-        )
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        reader = stream_reader(self.spark, max_bytes)
+        return text_records(reader, folders.ensure(self.spark, self.folder))
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -107,8 +97,11 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._records(self.spark.read)
 
-    def stream(self) -> DataFrame:
-        return self._records(self.spark.readStream)
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        reader = self.spark.readStream
+        if max_bytes is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max(max_bytes // _USUAL_RECORD_BYTES, 1))
+        return self._records(reader)
 
     def _connect(self, endpoint):
         return endpoint.format("kafka").option("kafka.bootstrap.servers", self.servers)

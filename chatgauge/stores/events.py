@@ -70,5 +70,5 @@ class EventTable:
 
 
 def rejects_table(spark: SparkSession, folder: str) -> EventTable:
-    """The table of topic records that could not be read, with their raw payloads."""
+    """A table of topic records or log lines that could not be read, with their raw payloads."""
     return EventTable(spark, folder, CHAT_TOPIC, time="arrival_ts")

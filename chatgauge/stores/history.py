@@ -1,5 +1,7 @@
 """The history table: one status per channel and window, organised by date."""
 
+import time
+from collections import deque
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -7,30 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatgauge.folders import gathered_by, materialize
-from chatgauge.functions.time import today
+from chatgauge.functions.time import HOUR_S, today
 from chatgauge.operators.history import HISTORY_KEY, POINT_COLUMNS, last_writes
 from chatgauge.operators.keyed import latest, overlay
 from chatgauge.operators.status import MEASURES, with_history_key
 from chatgauge.schemas import STATUS_HISTORY
-from chatgauge.stores.layout import Partitions
-
-# The `write_seq` of a window that was computed from messages. No numbered write can undo it.
-COMPUTED = 2**63 - 1
+from chatgauge.stores.layout import HighWaterMark, Partitions
 
+_ROWS = f"{STATUS_HISTORY}, is_computed BOOLEAN, part STRING"
+_PRECEDENCE = ("write_seq", "is_computed", "part")
+_BEFORE_ANY_WRITE = -(2**63)
 _WHOLE = "-whole"
 
 
 class HistoryTable:
     """Statuses keyed by (`channel`, `date_key`, `time_ms`); the greatest `write_seq` stands.
 
+    A window computed from messages takes the number of the newest write so far and wins the tie. It
+    thus replaces the writes before it, even if they are delivered again, and yields to later ones.
+
     A live job cannot afford to rewrite a whole day every few seconds. An upsert therefore adds a
     numbered part to each date it touches, and readers resolve the keys of a date that has several.
     Once there are `max_parts` of them, the date is rewritten as one part that is marked as whole.
+    Readers get `grace_s` to finish with the parts that this supersedes; those that the same run
+    wrote are then removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 360) -> None:
-        self._dates = Partitions(spark, folder, f"{STATUS_HISTORY}, part STRING", "date_key")
-        self._max_parts = max_parts
+    def __init__(
+        self, spark: SparkSession, folder: str, max_parts: int = 360, grace_s: float = HOUR_S
+    ) -> None:
+        self._dates = Partitions(spark, folder, _ROWS, "date_key", retires=True)
+        self._last_write = HighWaterMark(spark, f"{folder}/_last_write")
+        self._max_parts, self._grace_s, self._superseded = max_parts, grace_s, deque()
 
     def dates(self) -> list[str]:
         """The dates that have rows."""
@@ -38,12 +48,7 @@ class HistoryTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The standing rows of some dates, or of all. A date in one part needs no shuffle."""
-        single, several = [], []
-        for date in self._dates.values(dates):
-            parts = self._current_parts(date)
-            (single if len(parts) == 1 else several).extend((date, part) for part in parts)
-        resolved = latest(self._dates.read_parts(several), HISTORY_KEY, ["write_seq", "part"])
-        return self._dates.read_parts(single).unionByName(resolved).drop("part")
+        return self._standing(dates).drop("is_computed")
 
     def channel_day(
         self, channel: str, date_key: str | None = None, as_of: datetime | None = None
@@ -54,11 +59,17 @@ class HistoryTable:
 
     def apply_writes(self, writes: DataFrame) -> None:
         """Upsert numbered writes. Their order and repeats of earlier ones do not matter."""
-        self._upsert(last_writes(writes))
+        newest = writes.agg(F.max("write_seq")).first()[0]
+        if newest is not None:
+            self._last_write.raise_to(newest)
+            self._upsert(last_writes(writes).withColumn("is_computed", F.lit(False)))
 
-    def add_windows(self, status: DataFrame) -> None:
-        """Upsert freshly computed windows, at a cost that does not depend on what is stored."""
-        self._upsert(_as_writes(status))
+    def add_windows(self, status: DataFrame) -> list[str]:
+        """Upsert computed windows, at a cost that does not depend on what is stored.
+
+        Returns the dates that they are on.
+        """
+        return self._upsert(self._as_writes(status))
 
     def merge_windows(self, status: DataFrame) -> DataFrame:
         """Upsert recomputed windows, writing only those that differ from what is stored.
@@ -68,25 +79,60 @@ class HistoryTable:
         if not self.dates():
             self.add_windows(status)
             return self.read().withColumn("outcome", F.lit("inserted"))
-        fresh = materialize(_as_writes(status))
-        touched = set(fresh.agg(F.collect_set("date_key")).first()[0])
-        stored, untouched = self.read(touched), self.read(set(self.dates()) - touched)
-        computed_before = stored.where(F.col("write_seq") == COMPUTED)
-        self._upsert(fresh.join(computed_before, fresh.columns, "left_anti"))
+        fresh = materialize(self._as_writes(status))
+        touched = _dates_of(fresh)
+        stored, untouched = self._standing(touched), self.read(set(self.dates()) - touched)
+        self._upsert(fresh.join(stored, fresh.columns, "left_anti"))
         kept = untouched.withColumn("outcome", F.lit("kept"))
-        return overlay(stored, fresh, HISTORY_KEY).unionByName(kept)
+        return overlay(stored, fresh, HISTORY_KEY).drop("is_computed").unionByName(kept)
+
+    def replace_windows(self, keys: DataFrame, status: DataFrame) -> None:
+        """Make the rows of some distinct keys those of `status`, deleting any that it lacks.
+
+        A date is rewritten whole if this changes anything in it, and is otherwise left alone.
+        """
+        wanted = materialize(keys.join(self._as_writes(status), list(HISTORY_KEY), "left"))
+        stored = self._standing(_dates_of(wanted))
+        before = stored.select(*HISTORY_KEY, F.struct(*MEASURES).alias("before"))
+        after = F.when(F.col("is_computed"), F.struct(*MEASURES))
+        compared = wanted.join(before, list(HISTORY_KEY), "left")
+        if changed := _dates_of(compared.where(~after.eqNullSafe(F.col("before")))):
+            others = stored.join(wanted, list(HISTORY_KEY), "left_anti")
+            rows = others.unionByName(wanted.where("is_computed"))
+            self._rewrite(changed, rows.where(F.col("date_key").isin(*changed)))
 
     def compact(self, dates: Iterable[str] | None = None) -> None:
         """Rewrite dates that have several parts, clustered by channel for quick lookups."""
         wanted = self._dates.values(dates)
-        scattered = [date for date in wanted if len(self._current_parts(date)) > 1]
-        if scattered:
-            clustered = self.read(scattered).repartitionByRange("date_key", "channel", "time_ms")
-            self._append(clustered, _WHOLE)
+        if scattered := [date for date in wanted if len(self._current_parts(date)) > 1]:
+            self._rewrite(scattered, self._standing(scattered))
+
+    def _standing(self, dates: Iterable[str] | None) -> DataFrame:
+        single, several = [], []
+        for date in self._dates.values(dates):
+            parts = self._current_parts(date)
+            (single if len(parts) == 1 else several).extend((date, part) for part in parts)
+        resolved = latest(self._dates.read_parts(several), HISTORY_KEY, _PRECEDENCE)
+        return self._dates.read_parts(single).unionByName(resolved).drop("part")
 
-    def _upsert(self, rows: DataFrame) -> None:
+    def _as_writes(self, status: DataFrame) -> DataFrame:
+        newest = self._last_write.value()
+        write_seq = F.lit(_BEFORE_ANY_WRITE if newest is None else newest).cast("long")
+        return with_history_key(status).select(
+            *HISTORY_KEY, *MEASURES, write_seq.alias("write_seq"), F.lit(True).alias("is_computed")
+        )
+
+    def _upsert(self, rows: DataFrame) -> list[str]:
         touched = self._append(gathered_by(rows, "date_key"))
         self.compact(date for date in touched if len(self._current_parts(date)) >= self._max_parts)
+        while self._superseded and self._superseded[0][0] <= time.monotonic():
+            self._dates.retire(self._superseded.popleft()[1])
+        return touched
+
+    def _rewrite(self, dates: Iterable[str], rows: DataFrame) -> None:
+        parts = [(date, part) for date in dates for part in self._current_parts(date)]
+        self._append(rows.repartitionByRange("date_key", "channel", "time_ms"), _WHOLE)
+        self._superseded.append((time.monotonic() + self._grace_s, parts))
 
     def _append(self, rows: DataFrame, mark: str = "") -> list[str]:
         def next_part(date: str) -> str:
@@ -101,6 +147,5 @@ class HistoryTable:
         return parts[max((i for i, part in enumerate(parts) if part.endswith(_WHOLE)), default=0) :]
 
 
-def _as_writes(status: DataFrame) -> DataFrame:
-    keyed = with_history_key(status)
-    return keyed.select(*HISTORY_KEY, *MEASURES, F.lit(COMPUTED).alias("write_seq"))
+def _dates_of(rows: DataFrame) -> set[str]:
+    return set(rows.agg(F.collect_set("date_key")).first()[0])

@@ -1,11 +1,12 @@
-"""Two ways to lay out a Parquet table that changes.
+"""Ways to lay out a Parquet table, or a number, that changes.
 
-Neither overwrites a file. Spark writes into a staging folder, which is then renamed into place, so
+None overwrites a file. Spark writes into a staging folder, which is then renamed into place, so
 a job that stops midway leaves the table readable and can simply run again. Like the checkpoints of
 Structured Streaming, this needs a file system whose renames are atomic.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,24 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+class HighWaterMark:
+    """A number that only rises. It is kept as the name of a folder, so using it takes no job."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder, self._written = spark, folder, folders.RecentFolders(spark, 2)
+
+    def value(self) -> int | None:
+        """The greatest number so far; None before the first."""
+        marks = folders.partition_values(self._spark, self._folder, "mark")
+        return max(map(int, marks), default=None)
+
+    def raise_to(self, value: int) -> None:
+        """Make the number at least `value`."""
+        current = self.value()
+        if current is None or value > current:
+            self._written.add(f"{self._folder}/mark={value}", partial(folders.ensure, self._spark))
+
+
 class Snapshots:
     """A table that is replaced as a whole, in `version=N` folders of which the highest counts.
 
@@ -40,6 +59,12 @@ class Snapshots:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(f"{self._folder}/version={version}")
 
+    def read_all(self) -> DataFrame:
+        """The rows of every version that is still kept."""
+        versions = folders.partition_values(self._spark, self._folder, "version")
+        paths = (f"{self._folder}/version={version}" for version in versions)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store the next version, or a given one unless a retry finds it there. Returns it."""
         if version is None:
@@ -52,10 +77,17 @@ class Snapshots:
 
 
 class Partitions:
-    """A table that grows, in `<column>=V/part=P` folders. A write touches only its own values."""
+    """A table that grows, in `<column>=V/part=P` folders. A write touches only its own values.
+
+    One that `retires` parts remembers which it has added, as those are all that it may remove.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, column: str, retires: bool = False
+    ) -> None:
         self._spark, self._folder, self._schema, self._column = spark, folder, schema, column
+        self._own = folders.OwnFolders(spark)
+        self._publish = self._own.publish if retires else partial(folders.move, spark)
 
     def values(self, among: Iterable[str] | None = None) -> list[str]:
         """The values of the partition column that have rows; all, or those `among` given ones."""
@@ -86,9 +118,14 @@ class Partitions:
             for value in touched:
                 target = f"{self._path(value)}/part={part_for(value)}"
                 if not folders.exists(self._spark, target):
-                    folders.move(self._spark, f"{staged}/{self._column}={value}", target)
+                    self._publish(f"{staged}/{self._column}={value}", target)
         return touched
 
+    def retire(self, parts: Iterable[tuple[str, str]]) -> None:
+        """Remove those of some (value, part) pairs that this very object has added."""
+        for value, part in parts:
+            self._own.remove(f"{self._path(value)}/part={part}")
+
     def _path(self, value: object) -> str:
         return f"{self._folder}/{self._column}={value}"
 

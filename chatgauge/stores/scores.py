@@ -1,6 +1,6 @@
 """The scores table, from which the leaderboards are read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatgauge.operators.boards import Boards, rank
@@ -22,7 +22,7 @@ class ScoresTable:
 
     def read(self) -> DataFrame:
         """The current scores. They can be read at any time, also while a job updates them."""
-        return self._since_reset(self._rows.read()).drop("outcome")
+        return self.since_reset(self._rows.read()).drop("outcome")
 
     def boards(self, boards: Boards = Boards()) -> DataFrame:
         """The current leaderboards."""
@@ -33,7 +33,7 @@ class ScoresTable:
 
         Returns the table's new rows, each with the `outcome` that the upsert had for it.
         """
-        fresh = self._since_reset(scored)
+        fresh = self.since_reset(scored)
         return self._rows.write(overlay(self.read(), fresh, ["channel"], age="window_end"))
 
     def reset(self, resets: DataFrame) -> None:
@@ -44,8 +44,12 @@ class ScoresTable:
         known = self._last_reset.read().unionByName(resets)
         self._last_reset.write(known.agg(F.max("reset_ts").alias("reset_ts")))
 
-    def _since_reset(self, scored: DataFrame) -> DataFrame:
+    def last_reset(self) -> Column:
+        """The time up to which the boards have been emptied; null if they never were."""
         if self._last_reset.version() is None:
-            return scored
-        is_later = F.col("window_end") > self._last_reset.read().scalar()
-        return scored.where(F.coalesce(is_later, F.lit(True)))
+            return F.lit(None).cast("timestamp")
+        return self._last_reset.read().scalar()
+
+    def since_reset(self, scored: DataFrame) -> DataFrame:
+        """Those of some scores that the last reset leaves."""
+        return scored.where(F.coalesce(F.col("window_end") > self.last_reset(), F.lit(True)))

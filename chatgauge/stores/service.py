@@ -5,24 +5,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatgauge import folders
 from chatgauge.functions.time import today
 from chatgauge.operators.boards import Boards
 from chatgauge.operators.history import with_window_end
-from chatgauge.stores.events import rejects_table
+from chatgauge.operators.status import Windows
+from chatgauge.schemas import CHAT_MESSAGES
+from chatgauge.stores.documents import DocumentTable
+from chatgauge.stores.events import EventTable, rejects_table
 from chatgauge.stores.history import HistoryTable
 from chatgauge.stores.roster import roster_versions_table
 from chatgauge.stores.scores import ScoresTable
+from chatgauge.stores.selection import SelectionTable
 
 
 class ServiceTables:
-    """What batch and live jobs write under `folder`, and what the dashboard reads from it."""
+    """What batch and live jobs write under `folder`, and what the dashboard reads from it.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    The size and slide of the `windows` can be chosen while the store is new. Every later job keeps
+    to them, and asking for others is an error.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        size_s: int | None = None,
+        slide_s: int | None = None,
+    ) -> None:
         self.spark, self.folder = spark, folder
         self.roster = roster_versions_table(spark, f"{folder}/roster")
         self.rejects = rejects_table(spark, f"{folder}/rejects")
+        self.late = EventTable(spark, f"{folder}/late", CHAT_MESSAGES)
         self.history = HistoryTable(spark, f"{folder}/history")
         self.scores = ScoresTable(spark, f"{folder}/scores")
+        self.documents = DocumentTable(spark, f"{folder}/documents", self.history, self.scores)
+        self.selection = SelectionTable(spark, f"{folder}/selection")
+        self.windows = self._settle_windows(size_s, slide_s)
 
     def charted(self, channel: str | None, metric: str, day: datetime | None = None) -> DataFrame:
         """A day's history, by default today's, of `channel` or else of the leader in `metric`."""
@@ -32,3 +51,17 @@ class ServiceTables:
             selected = F.lit(channel)
         rows = self.history.read([today(day)]).where(F.col("channel") == selected)
         return with_window_end(rows)
+
+    def _settle_windows(self, size_s: int | None, slide_s: int | None) -> Windows:
+        settings = f"{self.folder}/settings"
+        recorded = folders.partition_values(self.spark, settings, "windows")
+        known = Windows(*map(int, recorded[0].split("-"))) if recorded else Windows()
+        wanted = Windows(
+            known.size_s if size_s is None else size_s,
+            known.slide_s if slide_s is None else slide_s,
+        )
+        if wanted != known:
+            if recorded or self.history.dates():
+                raise ValueError(f"{self.folder} holds {known}, and cannot take {wanted}")
+            folders.ensure(self.spark, f"{settings}/windows={wanted.size_s}-{wanted.slide_s}")
+        return wanted

@@ -117,7 +117,7 @@ class SpikeAlerts:
         detector = self.start_detector(clock.watermarked(without_faults(messages)), every)
         if every is None:
             await_all(detector)
-        await_all(detector, self.start_notifier(every))
+        clock.await_all(detector, self.start_notifier(every), every=every)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""

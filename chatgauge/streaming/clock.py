@@ -1,13 +1,18 @@
 """Event time for live jobs: which messages are on time, and when a window may close."""
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge.functions.time import EPOCH, instant, plus_seconds
 from chatgauge.operators.envelope import ALLOWED_DELAY_S
 from chatgauge.sources.tables import stream_folder
+from chatgauge.streaming.runner import await_all, ticking
+
+_TIME_TO_LAND = timedelta(seconds=30)
 
 
 class EventClock:
@@ -18,7 +23,8 @@ class EventClock:
     everyone. Here lateness is judged from each row alone, and a message moves the clock no further
     than its own arrival, so the watermark never overtakes a message that is on time.
 
-    A stream that has ended or gone quiet cannot move its clock. `advance_to` does that for it.
+    A stream that has ended or gone quiet cannot move its clock. `advance_to` does that for it,
+    and `await_all` calls it whenever a running job has found nothing new.
     """
 
     def __init__(
@@ -51,6 +57,23 @@ class EventClock:
         tick = self._spark.range(1, numPartitions=1).select(instant(moment).alias("clock"))
         tick.write.mode("append").parquet(self._ticks)
 
+    def await_all(
+        self, reading: StreamingQuery, *others: StreamingQuery, every: str | None = None
+    ) -> None:
+        """Wait for queries, and at every interval move the clock on if `reading` has been idle.
+
+        A trigger that found no input has seen all that had landed by then. The clock stays a little
+        behind it, for the records that were stamped and still being written.
+        """
+
+        def advance_if_idle() -> None:
+            progress = reading.lastProgress
+            if progress and all(each.startOffset == each.endOffset for each in progress.sources):
+                self.advance_to(datetime.fromisoformat(progress.timestamp) - _TIME_TO_LAND)
+
+        with ticking(self._spark, advance_if_idle, every) if every else nullcontext() as timer:
+            await_all(reading, *others, beside=[timer] if timer else [])
+
     def end_of(self, capture: DataFrame) -> datetime:
         """When the last message on time in a stored capture was sent; 1970 if there is none."""
         micros = self.on_time(capture).select(F.unix_micros(F.max("ts"))).first()[0]

@@ -1,65 +1,115 @@
-"""The live consumer: from a stream of topic records to the rejects, history and scores tables."""
+"""The live consumer: from a stream of topic records to the history and scores tables.
+
+A watermark would silently drop a record that comes after its windows have closed. The consumer
+keeps its panes in a table instead, and such a record corrects the windows already stored. So every
+record is counted, rejected or recorded as late, in whatever order and portions the topic is read.
+"""
+
+import threading
+from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatgauge.functions.time import plus_seconds, utc
 from chatgauge.operators.boards import newest_scores
-from chatgauge.operators.envelope import accepted, decode, unreadable
-from chatgauge.operators.status import Windows
+from chatgauge.operators.envelope import ALLOWED_DELAY_S, accepted, decode, rejected
+from chatgauge.stores.layout import HighWaterMark
+from chatgauge.stores.panes import PaneTable
 from chatgauge.stores.service import ServiceTables
-from chatgauge.streaming.clock import EventClock
-from chatgauge.streaming.runner import start_batches
-from chatgauge.streaming.windows import channel_status
-
-
-def _start_rejects(records: DataFrame, tables: ServiceTables, every: str | None) -> StreamingQuery:
-    return start_batches(
-        unreadable(records),
-        lambda batch, _: tables.rejects.add(batch),
-        f"{tables.folder}/checkpoints/rejects",
-        every,
-    )
-
-
-def _start_windows(
-    messages: DataFrame, tables: ServiceTables, windows: Windows, scored: bool, every: str | None
-) -> StreamingQuery:
-    def store(closed: DataFrame, _: int) -> None:
-        closed.persist()
-        try:
-            if closed.count():
-                tables.history.add_windows(closed)
-                if scored:
-                    tables.scores.upsert(newest_scores(closed, windows.size_s))
-        finally:
-            closed.unpersist()
-
-    checkpoint = f"{tables.folder}/checkpoints/windows"
-    return start_batches(channel_status(messages, windows), store, checkpoint, every)
-
-
-def start_consumer(
-    records: DataFrame,
-    tables: ServiceTables,
-    windows: Windows = Windows(),
-    *,
-    clock: EventClock | None = None,
-    scored: bool = True,
-    every: str | None = None,
-) -> list[StreamingQuery]:
-    """Add each window to the history when it closes and, if `scored`, update the scores from it.
-
-    With a `clock`, messages count in the windows of the time they were sent, unless they are late.
-    Without one they count in the windows of their arrival, and nothing is late. Unreadable records
-    go to the rejects table. Every write is an upsert, so a retried micro-batch changes nothing.
+from chatgauge.streaming.runner import await_all, cached, start_batches, ticking
+
+
+@dataclass(frozen=True)
+class Timing:
+    """When a window is first stored, and which records count in it.
+
+    A window closes `delay_s` after its end. Records count by the time they were sent, unless they
+    count `by_arrival`. If the consumer `drops_late` ones, those that took over `delay_s` to arrive
+    go to the table of late messages instead.
     """
-    messages = accepted(decode(records))
-    if clock:
-        messages = clock.watermarked(messages)
-    else:
-        messages = messages.withColumn("ts", F.col("arrival_ts")).withWatermark("ts", "0 seconds")
-    return [
-        _start_windows(messages, tables, windows, scored, every),
-        _start_rejects(records, tables, every),
-    ]
+
+    delay_s: int = ALLOWED_DELAY_S
+    by_arrival: bool = False
+    drops_late: bool = False
+
+
+BY_ARRIVAL = Timing(delay_s=0, by_arrival=True)
+ON_TIME_ONLY = Timing(drops_late=True)
+
+
+class LiveConsumer:
+    """Adds each window to the history when it closes, and updates the scores from it.
+
+    Windows close by the clock `now`, so they do so even when the topic has gone quiet. Without one,
+    as for a replay, the time is that of the newest record counted. With `documents`, the
+    dashboard's documents are kept current too. Every write is an upsert, so a retried step changes
+    nothing.
+    """
+
+    def __init__(
+        self,
+        tables: ServiceTables,
+        timing: Timing = Timing(),
+        now: Callable[[], datetime] | None = utc,
+        documents: bool = False,
+    ) -> None:
+        self._tables, self._timing, self._now, self._documents = tables, timing, now, documents
+        self._folder = f"{tables.folder}/live_consumer"
+        self._panes = PaneTable(tables.spark, f"{self._folder}/panes", tables.windows)
+        self._closed_s = HighWaterMark(tables.spark, f"{self._folder}/closed")
+        self._writing = threading.Lock()
+
+    def run(
+        self, records: DataFrame, every: str | None = None, beside: Sequence[StreamingQuery] = ()
+    ) -> None:
+        """Follow a stream of records until it ends, or until a query `beside` it fails."""
+        timer = ticking(self._tables.spark, self.close_windows, every) if every else nullcontext()
+        with timer as ticks:
+            consuming = start_batches(records, self._apply, f"{self._folder}/checkpoint", every)
+            await_all(consuming, beside=[*beside, ticks] if ticks else beside)
+        self.close_windows()
+
+    def close_windows(self) -> None:
+        """Store the windows that the clock has closed since the last record."""
+        if self._now:
+            with self._writing:
+                self._store(int(utc(self._now()).timestamp()))
+
+    def _apply(self, batch: DataFrame, step: int) -> None:
+        timing = self._timing
+        ts = F.col("arrival_ts" if timing.by_arrival else "ts")
+        is_rejected = F.col("outcome") == "rejected"
+        is_late = (F.col("arrival_ts") > plus_seconds(ts, timing.delay_s)) & timing.drops_late
+        with cached(decode(batch)) as decoded:
+            rejects, late, newest_s = decoded.agg(
+                F.count_if(is_rejected),
+                F.count_if(is_late),
+                F.unix_seconds(F.max(F.when(~is_rejected & ~is_late, ts))),
+            ).first()
+            if rejects:
+                self._tables.rejects.add(rejected(decoded))
+            if late:
+                self._tables.late.add(accepted(decoded).where(is_late))
+            if newest_s is not None:
+                counted = accepted(decoded).where(~is_late).withColumn("ts", ts)
+                time_s = int(utc(self._now()).timestamp()) if self._now else newest_s
+                with self._writing:
+                    self._store(time_s, step, self._panes.add(counted, step))
+
+    def _store(self, time_s: int, step: int | None = None, touched: Collection[int] = ()) -> None:
+        tables, before_s, dates = self._tables, self._closed_s.value(), []
+        through_s = time_s - self._timing.delay_s
+        if before_s is not None:
+            through_s = max(through_s, before_s)
+        with cached(self._panes.changed_windows(before_s, through_s, step, touched)) as status:
+            if status.count():
+                dates = tables.history.add_windows(status)
+                tables.scores.upsert(newest_scores(status, tables.windows.size_s))
+        if self._documents:
+            tables.documents.refresh(dates)
+        self._closed_s.raise_to(through_s)

@@ -1,6 +1,5 @@
 """Ready-made dashboard content, refreshed on a timer beside the live consumer."""
 
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -9,111 +8,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatgauge.folders import scratch
-from chatgauge.functions.metrics import WINDOW_S, metric_value
-from chatgauge.functions.time import MICROS, instant, micros_between, today, utc
-from chatgauge.operators.boards import rank
-from chatgauge.stores.layout import Partitions
+from chatgauge.functions.metrics import metric_value
+from chatgauge.functions.time import MICROS, instant, micros_between, utc
+from chatgauge.operators.boards import Boards, rank
+from chatgauge.stores.layout import Snapshots
+from chatgauge.stores.selection import Selection
 from chatgauge.stores.service import ServiceTables
-from chatgauge.streaming.runner import start_batches
+from chatgauge.streaming.runner import ticking
 
 REFRESH_EVERY = "5 seconds"
+# An hour's worth.
+REFRESHES_KEPT = 720
 
 _REFRESHES = (
     "refresh_id BIGINT, refreshed_at TIMESTAMP, data_through TIMESTAMP, staleness_s DOUBLE, "
-    "panel STRING, metric STRING, place INT, channel STRING, window_end TIMESTAMP, value DOUBLE, "
-    "date_key STRING"
+    "panel STRING, metric STRING, place INT, channel STRING, window_end TIMESTAMP, value DOUBLE"
 )
 
 
 class DashboardFeed:
     """Publishes the four boards and one channel's series of the day, so that readers need no query.
 
-    Rows have the `panel` 'board' or 'series'. The series is of `channel` in `metric`, or of that
-    board's leader if no channel is selected. Each refresh records `data_through`, the newest window
-    in it, and `staleness_s`, how far that lies behind `now()`. The timer does not depend on the
-    consumer, so a consumer that stalls shows up as growing staleness.
+    Rows have the `panel` 'board' or 'series', and every refresh has one row 'selection' that says
+    what the series is of. That is the store's current selection. Without a selected channel it is
+    the leader of the board, or the channel shown before if the board is empty.
+
+    Each refresh records `data_through`, its newest window or a later reset, and `staleness_s`, how
+    far that lies behind `now()`. The timer does not depend on the consumer, so a consumer that
+    stalls shows up as growing staleness. A feed keeps only its last `kept` refreshes.
     """
 
     def __init__(
-        self,
-        tables: ServiceTables,
-        channel: str | None = None,
-        metric: str = "activity",
-        window_s: int = WINDOW_S,
-        now: Callable[[], datetime] = utc,
+        self, tables: ServiceTables, now: Callable[[], datetime] = utc, kept: int = REFRESHES_KEPT
     ) -> None:
-        self._tables, self._channel, self._metric = tables, channel, metric
-        self._window_s, self._now = window_s, now
-        self._log = Partitions(tables.spark, f"{tables.folder}/refreshes", _REFRESHES, "date_key")
+        self._tables, self._now = tables, now
+        self._refreshes = Snapshots(tables.spark, f"{tables.folder}/refreshes", _REFRESHES, kept)
 
-    def all_refreshes(self) -> DataFrame:
-        """The content and staleness of every refresh so far."""
-        return self._log.read().drop("date_key")
+    def recent_refreshes(self) -> DataFrame:
+        """The content and staleness of the refreshes that are still kept."""
+        return self._refreshes.read_all()
 
     def latest(self) -> DataFrame:
         """The newest refresh, always complete."""
-        return self._log.read_parts(self._newest_part()).drop("date_key")
+        return self._refreshes.read()
 
     def refresh(self) -> None:
-        """Publish what the tables hold now. Nothing is published before the first scores."""
-        if not self._tables.scores.exists():
-            return
-        number = 1 + max((int(part) for _, part in self._newest_part()), default=0)
+        """Publish what the tables hold now, even if that is nothing."""
         # The consumer writes scores after history, so the history is at least as new as these.
-        scores = self._tables.scores.read()
-        now = utc(self._now())
-        content = (
-            rank(scores)
-            .withColumnRenamed("score", "value")
-            .withColumn("panel", F.lit("board"))
-            .unionByName(self._series(now), allowMissingColumns=True)
-            .withColumn("data_through", scores.select(F.max("window_end")).scalar())
-            .where(F.col("window_end") <= F.col("data_through"))
-            .withColumns(
-                {
-                    "refresh_id": F.lit(number).cast("long"),
-                    "refreshed_at": instant(now),
-                    "staleness_s": micros_between("data_through", instant(now)) / MICROS,
-                    "date_key": F.lit(today(now)),
-                }
-            )
+        scores, now = self._tables.scores.read(), utc(self._now())
+        channel, metric = self._tables.selection.read() or Selection()
+        channel = self._default_channel(scores, metric) if channel is None else channel
+        data_through = F.greatest(
+            scores.select(F.max("window_end")).scalar(), self._tables.scores.last_reset()
+        )
+        value = metric_value(metric, self._tables.windows.size_s).alias("value")
+        series = self._tables.charted(channel, metric, now).select("channel", "window_end", value)
+        selection = self._tables.spark.range(1, numPartitions=1).select(
+            F.lit("selection").alias("panel"), F.lit(channel).cast("string").alias("channel")
         )
-        self._log.append(content, lambda _: f"{number:012d}")
+        charted = (
+            series.where(F.col("window_end") <= data_through)
+            .withColumn("panel", F.lit("series"))
+            .unionByName(selection, allowMissingColumns=True)
+            .withColumn("metric", F.lit(metric))
+        )
+        boards = rank(scores).withColumn("panel", F.lit("board"))
+        boards = boards.withColumnRenamed("score", "value")
+        number = (self._refreshes.version() or 0) + 1
+        stamps = {
+            "refresh_id": F.lit(number).cast("long"),
+            "refreshed_at": instant(now),
+            "data_through": data_through,
+            "staleness_s": micros_between(data_through, instant(now)) / MICROS,
+        }
+        content = boards.unionByName(charted, allowMissingColumns=True)
+        self._refreshes.write(content.withColumns(stamps), number)
 
     @contextmanager
     def refreshing(self, every: str = REFRESH_EVERY) -> Iterator[StreamingQuery]:
         """Refresh at every interval while the block runs, and once more when it has ended."""
-        busy, ended = threading.Lock(), threading.Event()
-
-        def on_tick(*_) -> None:
-            with busy:
-                if not ended.is_set():
-                    self.refresh()
-
-        ticks = self._tables.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-        timer = start_batches(ticks, on_tick, scratch(self._tables.spark), every)
-        try:
+        with ticking(self._tables.spark, self.refresh, every) as timer:
             yield timer
-        finally:
-            ended.set()
-            with busy:
-                failure = timer.exception()
-            timer.stop()
-        if failure:
-            raise failure
         self.refresh()
 
-    def _series(self, now: datetime) -> DataFrame:
-        return self._tables.charted(self._channel, self._metric, now).select(
-            F.lit("series").alias("panel"),
-            F.lit(self._metric).alias("metric"),
-            "channel",
-            "window_end",
-            metric_value(self._metric, self._window_s).alias("value"),
-        )
-
-    def _newest_part(self) -> list[tuple[str, str]]:
-        # A new date's folder can be seen a moment before its first part.
-        dates = self._log.values()[-2:]
-        return [(date, part) for date in dates for part in self._log.parts(date)][-1:]
+    def _default_channel(self, scores: DataFrame, metric: str) -> str | None:
+        leader = rank(scores, Boards.of(metric, size=1)).first()
+        shown = leader or self.latest().where("panel = 'selection'").first()
+        return shown and shown.channel

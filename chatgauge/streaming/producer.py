@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge import folders
-from chatgauge.functions.time import date_key, just_before
-from chatgauge.operators.directory import POLLS, sightings
+from chatgauge.functions.time import date_key, instant, just_before
+from chatgauge.operators.directory import POLL_INTERVAL_S, POLLS, followed_entries, sightings
 from chatgauge.operators.enrich import LINE_COLUMNS, join_roster, name_channels, with_poll_number
 from chatgauge.operators.envelope import encode
 from chatgauge.operators.roster import SWEEP_EVERY, cycle_of
 from chatgauge.schemas import ROSTER
+from chatgauge.sources.logs import damaged_lines
 from chatgauge.sources.topics import Topic
-from chatgauge.stores.events import EventTable
+from chatgauge.stores.events import EventTable, rejects_table
 from chatgauge.stores.layout import Partitions, Snapshots
 from chatgauge.streaming.roster import PollsInPlay, PollTracker
 from chatgauge.streaming.runner import start_batches
 
+# How long a line may take to be published: a poll's interval, and time for the steps around it.
+PUBLISHING_DELAY_S = 2 * POLL_INTERVAL_S
+
 _HELD_LINES = (
-    "seq BIGINT, ts TIMESTAMP, channel STRING, user_name STRING, message STRING, is_ready BOOLEAN"
+    "seq BIGINT, ts TIMESTAMP, channel STRING, user_name STRING, message STRING, "
+    "is_ready BOOLEAN, published_at TIMESTAMP"
 )
 _SIGHTINGS = f"{ROSTER}, poll_number BIGINT, poll_ts TIMESTAMP, cycle BIGINT"
 
@@ -35,6 +40,10 @@ class LiveProducer:
 
     An `eager` producer lets no line wait, and uses the last poll that is known to be complete. The
     boards are then fresher by up to a poll's interval, but depend on when the pages land.
+
+    Records arrive on the topic at the time of the step that sends them, also when it is retried.
+    Log lines that cannot be read go to `rejects`. If `followed` is given, only the channels in that
+    many leading positions of the directory are on the roster.
     """
 
     def __init__(
@@ -44,9 +53,11 @@ class LiveProducer:
         topic: Topic,
         sweep_every: int = SWEEP_EVERY,
         eager: bool = False,
+        followed: int | None = None,
     ) -> None:
         self._spark, self._folder, self._topic = spark, folder, topic
-        self._sweep_every, self._eager = sweep_every, eager
+        self._sweep_every, self._eager, self._followed = sweep_every, eager, followed
+        self.rejects = rejects_table(spark, f"{folder}/rejects")
         self._tracker = PollTracker(spark, folder)
         self._lines = Snapshots(spark, f"{folder}/lines_in_play", _HELD_LINES)
         self._handled = EventTable(spark, f"{folder}/handled", "seq BIGINT, ts TIMESTAMP")
@@ -77,17 +88,20 @@ class LiveProducer:
             _, now = self._tracker.admit(pages, step)
             self._archive(now, F.col("poll_ts") < now.open_ts, str(step))
 
+        if "damaged" in batch.columns and not (damaged := damaged_lines(batch)).isEmpty():
+            self.rejects.add(damaged)
         heard = self._handled.lacking(name_channels(batch.where(F.col("seq").isNotNull())))
-        waiting = self._lines.read(before=step).where(~F.col("is_ready")).drop("is_ready")
+        waiting = self._lines.read(before=step).where(~F.col("is_ready")).select(*LINE_COLUMNS)
         is_ready = F.coalesce(F.col("ts") < now.open_ts, F.lit(False)) | self._eager
-        unsent = waiting.unionByName(heard).distinct().withColumn("is_ready", is_ready)
+        marks = {"is_ready": is_ready, "published_at": instant()}
+        unsent = waiting.unionByName(heard).distinct().withColumns(marks)
         ready = self._lines.write(unsent, step).where("is_ready")
         self._publish(ready, F.least("ts", just_before(now.open_ts)), str(step))
         self._handled.add(ready.select("seq", "ts"))
 
     def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
-        settled = sightings(in_play.entries().where(is_settled))
+        settled = sightings(followed_entries(in_play.entries(), self._followed).where(is_settled))
         by_cycle = folders.gathered_by(settled.withColumn("cycle", cycle), "cycle")
         self._sightings.append(by_cycle, lambda _: part)
         polls = in_play.polls.where(is_settled).withColumn("date_key", date_key("poll_ts"))
@@ -101,11 +115,15 @@ class LiveProducer:
 
     def _publish(self, lines: DataFrame, roster_ts: Column, batch: str) -> None:
         """Enrich each line from the archived roster as it stood at `roster_ts`, and send it."""
-        dates = lines.agg(F.collect_set(date_key(roster_ts))).first()[0]
+        dates, micros = lines.agg(
+            F.collect_set(date_key(roster_ts)), F.unix_micros(F.max("published_at"))
+        ).first()
         if not dates:
             return
         polls = self._polls_around(dates)
         numbered = with_poll_number(lines.select(*LINE_COLUMNS), polls, roster_ts)
         cycle = cycle_of(F.col("poll_number"), self._sweep_every)
         archived = self._sightings.read(numbered.agg(F.collect_set(cycle)).first()[0])
-        self._topic.publish(encode(join_roster(numbered, archived, self._sweep_every)), batch)
+        records = encode(join_roster(numbered, archived, self._sweep_every))
+        arrival = F.timestamp_micros(F.lit(micros))
+        self._topic.publish(records.withColumn("arrival_ts", arrival), batch)

@@ -5,13 +5,13 @@ what has arrived and stops, to be resumed by the next start.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatgauge.folders import is_local
+from chatgauge.folders import is_local, scratch
 from chatgauge.session import is_cluster
 
 # State that outgrows the heap spills to disk, and a micro-batch uploads only what it has changed.
@@ -86,17 +86,52 @@ def read_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/rows")
 
 
-def await_all(*queries: StreamingQuery, beside: StreamingQuery | None = None) -> None:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while one step of a live job uses them several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def ticking(
+    spark: SparkSession, action: Callable[[], object], every: str
+) -> Iterator[StreamingQuery]:
+    """Call `action` at every interval while the block runs, and let its last call finish."""
+    busy, ended = threading.Lock(), threading.Event()
+
+    def on_tick(*_) -> None:
+        with busy:
+            if not ended.is_set():
+                action()
+
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    timer = start_batches(ticks, on_tick, scratch(spark), every)
+    try:
+        yield timer
+    finally:
+        ended.set()
+        with busy:
+            failure = timer.exception()
+        timer.stop()
+    if failure:
+        raise failure
+
+
+def await_all(*queries: StreamingQuery, beside: Sequence[StreamingQuery] = ()) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
-    A query that runs `beside` them is not waited for, but its failure counts the same.
+    Queries that run `beside` them are not waited for, but their failure counts the same.
     """
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-            if beside and (failure := beside.exception()):
-                raise failure
+            for query in beside:
+                if failure := query.exception():
+                    raise failure
     finally:
         for query in queries:
             query.stop()

@@ -1,6 +1,7 @@
 """Helpers for small hand-written inputs. All names and chat texts in the tests are made up."""
 
 import json
+import time
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,8 @@ def line(seq, heard_s, target="#a"):
 
 
 def record(seq, sent_s, channel="a", lag_s=0.0, **fields):
-    time = at(sent_s).isoformat(timespec="milliseconds").replace("+00:00", "Z")
-    usual = {"Time": time, "Channel": channel, "User": "u", "Message": "hi", "Viewers": 100}
+    sent = at(sent_s).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    usual = {"Time": sent, "Channel": channel, "User": "u", "Message": "hi", "Viewers": 100}
     return seq, at(sent_s + lag_s), json.dumps({**usual, "Game": "go", "Delay": 0, **fields})
 
 
@@ -76,6 +77,14 @@ class Inbox:
         return self.stream
 
 
+def eventually(look, seconds: float = 90):
+    """The first thing that `look` finds, or else nothing after waiting that long."""
+    deadline = time.monotonic() + seconds
+    while not (found := look()) and time.monotonic() < deadline:
+        time.sleep(0.3)
+    return found
+
+
 def fail_once(monkeypatch, owner, method: str) -> None:
     """Make a method do its work and then raise, once, like a job that dies before it commits."""
     original = getattr(owner, method)

@@ -7,6 +7,7 @@ import pytest
 
 from chatgauge.session import build_session
 from tests.awkward import AwkwardCapture, write_capture
+from tests.build import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,11 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def inbox(spark, tmp_path_factory):
+    return lambda schema: Inbox(spark, tmp_path_factory.mktemp("inbox"), schema)
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")

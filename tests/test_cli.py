@@ -1,8 +1,11 @@
 """The command line, from arguments to stored tables."""
 
+from datetime import timedelta
+
 import pytest
 
 from chatgauge import cli
+from chatgauge.functions.time import utc
 from chatgauge.plans import boards
 from chatgauge.schemas import CHAT_LINES, CHAT_TOPIC, DIRECTORY_PAGES
 from chatgauge.sources.logs import write_chat_logs
@@ -36,6 +39,27 @@ def test_a_path_alone_asks_for_the_most_active_channels():
     assert (parsed.size, parsed.as_of) == (3, at(10))
 
 
+def test_queries_default_to_the_present_and_must_be_told_their_channel():
+    began = utc()
+    assert began <= cli.parse(["dashboard_view", "/data"]).as_of <= utc()
+    assert cli.parse(["activity_forecast", "/data"]).learn_before > began - timedelta(days=1)
+    assert cli.parse(["channel_day", "/data", "a"]).channel == "a"
+    with pytest.raises(SystemExit):
+        cli.parse(["channel_day", "/data"])
+
+
+def test_a_rerun_keeps_the_stores_windows_and_honours_an_earlier_time(chatgauge, landed):
+    def run(second, *options):
+        inputs = (landed / "pages", landed / "lines", landed / "store")
+        ranked = chatgauge("run", *inputs, "--as-of", at(second).isoformat(), *options)
+        return rows_of(ranked.where("metric = 'activity'"), "channel", "score", "window_end")
+
+    assert run(60, "--size-s", 60, "--slide-s", 20, "--followed", 1) == [("a", 2.0, at(60))]
+    assert run(39, "--followed", 1) == [("a", 1.0, at(20))]
+    with pytest.raises(ValueError, match="cannot take"):
+        run(60, "--size-s", 30)
+
+
 def test_a_batch_run_can_be_read_exported_and_reset(chatgauge, landed):
     store = landed / "store"
     for _ in range(2):
@@ -65,17 +89,16 @@ def test_live_commands_store_the_same_history_as_batch_commands(chatgauge, lande
     raw = live / "raw"
     chatgauge("produce_live", pages, landed / "logs", raw, live, "--json-lines", "--finish")
     chatgauge("filter_resends", raw, live / "topic", live)
-    chatgauge("consume_live", live / "topic", live)
-    chatgauge("advance_clock", live, at(100).isoformat())
     chatgauge("consume_live", live / "topic", live, "--dashboard")
 
     expected = rows_of(chatgauge("history", batch, "a", "--date-key", "20240301"))
     assert len(expected) == 5
     assert rows_of(chatgauge("history", live, "a", "--date-key", "20240301")) == expected
+    assert rows_of(chatgauge("boards", live)) == rows_of(chatgauge("boards", batch)) != []
     assert rows_of(chatgauge("follow_directory", pages, live), "channel") == [("a",), ("b",)]
 
 
-def test_monitors_and_alerts_follow_a_topic_on_one_clock(spark, chatgauge, tmp_path):
+def test_monitors_and_alerts_follow_a_topic_up_to_a_given_time(spark, chatgauge, tmp_path):
     topic, store = tmp_path / "topic", tmp_path / "store"
     records = [record(0, 1), *(record(seq, 15) for seq in range(1, 13))]
     table(spark, CHAT_TOPIC, records).write.parquet(str(topic))

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge import folders
+from chatgauge.operators.directory import read_directory
 from chatgauge.operators.keyed import with_total
+from chatgauge.operators.ordered import with_neighbours
+from chatgauge.operators.roster import versions
 from chatgauge.plans import boards, charts, chat, consumer, directory, producer, quality, reports
+from chatgauge.sources.tables import read_table
+from chatgauge.stores.history import HistoryTable
 
 LAZY_QUERIES = [
     boards.most_active,
@@ -93,6 +98,28 @@ def test_filters_do_not_make_a_payload_be_parsed_again(spark, awkward):
     assert plan_of(directory.directory_scan(spark, str(awkward))).count("from_json") == 1
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_sightings_are_shuffled_by_channel_only_once(spark, awkward):
+    pages = read_table(spark, str(awkward), "directory_pages")
+    assert plan_of(versions(read_directory(pages))).count("hashpartitioning(channel") == 1
+
+
+def test_only_the_outermost_rows_of_a_day_are_shuffled_twice(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    rows = spark.range(100).selectExpr("id % 3 AS key", "timestamp_seconds(id) AS ts")
+    nodes = nodes_of(with_neighbours(rows, ["key"], "ts"))
+    assert (nodes.count("Exchange"), nodes.count("ReusedExchange")) == (2, 1)
+    after_reuse = nodes[nodes.index("ReusedExchange") :]
+    assert after_reuse.index("Filter") < after_reuse.index("Exchange")
+
+
+def test_a_channel_day_loads_only_its_own_date(spark, awkward, monkeypatch):
+    plans = []
+    monkeypatch.setattr(HistoryTable, "apply_writes", lambda _, rows: plans.append(plan_of(rows)))
+    charts.channel_day(spark, str(awkward), date_key="20240228")
+    assert re.search(r"PushedFilters: .*EqualTo\(date_key,20240228\)", plans[0])
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = folders.materialize(spark.range(1))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

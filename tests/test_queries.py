@@ -24,6 +24,8 @@ def check(spark, name: str, kind: str, folder: str) -> None:
     result = QUERIES[name](spark, folder, **options)
     if name in EXACT:
         assert assert_matches_sql(result, sql_for(name), folder) > 0 or kind == "empty"
+    elif name == "live_board_refresh":
+        assert {(row.panel, row.staleness_s) for row in result.collect()} == {("selection", None)}
     else:
         assert result.collect() == []
 

@@ -8,6 +8,7 @@ from chatgauge import folders
 from chatgauge.jobs import consumer
 from chatgauge.jobs.exports import export_history
 from chatgauge.jobs.producer import land_logs
+from chatgauge.jobs.repair import repair_history
 from chatgauge.operators.boards import scores_from_writes
 from chatgauge.schemas import BOARD_RESETS, CHAT_LINES, CHAT_TOPIC, DIRECTORY_ENTRIES, ROSTER
 from chatgauge.sources.logs import write_chat_logs
@@ -85,6 +86,60 @@ def test_a_date_in_many_parts_is_compacted_and_takes_further_writes(spark, tmp_p
     assert counts_in(history) == [("20240301", 0, 4), ("20240301", 10_000, 3)]
 
 
+def test_superseded_parts_go_after_their_grace_unless_another_run_wrote_them(spark, tmp_path):
+    def parts_after(history, numbers):
+        for seq in numbers:
+            history.apply_writes(writes(spark, [write(seq, "a", 10 * seq)]))
+        names = folders.partition_values(spark, f"{tmp_path}/date_key=20240301", "part")
+        return [int(name.removesuffix("-whole")) for name in names]
+
+    assert parts_after(HistoryTable(spark, str(tmp_path), max_parts=2), [1, 2]) == [1, 2, 3]
+    history = HistoryTable(spark, str(tmp_path), max_parts=2, grace_s=0)
+    assert parts_after(history, [3, 4]) == [1, 2, 3, 7]
+    assert history.read().count() == 4
+
+
+def test_a_computed_window_outranks_only_the_writes_before_it(spark, tables):
+    def count_after(write_seq, count):
+        tables.history.apply_writes(writes(spark, [write(write_seq, "a", 10, count)]))
+        return counts_in(tables.history)[0][-1]
+
+    assert count_after(5, 9) == 9
+    consumer.backfill_history(messages(spark, [message(1, 1)]), tables)
+    tables.history.compact()
+    assert (count_after(5, 9), count_after(4, 8), count_after(6, 77)) == (1, 1, 77)
+
+
+def test_a_backfill_keeps_to_the_windows_of_its_store(spark, tmp_path):
+    ServiceTables(spark, str(tmp_path), size_s=60, slide_s=60)
+    tables = ServiceTables(spark, str(tmp_path))
+    consumer.backfill_history(messages(spark, [message(1, 1), message(2, 59)]), tables)
+    assert counts_in(tables.history) == [("20240301", 60_000, 2)]
+
+
+def test_faulty_records_go_back_to_their_channel_once(spark, tmp_path):
+    tables = ServiceTables(spark, str(tmp_path), size_s=10, slide_s=10)
+    sent = [
+        record(1, -90_000, Viewers=7),
+        record(2, 1, Game=None, Viewers=8),
+        record(3, 2, Viewers=None),
+        record(4, 11, "b", Viewers=None),
+        record(5, 12, "b"),
+    ]
+    records = table(spark, CHAT_TOPIC, sent)
+    consumer.consume_to_history(records, tables)
+    untouched = files_under(tmp_path / "history/date_key=20240228")
+    repaired = repair_history(records, tables).where("date_key = '20240301'")
+    assert rows_of(repaired, "channel", "time_ms", "message_count", "viewers", "repaired") == [
+        ("Error", 20_000, 1, 0, 0),
+        ("a", 10_000, 2, 7, 2),
+        ("b", 20_000, 1, 100, 0),
+    ]
+    before = files_under(tmp_path)
+    repair_history(records, tables)
+    assert files_under(tmp_path) == before and untouched.items() < before.items()
+
+
 def test_a_backfill_that_stops_between_dates_can_run_again(spark, tables, tmp_path, monkeypatch):
     stored = [write(1, "a", -200_000, count=9), write(2, "a", 0, count=9)]
     tables.history.apply_writes(writes(spark, stored))

@@ -1,7 +1,8 @@
 """Live jobs, fed delivery by delivery. Every delivery is taken by a newly started query."""
 
 import json
-import time
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,24 +11,16 @@ from chatgauge.operators.envelope import unpack
 from chatgauge.schemas import CHAT_LINES, CHAT_MESSAGES, CHAT_TOPIC, DIRECTORY_PAGES
 from chatgauge.sources.replay import replay
 from chatgauge.sources.topics import JsonLinesFolder, RecordFolder
-from chatgauge.stores.history import HistoryTable
 from chatgauge.stores.layout import Snapshots
-from chatgauge.stores.service import ServiceTables
 from chatgauge.streaming import runner, windows
 from chatgauge.streaming.alerts import SpikeAlerts
 from chatgauge.streaming.clock import EventClock
-from chatgauge.streaming.consumer import start_consumer
-from chatgauge.streaming.dashboard import DashboardFeed
+from chatgauge.streaming.monitors import MONITORS
 from chatgauge.streaming.producer import LiveProducer
 from chatgauge.streaming.resends import start_resend_filter
 from chatgauge.streaming.roster import LiveRoster
-from chatgauge.streaming.runner import await_all, read_rows, start_batches, start_table
-from tests.build import Inbox, at, fail_once, line, message, page, record, rows_of
-
-
-@pytest.fixture
-def inbox(spark, tmp_path_factory):
-    return lambda schema: Inbox(spark, tmp_path_factory.mktemp("inbox"), schema)
+from chatgauge.streaming.runner import await_all, read_rows, start_table
+from tests.build import at, eventually, fail_once, line, message, page, record, rows_of, table
 
 
 @pytest.fixture
@@ -99,27 +92,6 @@ def test_the_cooldown_between_alerts_outlasts_a_restart(spark, tmp_path, inbox):
     assert erupt(60, 40) == [(at(10), 10), (at(70), 40)]
 
 
-def test_the_consumer_recovers_from_dying_between_history_and_scores(
-    spark, tmp_path, inbox, monkeypatch
-):
-    topic, tables = inbox(CHAT_TOPIC), ServiceTables(spark, str(tmp_path))
-    # The payload of the second record is cut off on purpose.
-    await_all(*start_consumer(topic.deliver(record(1, 1), (2, at(2), '{"Ti')), tables))
-    assert tables.history.read().isEmpty()
-
-    topic.deliver(record(3, -3_000, lag_s=3_009), record(4, 20, "b"))
-    fail_once(monkeypatch, HistoryTable, "add_windows")
-    with pytest.raises(StreamingQueryException, match="on purpose"):
-        await_all(*start_consumer(topic.stream, tables))
-    assert spark.streams.active == []
-    await_all(*start_consumer(topic.stream, tables))
-
-    stored = rows_of(tables.history.read(), "channel", "time_ms", "message_count")
-    assert stored == [("a", 10_000, 2), ("a", 20_000, 2)]
-    assert rows_of(tables.scores.read(), "window_end", "activity_score") == [(at(20), 2.0)]
-    assert rows_of(tables.rejects.read(), "seq") == [(2,)]
-
-
 def test_each_resend_extends_the_memory_of_its_payload(spark, tmp_path, inbox, monkeypatch):
     topic, clean = inbox(CHAT_TOPIC), RecordFolder(spark, f"{tmp_path}/clean")
 
@@ -230,32 +202,24 @@ def test_an_eager_producer_publishes_at_once_even_lines_out_of_order(spark, tmp_
     assert run() == [("line 0", 1), ("line 1", 1), ("line 2", 1), ("line 3", 2)]
 
 
-def test_the_dashboard_keeps_refreshing_and_grows_stale_while_the_stream_stalls(
-    spark, tmp_path, inbox
-):
-    tables, seconds = ServiceTables(spark, str(tmp_path)), iter(range(25, 10_000, 5))
-    records = [record(1, 1), record(2, 2, "b"), record(3, 11), record(4, 20)]
-    await_all(*start_consumer(inbox(CHAT_TOPIC).deliver(*records), tables))
-
-    feed = DashboardFeed(tables, now=lambda: at(next(seconds)))
-    deadline = time.monotonic() + 60
-    with feed.refreshing("1 second"):
-        while feed.latest().where("refresh_id >= 2").isEmpty() and time.monotonic() < deadline:
-            time.sleep(0.2)
-
-    staleness = rows_of(feed.all_refreshes().select("refresh_id", "staleness_s").distinct())
-    assert staleness[:3] == [(1, 5.0), (2, 10.0), (3, 15.0)]
-    series = rows_of(feed.latest().where("panel = 'series'"), "channel", "window_end", "value")
-    assert series == [("a", at(10), 1.0), ("a", at(20), 2.0)]
-    shown = feed.latest().where("panel = 'board'")
-    columns = ("metric", "place", "channel", "value", "window_end")
-    assert rows_of(shown, *columns) == rows_of(tables.scores.boards())
-
-
-def test_a_dashboard_that_fails_stops_the_job_beside_it(spark, tmp_path, inbox, monkeypatch):
-    fail_once(monkeypatch, DashboardFeed, "refresh")
-    endless = start_batches(inbox(CHAT_TOPIC).stream, lambda *_: None, str(tmp_path), "1 second")
-    feed = DashboardFeed(ServiceTables(spark, str(tmp_path)))
-    with pytest.raises(StreamingQueryException, match="on purpose"), feed.refreshing() as timer:
-        await_all(endless, beside=timer)
-    assert spark.streams.active == []
+def test_a_running_monitor_reports_a_silence_when_the_whole_topic_stalls(spark, tmp_path, inbox):
+    monitor, clock = MONITORS["silences"], EventClock(spark, str(tmp_path))
+    chat = inbox(CHAT_MESSAGES).deliver(message(1, 0))
+    query = monitor.start(chat, clock, str(tmp_path), "1 second")
+    with ThreadPoolExecutor() as pool:
+        waiting = pool.submit(clock.await_all, query, every="1 second")
+        found = eventually(lambda: rows_of(monitor.read(spark, str(tmp_path))))
+        query.stop()
+        waiting.result()
+    assert found == [("a", at(0), 100, "go")]
+
+
+def test_the_same_line_in_a_later_file_is_no_resend(spark, tmp_path):
+    topic = JsonLinesFolder(spark, f"{tmp_path}/raw")
+    for second in (0, 3_000):
+        topic.publish(table(spark, CHAT_TOPIC, [record(1, 0)]), str(second))
+        for file in (tmp_path / f"raw/batch={second}").iterdir():
+            os.utime(file, (at(second).timestamp(),) * 2)
+        clean = RecordFolder(spark, f"{tmp_path}/clean")
+        await_all(start_resend_filter(topic.stream(), clean, f"{tmp_path}/checkpoint"))
+    assert rows_of(clean.read(), "arrival_ts") == [(at(0),), (at(3_000),)]
