@@ -1,10 +1,12 @@
 """HTML extraction: the main text of a page, found by composite text density.
 
-An article has many characters for each tag and few of them in links. The element whose children's
-densities add up to the most is its core, and the least density on the way from there up to the body
-is what the core's neighbours must reach to belong to it (Sun, Song and Liao, "DOM Based Content
-Extraction via Text Density", 2011). Density cannot tell a comment or a cookie notice from prose, so
-whatever the markup itself marks as furniture is set aside first. Extraction needs no shuffle.
+An article has many characters for each tag and few of them in links. The container whose children's
+densities add up to the most is its core. The least density on the way from there up to the body is
+the threshold: neighbours that reach it continue the article, and linked boxes inside that do not
+are cut out (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011).
+
+Density cannot tell a comment or a cookie notice from prose, so what the markup declares to be
+furniture counts as links do. Extraction needs no shuffle.
 """
 
 import math
@@ -17,9 +19,12 @@ from pyspark.sql import DataFrame
 from chatgauge.llm.batches import map_texts
 from chatgauge.llm.dom import CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, Page
 
-_HEADLINE_WEIGHT = 3
-_MAX_LINK_SHARE = 2 / 3
-_LINK_LISTS = CONTAINERS | {"dl", "ol", "table", "ul"}
+# A density sum counts this many times for being marked as an article, and again for a headline.
+_MARKUP_WEIGHT = 4
+# A box of links is one with over the first share of linked text, or the second if it is sparse.
+_LINK_SHARE, _SPARSE_LINK_SHARE = 2 / 3, 1 / 3
+_BOXES = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
+_SELF_CONTAINED = ("article", "body", "main", "td")
 
 
 def composite_density(
@@ -94,50 +99,52 @@ def _has_prose(element: Element) -> bool:
 
 
 def _core(elements: list[Element]) -> Element:
-    """The container with the greatest density sum, in the part that the page marks as its own."""
+    """The container with the greatest weighted density sum."""
     headlines = [element for element in elements if element.tag == "h1" and element.chars]
-    articles = {headline.article for headline in headlines} - {None}
     headed = {headline.parent for headline in headlines if _has_prose(headline.parent)}
-    containers = [element for element in elements if element.tag in CONTAINERS]
-    candidates = (
-        [element for element in containers if element.article in articles]
-        or [element for element in containers if element.in_main and element.chars]
-        or containers
-    )
+    headed_articles = {headline.article for headline in headlines} - {None}
 
-    def weight(element: Element) -> float:
-        is_favoured = element in headed or element.article
-        return element.density_sum * (_HEADLINE_WEIGHT if is_favoured else 1)
+    def weighted_sum(element: Element) -> float:
+        is_marked = element.in_main or element.article is not None
+        is_headed = element in headed or element.article in headed_articles
+        return element.density_sum * _MARKUP_WEIGHT ** (is_marked + is_headed)
 
-    return max(reversed(candidates), key=weight)
+    return max((each for each in reversed(elements) if each.tag in CONTAINERS), key=weighted_sum)
 
 
-def _article_parts(core: Element) -> list[Element]:
-    """The core's whole article, or else the core with the neighbours that continue it."""
-    if core.article:
-        return [core.article]
+def _threshold(core: Element) -> float:
     threshold, step = core.density, core
     while step := step.parent:
         threshold = min(threshold, step.density)
-    while core.parent and core.parent.chars == core.chars:
+    return threshold
+
+
+def _article_parts(core: Element, threshold: float) -> list[Element]:
+    """The core's subtree, with the dense neighbours of its own kind and the headings above them."""
+    core = core.article or core
+    while core.tag not in _SELF_CONTAINED and core.parent.chars == core.chars:
         core = core.parent
     if not core.parent:
         return [core]
 
+    def continues(sibling: Element) -> bool:
+        return sibling is core or core.tag not in _SELF_CONTAINED and sibling.density >= threshold
+
     alike = [
         sibling
         for sibling in core.parent.children
         if sibling.tag in TEXT_BLOCKS or (sibling.tag, sibling.classes) == (core.tag, core.classes)
     ]
-    dense = [at for at, sibling in enumerate(alike) if sibling.density >= threshold]
-    first = dense[0]
+    places = [at for at, sibling in enumerate(alike) if continues(sibling)]
+    first = places[0]
     while first and (alike[first - 1].tag in HEADINGS or alike[first - 1].tag == "header"):
         first -= 1
-    return alike[first : dense[-1] + 1]
+    return alike[first : places[-1] + 1]
 
 
-def _is_link_list(element: Element) -> bool:
-    return element.tag in _LINK_LISTS and element.link_chars > _MAX_LINK_SHARE * element.chars
+def _is_box_of_links(element: Element, threshold: float) -> bool:
+    limit = _SPARSE_LINK_SHARE if element.density < threshold else _LINK_SHARE
+    return element.tag in _BOXES and element.link_chars > limit * element.chars
 
 
 def main_text(html: str) -> str:
@@ -145,10 +152,12 @@ def main_text(html: str) -> str:
     page = Page(html)
     elements = _set_furniture_aside(page)
     _measure(page, elements)
-    parts, chosen = set(_article_parts(_core(elements))), set()
+    core = _core(elements)
+    threshold = _threshold(core)
+    parts, chosen = set(_article_parts(core, threshold)), set()
     for element in elements:
         is_inside = element in parts or element.parent in chosen
-        if is_inside and not (element.parent and _is_link_list(element)):
+        if is_inside and not (element.parent and _is_box_of_links(element, threshold)):
             chosen.add(element)
     runs = (run for run in page.runs if run[1] in chosen)
     blocks = ("".join(run[2] for run in block) for _, block in groupby(runs, itemgetter(0)))

@@ -1,5 +1,8 @@
 """Extracting articles from made-up pages in several layouts."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -45,6 +48,17 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_density_alone_finds_the_articles_of_pages_stripped_of_telling_markup(sample):
+    pages = pq.read_table(sample / "pages.parquet")["html"].to_pylist()
+
+    def stripped(html):
+        for number, tag in enumerate(["div", "nav", "article", "footer", "h1"]):
+            html = re.sub(rf"<(/?){tag}\b[^>]*>", rf'<\1div class="x{number}">', html)
+        return html
+
+    assert sum(main_text(stripped(html)) == main_text(html) for html in pages) >= 0.95 * len(pages)
+
+
 def test_blocks_are_decoded_trimmed_and_joined_in_order():
     html = """<article><h2> Fish &amp;\n chips </h2>loose<p>a <a href="/">li</a><i>nk</i>,<br>&#233;
         &lt;p&gt;<!-- unseen --></p><ul><li>one<li>two</ul>
