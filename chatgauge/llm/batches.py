@@ -66,6 +66,11 @@ def bounded_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[np.ndar
     yield from np.split(order, np.flatnonzero(np.diff(groups)) + 1)
 
 
+def as_unicode(text: Column | str) -> Column:
+    """A text as Python can take it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[pa.Array], pa.Array],
@@ -74,7 +79,7 @@ def map_texts(
 ) -> Column:
     """A column of type `returns`, made by a function from some texts to one value for each.
 
-    The function never sees a null, which it gets as an empty text.
+    The function gets the texts `as_unicode`, so it never sees a null.
     """
 
     @F.arrow_udf(returns)
@@ -84,4 +89,4 @@ def map_texts(
         return results.take(np.argsort(np.concatenate(groups)))
 
     # Without this mark, Spark would run the function a second time for a filter on its result.
-    return in_slices.asNondeterministic()(or_empty(text))
+    return in_slices.asNondeterministic()(as_unicode(text))

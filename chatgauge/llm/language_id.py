@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chatgauge.llm.batches import (
     SLICE_BYTES,
+    as_unicode,
     bounded_slices,
     dense_ids,
     lists,
@@ -132,7 +133,7 @@ def train_language_model(examples: DataFrame, max_languages: int = 256) -> Langu
 
     number = F.array_position(F.lit(list(languages)).cast("ARRAY<STRING>"), F.col("lang")) - 1
     counted = (
-        labelled.select(number.alias("language"), "text")
+        labelled.select(number.alias("language"), as_unicode("text").alias("text"))
         .mapInArrow(_count_by_language, "language BIGINT, feature BIGINT, times BIGINT")
         .groupBy("language", "feature")
         .agg(F.sum("times").alias("times"))

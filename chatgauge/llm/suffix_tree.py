@@ -21,8 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
-from chatgauge.llm.batches import bounded_slices, lists, map_texts, records, split_words, totals
-from chatgauge.llm.columns import or_empty
+from chatgauge.llm.batches import (
+    as_unicode,
+    bounded_slices,
+    lists,
+    map_texts,
+    records,
+    split_words,
+    totals,
+)
 
 # The token that ends a text, and stands before it as context. No word is empty.
 BOUNDARY = ""
@@ -161,7 +168,7 @@ def _corpus_counts(
                 yield pa.record_batch(list(count(batch["text"].take(part))), [name, "times"])
 
     return (
-        docs.select(or_empty("text").alias("text"))
+        docs.select(as_unicode("text").alias("text"))
         .mapInArrow(partial_counts, f"{name} {kind}, times BIGINT")
         .groupBy(name)
         .agg(F.sum("times").alias("times"))

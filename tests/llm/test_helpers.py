@@ -90,6 +90,13 @@ def test_slicing_a_batch_bounds_its_bytes_and_keeps_its_order(spark):
     assert [row[0] for row in found] == [len(text or "") for _, text in ODD_DOCUMENTS]
 
 
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # The text is damaged on purpose.
+    rows = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    copied = map_texts("text", lambda texts: pa.array(texts.to_pylist()), "STRING")
+    assert rows.select(copied).first()[0] == "a\ufffdb"
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1_000)
