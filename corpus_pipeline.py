@@ -24,29 +24,29 @@ from chatgauge.llm.tokenizer import BytePairTokenizer
 from chatgauge.session import build_session
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and boilerplate texts, by a model fitted to the folder's labels."""
-    labelled = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    labelled = (read_corpus_table(spark, sf_dir, table) for table in ("documents", "labels"))
     return drop_low_quality(docs, train_line_model(*labelled))
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near-duplicates, keep the document with the least id."""
     return drop_near_duplicates(docs)
 
 
-def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have ten words in a row of a benchmark item."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and count the characters anew."""
     redacted = redact_secrets(docs, train_randomness_model(labelled_samples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in a training sequence. The result has a row per piece."""
     return pack_documents(docs, BytePairTokenizer())
 
