@@ -12,7 +12,7 @@ from chatgauge.jobs.repair import repair_history
 from chatgauge.operators.boards import scores_from_writes
 from chatgauge.schemas import BOARD_RESETS, CHAT_LINES, CHAT_TOPIC, DIRECTORY_ENTRIES, ROSTER
 from chatgauge.sources.logs import write_chat_logs
-from chatgauge.stores.events import EventTable
+from chatgauge.stores.events import EventTable, rejects_table
 from chatgauge.stores.history import HistoryTable
 from chatgauge.stores.layout import Snapshots
 from chatgauge.stores.reach import ReachTable
@@ -246,6 +246,16 @@ def test_loading_logs_again_adds_only_the_new_lines(spark, tmp_path):
     ]
 
 
+def test_a_damaged_log_line_is_set_aside_once(spark, tmp_path):
+    write_chat_logs(table(spark, CHAT_LINES, [line(1, 0)]), f"{tmp_path}/logs")
+    # This line is cut off on purpose.
+    (tmp_path / "logs/cut.json").write_text('{"seq": 2, "ts\n\n')
+    for _ in range(2):
+        assert rows_of(land_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/landed"), "seq") == [(1,)]
+    rejects = rejects_table(spark, f"{tmp_path}/landed/_rejects")
+    assert rows_of(rejects.read(), "payload") == [('{"seq": 2, "ts',)]
+
+
 def test_repeats_are_looked_for_only_in_parts_that_can_hold_them(spark, tmp_path):
     events = EventTable(spark, str(tmp_path), CHAT_LINES)
     for numbers in ([-9], [-5, -4], [1, 2], [2, 7], [], [-9, -5, 1]):
