@@ -47,12 +47,16 @@ _ARTICLE_NAMES = re.compile(r"\b(?:article|entry|post|story)\b")
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LABEL_CHARS = 30
 # Python refuses to read a number of thousands of digits; eight are already out of range.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Element:
-    """An element with its own text's length; the totals of its subtree are filled in later."""
+    """An element with the length of its own text and, for a block, of that of its inline elements.
+
+    The totals of its subtree are filled in later.
+    """
 
     def __init__(self, tag: str, parent: "Element | None", attributes: dict[str, str]) -> None:
         self.tag, self.parent, self.children = tag, parent, []
@@ -65,9 +69,16 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         self.is_furniture = tag in _FURNITURE or bool(attributes) and _is_set_aside(attributes)
         self.is_suspect = tag == "form" or self._has_furniture_name(attributes)
-        self.own_chars = self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.own_chars = self.line_chars = self.line_link_chars = 0
+        self.chars = self.link_chars = self.menu_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
+    @property
+    def is_link_line(self) -> bool:
+        """Whether this block's line is a link with a label at most, as in a menu or a byline."""
+        unlinked = self.line_chars - self.line_link_chars
+        return self.line_link_chars > 0 and unlinked <= _LABEL_CHARS and self.tag not in HEADINGS
+
     def _has_furniture_name(self, attributes: dict[str, str]) -> bool:
         if self.block is not self or self.tag in HEADINGS:
             return False
@@ -147,5 +158,7 @@ class Page(HTMLParser):
         if not self._current.is_unseen:
             chars = len(data.strip())
             self._current.own_chars += chars
+            self._current.block.line_chars += chars
+            self._current.block.line_link_chars += chars * self._current.is_link
             self._follows_break &= not chars
             self.runs.append((self._block_number, self._current, data))

@@ -6,10 +6,12 @@ the threshold: neighbours that reach it continue the article, and linked boxes i
 are cut out (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011).
 
 Density cannot tell a comment or a cookie notice from prose, so what the markup declares to be
-furniture counts as links do. Extraction needs no shuffle.
+furniture, and what is laid out like a thread of posts, counts as links do. Extraction needs no
+shuffle.
 """
 
 import math
+from collections import Counter
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,7 +25,10 @@ from chatgauge.llm.dom import CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, Page
 _MARKUP_WEIGHT = 4
 # A box of links is one with over the first share of linked text, or the second if it is sparse.
 _LINK_SHARE, _SPARSE_LINK_SHARE = 2 / 3, 1 / 3
+# A container is a side panel if this share of its text is links on lines of their own.
+_MENU_SHARE = 0.2
 _BOXES = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
+_POSTS, _THREAD_SHARE = ("article", "div", "li"), 0.8
 _SELF_CONTAINED = ("article", "body", "main", "td")
 
 
@@ -42,24 +47,43 @@ def composite_density(
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
+def _is_thread(element: Element, chars: dict[Element, int], with_link_line: set[Element]) -> bool:
+    """Whether an element is mostly posts: children of one shape that each have a link line."""
+    if len(element.children) < 2:
+        return False
+    counts, lengths = Counter(), Counter()
+    for post in element.children:
+        if post in with_link_line and any(child.block is child for child in post.children):
+            shape = post.tag, frozenset((child.tag, child.classes) for child in post.children)
+            counts[shape] += post.tag in _POSTS and shape[1] != {("div", "")}
+            lengths[shape] += chars[post]
+    enough = _THREAD_SHARE * chars[element]
+    return any(count > 1 and lengths[shape] > enough for shape, count in counts.items())
+
+
 def _set_furniture_aside(page: Page) -> list[Element]:
     """The elements that may be content, in document order.
 
-    A form or an element with a telling name is furniture, unless it wraps the page's main part.
+    A form, a thread or an element with a telling name is furniture, unless it wraps the page's main
+    part.
     """
     chars = {element: element.own_chars for element in page.elements}
     with_main = {element for element in page.elements if element.is_main}
     with_headline = {element for element in page.elements if element.tag == "h1"}
+    with_link_line = {element for element in page.elements if element.is_link_line}
     for element in reversed(page.elements[1:]):
         chars[element.parent] += chars[element]
-        for holders in (with_main, with_headline):
+        for holders in (with_main, with_headline, with_link_line):
             if element in holders:
                 holders.add(element.parent)
 
     half = chars[page.elements[0]] / 2
     for element in page.elements[1:]:
         is_wrapper = element in with_main or element in with_headline and chars[element] > half
-        element.is_furniture |= element.parent.is_furniture or element.is_suspect and not is_wrapper
+        may_be_thread = element not in with_headline and element.tag != "article"
+        is_thread = may_be_thread and _is_thread(element, chars, with_link_line)
+        is_suspect = element.is_suspect or is_thread
+        element.is_furniture |= element.parent.is_furniture or is_suspect and not is_wrapper
     return [element for element in page.elements if not (element.is_furniture or element.is_unseen)]
 
 
@@ -68,9 +92,11 @@ def _measure(page: Page, elements: list[Element]) -> None:
     for element in reversed(elements):
         element.chars += element.own_chars
         element.link_chars += element.own_chars * element.is_link
+        element.menu_chars += element.line_link_chars * element.is_link_line
         if parent := element.parent:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
+            parent.menu_chars += element.menu_chars
             parent.tags += element.tags + 1
             parent.link_tags += element.link_tags + element.is_link
 
@@ -119,6 +145,10 @@ def _threshold(core: Element) -> float:
     return threshold
 
 
+def _wraps_paragraph(element: Element) -> bool:
+    return sum(child.block is child for child in element.children) <= 1 and not element.menu_chars
+
+
 def _article_parts(core: Element, threshold: float) -> list[Element]:
     """The core's subtree, with the dense neighbours of its own kind and the headings above them."""
     core = core.article or core
@@ -130,11 +160,15 @@ def _article_parts(core: Element, threshold: float) -> list[Element]:
     def continues(sibling: Element) -> bool:
         return sibling is core or core.tag not in _SELF_CONTAINED and sibling.density >= threshold
 
-    alike = [
-        sibling
-        for sibling in core.parent.children
-        if sibling.tag in TEXT_BLOCKS or (sibling.tag, sibling.classes) == (core.tag, core.classes)
-    ]
+    # Nameless divisions are of one kind only where each wraps a single paragraph.
+    is_nameless, is_paragraph = (core.tag, core.classes) == ("div", ""), _wraps_paragraph(core)
+
+    def is_alike(sibling: Element) -> bool:
+        is_telling = not is_nameless or is_paragraph and _wraps_paragraph(sibling)
+        return (sibling.tag, sibling.classes) == (core.tag, core.classes) and is_telling
+
+    siblings = core.parent.children
+    alike = [each for each in siblings if each is core or each.tag in TEXT_BLOCKS or is_alike(each)]
     places = [at for at, sibling in enumerate(alike) if continues(sibling)]
     first = places[0]
     while first and (alike[first - 1].tag in HEADINGS or alike[first - 1].tag == "header"):
@@ -147,6 +181,13 @@ def _is_box_of_links(element: Element, threshold: float) -> bool:
     return element.tag in _BOXES and element.link_chars > limit * element.chars
 
 
+def _is_side_panel(element: Element, core: Element) -> bool:
+    """Whether a container is a lesser part of the core that is built around a menu."""
+    is_lesser = 2 * (element.chars - element.link_chars) < core.chars - core.link_chars
+    has_menu = element.menu_chars > _MENU_SHARE * element.chars
+    return element.tag in CONTAINERS - {"td"} and is_lesser and has_menu
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article, with single spaces inside and an empty line between them."""
     page = Page(html)
@@ -157,7 +198,8 @@ def main_text(html: str) -> str:
     parts, chosen = set(_article_parts(core, threshold)), set()
     for element in elements:
         is_inside = element in parts or element.parent in chosen
-        if is_inside and not (element.parent and _is_box_of_links(element, threshold)):
+        is_box = element.parent and _is_box_of_links(element, threshold)
+        if is_inside and not is_box and not _is_side_panel(element, core):
             chosen.add(element)
     runs = (run for run in page.runs if run[1] in chosen)
     blocks = ("".join(run[2] for run in block) for _, block in groupby(runs, itemgetter(0)))

@@ -29,6 +29,8 @@ LAYOUTS = {
     "nameless divisions": f"""<div class="a1">{LINKS}</div><div class="b2"><div class="c3">{BODY}
         {LINKS}</div><div class="d4"><h3>About</h3><p>{OTHER}</p>{LINKS}</div>
         <div class="e5">{COMMENT * 12}</div></div><div class="f6">{OTHER}</div>""",
+    "all in the body": f"""<div>{LINKS}</div>{BODY}<div><h3>Replies</h3>{COMMENT * 3}</div>
+        <div><p>{OTHER}</p>{LINKS}</div>""",
     "split by an advert": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="part">{FIRST_HALF}
         </div><div class="x7">Buy now, while stocks last</div><div class="part">{SECOND_HALF}</div>
         </div>""",
