@@ -1,11 +1,10 @@
 """Run a corpus query: `python -m chatgauge.llm quality_verdicts /data/corpus --save /data/out`."""
 
-import sys
-
 from chatgauge import cli
 from chatgauge.llm import queries
 from chatgauge.plans.catalog import public_functions
 from chatgauge.session import build_session
 
-parsed = cli.parser_for(public_functions(queries), "chatgauge.llm").parse_args(sys.argv[1:])
-cli.execute(build_session(), parsed)
+if __name__ == "__main__":
+    parsed = cli.parser_for(public_functions(queries), "chatgauge.llm").parse_args()
+    cli.execute(build_session(), parsed)
