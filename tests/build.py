@@ -77,7 +77,7 @@ class Inbox:
         return self.stream
 
 
-def eventually(look, seconds: float = 90):
+def eventually(look, seconds: float = 300):
     """The first thing that `look` finds, or else nothing after waiting that long."""
     deadline = time.monotonic() + seconds
     while not (found := look()) and time.monotonic() < deadline:

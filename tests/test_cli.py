@@ -102,7 +102,7 @@ def test_monitors_and_alerts_follow_a_topic_up_to_a_given_time(spark, chatgauge,
     topic, store = tmp_path / "topic", tmp_path / "store"
     records = [record(0, 1), *(record(seq, 15) for seq in range(1, 13))]
     table(spark, CHAT_TOPIC, records).write.parquet(str(topic))
-    chatgauge("advance_clock", store, at(100).isoformat())
+    chatgauge("advance_clock", store, at(130).isoformat())
 
     silences = chatgauge("monitor_live", "silences", topic, store)
     assert rows_of(silences) == [("a", at(15), 100, "go")]
