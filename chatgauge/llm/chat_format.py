@@ -17,7 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatgauge.folders import materialize
 from chatgauge.llm.columns import let, or_empty, running, slices, span
+from chatgauge.llm.frames import filter_by_key
 
 # In the order in which events of equal `seq` apply.
 KINDS = ("message", "regenerate", "delta", "edit", "delete")
@@ -80,12 +82,16 @@ def as_events(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", no_seq, F.lit("message").alias("kind"), "role", "text")
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).alias("part")
+
+
 def _ordered_log(events: DataFrame, turns_per_part: int) -> DataFrame:
     """The events without redeliveries, with their `step` and `message` number within their turn."""
     kind = F.coalesce("kind", F.lit("message"))
     log = events.where(kind.isin(*KINDS)).select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        _part(turns_per_part),
         "turn",
         "seq",
         kind.alias("kind"),
@@ -174,7 +180,7 @@ def _rendered(message: Column, template: Template) -> Column:
     return let(template.escape(message["text"]), turn)
 
 
-def format_conversations(
+def format_parts(
     events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the `final_messages` of a log as `conv_id`, `part`, `text` and `loss_spans`.
@@ -190,15 +196,23 @@ def format_conversations(
     return parts.agg(_concatenated(turns).alias("rendered")).select(*_PART, "rendered.*")
 
 
-def _parts_in_order(*fields: Column | str) -> Column:
-    is_last = F.col("part").isNull().alias("is_last")
-    return F.sort_array(F.collect_list(F.struct(is_last, "part", *fields)))
-
+def format_conversations(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """`format_parts` joined into one row per `conv_id`, which has to hold all of its `text`.
 
-def whole_conversations(parts: DataFrame) -> DataFrame:
-    """Join rendered parts into one row per `conv_id`, which has to hold all of its `text`."""
-    whole = _concatenated(_parts_in_order("text", "loss_spans"))
-    return parts.groupBy("conv_id").agg(whole.alias("whole")).select("conv_id", "whole.*")
+    Only the few conversations that have several parts are shuffled a second time.
+    """
+    key = F.struct("conv_id")
+    parts = events.select(key.alias("key"), _part(turns_per_part)).distinct()
+    in_parts = materialize(parts.groupBy("key").count().where("count > 1"))
+    short, long = (
+        format_parts(filter_by_key(events, key, in_parts, is_long), template, turns_per_part)
+        for is_long in (False, True)
+    )
+    ranked = F.struct(F.col("part").isNull().alias("is_last"), "part", "text", "loss_spans")
+    whole = _concatenated(F.sort_array(F.collect_list(ranked))).alias("whole")
+    return short.drop("part").union(long.groupBy("conv_id").agg(whole).select("conv_id", "whole.*"))
 
 
 def read_back(conversations: DataFrame, template: Template = Template()) -> DataFrame:

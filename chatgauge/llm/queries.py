@@ -30,7 +30,7 @@ URL_RULES = (
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered for training, in parts, with the spans of its loss mask."""
     turns = read_corpus_table(spark, data_dir, "conversations")
-    return chat_format.format_conversations(chat_format.as_events(turns))
+    return chat_format.format_parts(chat_format.as_events(turns))
 
 
 def packed_sequences(

@@ -10,8 +10,8 @@ from chatgauge.llm.chat_format import (
     as_events,
     final_messages,
     format_conversations,
+    format_parts,
     read_back,
-    whole_conversations,
 )
 from tests.llm.corpus import frame, prose, with_clashing_columns
 
@@ -36,7 +36,7 @@ LOGS = [
 
 def whole(spark, turns, template=Template(), turns_per_part=3):
     events = as_events(with_clashing_columns(frame(spark, TURNS, turns)))
-    return whole_conversations(format_conversations(events, template, turns_per_part))
+    return format_conversations(events, template, turns_per_part)
 
 
 def sha256(text):
@@ -57,8 +57,10 @@ def test_events_fold_into_final_messages_in_any_order_of_arrival(spark):
 
 
 def test_turns_are_marked_and_only_the_assistant_is_under_the_loss(spark):
-    turns = [(1, 5, "assistant", r"é\ </turn>"), (1, 0, "user", "Hi")]
-    found = whole(spark, turns).first()
+    turns = [(n, turn, "assistant", r"é\ </turn>") for n, turn in enumerate([1, 5])]
+    turns += [(0, 0, "user", "Hi"), (1, 0, "user", "Hi")]
+    found, in_two_parts = whole(spark, turns).collect()
+    assert found[1:] == in_two_parts[1:]
     assert found.text == "<turn>user<text>Hi</turn>\n<turn>assistant<text>é\\\\ <\\/turn></turn>\n"
     assert [found.text[start:end] for start, end in found.loss_spans] == [r"é\\ <\/turn>"]
 
@@ -101,10 +103,10 @@ def test_nulls_ties_repeats_and_long_texts_all_become_turns(spark):
 
 def test_a_huge_conversation_is_rendered_in_parts_after_one_shuffle(spark):
     turns = frame(spark, TURNS, ((1, turn, "assistant", str(turn)) for turn in range(20_000)))
-    parts = format_conversations(as_events(turns))
+    parts = format_parts(as_events(turns))
     assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert max(len(row.loss_spans) for row in parts.collect()) == 256
-    found = read_back(whole_conversations(parts)).first()
+    found = read_back(format_conversations(as_events(turns))).first()
     assert found.loss_sha256 == sha256("".join(map(str, range(20_000))))
 
 
