@@ -14,12 +14,11 @@ from chatgauge.operators.history import HISTORY_KEY, POINT_COLUMNS, last_writes
 from chatgauge.operators.keyed import latest, overlay
 from chatgauge.operators.status import MEASURES, with_history_key
 from chatgauge.schemas import STATUS_HISTORY
-from chatgauge.stores.layout import HighWaterMark, Partitions
+from chatgauge.stores.layout import WHOLE, HighWaterMark, Partitions, part_number
 
 _ROWS = f"{STATUS_HISTORY}, is_computed BOOLEAN, part STRING"
 _PRECEDENCE = ("write_seq", "is_computed", "part")
 _BEFORE_ANY_WRITE = -(2**63)
-_WHOLE = "-whole"
 
 
 class HistoryTable:
@@ -103,15 +102,14 @@ class HistoryTable:
 
     def compact(self, dates: Iterable[str] | None = None) -> None:
         """Rewrite dates that have several parts, clustered by channel for quick lookups."""
-        wanted = self._dates.values(dates)
-        if scattered := [date for date in wanted if len(self._current_parts(date)) > 1]:
+        if scattered := self._dates.scattered(self._dates.values(dates)):
             self._rewrite(scattered, self._standing(scattered))
 
     def _standing(self, dates: Iterable[str] | None) -> DataFrame:
         single, several = [], []
         for date in self._dates.values(dates):
-            parts = self._current_parts(date)
-            (single if len(parts) == 1 else several).extend((date, part) for part in parts)
+            parts = self._dates.current_parts([date])
+            (single if len(parts) == 1 else several).extend(parts)
         resolved = latest(self._dates.read_parts(several), HISTORY_KEY, _PRECEDENCE)
         return self._dates.read_parts(single).unionByName(resolved).drop("part")
 
@@ -124,28 +122,24 @@ class HistoryTable:
 
     def _upsert(self, rows: DataFrame) -> list[str]:
         touched = self._append(gathered_by(rows, "date_key"))
-        self.compact(date for date in touched if len(self._current_parts(date)) >= self._max_parts)
+        self.compact(self._dates.scattered(touched, self._max_parts))
         while self._superseded and self._superseded[0][0] <= time.monotonic():
             self._dates.retire(self._superseded.popleft()[1])
         return touched
 
     def _rewrite(self, dates: Iterable[str], rows: DataFrame) -> None:
-        parts = [(date, part) for date in dates for part in self._current_parts(date)]
-        self._append(rows.repartitionByRange("date_key", "channel", "time_ms"), _WHOLE)
+        parts = self._dates.current_parts(dates)
+        self._append(rows.repartitionByRange("date_key", "channel", "time_ms"), WHOLE)
         self._superseded.append((time.monotonic() + self._grace_s, parts))
 
     def _append(self, rows: DataFrame, mark: str = "") -> list[str]:
         def next_part(date: str) -> str:
-            numbers = (int(part.removesuffix(_WHOLE)) for part in self._dates.parts(date))
+            numbers = map(part_number, self._dates.parts(date))
             return f"{max(numbers, default=0) + 1:08d}{mark}"
 
         ordered = rows.sortWithinPartitions("date_key", "channel", "time_ms")
         return self._dates.append(ordered, next_part)
 
-    def _current_parts(self, date: str) -> list[str]:
-        parts = self._dates.parts(date)
-        return parts[max((i for i, part in enumerate(parts) if part.endswith(_WHOLE)), default=0) :]
-
 
 def _dates_of(rows: DataFrame) -> set[str]:
     return set(rows.agg(F.collect_set("date_key")).first()[0])

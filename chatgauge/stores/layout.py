@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge import folders
 
+# Ends the name of a numbered part that stands for all parts up to its number.
+WHOLE = "-whole"
+
+
+def part_number(part: str) -> int:
+    """The number in a part's name."""
+    return int(part.removesuffix(WHOLE))
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -98,6 +106,19 @@ class Partitions:
         """The names of the parts of one partition."""
         return folders.partition_values(self._spark, self._path(value), "part")
 
+    def current_parts(self, values: Iterable[object]) -> list[tuple[str, str]]:
+        """The (value, part) pairs that no whole part supersedes. The parts must be numbered."""
+        current = []
+        for value in map(str, values):
+            parts = sorted(self.parts(value), key=part_number)
+            first = max((at for at, part in enumerate(parts) if part.endswith(WHOLE)), default=0)
+            current.extend((value, part) for part in parts[first:])
+        return current
+
+    def scattered(self, values: Iterable[str], min_parts: int = 2) -> list[str]:
+        """Those of some partitions that have at least `min_parts` current parts."""
+        return [value for value in values if len(self.current_parts([value])) >= min_parts]
+
     def read(self, values: Iterable[object] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Other partitions are not even listed."""
         paths = map(self._path, self.values() if values is None else values)

@@ -8,30 +8,40 @@ from pyspark.sql import functions as F
 from chatgauge.folders import gathered_by
 from chatgauge.functions.time import MINUTE_S, floor_div
 from chatgauge.operators.status import PANES, Windows, status_from_panes, whole_panes
-from chatgauge.stores.layout import Partitions
+from chatgauge.stores.layout import WHOLE, Partitions
 
 _STRETCH_S = 5 * MINUTE_S
 # Up to this many stretches are looked for by name. After a longer pause, the table is listed.
 _FEW_STRETCHES = 12
+_ROWS = f"{PANES}, stretch BIGINT, part STRING"
 
 
 class PaneTable:
     """Panes in folders by `stretch` of time, with a part for each step that added to a stretch.
 
     A step reads only the stretches around those that it touches, so its cost does not grow with the
-    table, and a message can be added however late it is.
+    table, and a message can be added however late it is. A stretch that `idle_steps` steps have
+    left alone is rewritten as one part, and the small parts that the same run wrote are removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, windows: Windows) -> None:
-        self._table = Partitions(spark, folder, f"{PANES}, stretch BIGINT, part BIGINT", "stretch")
+    def __init__(
+        self, spark: SparkSession, folder: str, windows: Windows, idle_steps: int = 12
+    ) -> None:
+        if idle_steps < 1:
+            raise ValueError("a step that may yet be retried must keep its own part")
+        self._table = Partitions(spark, folder, _ROWS, "stretch", retires=True)
         self._windows, self._stretch_s = windows, max(_STRETCH_S, windows.size_s)
+        self._idle_steps, self._last_steps = idle_steps, {}
 
     def add(self, messages: DataFrame, step: int) -> list[int]:
         """Store the panes of one step, unless a retry finds them there. Returns their stretches."""
         pane_s = self._windows.pane_s
         stretch = floor_div(F.col("pane") * pane_s, self._stretch_s)
         panes = gathered_by(whole_panes(messages, pane_s).withColumn("stretch", stretch), "stretch")
-        return list(map(int, self._table.append(panes, lambda _: str(step))))
+        touched = self._table.append(panes, lambda _: str(step))
+        self._last_steps.update(dict.fromkeys(touched, step))
+        self._compact(step - self._idle_steps)
+        return list(map(int, touched))
 
     def changed_windows(
         self,
@@ -46,13 +56,23 @@ class PaneTable:
         stretches that it `touched`. Times are seconds since 1970.
         """
         around_touched = {stretch + offset for stretch in touched for offset in (-1, 0, 1)}
-        panes = self._table.read(sorted(around_touched.union(self._between(after_s, through_s))))
-        added = F.col("part").eqNullSafe(step).cast("long")
+        stretches = sorted(around_touched.union(self._between(after_s, through_s)))
+        panes = self._table.read_parts(self._table.current_parts(stretches))
+        added = (F.col("part") == str(step)).cast("long")
         status = status_from_panes(panes.withColumn("added", added), self._windows, ["added"])
         end_s = F.unix_seconds("window_end")
         is_new = F.lit(True) if after_s is None else end_s > after_s
         return status.where((end_s <= through_s) & (is_new | (F.col("added") > 0))).drop("added")
 
+    def _compact(self, through_step: int) -> None:
+        """Rewrite the stretches that nothing has been added to after `through_step`."""
+        idle = [stretch for stretch, step in self._last_steps.items() if step <= through_step]
+        names = {stretch: f"{self._last_steps.pop(stretch)}{WHOLE}" for stretch in idle}
+        if parts := self._table.current_parts(self._table.scattered(idle)):
+            panes = self._table.read_parts(parts).drop("part")
+            self._table.append(panes.hint("rebalance", "stretch"), names.get)
+            self._table.retire(parts)
+
     def _between(self, after_s: int | None, through_s: int) -> Collection[int]:
         last = through_s // self._stretch_s
         if after_s is None:

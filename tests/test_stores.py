@@ -10,11 +10,13 @@ from chatgauge.jobs.exports import export_history
 from chatgauge.jobs.producer import land_logs
 from chatgauge.jobs.repair import repair_history
 from chatgauge.operators.boards import scores_from_writes
+from chatgauge.operators.status import Windows
 from chatgauge.schemas import BOARD_RESETS, CHAT_LINES, CHAT_TOPIC, DIRECTORY_ENTRIES, ROSTER
 from chatgauge.sources.logs import write_chat_logs
 from chatgauge.stores.events import EventTable, rejects_table
 from chatgauge.stores.history import HistoryTable
-from chatgauge.stores.layout import Snapshots
+from chatgauge.stores.layout import Partitions, Snapshots
+from chatgauge.stores.panes import PaneTable
 from chatgauge.stores.reach import ReachTable
 from chatgauge.stores.roster import RosterTable
 from chatgauge.stores.service import ServiceTables
@@ -285,3 +287,34 @@ def test_history_documents_are_lines_in_a_folder_per_date(spark, tmp_path):
         '{"date":"20240301","count":1,"time":10000,"viewers":100,"messageLength":1},'
         '{"date":"20240301","count":3,"time":20000,"viewers":7,"messageLength":4}]}\n'
     )
+
+
+def parts_under(folder: Path) -> list[str]:
+    return [part.name for part in sorted(folder.glob("stretch=*/part=*"))]
+
+
+def test_an_idle_stretch_of_panes_becomes_one_part_and_still_takes_late_messages(spark, tmp_path):
+    panes = PaneTable(spark, str(tmp_path), Windows(10, 10), idle_steps=1)
+    for step, sent_s in [(8, 1), (9, 2), (10, 601)]:
+        panes.add(messages(spark, [message(step, sent_s)]), step)
+    assert parts_under(tmp_path) == ["part=9-whole", "part=10"]
+
+    touched = panes.add(messages(spark, [message(11, 3)]), 11)
+    closed_s = int(at(600).timestamp())
+    corrected = panes.changed_windows(closed_s, closed_s, 11, touched)
+    assert rows_of(corrected, "window_end", "message_count") == [(at(10), 3)]
+
+
+def test_panes_count_once_if_a_job_stops_before_it_removes_merged_parts(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(Partitions, "retire", lambda self, parts: None)
+    panes = PaneTable(spark, str(tmp_path), Windows(10, 10), idle_steps=1)
+    for step, sent_s in enumerate([1, 2, 601]):
+        panes.add(messages(spark, [message(step, sent_s)]), step)
+
+    restarted = PaneTable(spark, str(tmp_path), Windows(10, 10), idle_steps=1)
+    restarted.add(messages(spark, [message(2, 601)]), 2)
+    assert parts_under(tmp_path) == ["part=0", "part=1", "part=1-whole", "part=2"]
+    status = restarted.changed_windows(None, int(at(610).timestamp()))
+    assert rows_of(status, "window_end", "message_count") == [(at(10), 2), (at(610), 1)]
