@@ -41,6 +41,8 @@ _FURNITURE_NAMES = re.compile(
     r"|replies|reply|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar"
     r"|widget)\b"
 )
+# Inside a line few names are that telling: a "comment" there is usually highlighted code.
+_INLINE_FURNITURE_NAMES = re.compile(r"\b(?:ads?|adsby\w+|advert\w*|skip|sponsored)\b")
 _HEADER_NAMES = re.compile(r"\b(?:head|header)\b")
 _ARTICLE_NAMES = re.compile(r"\b(?:article|entry|post|story)\b")
 # A name such as "has-sidebar" or "tag-social" describes an element's contents, not its purpose.
@@ -55,7 +57,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class Element:
     """An element with the length of its own text and, for a block, of that of its inline elements.
 
-    The totals of its subtree are filled in later.
+    `opening` is the element with the first text of its subtree, whose totals are filled in later.
     """
 
     def __init__(self, tag: str, parent: "Element | None", attributes: dict[str, str]) -> None:
@@ -68,7 +70,9 @@ class Element:
         self.in_main = self.is_main or bool(parent and parent.in_main)
         self.article = self if tag == "article" else parent and parent.article
         self.is_furniture = tag in _FURNITURE or bool(attributes) and _is_set_aside(attributes)
-        self.is_suspect = tag == "form" or self._has_furniture_name(attributes)
+        self.names = _name_words(tag, attributes) if attributes else tag
+        self.is_suspect = tag == "form" or self._has_furniture_name()
+        self.opening: Element | None = None
         self.own_chars = self.line_chars = self.line_link_chars = 0
         self.chars = self.link_chars = self.menu_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -79,17 +83,24 @@ class Element:
         unlinked = self.line_chars - self.line_link_chars
         return self.line_link_chars > 0 and unlinked <= _LABEL_CHARS and self.tag not in HEADINGS
 
-    def _has_furniture_name(self, attributes: dict[str, str]) -> bool:
-        if self.block is not self or self.tag in HEADINGS:
-            return False
-        if not attributes and self.tag != "header":
+    @property
+    def has_article_name(self) -> bool:
+        """Whether its tag, class or id calls it an article."""
+        return bool(_ARTICLE_NAMES.search(self.names))
+
+    def _has_furniture_name(self) -> bool:
+        if self.tag in HEADINGS or self.names == self.tag != "header":
             return False
-        names = _DESCRIPTIVE_NAME.sub("", f"{self.tag} {self.classes} {attributes.get('id', '')}")
-        words = " ".join(_NAME_WORD.findall(names)).lower()
-        heads_article = self.article or self.in_main or _ARTICLE_NAMES.search(words)
-        return bool(
-            _FURNITURE_NAMES.search(words) or _HEADER_NAMES.search(words) and not heads_article
-        )
+        if self.block is not self:
+            return bool(_INLINE_FURNITURE_NAMES.search(self.names))
+        heads_article = self.article or self.in_main or self.has_article_name
+        heads_page = _HEADER_NAMES.search(self.names) and not heads_article
+        return bool(_FURNITURE_NAMES.search(self.names) or heads_page)
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> str:
+    names = f"{tag} {attributes.get('class', '')} {attributes.get('id', '')}"
+    return " ".join(_NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))).lower()
 
 
 def _is_set_aside(attributes: dict[str, str]) -> bool:
@@ -162,3 +173,7 @@ class Page(HTMLParser):
             self._current.block.line_link_chars += chars * self._current.is_link
             self._follows_break &= not chars
             self.runs.append((self._block_number, self._current, data))
+            opened = self._current
+            while chars and opened and not opened.opening:
+                opened.opening = self._current
+                opened = opened.parent

@@ -6,12 +6,14 @@ the threshold: neighbours that reach it continue the article, and linked boxes i
 are cut out (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011).
 
 Density cannot tell a comment or a cookie notice from prose, so what the markup declares to be
-furniture, and what is laid out like a thread of posts, counts as links do. Extraction needs no
-shuffle.
+furniture, what a label announces as such, and what is laid out like a thread of posts, counts as
+links do. Extraction needs no shuffle.
 """
 
 import math
+import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,6 +32,14 @@ _MENU_SHARE = 0.2
 _BOXES = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
 _POSTS, _THREAD_SHARE = ("article", "div", "li"), 0.8
 _SELF_CONTAINED = ("article", "body", "main", "td")
+# Lines that announce an advert or what follows an article, and the blocks that they stand in.
+_LABEL = re.compile(
+    r"(?:(?P<advert>advertisement|sponsored(?: content| links)?)|leave a (?:comment|reply)"
+    r"|(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|related (?:articles|posts|stories)):?",
+    re.IGNORECASE,
+)
+_LABEL_BLOCKS = HEADINGS - {"h1"} | {"div", "p", "section"}
+_ADVERT_CHARS = 300
 
 
 def composite_density(
@@ -61,15 +71,37 @@ def _is_thread(element: Element, chars: dict[Element, int], with_link_line: set[
     return any(count > 1 and lengths[shape] > enough for shape, count in counts.items())
 
 
+def _labelled(page: Page, chars: dict[Element, int], spared: set[Element]) -> Iterator[Element]:
+    """Lines such as "Advertisement" or "12 comments", and the boxes that they open."""
+    for _, element, text in page.runs:
+        box, line = element.block, text.strip()
+        label = box.tag in _LABEL_BLOCKS and box.line_chars == len(line) and _LABEL.fullmatch(line)
+        if not label:
+            continue
+        while box.parent and chars[box] == len(line):
+            yield box
+            box = box.parent
+        is_too_long = label["advert"] and chars[box] > _ADVERT_CHARS
+        if box.opening is element and box not in spared and not is_too_long:
+            yield box
+
+
+def _headlines(page: Page) -> set[Element]:
+    """The top-level headings or, on a page without any, the first that heads a named article."""
+    headings = [element for element in page.elements if element.tag in HEADINGS]
+    named = [each for each in headings if each.parent.has_article_name]
+    return set([each for each in headings if each.tag == "h1"] or named[:1])
+
+
 def _set_furniture_aside(page: Page) -> list[Element]:
     """The elements that may be content, in document order.
 
-    A form, a thread or an element with a telling name is furniture, unless it wraps the page's main
-    part.
+    A form, a thread or an element with a telling name or label is furniture, unless it wraps the
+    page's main part.
     """
     chars = {element: element.own_chars for element in page.elements}
     with_main = {element for element in page.elements if element.is_main}
-    with_headline = {element for element in page.elements if element.tag == "h1"}
+    with_headline = _headlines(page)
     with_link_line = {element for element in page.elements if element.is_link_line}
     for element in reversed(page.elements[1:]):
         chars[element.parent] += chars[element]
@@ -78,11 +110,12 @@ def _set_furniture_aside(page: Page) -> list[Element]:
                 holders.add(element.parent)
 
     half = chars[page.elements[0]] / 2
+    labelled = set(_labelled(page, chars, with_main | with_headline))
     for element in page.elements[1:]:
         is_wrapper = element in with_main or element in with_headline and chars[element] > half
         may_be_thread = element not in with_headline and element.tag != "article"
         is_thread = may_be_thread and _is_thread(element, chars, with_link_line)
-        is_suspect = element.is_suspect or is_thread
+        is_suspect = element.is_suspect or is_thread or element in labelled
         element.is_furniture |= element.parent.is_furniture or is_suspect and not is_wrapper
     return [element for element in page.elements if not (element.is_furniture or element.is_unseen)]
 
@@ -149,6 +182,14 @@ def _wraps_paragraph(element: Element) -> bool:
     return sum(child.block is child for child in element.children) <= 1 and not element.menu_chars
 
 
+def _opens_with_heading(element: Element) -> bool:
+    return element.opening is not None and element.opening.block.tag in HEADINGS
+
+
+def _wraps_heading(element: Element) -> bool:
+    return _opens_with_heading(element) and element.opening.block.chars == element.chars
+
+
 def _article_parts(core: Element, threshold: float) -> list[Element]:
     """The core's subtree, with the dense neighbours of its own kind and the headings above them."""
     core = core.article or core
@@ -167,13 +208,22 @@ def _article_parts(core: Element, threshold: float) -> list[Element]:
         is_telling = not is_nameless or is_paragraph and _wraps_paragraph(sibling)
         return (sibling.tag, sibling.classes) == (core.tag, core.classes) and is_telling
 
-    siblings = core.parent.children
-    alike = [each for each in siblings if each is core or each.tag in TEXT_BLOCKS or is_alike(each)]
+    # A heading in a box of its own names the site, not the article, if the core has one too.
+    def heads(sibling: Element) -> bool:
+        is_boxed = _wraps_heading(sibling) and not _opens_with_heading(core)
+        return sibling.tag in HEADINGS or sibling.tag == "header" or is_boxed
+
+    alike = [
+        each
+        for each in core.parent.children
+        if each is core or each.tag in TEXT_BLOCKS or is_alike(each) or heads(each)
+    ]
     places = [at for at, sibling in enumerate(alike) if continues(sibling)]
     first = places[0]
-    while first and (alike[first - 1].tag in HEADINGS or alike[first - 1].tag == "header"):
+    while first and heads(alike[first - 1]):
         first -= 1
-    return alike[first : places[-1] + 1]
+    last = max(at for at in places if alike[at] is core or not heads(alike[at]))
+    return alike[first : last + 1]
 
 
 def _is_box_of_links(element: Element, threshold: float) -> bool:
@@ -181,6 +231,14 @@ def _is_box_of_links(element: Element, threshold: float) -> bool:
     return element.tag in _BOXES and element.link_chars > limit * element.chars
 
 
+def _is_row_of_links(element: Element) -> bool:
+    """Whether a paragraph is several links with only separators between them, like breadcrumbs."""
+    if element.tag != "p" or not element.link_chars:
+        return False
+    links = sum(child.is_link for child in element.children)
+    return links > 1 and element.chars - element.link_chars < links
+
+
 def _is_side_panel(element: Element, core: Element) -> bool:
     """Whether a container is a lesser part of the core that is built around a menu."""
     is_lesser = 2 * (element.chars - element.link_chars) < core.chars - core.link_chars
@@ -199,7 +257,7 @@ def main_text(html: str) -> str:
     for element in elements:
         is_inside = element in parts or element.parent in chosen
         is_box = element.parent and _is_box_of_links(element, threshold)
-        if is_inside and not is_box and not _is_side_panel(element, core):
+        if is_inside and not (is_box or _is_row_of_links(element) or _is_side_panel(element, core)):
             chosen.add(element)
     runs = (run for run in page.runs if run[1] in chosen)
     blocks = ("".join(run[2] for run in block) for _, block in groupby(runs, itemgetter(0)))

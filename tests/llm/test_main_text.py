@@ -16,6 +16,8 @@ FIRST_HALF, SECOND_HALF = f"<p>{ONE}</p><p>Short.</p>", f"<p>{TWO}</p><p>{THREE}
 BODY = f"<h1>Title</h1>{FIRST_HALF}{SECOND_HALF}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 COMMENT = f'<div class="c9"><a href="/u">reader</a> <span>today</span><p>{OTHER}</p></div>'
+UNLINKED_COMMENT = f"<div><b>reader</b> <span>today</span><p>{OTHER}</p></div>"
+LESSER_BODY = BODY.replace("h1", "h2")
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Site</title><style>p {{}}</style></head><body>
@@ -42,6 +44,27 @@ LAYOUTS = {
     "no end tags": f"{LINKS}<div><h1>Title</h1><p><b>{ONE}<p>Short.<p>{TWO}</b><p>{THREE}",
     "hidden parts": f"<div>{BODY}<p hidden>{OTHER}</p><p style='display: none'>{OTHER}</p></div>",
     "bare": BODY,
+    "more comments than text": f"""<div>{LINKS}</div><div class="k1">{LESSER_BODY}</div>
+        <div class="k2"><h3>Comments</h3>{UNLINKED_COMMENT * 14}</div>""",
+    "comments in the article": f"""<article>{BODY}<section><h3>3 Comments</h3>
+        {UNLINKED_COMMENT * 3}</section></article>""",
+    "one comment": f"<div>{LINKS}</div><div>{BODY}<div><h3>Comments (1)</h3>{COMMENT}</div></div>",
+    "inline adverts": f"""<div><h1>Title</h1>{FIRST_HALF}<span class="advert">Buy now</span>
+        {SECOND_HALF}<ins class="ad-unit">Sale</ins></div>""",
+    "labelled advert": f"""<div><h1>Title</h1>{FIRST_HALF}<div class="q"><span>Advertisement</span>
+        <p>Buy now, while stocks last</p></div>{SECOND_HALF}</div>""",
+    "label of an empty slot": f"""<article><h1>Title</h1><div><p>Advertisement</p>{FIRST_HALF}
+        {SECOND_HALF}</div></article>""",
+    "rows of links": f"""<div><p><a href="/">Home</a> &gt; <a href="/n">News</a></p>{BODY}
+        <p><a href="/s">Share</a> | <a href="/p">Print</a></p></div>""",
+    "skip link": f'<a class="skip" href="#text">Skip to content</a>{BODY}',
+    "wrapper named as furniture": f"""<div>{LINKS}</div><div class="content-sidebar-wrap">
+        <div class="entry">{LESSER_BODY}</div><div class="sidebar">{LINKS}</div></div>""",
+    "boxed headline": f"""<div>{LINKS}</div><div><div class="u"><h1>Title</h1></div>
+        <div class="v">{FIRST_HALF}{SECOND_HALF}</div><div><h3>{OTHER}</h3></div></div>""",
+    "boxed site name": f'<div class="u"><h1>Site</h1></div><div class="v">{BODY}</div>',
+    "boxed paragraphs": f"""<div>{LINKS}</div><div><div><h1>Title</h1></div><div><div><p>{ONE}</div>
+        <div><p>Short.</div><div><p>{TWO}</div><div><p>{THREE}</div></div></div>""",
 }
 
 
@@ -68,6 +91,14 @@ def test_blocks_are_decoded_trimmed_and_joined_in_order():
     assert main_text(html) == "Fish & chips\n\nloose\n\na link, é <p>\n\none\n\ntwo\n\nx\n\ny"
 
 
+def test_content_that_only_resembles_furniture_stays():
+    html = """<article><h1>Comments</h1><pre>x <span class="comment"># why</span></pre>
+        <p><a href="/a">This</a> and <a href="/b">that</a>.</p><p><b>Sponsored</b> by nobody.</p>
+        <table><tr><th>Comments<td>none</table></article>"""
+    blocks = ["Comments", "x # why", "This and that.", "Sponsored by nobody.", "Comments", "none"]
+    assert main_text(html).split("\n\n") == blocks
+
+
 def test_links_and_tags_lower_the_density():
     plain = composite_density(300, 0, 3, 0, 0.2)
     assert plain > composite_density(300, 100, 3, 1, 0.2) > composite_density(300, 300, 3, 3, 0.2)
