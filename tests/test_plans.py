@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge import folders
+from chatgauge.analytics import audiences
 from chatgauge.operators.directory import read_directory
 from chatgauge.operators.keyed import with_total
 from chatgauge.operators.ordered import with_neighbours
@@ -14,6 +15,7 @@ from chatgauge.operators.roster import versions
 from chatgauge.plans import boards, charts, chat, consumer, directory, producer, quality, reports
 from chatgauge.sources.tables import read_table
 from chatgauge.stores.history import HistoryTable
+from tests.build import message, messages, rows_of
 
 LAZY_QUERIES = [
     boards.most_active,
@@ -125,3 +127,19 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert stored.inputFiles()
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_each_pick_of_a_campaign_reads_only_the_users_left_over(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = folders.materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(audiences, "materialize", counted)
+    visits = enumerate(zip("aaaabbbcc", "123445667"))
+    chat_log = messages(spark, [message(seq, seq, *visit) for seq, visit in visits])
+    plan = audiences.plan_campaign(chat_log, size=3)
+    assert rows_of(plan, "channel", "added") == [("a", 4), ("b", 1), ("c", 2)]
+    assert sizes == [9, 4, 1]
