@@ -12,7 +12,7 @@ from chatgauge.operators.envelope import from_known_users
 from chatgauge.operators.graph import connected_components, page_rank
 from chatgauge.operators.keyed import as_lookup, top, with_total
 from chatgauge.operators.ordered import with_adjacent_events
-from chatgauge.operators.overlap import shared_users, similar_channels
+from chatgauge.operators.overlap import audience_sizes, connecting_links, shared_users
 
 MIN_SHARED = 5
 MOVE_WITHIN_S = 10 * MINUTE_S
@@ -22,14 +22,10 @@ def _memberships(messages: DataFrame) -> DataFrame:
     return materialize(from_known_users(messages).select("channel", "user_name").distinct())
 
 
-def _sizes(memberships: DataFrame) -> DataFrame:
-    return memberships.groupBy("channel").agg(F.count("*").alias("audience"))
-
-
 def overlap(messages: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """The pairs of channels with `min_shared` or more users in common, and their Jaccard index."""
     memberships = _memberships(messages)
-    pairs, sizes = shared_users(memberships, min_shared), as_lookup(_sizes(memberships))
+    pairs, sizes = shared_users(memberships, min_shared), as_lookup(audience_sizes(memberships))
     jaccard = F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))
     return (
         pairs.join(sizes.toDF("channel_a", "audience_a"), "channel_a")
@@ -44,7 +40,7 @@ def communities(messages: DataFrame, min_shared: int = MIN_SHARED, one_in: int =
     Two channels are linked by `min_shared` users who are at least one in `one_in` of all of theirs.
     """
     memberships = _memberships(messages)
-    links = similar_channels(memberships, min_shared, one_in)
+    links = connecting_links(memberships, min_shared, one_in)
     roots = connected_components(links, "channel_a", "channel_b").toDF("channel", "root")
     members = (
         memberships.select("channel")
@@ -124,13 +120,13 @@ def plan_campaign(messages: DataFrame, size: int = 10) -> DataFrame:
         if picks:
             covered = unreached.where(F.col("channel") == picks[-1])
             unreached = materialize(unreached.join(covered, "user_name", "left_anti"))
-        best = _sizes(unreached).orderBy(F.desc("audience"), F.desc("channel")).first()
+        best = audience_sizes(unreached).orderBy(F.desc("audience"), F.desc("channel")).first()
         if best is None:
             break
         picks.append(best.channel)
         gains.append(best.audience)
     place = F.array_position(F.lit(picks).cast("array<string>"), F.col("channel")).cast("int")
-    return _sizes(memberships.where(F.col("channel").isin(picks))).select(
+    return audience_sizes(memberships.where(F.col("channel").isin(picks))).select(
         place.alias("place"),
         "channel",
         "audience",

@@ -147,13 +147,31 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in times})
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    parquet_writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, and tells the planner its
     real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch(spark)}/rows"
-    parquet_writer(rows).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch(rows.sparkSession)}/rows")
+
+
+class LoopState:
+    """The scratch table of a loop in which each state is computed from just the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next state, and then free the table of the last one."""
+        spent, self._folder = self._folder, scratch(rows.sparkSession)
+        state = _stored(rows, f"{self._folder}/rows")
+        if spent:
+            files, location = _resolve(rows.sparkSession, spent)
+            files.delete(location, True)
+        return state

@@ -1,13 +1,13 @@
 """Iterative graph algorithms as joins and aggregates.
 
 No node's neighbours are ever collected, so a hub costs no more than its edges. Progress is written
-to shared scratch space, so a lost executor repeats a few steps at most.
+to shared scratch space, so a lost executor repeats a few steps at most. Only the newest state stays.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.folders import materialize
+from chatgauge.folders import LoopState, materialize
 from chatgauge.operators.keyed import MAX_BROADCAST_ROWS, as_lookup
 
 _STEPS_PER_WRITE = 5
@@ -44,9 +44,10 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     Beyond" (2014), so a chain of n links takes about log n iterations.
     """
     ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(ends.where(F.col("high") != F.col("low")))
+    state = LoopState()
+    edges = state.advance(ends.where(F.col("high") != F.col("low")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = state.advance(_small_star(_large_star(edges)).distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -85,7 +86,7 @@ def page_rank(
     node_count = max(nodes.count(), 1)
     to_edges = F.broadcast if node_count <= max_broadcast_nodes else as_lookup
     transitions = materialize(_transitions(nodes, edges, node_count, damping))
-    node, weight = F.col("node"), F.col("weight")
+    node, weight, state = F.col("node"), F.col("weight"), LoopState()
     weights = nodes.sparkSession.range(1, numPartitions=1).select(
         F.lit(None).cast(nodes.schema["node"].dataType).alias("node"),
         F.lit(1 / node_count).alias("weight"),
@@ -97,7 +98,7 @@ def page_rank(
             .agg(F.sum(weight * F.col("share")).alias("weight"))
         )
         if iteration % _STEPS_PER_WRITE == 0 or iteration == iterations:
-            weights = materialize(weights)
+            weights = state.advance(weights)
     floor = weights.where(node.isNull()).select(weight).scalar()
     rank = F.coalesce(weight, F.lit(0.0)) + floor
     return nodes.join(weights, "node", "left").select(node, rank.alias("rank"))

@@ -7,6 +7,8 @@ channels with k users in common still have one in common after each has set its
 widespread users aside, so those users propose no pairs; they are only looked up afterwards.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from chatgauge.folders import materialize
 from chatgauge.operators.keyed import as_lookup, top
 
 CHANNELS_PER_TILE = 256
+# A user in more channels than this is widespread.
+MAX_ORDINARY_SPREAD = 256
 
 _USER_ORDER = ("spread", "user_name")
 _PAIR = ("channel_a", "channel_b")
@@ -105,8 +109,13 @@ def _add_set_aside(proposed: DataFrame, cuts: DataFrame, roaming: DataFrame) ->
     return pairs.join(as_lookup(answers), question, "left").select(*_PAIR, shared.alias("shared"))
 
 
+def audience_sizes(memberships: DataFrame) -> DataFrame:
+    """Each `channel` with the number of its users in `audience`."""
+    return memberships.groupBy("channel").agg(F.count("*").alias("audience"))
+
+
 def _share_cuts(
-    memberships: DataFrame, roaming: DataFrame, min_shared: int, one_in: int
+    sizes: DataFrame, roaming: DataFrame, min_shared: int, one_in: int, proposes: Column
 ) -> DataFrame:
     """Each channel's `audience`, and its prefix `as_smaller` and `as_larger` of a similar pair.
 
@@ -118,13 +127,13 @@ def _share_cuts(
 
     def prefix(is_enough: Column) -> Column:
         cut = F.struct(F.col("spread").alias("cut"), (so_far - F.col("count")).alias("set_aside"))
-        return F.max(F.when(is_enough & (so_far >= min_shared), cut))
+        return F.max(F.when(is_enough & (so_far >= min_shared) & proposes, cut))
 
     return (
         roaming.groupBy("channel", "spread")
         .count()
         .withColumn("so_far", F.sum("count").over(widespread_first))
-        .join(memberships.groupBy("channel").agg(F.count("*").alias("audience")), "channel")
+        .join(sizes, "channel")
         .groupBy("channel", "audience")
         .agg(
             prefix(so_far * (one_in + 1) >= 2 * audience).alias("as_smaller"),
@@ -133,17 +142,22 @@ def _share_cuts(
     )
 
 
-def similar_channels(
-    memberships: DataFrame, min_shared: int, one_in: int, channels_per_tile: int = CHANNELS_PER_TILE
-) -> DataFrame:
-    """The pairs (`channel_a`, `channel_b`) sharing `min_shared` and one in `one_in` of their users.
+def _slack(shared: Column, audiences: Column, one_in: int) -> Column:
+    """How many more users two channels could have between them and still be similar."""
+    return shared * (one_in + 1) - audiences
 
-    The larger a channel, the more users it sets aside, so bots propose pairs only among channels of
-    whose audience they are a real part. Pairs too unequal in size, or that could not get there even
-    with all users set aside, are dropped before those users are looked up.
-    """
-    roaming = _roaming(memberships)
-    cuts = materialize(_share_cuts(memberships, roaming, min_shared, one_in))
+
+def _similar_pairs(
+    sizes: DataFrame,
+    roaming: DataFrame,
+    min_shared: int,
+    one_in: int,
+    channels_per_tile: int = CHANNELS_PER_TILE,
+    max_spread: float = math.inf,
+) -> DataFrame:
+    """The similar pairs that share a user of at most `max_spread` channels, with their `slack`."""
+    proposes = F.col("spread") <= max_spread
+    cuts = materialize(_share_cuts(sizes, roaming, min_shared, one_in, proposes))
     ranked, spread = roaming.join(cuts, "channel"), F.col("spread")
     smaller, larger = (
         ranked.select(*roaming.columns, "audience", f"{role}.*").where(spread <= F.col("cut"))
@@ -153,7 +167,7 @@ def similar_channels(
 
     def is_enough(beyond_prefixes: Column) -> Column:
         shared = F.col("in_prefixes") + beyond_prefixes
-        return (shared >= min_shared) & (shared * (one_in + 1) >= F.col("audiences"))
+        return (shared >= min_shared) & (_slack(shared, F.col("audiences"), one_in) >= 0)
 
     def cutting_first(one: str, other: str) -> Column:
         own = (F.col(name + one).alias(name) for name in ("cut", "set_aside", "channel"))
@@ -171,6 +185,7 @@ def similar_channels(
         .where(is_enough(F.col("pair.set_aside")))
     )
     is_uncounted = (F.col("channel") == F.col("pair.channel")) & (spread > F.col("pair.cut"))
+    slack = _slack(F.col("in_prefixes") + F.col("beyond_prefixes"), F.col("audiences"), one_in)
     return (
         candidates.join(set_aside, is_uncounted, "left")
         .select(*candidates.columns, F.col("pair.other").alias("channel"), "user_name")
@@ -178,6 +193,76 @@ def similar_channels(
         .groupBy(*candidates.columns)
         .agg(F.count("spread").alias("beyond_prefixes"))
         .where(is_enough(F.col("beyond_prefixes")))
-        .select("pair.channel", "pair.other")
-        .toDF(*_PAIR)
+        .select("pair.channel", "pair.other", slack)
+        .toDF(*_PAIR, "slack")
+    )
+
+
+def similar_channels(
+    memberships: DataFrame, min_shared: int, one_in: int, channels_per_tile: int = CHANNELS_PER_TILE
+) -> DataFrame:
+    """The pairs (`channel_a`, `channel_b`) sharing `min_shared` and one in `one_in` of their users.
+
+    The larger a channel, the more users it sets aside, so bots propose pairs only among channels of
+    whose audience they are a real part. Pairs too unequal in size, or that could not get there even
+    with all users set aside, are dropped before those users are looked up.
+    """
+    sizes, roaming = audience_sizes(memberships), _roaming(memberships)
+    return _similar_pairs(sizes, roaming, min_shared, one_in, channels_per_tile).select(*_PAIR)
+
+
+def _leaders(sizes: DataFrame, widespread: DataFrame, min_shared: int, one_in: int) -> DataFrame:
+    """The channels that their `widespread` users alone could link, with the number of those.
+
+    Channels with the same such users, as told by 128 bits of hashes, have the smallest as `leader`.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(half), "user_name")) for half in range(2))
+    crowds = (
+        widespread.groupBy("channel")
+        .agg(F.count("*").alias("widespread"), F.struct(*hashes).alias("crowd"))
+        .join(sizes, "channel")
+        .where(F.col("widespread") >= min_shared)
+        .where(F.col("widespread") * one_in >= F.col("audience"))
     )
+    leaders = crowds.groupBy("crowd").agg(F.min(F.struct("audience", "channel")).alias("leader"))
+    return materialize(crowds.join(as_lookup(leaders), "crowd").drop("crowd"))
+
+
+def _widespread_links(
+    sizes: DataFrame, widespread: DataFrame, min_shared: int, one_in: int
+) -> DataFrame:
+    """Links that connect all channels which are similar by their `widespread` users alone.
+
+    Whatever is similar to a channel in this way is so to its leader too, so only leaders are
+    paired. Another channel joins its leader if it could take the leader's place in any such pair,
+    or is similar to the leader itself.
+    """
+    members = _leaders(sizes, widespread, min_shared, one_in)
+    if members.isEmpty():
+        return members.select("channel", "channel").toDF(*_PAIR)
+    is_leader = F.col("channel") == F.col("leader.channel")
+    leaders = members.where(is_leader).select("channel", "audience")
+    roaming = _roaming(widespread.join(leaders, "channel", "left_semi"))
+    pairs = materialize(_similar_pairs(leaders, roaming, min_shared, one_in))
+    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("end"), "slack")
+    slacks = ends.groupBy("end").agg(F.max("slack").alias("slack"))
+    own, least = F.col("audience"), F.col("leader.audience")
+    fits_leader = _slack(F.col("widespread"), own + least, one_in) >= 0
+    followers = members.join(as_lookup(slacks), F.col("leader.channel") == F.col("end"), "left")
+    followers = followers.where(~is_leader & (fits_leader | (own - least <= F.col("slack"))))
+    return pairs.select(*_PAIR).union(followers.select("leader.channel", "channel"))
+
+
+def connecting_links(
+    memberships: DataFrame, min_shared: int, one_in: int, max_spread: int = MAX_ORDINARY_SPREAD
+) -> DataFrame:
+    """Links (`channel_a`, `channel_b`) that make the same groups as all `similar_channels` do.
+
+    A few bots make all small channels similar, and listing those pairs would be quadratic. Users in
+    more than `max_spread` channels therefore link whole sets of channels at once. That limit
+    changes the work but never the groups.
+    """
+    sizes, roaming = audience_sizes(memberships), _roaming(memberships)
+    ordinary = _similar_pairs(sizes, roaming, min_shared, one_in, max_spread=max_spread)
+    widespread = roaming.where(F.col("spread") > max_spread).drop("spread")
+    return ordinary.select(*_PAIR).union(_widespread_links(sizes, widespread, min_shared, one_in))

@@ -6,6 +6,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from chatgauge import folders
 from chatgauge.operators import graph, keyed, ordered, overlap, spans
 from tests.build import at, rows_of, table
 
@@ -150,6 +151,55 @@ def test_bots_in_every_channel_propose_no_pairs(spark, monkeypatch, channels_per
     assert proposals == [pairs * 200 * channels_per_audience**2]
 
 
+def groups_of(links) -> set[frozenset]:
+    groups = set()
+    for link in links:
+        touched = {group for group in groups if not group.isdisjoint(link)}
+        groups = groups - touched | {frozenset(link).union(*touched)}
+    return groups
+
+
+@pytest.mark.parametrize("max_spread", [1, 6, 1_000])
+def test_connecting_links_make_the_groups_of_all_similar_pairs(spark, max_spread):
+    rng = random.Random(6)
+    audiences = {
+        f"c{n}": {f"bot{n % 6}-{bot}" for bot in range(rng.choice([3, 4, 5, 5, 8]))}
+        | {f"fan{n % 6}-{n // 30}-{rng.randrange(9)}" for _ in range(rng.randrange(8))}
+        | {f"own{n}-{user}" for user in range(rng.randrange(70))}
+        for n in range(150)
+    }
+    # The greatest is too great for the one with the same bots, but not for the smallest.
+    for name, bots, own in [("smallest", 5, 0), ("middle", 6, 34), ("greatest", 6, 44)]:
+        audiences[name] = {*(f"bot{n}" for n in range(bots)), *(f"{name}{n}" for n in range(own))}
+    members = [(channel, user) for channel, users in audiences.items() for user in users]
+    memberships = table(spark, "channel STRING, user_name STRING", members)
+    expected = groups_of(
+        (a, b)
+        for (a, one), (b, other) in combinations(audiences.items(), 2)
+        if len(one & other) >= max(5, len(one | other) / 10)
+    )
+    assert len(expected) > 5 and {"smallest", "middle", "greatest"} in expected
+    assert groups_of(rows_of(overlap.connecting_links(memberships, 5, 10, max_spread))) == expected
+
+
+def test_bots_connect_small_channels_with_a_link_or_two_for_each(spark):
+    user = "CASE WHEN id % 20 < 5 THEN id % 20 WHEN id % 20 = 5 THEN -1 - id div 40 ELSE id END"
+    memberships = spark.range(20_000 * 20).selectExpr(
+        "string(id div 20) AS channel", f"string({user}) AS user_name"
+    )
+    assert overlap.connecting_links(memberships, 5, 10).count() == 19_999 + 10_000
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    state, files = folders.LoopState(), []
+    rows = spark.range(1, numPartitions=1)
+    for _ in range(3):
+        rows = state.advance(rows.selectExpr("id + 1 AS id"))
+        files += rows.inputFiles()
+    assert [folders.exists(spark, file) for file in files] == [False, False, True]
+    assert rows_of(rows) == [(3,)]
+
+
 def test_a_long_top_list_is_exact(spark):
     rows = spark.range(9_000).selectExpr("id % 2 AS key", "id div 2 AS score")
     expected = [(key, 4_500 - place, place) for key in (0, 1) for place in range(1_500, 0, -1)]
