@@ -4,6 +4,9 @@ This is a containment join between the windows of the items and the documents, a
 shingles. A document must have every shingle of a window, so the prefix that has to be joined is the
 window's one rarest shingle. Where that shingle lies fixes where the window would; if the document
 has room for it there, its words are compared with the window's. Hashes only ever propose places.
+
+The texts are searched in one pass, without a shuffle. A shingle that an item may have is stored
+with the few words around it, which is all that counting and comparing need afterwards.
 """
 
 import string
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chatgauge.folders import materialize
 from chatgauge.llm.columns import document_key, or_empty
-from chatgauge.llm.frames import annotate, filter_by_key, lookup
+from chatgauge.llm.frames import annotate, filter_by_key, lookup, sieve
 from chatgauge.operators.keyed import as_lookup
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
@@ -71,7 +74,7 @@ def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
     # An inner explode would make Spark split each text twice more, to filter out the empty ones.
     positions = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
     return positions.select(
-        *rows.drop("words").columns,
+        *rows.columns,
         F.size("words").alias("n_words"),
         "position",
         F.inline(F.array(*map(shingle, widths))),
@@ -101,39 +104,51 @@ def _prefixes(window_shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
-    """For each `key`, the `places` (`start`, `length`) at which a window may stand."""
-    width = F.least("length", F.lit(shingle_words))
+def _occurrences(
+    docs: DataFrame, window_shingles: DataFrame, widths: list[int], overlap: Overlap
+) -> DataFrame:
+    """Where each document `key` may have a `shingle` of a window.
+
+    `words` are those from position `first` on that a window with this shingle could cover.
+    """
+    texts = docs.select(document_key().alias("key"), _words("text").alias("words"))
+    position, width = F.col("position"), F.col("width")
+    # A shingle is narrower than usual only if it is a whole window.
+    reach = F.when(width == overlap.shingle_words, overlap.window_words - width).otherwise(0)
+    first = F.greatest(position - reach, F.lit(0))
+    return sieve(_shingles(texts, widths), window_shingles, "shingle").select(
+        "key",
+        "n_words",
+        "position",
+        "shingle",
+        first.alias("first"),
+        F.slice("words", first + 1, position + width + reach - first).alias("words"),
+    )
+
+
+def _candidates(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """The `passage` that a document `key` has at each `start` at which a window may stand."""
+    width = F.least("length", F.lit(overlap.shingle_words))
     widths = sorted(row[0] for row in windows.select(width).distinct().collect()) or [1]
     window_words = windows.select("passage", "length", F.split("passage", " ").alias("words"))
     window_shingles = _shingles(window_words, widths).where(
         (F.col("width") == width) & (F.col("position") + width <= F.col("length"))
     )
-    occurrences = materialize(
-        _shingles(texts.select("key", _words("text").alias("words")), widths)
-        .join(lookup(window_shingles.select("shingle").distinct()), "shingle", "left_semi")
-        .select("key", "n_words", "position", "shingle")
-    )
+    occurrences = materialize(_occurrences(docs, window_shingles, widths, overlap))
     start = F.col("position") - F.col("offset")
+    # Spark may cut out the passage before it has tested the bounds.
+    passage = _passage(F.greatest(start - F.col("first"), F.lit(0)), F.col("length"))
     return (
         occurrences.join(lookup(_prefixes(window_shingles, occurrences)), "shingle")
         .where(start.between(0, F.col("n_words") - F.col("length")))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
+        .select("key", start.alias("start"), passage.alias("passage"))
     )
 
 
 def _quotations(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The `hit_words` and `item_ids` of each document `key` that has a window."""
-    texts = docs.select(document_key().alias("key"), "text")
     windows = materialize(_windows(benchmark, overlap.window_words))
-    verified = (
-        texts.join(lookup(_candidates(texts, windows, overlap.shingle_words)), "key")
-        .select("key", "places", _words("text").alias("words"))
-        .select("key", "words", F.inline("places"))
-        .select("key", "start", _passage(F.col("start"), F.col("length")).alias("passage"))
-        .join(lookup(windows), "passage")
-    )
+    verified = _candidates(docs, windows, overlap).join(lookup(windows), "passage")
 
     def union(sets: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(sets))))

@@ -1,6 +1,7 @@
 """Bringing per-document results back to their documents, and drawing training samples."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from chatgauge.folders import materialize
 
 # A table that takes this much as JSON makes a hash table of at most about 100 MB.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# So do this many blocks of 64 bits. With ten million hashes in them, about 1 other in 100 passes.
+SIEVE_BLOCKS = 2**21
+
+# Each of these places in a hash has six bits that choose a bit of its block.
+_BIT_CHOICES = (40, 46, 52, 58)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +40,26 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose 64-bit hash in column `name` is in that of `wanted`, and a few others.
+
+    This is a blocked Bloom filter (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters",
+    2007). It has at most `SIEVE_BLOCKS` rows however many are wanted, so it is always broadcast and
+    `rows` are never shuffled.
+    """
+    hashed, one = F.col(name), F.lit(1).cast("bigint")
+    block = F.pmod(hashed, SIEVE_BLOCKS)
+    choices = (F.shiftright(hashed, place).bitwiseAND(63).cast("int") for place in _BIT_CHOICES)
+    bits = reduce(
+        lambda mask, bit: mask.bitwiseOR(bit),
+        (F.call_function("shiftleft", one, choice) for choice in choices),
+    )
+    number, mask = spare_name(rows, "block"), spare_name(rows, "mask")
+    blocks = wanted.groupBy(block.alias(number)).agg(F.bit_or(bits).alias(mask))
+    passes = (block == F.col(number)) & (F.col(mask).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
 def annotate(
     rows: DataFrame,
     key: Column,

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from chatgauge.llm import frames
+from chatgauge.llm import decontaminate, frames
 from chatgauge.llm.decontaminate import Overlap, drop_contaminated, find_contamination
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -77,6 +77,32 @@ def test_all_occurrences_are_found_with_or_without_broadcasts(
     assert found(spark, docs, items, overlap) == expected
 
 
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(3, 5), Overlap(4, 1)])
+def test_a_full_sieve_changes_no_result(spark, monkeypatch, overlap):
+    monkeypatch.setattr(frames, "SIEVE_BLOCKS", 1)
+    items = [(n, prose(n, 30)) for n in range(20)]
+    words = words_of(prose(0, 30))
+    docs = [(n, " ".join(words[n : 2 * n])) for n in range(30)] + [(30, prose(30))]
+    expected = unordered(plain_search(*doc, items, overlap.window_words) for doc in docs)
+    assert found(spark, docs, items, overlap) == expected
+
+
+def test_the_search_reads_each_text_once(spark, tmp_path, monkeypatch):
+    written, materialize = [], frames.materialize
+
+    def recorded(rows):
+        written.append(rows.inputFiles())
+        return materialize(rows)
+
+    for module in (frames, decontaminate):
+        monkeypatch.setattr(module, "materialize", recorded)
+    documents(spark, [(1, prose(1)), (2, prose(2))]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, prose(1))]))
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert sum(docs.inputFiles()[0] in files for files in written) == 1
+
+
 def test_dropping_tells_apart_rows_that_share_an_id(spark):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, prose(3)), (2, prose(4))]))

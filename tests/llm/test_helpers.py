@@ -112,3 +112,12 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     one, other = (frames.bounded_sample(spark.range(0, 5_000, 1, n), 100).collect() for n in (1, 7))
     assert one == other and len(one) == 100
     assert frames.bounded_sample(spark.range(30), 100).count() == 30
+
+
+def test_a_sieve_passes_all_that_is_wanted_and_little_else(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SIEVE_BLOCKS", 2**11)
+    rows = spark.range(110_000).select("id", F.xxhash64("id").alias("block"))
+    passed = frames.sieve(rows, rows.where("id < 10000"), "block")
+    assert passed.columns == rows.columns
+    assert passed.where("id < 10000").count() == 10_000
+    assert passed.where("id >= 10000").count() < 1_500
