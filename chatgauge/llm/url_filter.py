@@ -58,15 +58,30 @@ def _listings(rules: DataFrame) -> DataFrame:
     )
 
 
-def _expressions(addresses: DataFrame, listings: DataFrame) -> DataFrame:
-    """The `digest` of each `key`'s host suffixes and path prefixes of the sizes that rules have."""
+def _sizes(listings: DataFrame) -> tuple[Column, Column]:
+    """The numbers of labels in the rules' hosts, and the lengths of their paths, as arrays."""
     # There are no more distinct sizes than the longest rule has characters.
     sizes = listings.select(F.collect_set("labels"), F.collect_set("path_length")).first()
-    labels, path_lengths = (F.lit(sorted(values)).cast("ARRAY<INT>") for values in sizes)
-    host, path = F.col("key.host"), F.col("key.path")
-    suffixes = F.transform(
-        labels, lambda count: F.call_function("substring_index", host, F.lit("."), -count)
+    labels, path_lengths = (F.lit(sorted(values) or [0]) for values in sizes)
+    return labels, path_lengths
+
+
+def _suffix(host: Column, labels: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -labels)
+
+
+def _deciding_part(labels: Column, path_lengths: Column) -> Column:
+    """As much of `host` and `path` as any rule names. URLs that agree in it get one verdict."""
+    return F.struct(
+        _suffix(F.col("host"), F.array_max(labels)).alias("host"),
+        F.left("path", F.array_max(path_lengths)).alias("path"),
     )
+
+
+def _expressions(addresses: DataFrame, labels: Column, path_lengths: Column) -> DataFrame:
+    """The `digest` of each `key`'s host suffixes and path prefixes of the sizes that rules have."""
+    host, path = F.col("key.host"), F.col("key.path")
+    suffixes = F.transform(labels, lambda count: _suffix(host, count))
     fitting = F.filter(path_lengths, lambda length: length <= F.length(path))
     return (
         addresses.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
@@ -86,10 +101,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     and `block`, are ignored. Repeated rules count once, and repeated pages each get their verdict.
     """
     listings = materialize(_listings(rules))
-    located, key = with_host_and_path(pages), F.struct("host", "path")
+    sizes = _sizes(listings)
+    located, key = with_host_and_path(pages), _deciding_part(*sizes)
     prefixes = listings.select(_prefix().alias("prefix")).distinct()
     deciding = (
-        _expressions(located.select(key.alias("key")), listings)
+        _expressions(located.select(key.alias("key")).distinct(), *sizes)
         .join(lookup(prefixes), _prefix() == F.col("prefix"), "left_semi")
         .join(lookup(listings.select("digest", "listing")), "digest")
         .groupBy("key")

@@ -64,6 +64,21 @@ def test_verdicts_hold_when_prefixes_collide_and_nothing_is_broadcast(
     assert judged(spark, urls, rules) == unordered(expected)
 
 
+def test_urls_that_no_rule_can_tell_apart_are_judged_together(spark, monkeypatch):
+    counts = []
+
+    def counted(rows, key, findings, columns):
+        counts.append(findings.count())
+        return frames.annotate(rows, key, findings, columns)
+
+    monkeypatch.setattr(url_filter, "annotate", counted)
+    urls = [f"http://user{n}.example.org/es/page/{n}" for n in range(500)]
+    assert [row[3:] for row in judged(spark, urls, URL_RULES)] == [
+        ("example.org/es/", "block")
+    ] * len(urls)
+    assert counts == [1]
+
+
 def test_odd_rules_and_ties(spark):
     rules = [
         ("A.Net", None, "allow"),
