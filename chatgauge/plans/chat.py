@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatgauge.analytics import audiences, chatters, wording
+from chatgauge.analytics import audiences, bot_list, chatters, wording
 from chatgauge.folders import scratch
+from chatgauge.models.bots import engagement_without_bots
 from chatgauge.sources.tables import read_table
 from chatgauge.stores.reach import ReachTable
 
@@ -61,6 +62,24 @@ def flooding_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return chatters.flooders(_messages(spark, data_dir))
 
 
+def moderated_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel-day's engagement with and without the accounts that moderators list as bots.
+
+    Unlike `human_engagement` it rests on no model, so a channel can be told just whose messages
+    were left out.
+    """
+    listed = bot_list.as_automated(read_table(spark, data_dir, "bot_list"))
+    return engagement_without_bots(_messages(spark, data_dir), listed)
+
+
+def bot_list_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name that moderators list as a bot: whether it chats, is mistyped or was never seen.
+
+    A mistyped entry has no effect, so the account that was probably meant is named.
+    """
+    return bot_list.review(read_table(spark, data_dir, "bot_list"), _messages(spark, data_dir))
+
+
 def chatter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and day, the chatters who are new and those who came back.
 

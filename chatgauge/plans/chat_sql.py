@@ -60,6 +60,36 @@ SELECT channel, user_name, max(burst) AS peak_burst, first(ts ORDER BY burst DES
     count(*) AS flood_messages
 FROM bursts WHERE burst > 20 GROUP BY channel, user_name"""
 
+MODERATED_ENGAGEMENT = """WITH minutes AS (
+    SELECT channel, strftime(ts, '%Y%m%d') AS date_key, count(*) AS sent, max(viewers) AS viewers,
+        count(*) FILTER (user_name IN (SELECT user_name FROM bot_list)) AS automated
+    FROM chat_messages WHERE channel <> 'Error' GROUP BY channel, date_key, date_trunc('minute', ts)
+)
+SELECT channel, date_key, sum(sent)::BIGINT AS message_count,
+    sum(automated)::BIGINT AS automated_messages,
+    message_count / nullif(sum(viewers) / 1000, 0) AS engagement,
+    (message_count - automated_messages) / nullif(sum(viewers) / 1000, 0) AS human_engagement
+FROM minutes GROUP BY channel, date_key"""
+
+BOT_LIST_REVIEW = f"""WITH {POSTS}, accounts AS (
+    SELECT user_name, count(*) AS sent FROM posts GROUP BY user_name
+), listed AS (
+    SELECT user_name, count(*) AS entries, min(listed_ts) AS first_listed
+    FROM bot_list WHERE user_name IS NOT NULL GROUP BY user_name
+), matched AS (
+    SELECT listed.*, own.sent, (
+        SELECT first(other.user_name ORDER BY other.sent DESC, other.user_name DESC)
+        FROM accounts other
+        WHERE lower(trim(other.user_name, ' ')) = lower(trim(listed.user_name, ' '))
+    ) AS lookalike
+    FROM listed LEFT JOIN accounts own USING (user_name)
+)
+SELECT user_name, entries, first_listed, coalesce(sent, 0) AS message_count,
+    CASE WHEN sent > 0 THEN 'active' WHEN lookalike IS NULL THEN 'unseen' ELSE 'mistyped' END
+        AS finding,
+    CASE WHEN sent IS NULL THEN lookalike END AS meant
+FROM matched"""
+
 CHATTER_RETENTION = f"""WITH {POSTS}, visits AS (
     SELECT DISTINCT channel, user_name, ts::DATE AS visit FROM posts
 ), days AS (

@@ -21,6 +21,7 @@ SCORES = (
 )
 READ_REQUESTS = "request_id BIGINT, ts TIMESTAMP, kind STRING, channel STRING, date_key STRING"
 BOARD_RESETS = "reset_ts TIMESTAMP"
+BOT_LIST = "entry_id BIGINT, user_name STRING, listed_ts TIMESTAMP"
 
 TABLES = {
     "directory_pages": DIRECTORY_PAGES,
@@ -33,4 +34,5 @@ TABLES = {
     "saved_scores": SCORES,
     "read_requests": READ_REQUESTS,
     "board_resets": BOARD_RESETS,
+    "bot_list": BOT_LIST,
 }

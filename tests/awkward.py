@@ -144,6 +144,10 @@ class AwkwardCapture(random.Random):
     def board_resets(self):
         return [(MIDNIGHT + timedelta(seconds=s),) for s in (-86_400, -86_400, -125.5, -122, 300)]
 
+    def bot_list(self):
+        names = [*USERS[:8], "USER1", " user20", "User21 ", "  ", "nobody"]
+        return self._numbered((self.choice(names), self._time()) for _ in range(60))
+
     def _shuffled(self, rows):
         return self.sample(rows, len(rows))
 
