@@ -1,199 +1,330 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). It is grown one level at a
-time from exact counts over the whole corpus. A run of tokens is a candidate if it makes up a given
-share of all tokens, and a context stays only if what follows it diverges from what follows its
-suffix. Each token is scored in the longest suffix of its history that stayed.
-
-A level has at most 1 / share runs, so the levels travel with the tasks. The root, which knows every
-word, grows with the corpus: it stays a table, and only rare words are looked up there by a join.
+time from exact counts over the whole corpus. A run of tokens is a candidate if it occurs a fixed
+number of times, and a context stays only if what follows it diverges from what follows its suffix.
+Each token is scored in the longest suffix of its history that stayed.
+
+Every level grows with the corpus, and so is a table. A run's weight is what it changes in a score
+that the shorter runs gave, so a text's score is a sum over its runs, which a join looks up. Two
+shortcuts of bounded size travel with the tasks, and neither changes a result: the weights of the
+commonest runs, and a Bloom filter that tells of most rare runs that they are in no level.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chatgauge.folders import materialize
-from chatgauge.llm.batches import (
-    as_unicode,
-    bounded_slices,
-    lists,
-    map_texts,
-    records,
-    split_words,
-    totals,
-)
+from chatgauge.folders import LoopState, materialize
+from chatgauge.llm.batches import as_unicode, bounded_slices, lists, records, split_words, totals
+from chatgauge.llm.frames import SIEVE_BLOCKS
 
 # The token that ends a text, and stands before it as context. No word is empty.
 BOUNDARY = ""
+# The commonest runs travel with the tasks, as far as they fit in this much room.
+HEAD_BYTES = 32 * 2**20
+# Runs are counted in one shard for every so many training tokens.
+TOKENS_PER_SHARD = 500_000
 
 _ABSENT = -1
 _ROOT_PSEUDO_COUNT = 0.5
-_PARTIAL_SCORES = (
-    "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, "
-    "rare ARRAY<STRUCT<token STRING, uses BIGINT>>"
-)
+# No token has white space, so these can stand between the tokens of a run, and between runs.
+_TOKEN_GAP, _RUN_GAP = " ", "\n"
+# Runs that are spelled out take several times the room of words.
+_SLICE_BYTES = 2 * 2**20
+# What a run takes in the head beside its text: an offset, a hash, a count and a weight.
+_HEAD_ENTRY_BYTES = 32
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+_PARTIAL_SCORES = "n_tokens BIGINT, n_known BIGINT, root_weight DOUBLE, weight DOUBLE"
+_RARE_RUNS = "ARRAY<STRUCT<run STRING, uses INT>>"
 
 
 @dataclass(frozen=True)
 class Growth:
     """How far the tree grows.
 
-    A run must occur `min_count` times and make up `min_share` of the tokens; contexts have up to
+    A run must occur `min_count` times, however large the corpus is; contexts have up to
     `max_depth` tokens. A context stays if it raises the log-likelihood of the training tokens after
     it, which is its count times its divergence, by `min_gain` nats for each successor that it
     lists. Every listed count gives up `discount` to the tokens that are not listed.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 4
     min_gain: float = 4.0
     discount: float = 0.75
 
     def __post_init__(self) -> None:
-        if not 0 < self.discount < self.min_count or self.min_share <= 0:
-            raise ValueError("the share and the discount must be positive, and below any count")
-
+        if not 0 < self.discount < self.min_count:
+            raise ValueError("the discount must be positive, and below any count")
 
-class Level(NamedTuple):
-    """The frequent runs of one length.
 
-    A run's key is the number of its context in the level above, times the number of common tokens,
-    plus that of its last token. `log_backoffs` has an entry per context and the others one per run.
-    A context that did not stay repeats the probabilities of its suffix, and backs off for free.
-    """
+class Head(NamedTuple):
+    """The commonest runs of a tree, in the order of their hashes."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    log_probabilities: np.ndarray
-    log_backoffs: np.ndarray
+    hashes: np.ndarray
+    runs: pa.Array
+    times: np.ndarray
+    weights: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
 class SuffixTree:
-    """The `vocabulary` (`token`, `times`), its `common` part, and the levels from the root down."""
+    """The `levels` (`run`, `times`, `weight`) from the root down, and the two shortcuts to them.
 
-    vocabulary: DataFrame
+    A weight is the log10 of the factor by which the run's last token is likelier than backing off
+    would make it, plus the log10 of the run's own back-off if it stayed as a context.
+    """
+
+    levels: tuple[DataFrame, ...]
     train_tokens: int
     log_root_total: float
-    common: pa.Array
-    levels: tuple[Level, ...]
+    head: Broadcast
+    sieve: Broadcast
+
+
+class _Runs(NamedTuple):
+    """Runs of one length. The one that ends at token `i` is `distinct[ids[i]]`, unless absent."""
+
+    distinct: pa.Array
+    hashes: np.ndarray
+    ids: np.ndarray
 
 
 class _Tokens(NamedTuple):
-    """Several texts, each with a boundary before and after it. `symbols` numbers common tokens."""
+    """Several texts, each with a boundary before and after it."""
 
     distinct: pa.Array
     ids: np.ndarray
     owners: np.ndarray
     is_scored: np.ndarray
-    symbols: np.ndarray
 
 
-def _find(values: pa.Array | np.ndarray, known: pa.Array | np.ndarray) -> np.ndarray:
-    known = known if isinstance(known, pa.Array) else pa.array(known)
-    return pc.index_in(values, known).fill_null(_ABSENT).to_numpy().astype(np.int64)
-
-
-def _tokenize(texts: pa.Array, common: pa.Array) -> _Tokens:
+def _tokenize(texts: pa.Array) -> _Tokens:
     words = split_words(pc.ascii_lower(texts))
     distinct = pa.concat_arrays([words.distinct, pa.array([BOUNDARY], words.distinct.type)])
     owners = np.repeat(np.arange(len(texts)), totals(words.owners, None, len(texts)) + 2)
     ids = np.full(len(owners), len(words.distinct))
     ids[np.arange(len(words.ids)) + 2 * words.owners + 1] = words.ids
-    is_scored = np.diff(owners, prepend=_ABSENT) == 0
-    return _Tokens(distinct, ids, owners, is_scored, _find(distinct, common)[ids])
+    return _Tokens(distinct, ids, owners, np.diff(owners, prepend=_ABSENT) == 0)
+
 
+def _hash_tokens(tokens: pa.Array) -> np.ndarray:
+    encoded = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(tokens))
 
-class _Step(NamedTuple):
-    """Where a context ends just before a token, and where a frequent run may then end with it."""
 
-    contexts: np.ndarray
-    candidates: np.ndarray
-    keys: np.ndarray
+def _hash_runs(runs: pa.Array) -> np.ndarray:
+    """A polynomial in the hashes of each run's tokens, as `_lengthen` builds it step by step."""
+    tokens = pc.split_pattern(runs, _TOKEN_GAP)
+    offsets = tokens.offsets.to_numpy()
+    powers = np.repeat(offsets[1:], np.diff(offsets)) - 1 - np.arange(offsets[-1])
+    terms = _hash_tokens(tokens.flatten()) * _HASH_BASE ** powers.astype(np.uint64)
+    return np.add.reduceat(terms, offsets[:-1])
 
 
-def _step(tokens: _Tokens, runs: np.ndarray, symbol_count: int) -> _Step:
-    """Lengthen by one the frequent `runs` that end at each token.
+def _sieve_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's block in a Bloom filter of `size` blocks, and its bits there."""
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> at & 63) for at in (46, 52, 58)))
+    return (hashes % size).view(np.int64), bits.view(np.int64)
+
+
+def _may_be_frequent(runs: _Runs, sieve: np.ndarray) -> np.ndarray:
+    blocks, bits = _sieve_bits(runs.hashes, len(sieve))
+    return sieve[blocks] & bits == bits
+
+
+def _sieve_of(level: DataFrame, size: int) -> np.ndarray:
+    """A Bloom filter of `size` blocks that every `run` of the level passes."""
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, bits = _sieve_bits(_hash_runs(batch["run"]), size)
+            yield pa.record_batch({"block": blocks, "bits": bits})
+
+    marked = (
+        level.select("run")
+        .mapInArrow(marks, "block BIGINT, bits BIGINT")
+        .groupBy("block")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()
+    )
+    sieve = np.zeros(size, np.int64)
+    sieve[marked["block"].to_numpy()] = marked["bits"].to_numpy()
+    return sieve
+
+
+def _single(tokens: _Tokens) -> _Runs:
+    return _Runs(tokens.distinct, _hash_tokens(tokens.distinct), tokens.ids)
+
+
+def _lengthen(tokens: _Tokens, single: _Runs, runs: _Runs, sieve: np.ndarray) -> _Runs:
+    """The runs of one more token that may be frequent.
 
     A run can be frequent only if it is so without its first token and without its last.
     """
-    contexts = np.where(tokens.is_scored, np.roll(runs, 1), _ABSENT)
-    candidates = np.flatnonzero((contexts != _ABSENT) & (runs != _ABSENT))
-    keys = contexts[candidates] * symbol_count + tokens.symbols[candidates]
-    return _Step(contexts, candidates, keys)
+    passes = np.append(_may_be_frequent(runs, sieve), False)[runs.ids]
+    ends, size = np.flatnonzero(tokens.is_scored & passes & np.roll(passes, 1)), len(single.hashes)
+    ids = np.full(len(passes), _ABSENT)
+    keys, ids[ends] = np.unique(runs.ids[ends - 1] * size + single.ids[ends], return_inverse=True)
+    contexts, last = np.divmod(keys, size)
+    gap = pa.scalar(_TOKEN_GAP, runs.distinct.type)
+    return _Runs(
+        pc.binary_join_element_wise(runs.distinct.take(contexts), single.distinct.take(last), gap),
+        runs.hashes[contexts] * _HASH_BASE + single.hashes[last],
+        ids,
+    )
 
 
-def _runs(step: _Step, level: Level) -> np.ndarray:
-    runs = np.full(len(step.contexts), _ABSENT)
-    runs[step.candidates] = _find(step.keys, level.keys)
-    return runs
+def _map_slices(
+    docs: DataFrame, function: Callable[[pa.Array], pa.RecordBatch], returns: str, *kept: str
+) -> DataFrame:
+    """The rows that `function` makes of each slice of the texts.
+
+    If it makes one row per text, columns of the documents can be `kept` beside them.
+    """
 
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["text"], _SLICE_BYTES):
+                rows = function(batch["text"].take(part))
+                for name in kept:
+                    rows = rows.append_column(name, batch[name].take(part))
+                yield rows
+        # An idle worker would otherwise hold on to memory that the joins after it need.
+        pa.default_memory_pool().release_unused()
 
-def _count_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    tokens = _tokenize(texts, pa.array([], texts.type))
-    return tokens.distinct, totals(tokens.ids, tokens.is_scored, len(tokens.distinct))
+    schema = StructType([*StructType.fromDDL(returns), *(docs.schema[name] for name in kept)])
+    return docs.select(*kept, as_unicode("text").alias("text")).mapInArrow(in_slices, schema)
 
 
-def _run_counter(common: pa.Array, levels: Sequence[Level]) -> Callable[[pa.Array], tuple]:
-    """A function that counts the candidates for the level below `levels`."""
+def _count_tokens(docs: DataFrame) -> DataFrame:
+    """Every token as a `run`, and the `times` that it occurs."""
 
-    def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens = _tokenize(texts, common)
-        step = _step(tokens, tokens.symbols, len(common))
-        for level in levels[1:]:
-            step = _step(tokens, _runs(step, level), len(common))
-        return np.unique(step.keys, return_counts=True)
+    def count(texts: pa.Array) -> pa.RecordBatch:
+        tokens = _tokenize(texts)
+        times = totals(tokens.ids, tokens.is_scored, len(tokens.distinct))
+        return pa.record_batch({"run": tokens.distinct, "times": times})
 
-    return count
+    partial = _map_slices(docs, count, "run STRING, times BIGINT")
+    return partial.groupBy("run").agg(F.sum("times").alias("times"))
 
 
-def _corpus_counts(
-    docs: DataFrame, count: Callable[[pa.Array], tuple], name: str, kind: str
+def _count_runs(
+    docs: DataFrame, depth: int, sieve: Broadcast, shard_count: int, min_count: int
 ) -> DataFrame:
-    """Add up in `times` what `count` finds in each slice of the texts."""
+    """Every frequent `run` with a context of `depth` tokens, and the `times` that it occurs.
 
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["text"]):
-                yield pa.record_batch(list(count(batch["text"].take(part))), [name, "times"])
+    Most candidates occur once, so a slice sends those of a shard in one row instead of one each.
+    """
 
-    return (
-        docs.select(as_unicode("text").alias("text"))
-        .mapInArrow(partial_counts, f"{name} {kind}, times BIGINT")
-        .groupBy(name)
-        .agg(F.sum("times").alias("times"))
-    )
+    def deal(texts: pa.Array) -> pa.RecordBatch:
+        tokens = _tokenize(texts)
+        runs = single = _single(tokens)
+        for _ in range(depth):
+            runs = _lengthen(tokens, single, runs, sieve.value)
+        times = totals(runs.ids[runs.ids != _ABSENT], None, len(runs.distinct)).astype(np.int32)
+        dealt = (runs.hashes % shard_count).astype(np.min_scalar_type(shard_count))
+        order = np.argsort(dealt, kind="stable")
+        shards, owners = np.unique(dealt[order], return_inverse=True)
+        spelled = lists(owners, runs.distinct.take(order), len(shards))
+        return pa.record_batch(
+            {
+                "shard": shards.astype(np.int64),
+                "runs": pc.binary_join(spelled, pa.scalar(_RUN_GAP, texts.type)),
+                "times": lists(owners, pa.array(times[order]), len(shards)),
+            }
+        )
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        spelled = pc.list_flatten(pc.split_pattern(shard["runs"], _RUN_GAP))
+        runs, partial = spelled.combine_chunks().dictionary_encode(), shard["times"]
+        times = totals(runs.indices.to_numpy(), pc.list_flatten(partial).to_numpy(), 0)
+        return pa.table({"run": runs.dictionary, "times": times}).filter(times >= min_count)
 
+    lots = _map_slices(docs, deal, "shard BIGINT, runs STRING, times ARRAY<INT>")
+    return lots.groupBy("shard").applyInArrow(add_up, "run STRING, times BIGINT")
 
-def _grow(levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, growth: Growth) -> Level:
-    """Smooth the counted runs by Katz's back-off, and test each context against its suffix."""
-    above, symbol_count = levels[-1], len(levels[0].keys)
-    contexts, symbols = np.divmod(keys, symbol_count)
-    suffixes = np.searchsorted(above.keys, above.suffixes[contexts] * symbol_count + symbols)
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(above.keys))
+def _grow(
+    above: DataFrame, counted: DataFrame, depth: int, growth: Growth
+) -> tuple[DataFrame, DataFrame]:
+    """Smooth the counted runs by Katz's back-off, and test each context against its suffix.
 
-    inherited = above.log_probabilities[suffixes]
-    own = np.log10((counts - growth.discount) / above.counts[contexts])
-    backoffs = np.log10((1 - per_context(10**own)) / (1 - per_context(10**inherited)))
-    unlisted = above.counts - per_context(counts)
-    gains = math.log(10) * (per_context(counts * (own - inherited)) + unlisted * backoffs)
-    stays = gains > growth.min_gain * per_context(None)
-    return Level(
-        keys, counts, suffixes, np.where(stays[contexts], own, inherited), backoffs * stays
+    Returns the level above with its back-offs added to its weights, and the new level. A context
+    that did not stay repeats the probabilities of its suffix, and backs off for free.
+    """
+    times, inherited, backoff = F.col("times"), F.col("inherited"), F.col("backoff")
+    context = F.substring_index("run", _TOKEN_GAP, depth)
+    suffixes = above.select(F.col("run").alias("suffix"), F.col("log_share").alias("inherited"))
+    runs = materialize(
+        counted.withColumn("suffix", F.substring_index("run", _TOKEN_GAP, -depth))
+        .join(suffixes, "suffix")
+        .drop("suffix")
     )
 
+    log_count = F.log10(times - growth.discount)
+    sums = runs.groupBy(context.alias("run")).agg(
+        F.count("*").alias("successors"),
+        F.sum(times).alias("listed"),
+        F.sum(F.pow(10.0, inherited)).alias("inherited_share"),
+        F.sum(times * (log_count - inherited)).alias("log_ratios"),
+    )
+    successors, listed = F.col("successors"), F.col("listed")
+    left_over = (times - listed + growth.discount * successors) / times
+    log_backoff = F.log10(left_over / (1 - F.col("inherited_share")))
+    gain = F.col("log_ratios") - listed * F.log10(times) + (times - listed) * log_backoff
+    stays = math.log(10) * gain > growth.min_gain * successors
+    tested = materialize(
+        above.join(sums, "run", "left").select(
+            "run", "times", "weight", F.when(stays, log_backoff).alias("backoff")
+        )
+    )
+
+    contexts = tested.where(backoff.isNotNull()).select(
+        F.col("run").alias("context"), F.log10(times).alias("log_total"), "backoff"
+    )
+    own = log_count - F.col("log_total")
+    level = (
+        runs.withColumn("context", context)
+        .join(contexts, "context", "left")
+        .select(
+            "run",
+            "times",
+            F.coalesce(own - inherited - backoff, F.lit(0.0)).alias("weight"),
+            F.coalesce(own, inherited).alias("log_share"),
+        )
+    )
+    weight = F.col("weight") + F.coalesce(backoff, F.lit(0.0))
+    return tested.select("run", "times", weight.alias("weight")), level
+
+
+def _head(runs: DataFrame) -> Head:
+    """The runs above the least count at which they fit in `HEAD_BYTES`."""
+    sizes = runs.groupBy("times").agg(F.sum(F.octet_length("run") + _HEAD_ENTRY_BYTES)).collect()
+    room, left_out = HEAD_BYTES, 0
+    for times, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            left_out = times
+            break
+    rows = runs.where(F.col("times") > left_out).toArrow()
+    spelled, times, weights = (rows[name].combine_chunks() for name in ("run", "times", "weight"))
+    hashes = _hash_runs(spelled)
+    at = np.argsort(hashes)
+    return Head(hashes[at], spelled.take(at), times.to_numpy()[at], weights.to_numpy()[at])
+
 
 def train_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from every `text`, in one pass for the root and one for each level below it.
@@ -201,54 +332,84 @@ def train_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
     A null text has only its end, and repeated rows count each time.
     """
-    vocabulary = materialize(_corpus_counts(docs, _count_tokens, "token", "STRING"))
+    broadcast, deepest = docs.sparkSession.sparkContext.broadcast, LoopState()
+    vocabulary = deepest.advance(_count_tokens(docs))
     size, train_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
     log_root_total = math.log10(train_tokens + _ROOT_PSEUDO_COUNT * (size + 1))
-    is_frequent = F.col("times") >= max(growth.min_count, growth.min_share * train_tokens)
-
-    frequent = vocabulary.where(is_frequent).toArrow().sort_by("token")
-    common, counts = frequent["token"].combine_chunks(), frequent["times"].to_numpy()
-    shares = np.log10(counts + _ROOT_PSEUDO_COUNT) - log_root_total
-    levels = (Level(np.arange(len(common)), counts, np.zeros_like(counts), shares, np.zeros(1)),)
-    while len(levels) <= growth.max_depth and len(levels[-1].keys):
-        runs = _corpus_counts(docs, _run_counter(common, levels), "run", "BIGINT")
-        frequent = runs.where(is_frequent).toArrow().sort_by("run")
-        levels += (_grow(levels, frequent["run"].to_numpy(), frequent["times"].to_numpy(), growth),)
-    return SuffixTree(vocabulary, train_tokens, log_root_total, common, levels)
-
-
-def _partial_scores(texts: pa.Array, common: pa.Array, levels: Sequence[Level]) -> pa.Array:
-    """Each text's `rare` tokens, and its scores without the root's probabilities of those."""
-    tokens, size = _tokenize(texts, common), len(texts)
-
-    def at(values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        return np.append(values, 0.0)[numbers]
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(tokens.owners, values * tokens.is_scored, size).astype(np.float64)
-
-    runs = tokens.symbols
-    scores = base_scores = at(levels[0].log_probabilities, runs)
-    for level in levels[1:]:
-        step = _step(tokens, runs, len(common))
-        runs = _runs(step, level)
-        backed_off = scores + at(level.log_backoffs, step.contexts)
-        scores = np.where(runs == _ABSENT, backed_off, at(level.log_probabilities, runs))
-
-    is_rare = tokens.is_scored & (tokens.symbols == _ABSENT)
-    rare, uses = np.unique(
-        tokens.owners[is_rare] * len(tokens.distinct) + tokens.ids[is_rare], return_counts=True
-    )
-    owners, ids = np.divmod(rare, len(tokens.distinct))
-    return records(
-        n_tokens=totals(tokens.owners, tokens.is_scored, size),
-        n_known=totals(tokens.owners, tokens.is_scored & ~is_rare, size),
-        base_score=per_text(base_scores),
-        score=per_text(scores),
-        rare=lists(owners, records(token=tokens.distinct.take(ids), uses=uses), size),
+    shard_count = train_tokens // TOKENS_PER_SHARD + 1
+
+    log_share = F.log10(F.col("times") + _ROOT_PSEUDO_COUNT) - log_root_total
+    level, finished = vocabulary.withColumns({"weight": F.lit(0.0), "log_share": log_share}), []
+    sieve = _sieve_of(level.where(F.col("times") >= growth.min_count), SIEVE_BLOCKS)
+    for depth in range(1, growth.max_depth + 1):
+        shared = broadcast(sieve)
+        counted = _count_runs(docs, depth, shared, shard_count, growth.min_count)
+        above, below = _grow(level, counted, depth, growth)
+        level = deepest.advance(below)
+        shared.unpersist()
+        finished.append(above)
+        sieve = sieve | _sieve_of(level, SIEVE_BLOCKS)
+    levels = (*finished, level.drop("log_share"))
+    head = _head(reduce(DataFrame.unionByName, levels))
+    return SuffixTree(levels, train_tokens, log_root_total, broadcast(head), broadcast(sieve))
+
+
+def _find(runs: _Runs, wanted: np.ndarray, head: Head) -> np.ndarray:
+    """The place in the head of each wanted run. Hashes propose it, and the texts confirm it."""
+    asked = np.flatnonzero(wanted)
+    asked = asked[np.argsort(runs.hashes[asked])]
+    at = np.searchsorted(head.hashes, runs.hashes[asked])
+    asked, at = asked[at < len(head.hashes)], at[at < len(head.hashes)]
+    is_same = pc.equal(runs.distinct.take(asked), head.runs.take(at)).to_numpy(zero_copy_only=False)
+    places = np.full(len(wanted), _ABSENT)
+    places[asked[is_same]] = at[is_same]
+    return places
+
+
+def _partial_scores(texts: pa.Array, depths: int, head: Head, sieve: np.ndarray) -> pa.RecordBatch:
+    """Each text's weights from the runs in the head, and by depth the rare runs that are left."""
+    tokens, size = _tokenize(texts), len(texts)
+    runs = single = _single(tokens)
+    weight, rare = np.zeros(size), {}
+    for depth in range(depths):
+        if depth:
+            runs = _lengthen(tokens, single, runs, sieve)
+        # The root also knows the tokens that are not frequent.
+        wanted = _may_be_frequent(runs, sieve) | (depth == 0)
+        is_used = tokens.is_scored & np.append(wanted, False)[runs.ids]
+        owners, ids = tokens.owners[is_used], runs.ids[is_used]
+        places = _find(runs, wanted, head)[ids]
+        found = places != _ABSENT
+        weight += np.bincount(owners[found], head.weights[places[found]], size)
+        if not depth:
+            log_counts = np.log10(head.times[places[found]] / _ROOT_PSEUDO_COUNT + 1)
+            root_weight = np.bincount(owners[found], log_counts, size).astype(np.float64)
+            n_known = totals(owners[found], None, size)
+
+        pairs, uses = np.unique(owners[~found] * len(wanted) + ids[~found], return_counts=True)
+        owners, ids = np.divmod(pairs, len(wanted))
+        left = records(run=runs.distinct.take(ids), uses=uses.astype(np.int32))
+        rare[f"rare_{depth}"] = lists(owners, left, size)
+
+    n_tokens = totals(tokens.owners, tokens.is_scored, size)
+    return pa.record_batch(
+        dict(n_tokens=n_tokens, n_known=n_known, root_weight=root_weight, weight=weight, **rare)
     )
 
 
+def _rare_scores(rows: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """What the rare runs of one level add to the partial scores of each `row`."""
+    uses = F.col("uses")
+    sums = [F.sum(uses * F.col("weight")).alias("weight")]
+    if depth:
+        level = level.where(F.col("weight") != 0)
+    else:
+        log_count = F.log10(F.col("times") / _ROOT_PSEUDO_COUNT + 1)
+        sums += [F.sum(uses).alias("n_known"), F.sum(uses * log_count).alias("root_weight")]
+    rare = rows.select("row", F.inline(f"rare_{depth}"))
+    return rare.join(level, "run").groupBy("row").agg(*sums)
+
+
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
@@ -257,34 +418,37 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     one more that stands for all unseen ones. A null text is scored as an empty one. A tree that saw
     no text knows only that one token, and scores everything 0.
     """
-    common, levels = tree.common, tree.levels
-    partial = map_texts(
-        "text", lambda texts: _partial_scores(texts, common, levels), _PARTIAL_SCORES
+    depths, head, sieve = len(tree.levels), tree.head, tree.sieve
+    partial = _map_slices(
+        docs,
+        lambda texts: _partial_scores(texts, depths, head.value, sieve.value),
+        ", ".join([_PARTIAL_SCORES, *(f"rare_{depth} {_RARE_RUNS}" for depth in range(depths))]),
+        "doc_id",
     )
     # Once written, the row numbers are fixed, so a retried task cannot mix up documents.
-    rows = materialize(
-        docs.select("doc_id", partial.alias("partial")).select(
-            "doc_id", "partial.*", F.monotonically_increasing_id().alias("row")
-        )
-    )
-    log_share = F.log10(F.coalesce("times", F.lit(0)) + _ROOT_PSEUDO_COUNT) - tree.log_root_total
+    rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    # Levels are joined one after the other, so that their shuffles need not be on disk together.
+    added = (materialize(_rare_scores(rows, level, at)) for at, level in enumerate(tree.levels))
     rest = (
-        rows.select("row", F.inline("rare"))
-        .join(tree.vocabulary, "token", "left")
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), added)
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("times").isNotNull(), F.col("uses"))).alias("rare_known"),
-            F.sum(F.col("uses") * log_share).alias("rare_score"),
+            F.sum("n_known").alias("rare_known"),
+            F.sum("root_weight").alias("rare_root"),
+            F.sum("weight").alias("rare_weight"),
         )
     )
+    # The root's weights tell how much likelier a token is than an unseen one.
+    all_unseen = F.col("n_tokens") * (math.log10(_ROOT_PSEUDO_COUNT) - tree.log_root_total)
+    base_score = all_unseen + F.col("root_weight") + F.col("rare_root")
     return (
         rows.join(rest, "row", "left")
-        .fillna(0, ["rare_known", "rare_score"])
+        .fillna(0, ["rare_known", "rare_root", "rare_weight"])
         .select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-            (F.col("base_score") + F.col("rare_score")).alias("base_score"),
-            (F.col("score") + F.col("rare_score")).alias("score"),
+            base_score.alias("base_score"),
+            (base_score + F.col("weight") + F.col("rare_weight")).alias("score"),
         )
     )

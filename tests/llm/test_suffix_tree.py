@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from chatgauge.llm import suffix_tree
 from chatgauge.llm.suffix_tree import Growth, score_documents, train_suffix_tree
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lowered, spaced_words, with_clashing_columns
 
@@ -29,7 +30,7 @@ class PlainTree:
         self.total = sum(self.words.values())
         listed = {}
         for run in sorted(counts, key=len):
-            if len(run) > 1 and counts[run] >= max(growth.min_count, growth.min_share * self.total):
+            if len(run) > 1 and counts[run] >= growth.min_count:
                 listed.setdefault(run[:-1], {})[run[-1]] = counts[run]
         self.candidates = len(listed)
         for context, after in listed.items():
@@ -78,7 +79,7 @@ def tree(spark):
     return train_suffix_tree(documents(spark, enumerate(sentences(0, 600))))
 
 
-@pytest.mark.parametrize("growth", [Growth(), Growth(max_depth=2, min_share=2e-4, min_gain=1.0)])
+@pytest.mark.parametrize("growth", [Growth(), Growth(max_depth=2, min_count=15, min_gain=1.0)])
 def test_scores_agree_with_the_plain_tree(spark, growth):
     odd = [text for _, text in ODD_DOCUMENTS]
     training, texts = sentences(0, 600) + odd, sentences(1, 40) + odd
@@ -93,6 +94,34 @@ def test_scores_agree_with_the_plain_tree(spark, growth):
         assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
 
 
+def test_a_rare_context_stays_among_millions_of_unrelated_tokens(spark):
+    training = ["king of the hill", "top of the morning"] * 4 + ["ha " * 100_000] * 41
+    growth, texts = Growth(min_gain=1.0), ["king of the hill", "king of the morning"]
+    plain = PlainTree(training, growth)
+    assert ("king", "of", "the") in plain.contexts
+
+    tree = train_suffix_tree(documents(spark, enumerate(training)), growth)
+    for row, text in zip(scored(spark, tree, texts), texts, strict=True):
+        assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+
+
+@pytest.mark.parametrize(("head_bytes", "sieve_blocks"), [(0, 1), (4_000, 256)])
+def test_scores_hold_when_the_tree_outgrows_what_tasks_carry(
+    spark, monkeypatch, head_bytes, sieve_blocks
+):
+    monkeypatch.setattr(suffix_tree, "HEAD_BYTES", head_bytes)
+    monkeypatch.setattr(suffix_tree, "SIEVE_BLOCKS", sieve_blocks)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 5_000)
+    odd = [text for _, text in ODD_DOCUMENTS]
+    training, texts = sentences(0, 600) + odd, sentences(1, 40) + odd
+    plain = PlainTree(training, Growth())
+
+    tree = train_suffix_tree(documents(spark, enumerate(training)).repartition(3))
+    assert sum(part.nbytes for part in tree.head.value) <= head_bytes
+    for row, text in zip(scored(spark, tree, texts), texts, strict=True):
+        assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     plain = PlainTree(sentences(0, 600), Growth())
     for context in [(), *plain.contexts]:
