@@ -135,17 +135,19 @@ def fill_sequences(docs: DataFrame, places: DataFrame, tokenizer: BytePairTokeni
     """Build the sequences that `pack_documents` planned for the same documents and tokenizer.
 
     Each has its `sequence_id`, its `tokens`, padded with end tokens beyond `sequence_tokens`, and
-    the `doc_ids` and `offsets` of its pieces, from which an attention mask is made.
+    the `doc_ids` and `offsets` of its pieces, from which an attention mask is made. It is an error
+    if a planned document is not among `docs`, or has another text there.
     """
     texts = docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
     encoded = texts.select("key", tokenizer.encode("text").alias("tokens"))
     tokens = F.slice("tokens", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
-    piece = F.struct("offset", "doc_id", tokens.alias("tokens"))
+    missing = F.raise_error(F.format_string("document %s lacks its planned text", "doc_id"))
+    piece = F.struct("offset", "doc_id", F.coalesce(tokens, missing).alias("tokens"))
     unused = (F.col("sequence_length") - F.col("sequence_tokens")).cast("int")
     padding = F.array_repeat(F.lit(tokenizer.end_token), unused)
     return (
         places.withColumn("key", F.struct("doc_id", "text_hash"))
-        .join(as_lookup(encoded), "key")
+        .join(as_lookup(encoded), "key", "left")
         .groupBy("sequence_id", "sequence_length", "sequence_tokens")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(

@@ -5,17 +5,21 @@
 `DATA_DIR` holds the tables `documents`, `labels` and `benchmark`. Each stage takes a session, the
 documents that the stage before it kept, and that folder. All but the last return documents with the
 columns that they were given.
+
+`OUTPUT` gets three Parquet tables: the redacted `documents` that were kept, the `places` of their
+pieces, and the `sequences` of tokens.
 """
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.folders import materialize
+from chatgauge.folders import exists, materialize
 from chatgauge.llm.decontaminate import drop_contaminated
 from chatgauge.llm.frames import read_corpus_table
-from chatgauge.llm.packing import pack_documents
+from chatgauge.llm.packing import fill_sequences, pack_documents
 from chatgauge.llm.quality import drop_low_quality, train_line_model
 from chatgauge.llm.randomness import labelled_samples, train_randomness_model
 from chatgauge.llm.secret_scan import redact_secrets
@@ -60,17 +64,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+def _stage_results(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        yield docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    *_, places = _stage_results(spark, sf_dir)
+    return places
+
+
+def save(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Apply the stages, and write `documents`, `places` and `sequences` into a new folder."""
+    if exists(spark, output):
+        raise FileExistsError(f"{output} already exists")
+    *_, docs, places = _stage_results(spark, sf_dir)
+    docs.write.parquet(f"{output}/documents")
+    places.write.parquet(f"{output}/places")
+    fill_sequences(docs, places, BytePairTokenizer()).write.parquet(f"{output}/sequences")
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
-    parser.add_argument("output", help="a new Parquet folder")
+    parser.add_argument("output", help="a new folder for the three tables")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    save(build_session(), arguments.data_dir, arguments.output)

@@ -1,11 +1,16 @@
 """The pipeline on a made-up corpus, with one planted fault of each kind and an invented key."""
 
+import runpy
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatgauge.folders import materialize
 from chatgauge.llm.frames import read_corpus_table
+from chatgauge.llm.packing import fill_sequences, pack_documents
+from chatgauge.llm.tokenizer import BytePairTokenizer
 from tests.llm.corpus import ODD_DOCUMENTS, documents, frame, prose, with_clashing_columns
 
 ITEM = prose(50, 20)
@@ -68,5 +73,32 @@ def test_every_surviving_document_is_packed(outputs):
     assert ids(piece for piece in outputs[5] if piece.token_start == 0) == ids(outputs[4])
 
 
+def test_the_command_saves_the_redacted_texts_and_their_tokens(spark, tmp_path, monkeypatch):
+    data_dir, output = write_corpus(spark, tmp_path, PLANTED[::5], [], []), tmp_path / "packed"
+    monkeypatch.setattr("chatgauge.session.build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, str(output)])
+    runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+
+    docs, places, (sequence,) = (
+        spark.read.parquet(str(output / table)).collect()
+        for table in ("documents", "places", "sequences")
+    )
+    texts = {100: prose(60), 105: f"{prose(64)} Use [REDACTED] today."}
+    assert {row.doc_id: row.text for row in docs} == texts
+    decode = BytePairTokenizer().encoding.decode
+    assert texts == {
+        piece.doc_id: decode(sequence.tokens[piece.offset : piece.offset + piece.n_tokens - 1])
+        for piece in places
+    }
+
+
+def test_a_plan_cannot_be_filled_from_the_texts_before_redaction(spark):
+    tokenizer = BytePairTokenizer()
+    redacted = documents(spark, [PLANTED[0], (105, f"{prose(64)} Use [REDACTED] today.")])
+    places = pack_documents(redacted, tokenizer)
+    with pytest.raises(SparkRuntimeException, match="document 105 lacks its planned text"):
+        fill_sequences(documents(spark, PLANTED), places, tokenizer).collect()
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
