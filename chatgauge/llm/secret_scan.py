@@ -43,7 +43,7 @@ KNOWN_SHAPES = (
 )
 RANDOM = Shape("random", r"[A-Za-z0-9+/_-]{16,}")
 
-_SECRETS = "ARRAY<STRUCT<start INT, rank INT, end INT, kind STRING>>"
+_SECRETS = "ARRAY<STRUCT<start INT, rank INT, end INT, kind STRING, value_start INT>>"
 
 
 def _secrets_of(
@@ -56,15 +56,17 @@ def _secrets_of(
     """
     pattern = F.lit(shape.pattern)
 
-    def secret(length: Column, end: Column) -> Column:
-        fields = (end - length, F.lit(rank), end, F.lit(shape.kind))
+    def secret(length: Column, match: Column) -> Column:
+        end = match["end"]
+        fields = (match["start"], F.lit(rank), end, F.lit(shape.kind), end - length)
         return F.when(length.isNotNull(), F.struct(*fields))
 
     def located(lengths: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(lengths))
-        matches = F.regexp_extract_all(text, pattern, 0)
-        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        secrets = F.array_compact(F.zip_with(lengths, running(strides), secret)).cast(_SECRETS)
+        widths = F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match))
+        strides = F.zip_with(gaps, widths, lambda gap, width: F.length(gap) + width)
+        matches = F.zip_with(widths, running(strides), lambda width, end: span(end - width, end))
+        secrets = F.array_compact(F.zip_with(lengths, matches, secret)).cast(_SECRETS)
         has_secret = F.exists(lengths, lambda length: length.isNotNull())
         return F.when(has_secret, secrets).otherwise(F.array())
 
@@ -78,8 +80,9 @@ def find_secrets(
 ) -> Column:
     """The secrets in a text, ordered by their start and then as the shapes are listed.
 
-    Each has its `kind`, and `start` and `end` in code points from 0. Of an assignment, only the
-    value is the secret. Secrets of different kinds may overlap. A null text has none.
+    Each has its `kind`, and the `start` and `end` of its whole match in code points from 0. What
+    must be hidden begins at `value_start`, which in an assignment comes after the name. Secrets of
+    different kinds may overlap. A null text has none.
     """
     text = or_empty(text)
     known = (
@@ -94,7 +97,7 @@ def find_secrets(
 
 
 def redact(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with one placeholder for each run of ordered `secrets` that overlap or touch."""
+    """The text with one placeholder for each run of values of `secrets` that overlap or touch."""
 
     def blanked(values: Column) -> Column:
         starts = F.array_prepend(running(values["end"], F.greatest), F.lit(0))
@@ -105,7 +108,8 @@ def redact(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Col
         joined = F.array_join(slices(text, kept), placeholder)
         return F.when(F.size(values) > 0, joined).otherwise(text)
 
-    return let(secrets, blanked)
+    hidden = F.transform(secrets, lambda secret: span(secret["value_start"], secret["end"]))
+    return let(F.sort_array(hidden), blanked)
 
 
 def scan_secrets(
