@@ -1,15 +1,20 @@
 """What chat says: lengths, words and repeated texts. Texts are compared byte for byte."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatgauge.functions.text import token_count, words
-from chatgauge.functions.time import day_key, epoch_day, slot
+from chatgauge.functions.time import day_key, epoch_day, floor_div, slot
 from chatgauge.operators.boards import BOARD_SIZE
 from chatgauge.operators.envelope import from_known_users, without_faults
-from chatgauge.operators.keyed import prefilter, top, with_total
+from chatgauge.operators.keyed import top, with_total
 from chatgauge.operators.status import Windows
 
+# Longer blocks share fewer posts with their neighbours, but gather more copies of a text.
+_WINDOW_LENGTHS_PER_BLOCK = 10
+
 
 def length_histogram(messages: DataFrame) -> DataFrame:
     """Each channel's distribution of tokens per message. Its windows see one row per length."""
@@ -67,32 +72,39 @@ def dominant_words(messages: DataFrame, one_in: int = 200) -> DataFrame:
 def waves(messages: DataFrame, min_chatters: int = 5, windows: Windows = Windows()) -> DataFrame:
     """The texts that many users posted in one channel and window, and their share of its chat.
 
-    Most texts are never repeated. A first pass over hashes finds the panes that hold their part of
-    a wave, and only texts in or near such a pane are copied into windows and shuffled.
+    Posts are shuffled once, by channel, text and block of windows; one near the edge of a block
+    goes to both sides. Most texts are never repeated, and only those that a block has often enough
+    are copied into windows, inside the task that counts them.
     """
-    posts = from_known_users(messages).withColumns(
-        {"text_hash": F.xxhash64("channel", "message"), "pane": slot("ts", windows.pane_s)}
-    )
-    reach = windows.size_s // windows.pane_s - 1
-    nearby_panes = F.explode(F.sequence(F.col("pane") - reach, F.col("pane") + reach))
-    suspects = (
-        posts.groupBy("text_hash", "pane")
-        .count()
-        .where(F.col("count") * (reach + 1) >= min_chatters)
-        .select("text_hash", nearby_panes.alias("pane"))
-    )
-
-    def windowed(rows: DataFrame) -> DataFrame:
-        copies = rows.select("channel", "user_name", "message", windows.over("ts"))
-        return copies.withColumn("window_end", F.col("window.end"))
+    size_s, slide_s = windows.size_s, windows.slide_s
+    per_block = _WINDOW_LENGTHS_PER_BLOCK * math.ceil(size_s / slide_s)
+    start_s, opening = F.col("pane") * windows.pane_s, F.col("block") * per_block
+    first, last = floor_div(start_s - size_s, slide_s) + 1, floor_div(start_s, slide_s)
+    blocks = F.sequence(floor_div(first, per_block), floor_div(last, per_block))
+    in_block = F.sequence(F.greatest(first, opening), F.least(last, opening + per_block - 1))
 
-    place = ["channel", "window_end"]
+    posts = from_known_users(messages).select(
+        "channel", "user_name", "message", slot("ts", windows.pane_s).alias("pane")
+    )
+    text = ["channel", "message", "block"]
+    # With a hash in front, the sort seldom has to compare strings.
+    same_text = Window.partitionBy(F.xxhash64(*text), *text)
     texts = (
-        windowed(prefilter(posts, suspects))
-        .groupBy(*place, "message")
+        posts.withColumn("block", F.explode(blocks))
+        .repartition(*text)
+        .withColumn("posted", F.count("*").over(same_text))
+        .where(F.col("posted") >= min_chatters)
+        .withColumn("window", F.explode(in_block))
+        .groupBy(*text, "window")
         .agg(F.count_distinct("user_name").alias("chatters"), F.count("*").alias("copies"))
         .where(F.col("chatters") >= min_chatters)
     )
-    return with_total(texts, windowed(posts), place, F.count("*")).select(
-        *texts.columns, (F.col("copies") / F.col("total")).alias("share")
+    windowed = posts.withColumn("window", F.explode(F.sequence(first, last)))
+    return with_total(texts, windowed, ["channel", "window"], F.count("*")).select(
+        "channel",
+        F.timestamp_seconds(F.col("window") * slide_s + size_s).alias("window_end"),
+        "message",
+        "chatters",
+        "copies",
+        (F.col("copies") / F.col("total")).alias("share"),
     )
