@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatgauge.folders import materialize
 from chatgauge.functions.metrics import METRICS, WINDOW_S, scores
 from chatgauge.functions.time import DAY_MS, MICROS, floor_div, from_history_key, slot
 from chatgauge.operators.history import standing, with_window_end
 from chatgauge.operators.keyed import latest, top, with_recency
 from chatgauge.operators.ordered import with_neighbours
-from chatgauge.operators.spans import cut_into_blocks, only_needed, top_at_slots
+from chatgauge.operators.spans import cut_into_blocks, deal_out, only_needed, top_at_slots
 from chatgauge.operators.status import SLIDE_S, Windows, newest_counts, newest_status
 
 BOARD_SIZE = 10
@@ -142,7 +143,8 @@ def rank_over_time(
     Call the moments `sparse` if most slots are not among them.
     """
     keys = [*within, "metric"]
-    blocks = _by_metric(cut_into_blocks(spans), boards)
+    blocks = cut_into_blocks(materialize(spans))
+    blocks = _by_metric(deal_out(blocks, "channel", len(boards.skipped)), boards)
     if sparse:
         blocks = only_needed(blocks, moments, keys)
     ranked = top_at_slots(blocks, moments, keys, _RANKING, boards.depth)

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from chatgauge.operators.keyed import as_lookup, prefilter, top
 
+# Sorting this many rows of a name and a few numbers takes about 100 MB.
+ROWS_PER_TASK = 1_000_000
+
+# Hashing fills tasks evenly only if each gets many groups of rows.
+_MIN_GROUPS_PER_TASK = 16
 _LEVEL_BITS = 4
 _TOP_LEVEL = 9
 # With slots of ten seconds or more, this lies beyond the last timestamp of the year 9999.
@@ -61,6 +66,20 @@ def only_needed(blocks: DataFrame, moments: DataFrame, keys: Sequence[str]) -> D
     return prefilter(blocks, _containing_blocks(moments).select("block", "level", *keys))
 
 
+def deal_out(blocks: DataFrame, holder: str, copies: int = 1) -> DataFrame:
+    """Spread blocks over as many tasks as it takes to rank `copies` of each row in bounded memory.
+
+    Spark sizes tasks by the spans that they read, although a span can make a hundred blocks, all of
+    which the task must sort. A block's rows stay together, so that its list is cut before the next
+    shuffle. A block has at most one row per `holder`; if there are very many, it goes in slices.
+    """
+    rows, holders = blocks.agg(F.count("*"), F.approx_count_distinct(holder)).first()
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows * copies // ROWS_PER_TASK + 1, cores)
+    slices = holders * copies * _MIN_GROUPS_PER_TASK // ROWS_PER_TASK + 1
+    return blocks.repartition(tasks, "block", "level", F.pmod(F.xxhash64(holder), F.lit(slices)))
+
+
 def top_at_slots(
     blocks: DataFrame, moments: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
 ) -> DataFrame:
