@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from chatgauge.session import is_cluster
 
+# By default, Spark gives no task a smaller piece of a file than this.
+_SMALL_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def _java(spark: SparkSession, name: str):
     """A Java class. PySpark has no file API of its own, so Hadoop's is used."""
@@ -147,6 +150,16 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in times})
 
 
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A `parquet_writer` with a folder for each value of `column`, whose files tasks can share.
+
+    Rows that are `gathered_by` a column make few files, and only one task can read a row group.
+    With groups of the usual size, most cores would idle while a few parse and decode all the rows.
+    """
+    writer = parquet_writer(rows).option("parquet.block.size", _SMALL_ROW_GROUP_BYTES)
+    return writer.partitionBy(column)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

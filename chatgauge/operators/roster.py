@@ -58,6 +58,19 @@ def sightings_by_cycle(entries: DataFrame, sweep_every: int = SWEEP_EVERY) -> Da
     return last.select(*keys, "poll_ts", *ATTRIBUTES)
 
 
+def gathered_sightings(entries: DataFrame, sweep_every: int = SWEEP_EVERY) -> DataFrame:
+    """The rows of `sightings_by_cycle`, laid out to be written in a folder per `cycle`.
+
+    One shuffle and one sort serve both the choice of entries and the writer. A cycle that is longer
+    than usual is spread over several tasks.
+    """
+    number = F.col("poll_number")
+    lots = {"cycle": cycle_of(number, sweep_every), "lot": cycle_of(number, SWEEP_EVERY)}
+    gathered = entries.withColumns(lots).repartition(*lots)
+    last = latest(gathered, [*lots, "poll_number", "channel"], ENTRY_ORDER)
+    return last.select("channel", "poll_number", "poll_ts", *ATTRIBUTES, "cycle")
+
+
 def versions(directory: Directory, sweep_every: int = SWEEP_EVERY) -> DataFrame:
     """One row per sighting, valid until the channel is listed again or evicted."""
     cycle = cycle_of(F.col("poll_number"), sweep_every)

@@ -61,7 +61,7 @@ def replay(
     max_rows = max_rows_per_core * spark.sparkContext.defaultParallelism
     delivery = _delivery_number(position, _cuts(capture, position, deliveries, max_rows))
     numbered = folders.gathered_by(capture.withColumn("delivery", delivery), "delivery")
-    folders.parquet_writer(numbered).partitionBy("delivery").parquet(f"{folder}/held")
+    folders.partitioned_writer(numbered, "delivery").parquet(f"{folder}/held")
 
     stream = stream_folder(spark, f"{folder}/delivered", capture.schema)
     # An empty capture is still delivered once, so that the job creates its outputs.

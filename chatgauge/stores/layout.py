@@ -134,7 +134,7 @@ class Partitions:
         `part_for` names a partition's new part. A part that is already there is left as it is.
         """
         with folders.staging(self._spark, self._folder) as staged:
-            folders.parquet_writer(rows).partitionBy(self._column).parquet(staged)
+            folders.partitioned_writer(rows, self._column).parquet(staged)
             touched = folders.partition_values(self._spark, staged, self._column)
             for value in touched:
                 target = f"{self._path(value)}/part={part_for(value)}"

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatgauge import folders
 from chatgauge.functions.time import date_key, instant, just_before
-from chatgauge.operators.directory import POLL_INTERVAL_S, POLLS, followed_entries, sightings
+from chatgauge.operators.directory import POLL_INTERVAL_S, POLLS, followed_entries
 from chatgauge.operators.enrich import LINE_COLUMNS, join_roster, name_channels, with_poll_number
 from chatgauge.operators.envelope import encode
-from chatgauge.operators.roster import SWEEP_EVERY, cycle_of
+from chatgauge.operators.roster import SWEEP_EVERY, cycle_of, gathered_sightings
 from chatgauge.schemas import ROSTER
 from chatgauge.sources.logs import damaged_lines
 from chatgauge.sources.topics import Topic
@@ -100,10 +100,8 @@ class LiveProducer:
         self._handled.add(ready.select("seq", "ts"))
 
     def _archive(self, in_play: PollsInPlay, is_settled: Column, part: str) -> None:
-        cycle = cycle_of(F.col("poll_number"), self._sweep_every)
-        settled = sightings(followed_entries(in_play.entries(), self._followed).where(is_settled))
-        by_cycle = folders.gathered_by(settled.withColumn("cycle", cycle), "cycle")
-        self._sightings.append(by_cycle, lambda _: part)
+        settled = followed_entries(in_play.entries(), self._followed).where(is_settled)
+        self._sightings.append(gathered_sightings(settled, self._sweep_every), lambda _: part)
         polls = in_play.polls.where(is_settled).withColumn("date_key", date_key("poll_ts"))
         self._polls.append(polls, lambda _: part)
 
