@@ -144,6 +144,8 @@ def rank_over_time(
     """
     keys = [*within, "metric"]
     blocks = cut_into_blocks(materialize(spans))
+    if sparse:
+        blocks = only_needed(blocks, moments, within)
     blocks = _by_metric(deal_out(blocks, "channel", len(boards.skipped)), boards)
     if sparse:
         blocks = only_needed(blocks, moments, keys)

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chatgauge import schemas
 from chatgauge.analytics import leaders
 from chatgauge.operators import boards, spans
-from tests.build import rows_of, write, writes
+from chatgauge.operators.requests import answer_boards
+from tests.build import at, rows_of, table, write, writes
 
 ROWS_PER_TASK = 2_000
 
@@ -39,3 +41,11 @@ def test_a_block_with_very_many_holders_is_split(spark, monkeypatch):
     block = spark.range(20 * ROWS_PER_TASK).selectExpr("id", "7 AS block", "0 AS level")
     tasks = spans.deal_out(block, "id").groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in tasks.collect()) < 5 * ROWS_PER_TASK
+
+
+def test_requests_are_ranked_in_small_tasks(spark, history, monkeypatch):
+    metrics = list(boards.SKIPPED_LEADERS)
+    asked = [(n, at(5 * n), metrics[n % 4], None, None) for n in range(4_000)]
+    requests = table(spark, schemas.READ_REQUESTS, asked)
+    resets = table(spark, schemas.BOARD_RESETS, [(at(600),)])
+    assert_ranked_in_small_tasks(monkeypatch, lambda: answer_boards(requests, history, resets))
