@@ -49,3 +49,7 @@ def test_requests_are_ranked_in_small_tasks(spark, history, monkeypatch):
     requests = table(spark, schemas.READ_REQUESTS, asked)
     resets = table(spark, schemas.BOARD_RESETS, [(at(600),)])
     assert_ranked_in_small_tasks(monkeypatch, lambda: answer_boards(requests, history, resets))
+
+
+def test_the_timeline_is_ranked_in_small_tasks(history, monkeypatch):
+    assert_ranked_in_small_tasks(monkeypatch, lambda: leaders.timeline(history))
