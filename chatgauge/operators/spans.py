@@ -8,9 +8,10 @@ close to linear in rows plus moments.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatgauge.folders import materialize
 from chatgauge.operators.keyed import as_lookup, prefilter, top
 
 # Sorting this many rows of a name and a few numbers takes about 100 MB.
@@ -66,6 +67,10 @@ def only_needed(blocks: DataFrame, moments: DataFrame, keys: Sequence[str]) -> D
     return prefilter(blocks, _containing_blocks(moments).select("block", "level", *keys))
 
 
+def _tasks_to_sort(spark: SparkSession, rows: int) -> int:
+    return max(rows // ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
 def deal_out(blocks: DataFrame, holder: str, copies: int = 1) -> DataFrame:
     """Spread blocks over as many tasks as it takes to rank `copies` of each row in bounded memory.
 
@@ -74,8 +79,7 @@ def deal_out(blocks: DataFrame, holder: str, copies: int = 1) -> DataFrame:
     shuffle. A block has at most one row per `holder`; if there are very many, it goes in slices.
     """
     rows, holders = blocks.agg(F.count("*"), F.approx_count_distinct(holder)).first()
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    tasks = max(rows * copies // ROWS_PER_TASK + 1, cores)
+    tasks = _tasks_to_sort(blocks.sparkSession, rows * copies)
     slices = holders * copies * _MIN_GROUPS_PER_TASK // ROWS_PER_TASK + 1
     return blocks.repartition(tasks, "block", "level", F.pmod(F.xxhash64(holder), F.lit(slices)))
 
@@ -83,8 +87,13 @@ def deal_out(blocks: DataFrame, holder: str, copies: int = 1) -> DataFrame:
 def top_at_slots(
     blocks: DataFrame, moments: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
 ) -> DataFrame:
-    """For each distinct (`keys`, `slot`) in `moments`, the top rows of `cut_into_blocks`."""
-    address = ["block", "level", *keys]
-    shortlists = as_lookup(top(blocks, address, order, size).drop("place"))
+    """For each distinct (`keys`, `slot`) in `moments`, the top rows of `cut_into_blocks`.
+
+    Spark does not foresee that a moment makes a row for each level, and then a whole list for each
+    of those. It would broadcast the former, and sort the latter in the few tasks of the join.
+    """
+    address, moments = ["block", "level", *keys], materialize(moments)
+    shortlists = as_lookup(top(blocks, address, order, size).drop("place")).hint("merge")
     contenders = _containing_blocks(moments).join(shortlists, address).drop("level", "block")
-    return top(contenders, ["slot", *keys], order, size)
+    tasks = _tasks_to_sort(blocks.sparkSession, moments.count() * (_TOP_LEVEL + 1) * size)
+    return top(contenders.repartition(tasks, "slot", *keys), ["slot", *keys], order, size)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatgauge import schemas
 from chatgauge.analytics import leaders
-from chatgauge.operators import boards, spans
+from chatgauge.operators import boards, keyed, spans
 from chatgauge.operators.requests import answer_boards
 from tests.build import at, rows_of, table, write, writes
 
@@ -53,3 +53,24 @@ def test_requests_are_ranked_in_small_tasks(spark, history, monkeypatch):
 
 def test_the_timeline_is_ranked_in_small_tasks(history, monkeypatch):
     assert_ranked_in_small_tasks(monkeypatch, lambda: leaders.timeline(history))
+
+
+def test_the_lists_of_many_moments_are_merged_in_small_tasks(history, monkeypatch):
+    expected, sizes = rows_of(leaders.timeline(history)), []
+
+    def measured(rows, keys, *arguments):
+        if "slot" in keys:
+            tasks = rows.groupBy(F.spark_partition_id()).count()
+            sizes.extend(row["count"] for row in tasks.collect())
+        return keyed.top(rows, keys, *arguments)
+
+    monkeypatch.setattr(spans, "top", measured)
+    monkeypatch.setattr(spans, "ROWS_PER_TASK", ROWS_PER_TASK)
+    assert expected and rows_of(leaders.timeline(history)) == expected
+    assert max(sizes) < 2 * ROWS_PER_TASK < sum(sizes) / 3
+
+
+def test_no_task_holds_all_moments_of_the_timeline(history):
+    timeline = leaders.timeline(history)
+    assert timeline.collect()
+    assert "Broadcast" not in timeline._jdf.queryExecution().executedPlan().toString()
