@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,11 @@ from chatgauge.llm.columns import or_empty
 # Word-level arrays take some thirty times the room of their text.
 SLICE_BYTES = 3 * 2**20
 
+# Longer strings are hashed faster one by one than all at once.
+_SHORT_BYTES = 48
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts in order: each is `distinct[ids[i]]`, in text `owners[i]`."""
@@ -32,6 +38,26 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy().astype(np.int64), owners.to_numpy())
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string. Short ones are hashed all at once, eight bytes at a time."""
+    lengths = pc.binary_length(strings).to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    padded = pa.concat_arrays([strings, pa.array([" " * 8], strings.type)]).buffers()[2]
+    eights = np.ndarray(padded.size - 7, "<u8", padded, strides=1)
+    hashes, left = (lengths + 1).view(np.uint64) * _MIXERS[0], slice(None)
+    for done in range(0, _SHORT_BYTES, 8):
+        eight = eights[starts[left] + done] & _LOW_BYTES.take(lengths[left] - done, mode="clip")
+        mixed = hashes[left] ^ eight
+        for mixer in _MIXERS:
+            mixed *= mixer
+            mixed ^= mixed >> 32
+        hashes[left] = mixed
+        left = np.flatnonzero(lengths > done + 8)
+    long = strings.take(left).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes[left] = np.fromiter(map(xxhash.xxh3_64_intdigest, long), np.uint64, len(long))
+    return hashes
+
+
 def dense_ids(values: pa.Array | np.ndarray) -> np.ndarray:
     """Number the distinct values from 0, in order of first appearance."""
     values = values if isinstance(values, pa.Array) else pa.array(values)

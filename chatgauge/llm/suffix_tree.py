@@ -6,13 +6,17 @@ number of times, and a context stays only if what follows it diverges from what
 Each token is scored in the longest suffix of its history that stayed.
 
 Every level grows with the corpus, and so is a table. A run's weight is what it changes in a score
-that the shorter runs gave, so a text's score is a sum over its runs, which a join looks up. Two
+that the shorter runs gave, so a text's score is a sum over its runs, looked up in a shuffle. Two
 shortcuts of bounded size travel with the tasks, and neither changes a result: the weights of the
 commonest runs, and a Bloom filter that tells of most rare runs that they are in no level.
+
+Runs are filtered by their hashes, but always counted and looked up by their text. Spelled out, they
+can take several times the room of the corpus, so large shuffles are made in turns.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -20,15 +24,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatgauge.folders import LoopState, materialize
-from chatgauge.llm.batches import as_unicode, bounded_slices, lists, records, split_words, totals
+from chatgauge.llm.batches import as_unicode, bounded_slices, hash_strings, lists, totals
 from chatgauge.llm.frames import SIEVE_BLOCKS
+from chatgauge.session import configured
 
 # The token that ends a text, and stands before it as context. No word is empty.
 BOUNDARY = ""
@@ -36,6 +40,8 @@ BOUNDARY = ""
 HEAD_BYTES = 32 * 2**20
 # Runs are counted in one shard for every so many training tokens.
 TOKENS_PER_SHARD = 500_000
+# Up to this many tokens, a corpus is too small for its shuffles to be split any finer.
+MIN_TURN_TOKENS = 10_000_000
 
 _ABSENT = -1
 _ROOT_PSEUDO_COUNT = 0.5
@@ -46,8 +52,16 @@ _SLICE_BYTES = 2 * 2**20
 # What a run takes in the head beside its text: an offset, a hash, a count and a weight.
 _HEAD_ENTRY_BYTES = 32
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+# Each of these places in a hash has six bits that choose a bit of its block in the Bloom filter.
+_BIT_CHOICES = (46, 52, 58)
+# Blocks fill evenly, so this many tell how full the filter is.
+_SAMPLED_BLOCKS = 4_096
+# Hashing fills tasks evenly only if each gets several shards.
+_SHARDS_PER_TASK = 8
 _PARTIAL_SCORES = "n_tokens BIGINT, n_known BIGINT, root_weight DOUBLE, weight DOUBLE"
-_RARE_RUNS = "ARRAY<STRUCT<run STRING, uses INT>>"
+# A turn looks up this many bytes of runs for each scored token, or about a third of the text.
+_LOOKUP_BYTES_PER_TOKEN = 2
+_LOOKUP_BYTES_PER_TASK = 12 * 2**20
 
 
 @dataclass(frozen=True)
@@ -71,7 +85,7 @@ class Growth:
 
 
 class Head(NamedTuple):
-    """The commonest runs of a tree, in the order of their hashes."""
+    """The commonest runs that bear on a score, in the order of their hashes."""
 
     hashes: np.ndarray
     runs: pa.Array
@@ -95,34 +109,50 @@ class SuffixTree:
 
 
 class _Runs(NamedTuple):
-    """Runs of one length. The one that ends at token `i` is `distinct[ids[i]]`, unless absent."""
+    """Occurrences of runs with `depth` tokens of context, by the places of their last tokens."""
 
-    distinct: pa.Array
+    depth: int
+    ends: np.ndarray
     hashes: np.ndarray
-    ids: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> "_Runs":
+        places = np.flatnonzero(is_kept)
+        return _Runs(self.depth, self.ends[places], self.hashes[places])
 
 
 class _Tokens(NamedTuple):
-    """Several texts, each with a boundary before and after it."""
+    """The tokens of several texts in order, with a boundary before and after each text."""
 
-    distinct: pa.Array
-    ids: np.ndarray
+    spelled: pa.Array
+    hashes: np.ndarray
     owners: np.ndarray
     is_scored: np.ndarray
 
 
-def _tokenize(texts: pa.Array) -> _Tokens:
-    words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct, pa.array([BOUNDARY], words.distinct.type)])
-    owners = np.repeat(np.arange(len(texts)), totals(words.owners, None, len(texts)) + 2)
-    ids = np.full(len(owners), len(words.distinct))
-    ids[np.arange(len(words.ids)) + 2 * words.owners + 1] = words.ids
-    return _Tokens(distinct, ids, owners, np.diff(owners, prepend=_ABSENT) == 0)
+def _in_stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a series of large steps whose results are stored. No result depends on them."""
+    task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {
+        # Spent shuffles would otherwise stay on disk until a garbage collection finds them.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # Runs are slow to sort, so joins hash them wherever the measured partitions are small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    return configured(spark, settings)
 
 
-def _hash_tokens(tokens: pa.Array) -> np.ndarray:
-    encoded = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(tokens))
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The tokens of each text. White space at both its ends splits off the two boundaries."""
+    boundary, gap = pa.scalar(BOUNDARY, texts.type), pa.scalar(_TOKEN_GAP, texts.type)
+    padded = pc.binary_join_element_wise(boundary, pc.ascii_lower(texts), boundary, gap)
+    return pc.ascii_split_whitespace(padded)
+
+
+def _tokenize(texts: pa.Array) -> _Tokens:
+    split = _split(texts)
+    spelled, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    return _Tokens(spelled, hash_strings(spelled), owners, np.diff(owners, prepend=_ABSENT) == 0)
 
 
 def _hash_runs(runs: pa.Array) -> np.ndarray:
@@ -130,19 +160,19 @@ def _hash_runs(runs: pa.Array) -> np.ndarray:
     tokens = pc.split_pattern(runs, _TOKEN_GAP)
     offsets = tokens.offsets.to_numpy()
     powers = np.repeat(offsets[1:], np.diff(offsets)) - 1 - np.arange(offsets[-1])
-    terms = _hash_tokens(tokens.flatten()) * _HASH_BASE ** powers.astype(np.uint64)
+    terms = hash_strings(tokens.flatten()) * _HASH_BASE ** powers.astype(np.uint64)
     return np.add.reduceat(terms, offsets[:-1])
 
 
 def _sieve_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's block in a Bloom filter of `size` blocks, and its bits there."""
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> at & 63) for at in (46, 52, 58)))
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> at & 63) for at in _BIT_CHOICES))
     return (hashes % size).view(np.int64), bits.view(np.int64)
 
 
-def _may_be_frequent(runs: _Runs, sieve: np.ndarray) -> np.ndarray:
+def _passing(runs: _Runs, sieve: np.ndarray) -> _Runs:
     blocks, bits = _sieve_bits(runs.hashes, len(sieve))
-    return sieve[blocks] & bits == bits
+    return runs.where(sieve[blocks] & bits == bits)
 
 
 def _sieve_of(level: DataFrame, size: int) -> np.ndarray:
@@ -166,25 +196,46 @@ def _sieve_of(level: DataFrame, size: int) -> np.ndarray:
 
 
 def _single(tokens: _Tokens) -> _Runs:
-    return _Runs(tokens.distinct, _hash_tokens(tokens.distinct), tokens.ids)
+    return _Runs(0, np.arange(len(tokens.hashes)), tokens.hashes)
 
 
-def _lengthen(tokens: _Tokens, single: _Runs, runs: _Runs, sieve: np.ndarray) -> _Runs:
-    """The runs of one more token that may be frequent.
+def _lengthen(tokens: _Tokens, runs: _Runs) -> _Runs:
+    """The runs of one more token that may be frequent, if only `runs` may be.
 
     A run can be frequent only if it is so without its first token and without its last.
     """
-    passes = np.append(_may_be_frequent(runs, sieve), False)[runs.ids]
-    ends, size = np.flatnonzero(tokens.is_scored & passes & np.roll(passes, 1)), len(single.hashes)
-    ids = np.full(len(passes), _ABSENT)
-    keys, ids[ends] = np.unique(runs.ids[ends - 1] * size + single.ids[ends], return_inverse=True)
-    contexts, last = np.divmod(keys, size)
-    gap = pa.scalar(_TOKEN_GAP, runs.distinct.type)
-    return _Runs(
-        pc.binary_join_element_wise(runs.distinct.take(contexts), single.distinct.take(last), gap),
-        runs.hashes[contexts] * _HASH_BASE + single.hashes[last],
-        ids,
-    )
+    contexts = np.flatnonzero((np.diff(runs.ends) == 1) & tokens.is_scored[runs.ends[1:]])
+    ends = runs.ends[contexts] + 1
+    return _Runs(runs.depth + 1, ends, runs.hashes[contexts] * _HASH_BASE + tokens.hashes[ends])
+
+
+def _spell(tokens: _Tokens, runs: _Runs) -> pa.Array:
+    is_start = np.zeros(max(len(tokens.spelled) - runs.depth, 0), bool)
+    is_start[runs.ends - runs.depth] = True
+    starts, gap = pa.array(is_start), pa.scalar(_TOKEN_GAP, tokens.spelled.type)
+    parts = [tokens.spelled[at : at + len(starts)].filter(starts) for at in range(runs.depth + 1)]
+    return pc.binary_join_element_wise(*parts, gap) if runs.depth else parts[0]
+
+
+def _bundle(owners: np.ndarray, spelled: pa.Array, size: int) -> pa.Array:
+    """One string for each of `size` owners, from runs that are in the order of their owners."""
+    return pc.binary_join(lists(owners, spelled, size), pa.scalar(_RUN_GAP, spelled.type))
+
+
+def _unbundle(bundles: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    return pc.list_flatten(pc.split_pattern(bundles, _RUN_GAP))
+
+
+def _tally(tokens: _Tokens, runs: _Runs) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The hashes, texts and counts of the runs, in the order of the hashes.
+
+    A run that shares its hash with another may be listed several times, with a part of its count.
+    """
+    order = np.argsort(runs.hashes)
+    spelled, is_new = _spell(tokens, runs).take(order), np.ones(len(order), bool)
+    is_new[1:] = pc.not_equal(spelled[1:], spelled[:-1]).to_numpy(zero_copy_only=False)
+    firsts = np.flatnonzero(is_new)
+    return runs.hashes[order[firsts]], spelled.filter(is_new), np.diff(firsts, append=len(order))
 
 
 def _map_slices(
@@ -213,42 +264,56 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     """Every token as a `run`, and the `times` that it occurs."""
 
     def count(texts: pa.Array) -> pa.RecordBatch:
-        tokens = _tokenize(texts)
-        times = totals(tokens.ids, tokens.is_scored, len(tokens.distinct))
-        return pa.record_batch({"run": tokens.distinct, "times": times})
+        tokens, times = pc.value_counts(_split(texts).flatten()).flatten()
+        # The boundary before a text is only a context.
+        times = pc.if_else(pc.equal(tokens, BOUNDARY), len(texts), times)
+        return pa.record_batch({"run": tokens, "times": times})
 
     partial = _map_slices(docs, count, "run STRING, times BIGINT")
     return partial.groupBy("run").agg(F.sum("times").alias("times"))
 
 
+def _counting_turns(above: DataFrame, depth: int, sieve: np.ndarray, train_tokens: int) -> int:
+    """In how many turns to count a level, for each to spell out about as much as the corpus has."""
+    frequent = (above.agg(F.sum("times")).first()[0] or 0) / max(train_tokens, 1)
+    bits_set = np.unpackbits(sieve[:_SAMPLED_BLOCKS].view(np.uint8)).mean()
+    passing = frequent + (1 - frequent) * bits_set ** len(_BIT_CHOICES)
+    spelled = passing**2 * (depth + 1) * train_tokens
+    return max(math.ceil(spelled / max(train_tokens, MIN_TURN_TOKENS)), 1)
+
+
 def _count_runs(
-    docs: DataFrame, depth: int, sieve: Broadcast, shard_count: int, min_count: int
+    docs: DataFrame, depth: int, sieve: Broadcast, shards: range, min_count: int
 ) -> DataFrame:
-    """Every frequent `run` with a context of `depth` tokens, and the `times` that it occurs.
+    """Each frequent `run` with a context of `depth` tokens, and the `times` that it occurs.
 
-    Most candidates occur once, so a slice sends those of a shard in one row instead of one each.
+    Runs are dealt into `shards.stop` shards, of which `shards` are counted. Most candidates occur
+    once, so a slice sends those of a shard in one row instead of one each.
     """
+    is_counted = np.isin(np.arange(shards.stop), shards)
+
+    def shard_of(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * shards.stop >> 32).view(np.int64)
 
     def deal(texts: pa.Array) -> pa.RecordBatch:
         tokens = _tokenize(texts)
-        runs = single = _single(tokens)
+        runs = _single(tokens)
         for _ in range(depth):
-            runs = _lengthen(tokens, single, runs, sieve.value)
-        times = totals(runs.ids[runs.ids != _ABSENT], None, len(runs.distinct)).astype(np.int32)
-        dealt = (runs.hashes % shard_count).astype(np.min_scalar_type(shard_count))
-        order = np.argsort(dealt, kind="stable")
-        shards, owners = np.unique(dealt[order], return_inverse=True)
-        spelled = lists(owners, runs.distinct.take(order), len(shards))
+            runs = _lengthen(tokens, _passing(runs, sieve.value))
+        hashes, spelled, times = _tally(tokens, runs.where(is_counted[shard_of(runs.hashes)]))
+        dealt = shard_of(hashes)
+        is_first = np.diff(dealt, prepend=_ABSENT) != 0
+        owners, size = np.cumsum(is_first) - 1, np.count_nonzero(is_first)
         return pa.record_batch(
             {
-                "shard": shards.astype(np.int64),
-                "runs": pc.binary_join(spelled, pa.scalar(_RUN_GAP, texts.type)),
-                "times": lists(owners, pa.array(times[order]), len(shards)),
+                "shard": dealt[is_first],
+                "runs": _bundle(owners, spelled, size),
+                "times": lists(owners, pa.array(times.astype(np.int32)), size),
             }
         )
 
     def add_up(shard: pa.Table) -> pa.Table:
-        spelled = pc.list_flatten(pc.split_pattern(shard["runs"], _RUN_GAP))
+        spelled = _unbundle(shard["runs"])
         runs, partial = spelled.combine_chunks().dictionary_encode(), shard["times"]
         times = totals(runs.indices.to_numpy(), pc.list_flatten(partial).to_numpy(), 0)
         return pa.table({"run": runs.dictionary, "times": times}).filter(times >= min_count)
@@ -257,23 +322,23 @@ def _count_runs(
     return lots.groupBy("shard").applyInArrow(add_up, "run STRING, times BIGINT")
 
 
+def _inherit(above: DataFrame, counted: DataFrame, depth: int) -> DataFrame:
+    """Give each counted run the log-probability that it has `inherited` from its suffix."""
+    suffixes = above.select(F.col("run").alias("suffix"), F.col("log_share").alias("inherited"))
+    suffix = F.substring_index("run", _TOKEN_GAP, -depth)
+    return counted.withColumn("suffix", suffix).join(suffixes, "suffix").drop("suffix")
+
+
 def _grow(
-    above: DataFrame, counted: DataFrame, depth: int, growth: Growth
+    above: DataFrame, runs: DataFrame, depth: int, growth: Growth
 ) -> tuple[DataFrame, DataFrame]:
-    """Smooth the counted runs by Katz's back-off, and test each context against its suffix.
+    """Smooth the runs of `_inherit` by Katz's back-off, and test each context against its suffix.
 
     Returns the level above with its back-offs added to its weights, and the new level. A context
     that did not stay repeats the probabilities of its suffix, and backs off for free.
     """
     times, inherited, backoff = F.col("times"), F.col("inherited"), F.col("backoff")
     context = F.substring_index("run", _TOKEN_GAP, depth)
-    suffixes = above.select(F.col("run").alias("suffix"), F.col("log_share").alias("inherited"))
-    runs = materialize(
-        counted.withColumn("suffix", F.substring_index("run", _TOKEN_GAP, -depth))
-        .join(suffixes, "suffix")
-        .drop("suffix")
-    )
-
     log_count = F.log10(times - growth.discount)
     sums = runs.groupBy(context.alias("run")).agg(
         F.count("*").alias("successors"),
@@ -310,6 +375,35 @@ def _grow(
     return tested.select("run", "times", weight.alias("weight")), level
 
 
+def _grow_levels(
+    docs: DataFrame, root: DataFrame, train_tokens: int, growth: Growth
+) -> tuple[tuple[DataFrame, ...], np.ndarray]:
+    """The levels from the `root` down, and a Bloom filter that all their frequent runs pass."""
+    shard_count, deepest = train_tokens // TOKENS_PER_SHARD + 1, LoopState()
+    # Rare tokens are in no frequent run, so they sit out the joins.
+    is_frequent = F.col("times") >= growth.min_count
+    level, finished = root.where(is_frequent), []
+    sieve = _sieve_of(level, SIEVE_BLOCKS)
+    for depth in range(1, growth.max_depth + 1):
+        shared, parts = docs.sparkSession.sparkContext.broadcast(sieve), []
+        turns = _counting_turns(level, depth, sieve, train_tokens)
+        for shards in (range(turn, shard_count, turns) for turn in range(turns)):
+            counted = _count_runs(docs, depth, shared, shards, growth.min_count)
+            parts.append(materialize(_inherit(level, counted, depth)))
+        shared.destroy()
+        above, below = _grow(level, reduce(DataFrame.unionByName, parts), depth, growth)
+        level = deepest.advance(below)
+        finished.append(above)
+        sieve = sieve | _sieve_of(level, SIEVE_BLOCKS)
+    frequent, *deeper = *finished, level.drop("log_share")
+    return (frequent.unionByName(root.where(~is_frequent).drop("log_share")), *deeper), sieve
+
+
+def _bearing(level: DataFrame, depth: int) -> DataFrame:
+    """The runs of a level that bear on a score: those with a weight, and any token by its count."""
+    return level.where(F.col("weight") != 0) if depth else level
+
+
 def _head(runs: DataFrame) -> Head:
     """The runs above the least count at which they fit in `HEAD_BYTES`."""
     sizes = runs.groupBy("times").agg(F.sum(F.octet_length("run") + _HEAD_ENTRY_BYTES)).collect()
@@ -327,87 +421,136 @@ def _head(runs: DataFrame) -> Head:
 
 
 def train_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn from every `text`, in one pass for the root and one for each level below it.
+    """Learn from every `text`, in one pass for the root and one or a few for each level below it.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
     A null text has only its end, and repeated rows count each time.
     """
-    broadcast, deepest = docs.sparkSession.sparkContext.broadcast, LoopState()
-    vocabulary = deepest.advance(_count_tokens(docs))
-    size, train_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-    log_root_total = math.log10(train_tokens + _ROOT_PSEUDO_COUNT * (size + 1))
-    shard_count = train_tokens // TOKENS_PER_SHARD + 1
-
-    log_share = F.log10(F.col("times") + _ROOT_PSEUDO_COUNT) - log_root_total
-    level, finished = vocabulary.withColumns({"weight": F.lit(0.0), "log_share": log_share}), []
-    sieve = _sieve_of(level.where(F.col("times") >= growth.min_count), SIEVE_BLOCKS)
-    for depth in range(1, growth.max_depth + 1):
-        shared = broadcast(sieve)
-        counted = _count_runs(docs, depth, shared, shard_count, growth.min_count)
-        above, below = _grow(level, counted, depth, growth)
-        level = deepest.advance(below)
-        shared.unpersist()
-        finished.append(above)
-        sieve = sieve | _sieve_of(level, SIEVE_BLOCKS)
-    levels = (*finished, level.drop("log_share"))
-    head = _head(reduce(DataFrame.unionByName, levels))
-    return SuffixTree(levels, train_tokens, log_root_total, broadcast(head), broadcast(sieve))
-
-
-def _find(runs: _Runs, wanted: np.ndarray, head: Head) -> np.ndarray:
-    """The place in the head of each wanted run. Hashes propose it, and the texts confirm it."""
-    asked = np.flatnonzero(wanted)
-    asked = asked[np.argsort(runs.hashes[asked])]
-    at = np.searchsorted(head.hashes, runs.hashes[asked])
-    asked, at = asked[at < len(head.hashes)], at[at < len(head.hashes)]
-    is_same = pc.equal(runs.distinct.take(asked), head.runs.take(at)).to_numpy(zero_copy_only=False)
-    places = np.full(len(wanted), _ABSENT)
-    places[asked[is_same]] = at[is_same]
-    return places
+    with _in_stored_steps(docs.sparkSession):
+        vocabulary = materialize(_count_tokens(docs))
+        size, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+        log_root_total = math.log10(total + _ROOT_PSEUDO_COUNT * (size + 1))
+        log_share = F.log10(F.col("times") + _ROOT_PSEUDO_COUNT) - log_root_total
+        root = vocabulary.withColumns({"weight": F.lit(0.0), "log_share": log_share})
+        levels, sieve = _grow_levels(docs, root, total, growth)
+        head = _head(reduce(DataFrame.unionByName, map(_bearing, levels, range(len(levels)))))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    return SuffixTree(levels, total, log_root_total, broadcast(head), broadcast(sieve))
+
+
+def _find(hashes: np.ndarray, spelled: pa.Array, head: Head) -> np.ndarray:
+    """The place in the head of each run. Hashes propose it, and the texts confirm it."""
+    places = np.full(len(hashes), _ABSENT)
+    if not len(head.hashes):
+        return places
+    # A search for sorted values stays in the processor's cache.
+    order = np.argsort(hashes)
+    places[order] = np.searchsorted(head.hashes[:-1], hashes[order])
+    is_same = pc.equal(spelled, head.runs.take(places)).to_numpy(zero_copy_only=False)
+    return np.where(is_same, places, _ABSENT)
 
 
 def _partial_scores(texts: pa.Array, depths: int, head: Head, sieve: np.ndarray) -> pa.RecordBatch:
     """Each text's weights from the runs in the head, and by depth the rare runs that are left."""
     tokens, size = _tokenize(texts), len(texts)
-    runs = single = _single(tokens)
-    weight, rare = np.zeros(size), {}
+    # The root also knows the tokens that are not frequent.
+    runs, weight, rare = _single(tokens), np.zeros(size), {}
+    frequent = _passing(runs, sieve)
     for depth in range(depths):
         if depth:
-            runs = _lengthen(tokens, single, runs, sieve)
-        # The root also knows the tokens that are not frequent.
-        wanted = _may_be_frequent(runs, sieve) | (depth == 0)
-        is_used = tokens.is_scored & np.append(wanted, False)[runs.ids]
-        owners, ids = tokens.owners[is_used], runs.ids[is_used]
-        places = _find(runs, wanted, head)[ids]
-        found = places != _ABSENT
-        weight += np.bincount(owners[found], head.weights[places[found]], size)
+            runs = frequent = _passing(_lengthen(tokens, frequent), sieve)
+        owners, is_scored = tokens.owners[runs.ends], tokens.is_scored[runs.ends]
+        spelled = _spell(tokens, runs)
+        places = _find(runs.hashes, spelled, head)
+        found, left = np.flatnonzero(is_scored & (places >= 0)), is_scored & (places == _ABSENT)
+        finders, places = owners[found], places[found]
+        weight += np.bincount(finders, head.weights[places], size)
         if not depth:
-            log_counts = np.log10(head.times[places[found]] / _ROOT_PSEUDO_COUNT + 1)
-            root_weight = np.bincount(owners[found], log_counts, size).astype(np.float64)
-            n_known = totals(owners[found], None, size)
+            log_counts = np.log10(head.times[places] / _ROOT_PSEUDO_COUNT + 1)
+            root_weight = np.bincount(finders, log_counts, size).astype(np.float64)
+            n_tokens, n_known = totals(owners, is_scored, size), totals(finders, None, size)
 
-        pairs, uses = np.unique(owners[~found] * len(wanted) + ids[~found], return_counts=True)
-        owners, ids = np.divmod(pairs, len(wanted))
-        left = records(run=runs.distinct.take(ids), uses=uses.astype(np.int32))
-        rare[f"rare_{depth}"] = lists(owners, left, size)
+        # An empty string would stand for a boundary, so a text without rare runs gets a null.
+        bundles = _bundle(owners[left], spelled.filter(left), size)
+        rare[f"rare_{depth}"] = pc.if_else(totals(owners[left], None, size) > 0, bundles, None)
 
-    n_tokens = totals(tokens.owners, tokens.is_scored, size)
     return pa.record_batch(
         dict(n_tokens=n_tokens, n_known=n_known, root_weight=root_weight, weight=weight, **rare)
     )
 
 
-def _rare_scores(rows: DataFrame, level: DataFrame, depth: int) -> DataFrame:
-    """What the rare runs of one level add to the partial scores of each `row`."""
-    uses = F.col("uses")
-    sums = [F.sum(uses * F.col("weight")).alias("weight")]
-    if depth:
-        level = level.where(F.col("weight") != 0)
-    else:
+def _in_lots(rows: DataFrame, shard_count: int) -> DataFrame:
+    """Deal the runs bundled in `run` into a row per slice and `shard`, with their other values."""
+    kinds = dict(rows.drop("run").dtypes)
+
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        split = pc.split_pattern(batch["run"], _RUN_GAP)
+        runs = split.flatten()
+        dealt = (hash_strings(runs) % shard_count).astype(np.min_scalar_type(shard_count))
+        order, (shards, sizes) = dealt.argsort(kind="stable"), np.unique(dealt, return_counts=True)
+        owners, size = np.repeat(np.arange(len(shards)), sizes), len(shards)
+        values = batch.select(list(kinds)).take(pc.list_parent_indices(split).take(order))
+        return pa.record_batch(
+            {"shard": shards.astype(np.int64), "run": _bundle(owners, runs.take(order), size)}
+            | {name: lists(owners, values[name], size) for name in kinds}
+        )
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["run"], _SLICE_BYTES):
+                yield deal(batch.take(np.sort(part)))
+
+    arrays = (f"{name} ARRAY<{kind}>" for name, kind in kinds.items())
+    return rows.mapInArrow(in_slices, ", ".join(["shard BIGINT", "run STRING", *arrays]))
+
+
+def _add_up(asked: DataFrame, listed: DataFrame, tasks: int) -> DataFrame:
+    """For each `row`, the sums of the values that are `listed` for the runs that it `asked` for.
+
+    A row for each run would take more room and time than the run itself, so both sides are shuffled
+    in lots. A task keeps its listed runs, and those asked for stream past, however many they are.
+    """
+    names = listed.drop("run").columns
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            kept.append(batch.filter(batch["row"].is_null()))
+            known, wanted = pa.Table.from_batches(kept), batch.filter(batch["row"].is_valid())
+            places = pc.index_in(_unbundle(wanted["run"]), _unbundle(known["run"]).combine_chunks())
+            values = {name: pc.list_flatten(known[name]).take(places) for name in names}
+            found = pa.table({"row": wanted["row"].flatten(), **values}).filter(places.is_valid())
+            sums = found.group_by("row", use_threads=False).aggregate([(n, "sum") for n in names])
+            yield from sums.rename_columns(["row", *names]).to_batches()
+        pa.default_memory_pool().release_unused()
+
+    questions, answers = (_in_lots(side, tasks * _SHARDS_PER_TASK) for side in (asked, listed))
+    schema = StructType([asked.schema["row"], *listed.drop("run").schema]).toNullable()
+    return (
+        questions.unionByName(answers, allowMissingColumns=True)
+        .repartition(tasks, "shard")
+        .sortWithinPartitions(F.col("row").isNotNull())
+        .mapInArrow(look_up, schema)
+        .groupBy("row")
+        .agg(*(F.sum(name).alias(name) for name in names))
+    )
+
+
+def _rare_scores(rows: DataFrame, level: DataFrame, depth: int) -> Iterator[DataFrame]:
+    """What the rare runs of one level add to the partial scores of each `row`, turn by turn."""
+    values, bundle = [F.col("weight")], F.col(f"rare_{depth}")
+    if not depth:
         log_count = F.log10(F.col("times") / _ROOT_PSEUDO_COUNT + 1)
-        sums += [F.sum(uses).alias("n_known"), F.sum(uses * log_count).alias("root_weight")]
-    rare = rows.select("row", F.inline(f"rare_{depth}"))
-    return rare.join(level, "run").groupBy("row").agg(*sums)
+        values += [F.lit(1).cast("bigint").alias("n_known"), log_count.alias("root_weight")]
+    listed = _bearing(level, depth).select("run", *values)
+    asked = rows.where(bundle.isNotNull()).select("row", bundle.alias("run"))
+    size, tokens = rows.agg(F.sum(F.octet_length(bundle)), F.sum("n_tokens")).first()
+    if size is None:
+        return
+    turns = size // (_LOOKUP_BYTES_PER_TOKEN * max(tokens, MIN_TURN_TOKENS)) + 1
+    tasks = max(size // turns // _LOOKUP_BYTES_PER_TASK, level.count() // TOKENS_PER_SHARD) + 1
+    for turn in range(turns):
+        yield _add_up(asked.where(F.col("row") % turns == turn), listed, tasks)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -422,15 +565,21 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     partial = _map_slices(
         docs,
         lambda texts: _partial_scores(texts, depths, head.value, sieve.value),
-        ", ".join([_PARTIAL_SCORES, *(f"rare_{depth} {_RARE_RUNS}" for depth in range(depths))]),
+        ", ".join([_PARTIAL_SCORES, *(f"rare_{depth} STRING" for depth in range(depths))]),
         "doc_id",
     )
-    # Once written, the row numbers are fixed, so a retried task cannot mix up documents.
-    rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    # Levels are joined one after the other, so that their shuffles need not be on disk together.
-    added = (materialize(_rare_scores(rows, level, at)) for at, level in enumerate(tree.levels))
+    with _in_stored_steps(docs.sparkSession):
+        # Once written, the row numbers are fixed, so a retried task cannot mix up documents.
+        rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+        # Turns run one after the other, so that their shuffles need not be on disk together.
+        added = [
+            materialize(turn)
+            for depth, level in enumerate(tree.levels)
+            for turn in _rare_scores(rows, level, depth)
+        ]
+    none = rows.select("row", "n_known", "root_weight", "weight").limit(0)
     rest = (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), added)
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), added, none)
         .groupBy("row")
         .agg(
             F.sum("n_known").alias("rare_known"),

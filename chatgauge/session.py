@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this workload."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to what runs inside, and then put back those that the session had."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def is_cluster(spark: SparkSession) -> bool:
     """Whether tasks run on executors of their own rather than in Spark's local mode."""
     return spark.sparkContext.master.partition("[")[0] != "local"

@@ -4,9 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatgauge.llm import suffix_tree
+from chatgauge.llm.batches import hash_strings
 from chatgauge.llm.suffix_tree import Growth, score_documents, train_suffix_tree
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lowered, spaced_words, with_clashing_columns
 
@@ -122,6 +125,55 @@ def test_scores_hold_when_the_tree_outgrows_what_tasks_carry(
         assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
 
 
+def test_large_shuffles_are_made_in_turns_that_change_no_score(spark, monkeypatch):
+    count_runs, rare_scores, turns = suffix_tree._count_runs, suffix_tree._rare_scores, Counter()
+
+    def counted(docs, depth, *arguments):
+        turns["count", depth] += 1
+        return count_runs(docs, depth, *arguments)
+
+    def looked_up(rows, level, depth):
+        for turn in rare_scores(rows, level, depth):
+            turns["look up", depth] += 1
+            yield turn
+
+    monkeypatch.setattr(suffix_tree, "_count_runs", counted)
+    monkeypatch.setattr(suffix_tree, "_rare_scores", looked_up)
+    monkeypatch.setattr(suffix_tree, "HEAD_BYTES", 0)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 2_000)
+    monkeypatch.setattr(suffix_tree, "MIN_TURN_TOKENS", 1)
+    training, texts, growth = sentences(0, 600), [*sentences(1, 40), None], Growth(max_depth=2)
+    plain = PlainTree(training, growth)
+
+    tree = train_suffix_tree(documents(spark, enumerate(training)), growth)
+    for row, text in zip(scored(spark, tree, texts), texts, strict=True):
+        assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+    assert (turns["count", 1], turns["count", 2]) == (2, 3)
+    assert 1 < turns["look up", 1] < turns["look up", 2]
+
+
+def test_runs_that_share_a_hash_are_told_apart():
+    tokens = suffix_tree._tokenize(pa.array(["a b a b c", ""]))
+    tokens = tokens._replace(hashes=np.zeros_like(tokens.hashes))
+    pairs, found = suffix_tree._lengthen(tokens, suffix_tree._single(tokens)), Counter()
+    for _, run, times in zip(*suffix_tree._tally(tokens, pairs), strict=True):
+        found[run.as_py()] += times
+    assert found == {" a": 1, "a b": 2, "b a": 1, "b c": 1, "c ": 1, " ": 1}
+
+
+def test_a_hash_depends_on_every_byte_of_its_token_and_on_no_other():
+    words = ["a" * size + end for size in range(70) for end in ("", "\0", "é", "b" * 50)]
+    hashes = hash_strings(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert hash_strings(pa.array(words[::-1], pa.large_string())[3:]).tolist() == hashes[::-1][3:]
+
+
+def test_scoring_leaves_the_settings_of_the_session_as_they_were(spark, settings, tree):
+    settings({"spark.sql.parquet.compression.codec": "gzip"})
+    assert scored(spark, tree, ["king of the hill"])
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "gzip"
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     plain = PlainTree(sentences(0, 600), Growth())
     for context in [(), *plain.contexts]:
