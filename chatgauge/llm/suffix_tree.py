@@ -479,6 +479,13 @@ def _partial_scores(texts: pa.Array, depths: int, head: Head, sieve: np.ndarray)
     )
 
 
+def _deal(hashes: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts hashes in lots, the lot of each in that order, and each lot's shard."""
+    dealt = (hashes % shard_count).astype(np.min_scalar_type(shard_count))
+    order, (shards, sizes) = dealt.argsort(kind="stable"), np.unique(dealt, return_counts=True)
+    return order, np.repeat(np.arange(len(shards)), sizes), shards.astype(np.int64)
+
+
 def _in_lots(rows: DataFrame, shard_count: int) -> DataFrame:
     """Deal the runs bundled in `run` into a row per slice and `shard`, with their other values."""
     kinds = dict(rows.drop("run").dtypes)
@@ -486,13 +493,11 @@ def _in_lots(rows: DataFrame, shard_count: int) -> DataFrame:
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         split = pc.split_pattern(batch["run"], _RUN_GAP)
         runs = split.flatten()
-        dealt = (hash_strings(runs) % shard_count).astype(np.min_scalar_type(shard_count))
-        order, (shards, sizes) = dealt.argsort(kind="stable"), np.unique(dealt, return_counts=True)
-        owners, size = np.repeat(np.arange(len(shards)), sizes), len(shards)
+        order, owners, shards = _deal(hash_strings(runs), shard_count)
         values = batch.select(list(kinds)).take(pc.list_parent_indices(split).take(order))
         return pa.record_batch(
-            {"shard": shards.astype(np.int64), "run": _bundle(owners, runs.take(order), size)}
-            | {name: lists(owners, values[name], size) for name in kinds}
+            {"shard": shards, "run": _bundle(owners, runs.take(order), len(shards))}
+            | {name: lists(owners, values[name], len(shards)) for name in kinds}
         )
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -504,13 +509,23 @@ def _in_lots(rows: DataFrame, shard_count: int) -> DataFrame:
     return rows.mapInArrow(in_slices, ", ".join(["shard BIGINT", "run STRING", *arrays]))
 
 
+def _sums_by_row(values: pa.Table) -> pa.Table:
+    names = values.drop_columns("row").column_names
+    sums = values.group_by("row", use_threads=False).aggregate([(name, "sum") for name in names])
+    return sums.rename_columns(["row", *names]).combine_chunks()
+
+
 def _add_up(asked: DataFrame, listed: DataFrame, tasks: int) -> DataFrame:
     """For each `row`, the sums of the values that are `listed` for the runs that it `asked` for.
 
     A row for each run would take more room and time than the run itself, so both sides are shuffled
     in lots. A task keeps its listed runs, and those asked for stream past, however many they are.
+
+    A text's runs are spread over the tasks, and the more tasks there are, the nearer its partial
+    sums come to one for each run. So they go back in lots too, and only their totals become rows.
     """
     names = listed.drop("run").columns
+    schema = StructType([asked.schema["row"], *listed.drop("run").schema]).toNullable()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = []
@@ -520,19 +535,28 @@ def _add_up(asked: DataFrame, listed: DataFrame, tasks: int) -> DataFrame:
             places = pc.index_in(_unbundle(wanted["run"]), _unbundle(known["run"]).combine_chunks())
             values = {name: pc.list_flatten(known[name]).take(places) for name in names}
             found = pa.table({"row": wanted["row"].flatten(), **values}).filter(places.is_valid())
-            sums = found.group_by("row", use_threads=False).aggregate([(n, "sum") for n in names])
-            yield from sums.rename_columns(["row", *names]).to_batches()
+            yield from map(send_back, _sums_by_row(found).to_batches())
         pa.default_memory_pool().release_unused()
 
+    def send_back(sums: pa.RecordBatch) -> pa.RecordBatch:
+        # The rows of a turn share a remainder, so their plain numbers would fill shards unevenly.
+        hashes = sums["row"].to_numpy().view(np.uint64) * _HASH_BASE >> 32
+        order, owners, shards = _deal(hashes, tasks)
+        lots = {name: lists(owners, sums[name].take(order), len(shards)) for name in schema.names}
+        return pa.record_batch({"shard": shards, **lots})
+
+    def total(shard: pa.Table) -> pa.Table:
+        return _sums_by_row(pa.table({name: pc.list_flatten(shard[name]) for name in schema.names}))
+
     questions, answers = (_in_lots(side, tasks * _SHARDS_PER_TASK) for side in (asked, listed))
-    schema = StructType([asked.schema["row"], *listed.drop("run").schema]).toNullable()
+    arrays = (f"{field.name} ARRAY<{field.dataType.simpleString()}>" for field in schema)
     return (
         questions.unionByName(answers, allowMissingColumns=True)
         .repartition(tasks, "shard")
         .sortWithinPartitions(F.col("row").isNotNull())
-        .mapInArrow(look_up, schema)
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .mapInArrow(look_up, ", ".join(["shard BIGINT", *arrays]))
+        .groupBy("shard")
+        .applyInArrow(total, schema)
     )
 
 

@@ -152,6 +152,28 @@ def test_large_shuffles_are_made_in_turns_that_change_no_score(spark, monkeypatc
     assert 1 < turns["look up", 1] < turns["look up", 2]
 
 
+@pytest.mark.parametrize("tasks", [2, 10])
+def test_a_lookup_makes_no_more_rows_than_texts_however_many_tasks_share_it(
+    spark, monkeypatch, tasks
+):
+    draw, weights = random.Random(0), {f"w{at}": at / 4 for at in range(300)}
+    texts = {6 * at: draw.choices([*weights, "unlisted"], k=40) for at in range(500)}
+    bundles = [(row, "\n".join(runs)) for row, runs in texts.items()]
+    asked = spark.createDataFrame([*bundles, (1, "unlisted")], "row BIGINT, run STRING")
+    listed = spark.createDataFrame(list(weights.items()), "run STRING, weight DOUBLE")
+    map_in_arrow, steps = type(asked).mapInArrow, []
+
+    def recorded(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(asked), "mapInArrow", recorded)
+    assert sorted(suffix_tree._add_up(asked, listed, tasks).collect()) == [
+        (row, sum(weights.get(run, 0) for run in runs)) for row, runs in texts.items()
+    ]
+    assert max(step.count() for step in steps) <= len(texts)
+
+
 def test_runs_that_share_a_hash_are_told_apart():
     tokens = suffix_tree._tokenize(pa.array(["a b a b c", ""]))
     tokens = tokens._replace(hashes=np.zeros_like(tokens.hashes))
